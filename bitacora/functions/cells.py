@@ -33,7 +33,8 @@ def position_of(cells: ColumnOrName, value: object) -> Column:
     return F.coalesce(F.array_position(cells, value), F.lit(0)).cast("int")
 
 
-def position_containing(cells: ColumnOrName, keywords: Sequence[str]) -> Column:
-    """The position of the first cell that contains one of the keywords, or 0."""
+def resolve_column(header: ColumnOrName, keywords: Sequence[str], fallback: Column) -> Column:
+    """The position of the first header that contains one of the keywords, or else the fallback position."""
     pattern = "|".join(map(re.escape, keywords))
-    return position_of(F.transform(cells, lambda cell: cell.rlike(pattern)), True)
+    found = position_of(F.transform(header, lambda cell: cell.rlike(pattern)), True)
+    return F.coalesce(F.nullifzero(found), fallback)

@@ -7,7 +7,7 @@ files are read and written as arrays of fields, each under a header of its own.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import ColumnOrName
+from bitacora.functions.base import ColumnOrName, as_column
 from bitacora.functions.text import or_empty
 
 # The quantifiers are possessive: matching takes linear time and no stack, however long a field is.
@@ -28,8 +28,9 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(record: ColumnOrName) -> Column:
     """One record's fields. Quotes are escaped by doubling; a backslash is an ordinary character."""
+    record = as_column(record)
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_QUOTED})?+[^,]*+)"), 1)
-    return F.transform(fields, _unquote)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
 def _quote(field: Column) -> Column:

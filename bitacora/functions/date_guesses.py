@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from bitacora.functions.base import ColumnOrName, as_column, constant
-from bitacora.functions.dates import parse_date
+from bitacora.functions.dates import parse_with_formats
 
 # Spanish and English month names. Their first three letters count as abbreviations.
 MONTH_NAMES = (
@@ -83,4 +83,4 @@ def respell_date(folded_text: ColumnOrName) -> Column:
 
 def parse_respelled(spelling: ColumnOrName) -> Column:
     """The moment that a spelling from :func:`respell_date` names, or null if there is no such day."""
-    return parse_date(spelling, _GUESS_FORMATS)
+    return parse_with_formats(spelling, _GUESS_FORMATS)

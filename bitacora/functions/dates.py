@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import ColumnOrName
+from bitacora.functions.base import ColumnOrName, as_column
 
 # The accepted spellings in order of precedence: day first, month first only where that is impossible.
 # "[ time]" stands for an optional H:mm or H:mm:ss after one space.
@@ -35,6 +35,10 @@ _SYMBOLS = {
 }
 _SYMBOL = re.compile("|".join(map(re.escape, _SYMBOLS)))
 
+# Four in five cells are spelled in one of these two ways, which need no scrubbing and no joint pattern.
+_PLAIN_DAY_FIRST = r"\A\d\d?([/-])(?:0?[1-9]|1[0-2])\1(?:(?:19|20)\d\d|[0-5]\d)\z"
+_PLAIN_ISO = r"\A(?:19|20)\d\d-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+
 
 class _Group(NamedTuple):
     """A capturing group of the joint pattern."""
@@ -61,12 +65,8 @@ def _scrubbed(text: ColumnOrName) -> Column:
     return F.regexp_replace(kept, r"(?U)\A(\s*+[0-9/-]++ \d\d?:\d\d(?::\d\d)?\s*+)\z|:", "$1")
 
 
-def parse_date(text: ColumnOrName, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """The ``timestamp_ntz`` that the first fitting format reads, or null.
-
-    Letters and punctuation are ignored, so ``Recibido 5/3/2024`` and ``05.03.24`` are both 5 March
-    2024. Two-digit years run from 1969 to 2068.
-    """
+def parse_with_formats(text: ColumnOrName, formats: tuple[str, ...]) -> Column:
+    """The ``timestamp_ntz`` that the first fitting one of the formats reads from the scrubbed text, or null."""
     pattern, groups = _joint_pattern(formats)
     year, month, day, time = (
         "".join(f"${group.number}" for group in groups if group.field == field)
@@ -78,11 +78,30 @@ def parse_date(text: ColumnOrName, formats: tuple[str, ...] = DATE_FORMATS) -> C
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_date(text: ColumnOrName) -> Column:
+    """The ``timestamp_ntz`` that the first fitting one of ``DATE_FORMATS`` reads, or null.
+
+    Letters and punctuation are ignored, so ``Recibido 5/3/2024`` and ``05.03.24`` are both 5 March
+    2024. Two-digit years run from 1969 to 2068.
+    """
+    text = as_column(text)
+    dashed = F.replace(text, F.lit("/"), F.lit("-"))
+    day = F.substring_index(dashed, "-", 1)
+    month = F.substring_index(F.substring_index(dashed, "-", 2), "-", -1)
+    year = F.lpad(F.substring_index(dashed, "-", -1), 4, "20")
+    return (
+        F.when(text.rlike(_PLAIN_DAY_FIRST), F.concat_ws("-", year, month, day).try_cast("timestamp_ntz"))
+        .when(text.rlike(_PLAIN_ISO), text.try_cast("timestamp_ntz"))
+        .otherwise(parse_with_formats(text, DATE_FORMATS))
+    )
+
+
 def date_starts_with(text: ColumnOrName, field: str) -> Column:
     """Whether the format that reads the text starts with the ``year``, the ``month`` or the ``day``."""
     pattern, groups = _joint_pattern(DATE_FORMATS)
     openers = "".join(f"${group.number}" for group in groups if group.opens_format and group.field == field)
-    return F.regexp_replace(_scrubbed(text), pattern, openers) != ""
+    in_any_format = F.regexp_replace(_scrubbed(text), pattern, openers) != ""
+    return F.when(as_column(text).rlike(_PLAIN_DAY_FIRST), field == "day").otherwise(in_any_format)
 
 
 def day_text(moment: ColumnOrName) -> Column:

@@ -20,4 +20,4 @@ def whole_number(text: ColumnOrName) -> Column:
     significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
     is_whole = significant - F.length(before) <= F.coalesce(exponent.try_cast("double"), F.lit(0))
     value = F.when(significant == 0, 0).when(is_whole, text.try_cast("decimal(38,0)").try_cast("long"))
-    return F.when(text.rlike(_DECIMAL), value)
+    return F.when(text.rlike(r"\A\d{1,18}\z"), text.try_cast("long")).when(text.rlike(_DECIMAL), value)

@@ -1,5 +1,6 @@
 """Missing-value markers, white space, case and words."""
 
+import re
 import string
 import unicodedata
 from functools import cache
@@ -58,6 +59,11 @@ def standardized(text: ColumnOrName) -> Column:
     return or_empty(F.replace(normalized(text), F.lit(" "), F.lit("")))
 
 
+def label(name: str) -> Column:
+    """A typed column as a label to group by: normalized, null as empty, under its own name."""
+    return or_empty(normalized(name)).alias(name)
+
+
 def has_digits(text: ColumnOrName, at_least: int) -> Column:
     """Whether the text holds that many ASCII digits, which placeholders such as ``S/N`` don't."""
     return as_column(text).rlike(rf"\A(?:\D*+\d){{{at_least}}}")
@@ -74,10 +80,28 @@ def _accented_letters() -> tuple[str, str]:
 
 def folded(text: ColumnOrName) -> Column:
     """The text in lower case and without accents, whether they were composed or decomposed."""
-    return F.lower(F.translate(F.regexp_replace(text, r"\p{M}", ""), *_accented_letters()))
+    text = as_column(text)
+    is_ascii = F.octet_length(text) == F.length(text)
+    unaccented = F.translate(F.regexp_replace(text, r"\p{M}", ""), *_accented_letters())
+    return F.lower(F.when(is_ascii, text).otherwise(unaccented))
 
 
 def words(text: ColumnOrName) -> Column:
     """The distinct runs of the letters a to z in the folded text, sorted. Null has none."""
     runs = F.regexp_extract_all(folded(or_empty(text)), F.lit("[a-z]+"), 0)
     return F.sort_array(F.array_distinct(runs))
+
+
+def has_words(text: ColumnOrName, wanted: str) -> Column:
+    """Whether the :func:`words` of the text include all those of ``wanted``.
+
+    Folding is costly, so a text must first show each word's letters in a row, any character beyond
+    ASCII passing for any letter.
+    """
+    unmarked = (char for char in unicodedata.normalize("NFD", wanted) if unicodedata.category(char)[0] != "M")
+    wanted_words = re.findall("[a-z]+", "".join(unmarked).lower())
+    found = F.array_size(F.array_except(constant(wanted_words), words(text))) == 0
+    for word in wanted_words:
+        letters = (rf"[{letter}{letter.upper()}\P{{ASCII}}]" for letter in word)
+        found = or_empty(text).rlike(r"\p{M}*+".join(letters)) & found
+    return found

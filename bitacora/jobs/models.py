@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bitacora import storage
 from bitacora.jobs.tables import Tables
-from bitacora.plans import forecast, learning
+from bitacora.plans import failure_risk, forecast, learning
+from bitacora.plans.terms import REPORT_YEAR
 from bitacora.sources.csv_tables import write_csv
 
 log = logging.getLogger(__name__)
@@ -17,38 +18,46 @@ def _report(spark: SparkSession, out_dir: str | None, name: str, measures: dict)
     log.info("%s: %s", name, measures)
 
 
-def predict_maintenance_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_maintenance_type(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = REPORT_YEAR
+) -> DataFrame:
     """Learn from marked visits whether a narrative tells of preventive or corrective work; label the rest."""
-    classified = learning.classify_visits(Tables(spark, data_dir).workbooks.history)
+    classified = learning.classify_visits(Tables(spark, data_dir).workbooks.history, test_year)
     _report(spark, out_dir, "visit_accuracy", learning.visit_accuracy(classified))
     return classified
 
 
-def predict_failure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each device's chance of needing a repair in the reporting year, to steer preventive work."""
+def predict_failure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Score each device's chance of needing a repair in the year, to steer preventive work."""
     tables = Tables(spark, data_dir)
-    scored = learning.score_failure_risk(tables.inventory, tables.repairs)
-    _report(spark, out_dir, "risk_quality", learning.risk_quality(scored))
+    scored = storage.materialize(failure_risk.score_devices(tables.inventory, tables.repairs, year))
+    _report(spark, out_dir, "risk_quality", failure_risk.ranking_quality(scored))
     return scored
 
 
-def predict_repair_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_repair_days(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = REPORT_YEAR
+) -> DataFrame:
     """Estimate from its complaint and unit how long each new work order will take."""
     described = storage.materialize(learning.describe_orders(Tables(spark, data_dir).orders))
-    estimates = learning.estimate_repair_days(described)
-    _report(spark, out_dir, "repair_days_error", learning.repair_days_error(estimates, described))
+    estimates = learning.estimate_repair_days(described, test_year)
+    _report(spark, out_dir, "repair_days_error", learning.repair_days_error(estimates, described, test_year))
     return estimates
 
 
-def fault_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Group complaints into ten recurring kinds of fault, and write each kind's ``telling_words``."""
-    sized = learning.with_cluster_sizes(learning.cluster_complaints(Tables(spark, data_dir).orders))
+def fault_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 10) -> DataFrame:
+    """Group complaints into recurring kinds of fault, and write each kind's ``telling_words``."""
+    sized = learning.with_cluster_sizes(learning.cluster_complaints(Tables(spark, data_dir).orders, clusters))
     write_csv(learning.telling_words(sized), storage.join(storage.output_folder(spark, out_dir), "telling_words"))
     return sized.selectExpr("site", "ot", "size(words) AS word_count", "cluster_no", "cluster_size")
 
 
-def forecast_work_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Forecast each site's new work orders per month of the reporting year, for staffing."""
-    months = forecast.forecast_orders(Tables(spark, data_dir).orders)
+def forecast_work_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Forecast each site's new work orders per month of the year, for staffing."""
+    months = forecast.forecast_orders(Tables(spark, data_dir).orders, year)
     _report(spark, out_dir, "forecast_error", forecast.forecast_error(months))
     return months

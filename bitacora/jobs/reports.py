@@ -1,10 +1,13 @@
 """Reports for those who manage the equipment: fleet, loans, preventive work, repairs and reliability."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bitacora import storage
 from bitacora.jobs.tables import Tables
 from bitacora.plans import fleet, loans, preventive, reliability, repairs
+from bitacora.plans.terms import FIRST_DAY, LAST_DAY, REPORT_YEAR
 from bitacora.sources import templates
 from bitacora.sources.folders import write_table
 
@@ -13,8 +16,8 @@ def _preventive_visits(tables: Tables) -> DataFrame:
     return preventive.preventive_visits(tables.ledger(templates.SERVICE_HISTORY))
 
 
-def _failures(tables: Tables) -> DataFrame:
-    return reliability.device_failures(tables.inventory, tables.repairs)
+def _failures(tables: Tables, first_day: date, last_day: date) -> DataFrame:
+    return reliability.device_failures(tables.inventory, tables.repairs, first_day, last_day)
 
 
 def asset_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,9 +27,9 @@ def asset_overview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return write_table(overview, storage.join(storage.output_folder(spark, out_dir), "overview"))
 
 
-def fleet_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_age(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, service_life: int = 10) -> DataFrame:
     """Profile the age of each site's equipment by kind, for replacement planning."""
-    return fleet.profile_age(Tables(spark, data_dir).inventory)
+    return fleet.profile_age(Tables(spark, data_dir).inventory, year, service_life=service_life)
 
 
 def inventory_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,22 +48,22 @@ def loan_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.trace_custody(Tables(spark, data_dir).cleaned(templates.LOANS))
 
 
-def plan_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_compliance(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Compare the preventive work that plans report as done with what the histories prove."""
     tables = Tables(spark, data_dir)
-    return preventive.measure_compliance(tables.plan, _preventive_visits(tables))
+    return preventive.measure_compliance(tables.plan, _preventive_visits(tables), year)
 
 
-def overdue_preventive(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_preventive(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
     """Work out when each planned device's next preventive visit is due, and which are overdue."""
     tables = Tables(spark, data_dir)
-    return preventive.find_overdue(tables.plan, _preventive_visits(tables))
+    return preventive.find_overdue(tables.plan, _preventive_visits(tables), as_of)
 
 
-def failures_after_preventive(spark: SparkSession, data_dir: str) -> DataFrame:
+def failures_after_preventive(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
     """Rate maintenance providers by how often a device needs repair soon after a preventive visit."""
     tables = Tables(spark, data_dir)
-    return preventive.rate_providers(tables.plan, _preventive_visits(tables), tables.repairs)
+    return preventive.rate_providers(tables.plan, _preventive_visits(tables), tables.repairs, within_days)
 
 
 def repair_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,44 +72,52 @@ def repair_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.match_returns(tables.cleaned(templates.DISPATCHES), tables.cleaned(templates.DELIVERIES))
 
 
-def failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
     """Group each device's closely spaced repairs into episodes, to reveal faults that keep coming back."""
-    return repairs.group_episodes(Tables(spark, data_dir).repairs)
+    return repairs.group_episodes(Tables(spark, data_dir).repairs, max_gap_days)
 
 
-def risk_followup(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_followup(spark: SparkSession, data_dir: str, span_days: int = 180) -> DataFrame:
     """Show for each risk entry whether the device's repairs went on afterwards."""
     tables = Tables(spark, data_dir)
-    return repairs.follow_up_risks(tables.cleaned(templates.RISKS), tables.repairs)
+    return repairs.follow_up_risks(tables.cleaned(templates.RISKS), tables.repairs, span_days)
 
 
-def top_failing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each site's ten most repaired devices as candidates for replacement."""
+def top_failing_assets(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Rank each site's most repaired devices as candidates for replacement."""
     tables = Tables(spark, data_dir)
-    return repairs.rank_by_repairs(tables.inventory, tables.repairs)
+    return repairs.rank_by_repairs(tables.inventory, tables.repairs, top)
 
 
-def asset_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each device's days out of service and its availability in the reporting year."""
+def asset_downtime(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Measure each device's days out of service and its availability in the year."""
     tables = Tables(spark, data_dir)
-    return repairs.measure_downtime(tables.inventory, tables.orders)
+    return repairs.measure_downtime(tables.inventory, tables.orders, year)
 
 
-def work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_backlog(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Track each site's backlog of open work orders, and its age, at every month's end."""
-    return repairs.track_backlog(Tables(spark, data_dir).orders)
+    return repairs.track_backlog(Tables(spark, data_dir).orders, first_day, last_day)
 
 
-def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_reliability(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Compare equipment models across all sites by their failures and the time between them."""
-    return reliability.compare_models(_failures(Tables(spark, data_dir)))
+    return reliability.compare_models(_failures(Tables(spark, data_dir), first_day, last_day))
 
 
-def failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_spikes(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Flag months in which a model fails far more often than in the year before."""
-    return reliability.find_spikes(_failures(Tables(spark, data_dir)))
+    return reliability.find_spikes(_failures(Tables(spark, data_dir), first_day, last_day), first_day)
 
 
-def failure_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_weibull_fit(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Fit each model's distribution of time between failures, to tell wear from early failure."""
-    return reliability.fit_weibull(_failures(Tables(spark, data_dir)))
+    return reliability.fit_weibull(_failures(Tables(spark, data_dir), first_day, last_day), last_day)

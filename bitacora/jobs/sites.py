@@ -1,5 +1,7 @@
 """Landing and cleaning the worksheets of sites that export spreadsheets or upload CSV files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,15 @@ from bitacora import storage
 from bitacora.jobs.tables import Tables
 from bitacora.operators import grids
 from bitacora.operators.cleaning import null_na_text
-from bitacora.operators.columns import union_by_name
+from bitacora.operators.columns import tag_constants, union_by_name
+from bitacora.operators.ordering import in_sequence
 from bitacora.plans import site_sheets, snapshot
 from bitacora.plans.site_sheets import SHEET
 from bitacora.plans.terms import EVENT_COLUMNS
 from bitacora.session import run_together
 from bitacora.sources import templates, text_files
 from bitacora.sources.csv_tables import write_csv
-from bitacora.sources.folders import site_of, write_table
+from bitacora.sources.folders import table_path, write_table
 from bitacora.sources.templates import Template
 
 
@@ -40,25 +43,46 @@ def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     return snapshot.read_snapshot_records(files, spark.read.parquet(storage.join(out_dir, "raw_row_numbers")))
 
 
-def write_processed(records: DataFrame, sites: DataFrame, out_dir: str) -> tuple[dict[Template, DataFrame], DataFrame]:
-    """Overwrite ``processed`` with one CSV output per good sheet. Returns the tables and an account."""
+def write_processed(records: DataFrame, sites: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite ``processed`` with one CSV output per good sheet; return the events and an account of all.
+
+    The records are stored by source first, so each of the nine plans reads only its own.
+    """
     records = storage.materialize(records, partition_by=["source"])
     sheets = site_sheets.assess_sheets(records)
-    cleaned = site_sheets.clean_records(records)
-    headers, rows = site_sheets.as_csv_outputs(sheets, cleaned)
-    rows = storage.materialize(rows)
-    text_files.write_csv_files(headers, rows, storage.join(out_dir, "processed"), SHEET)
-    return cleaned, site_sheets.account(sites, sheets, rows)
+    events = site_sheets.clean_events(records)
+    lines = storage.materialize(site_sheets.output_lines(records, events))
+    text_files.write_csv_files(site_sheets.output_headers(sheets), lines, storage.join(out_dir, "processed"), SHEET)
+    return events, site_sheets.account(sites, sheets, lines)
 
 
 def process_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
     """Clean every ``<site>/<raw table>.csv`` among the uploads, and account for each site's nine sources."""
-    located = uploads.where(F.col("file_path").contains("/")).withColumns(
-        {"site": site_of("file_path"), "source": F.regexp_extract("file_path", r"\A[^/]*/([^/]*)\.csv\z", 1)}
-    )
-    files = located.where(F.col("source").isin([template.table for template in templates.TEMPLATES]))
-    records = site_sheets.read_records(text_files.decode_utf8(files.select(*SHEET, "file_bytes")))
-    return write_processed(records, located, out_dir)[1]
+    files = site_sheets.sheet_files(uploads).select(*SHEET, "file_bytes")
+    records = site_sheets.read_records(text_files.decode_utf8(files))
+    return write_processed(records, site_sheets.uploading_sites(uploads), out_dir)[1]
+
+
+def land_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
+    """Overwrite the nine raw tables with the records of all good CSV files, and account for each file.
+
+    A record arrives when its file was modified. Its ``row_id`` is made of the file's number, counted in
+    order of arrival, and of its own, so of two rows the later has the higher id.
+    """
+    files = site_sheets.sheet_files(uploads)
+    numbers = in_sequence(files.drop("file_bytes"), ["source"], ["modified_at", "site"])
+    numbered = files.join(numbers.selectExpr(*SHEET, "position AS file_no"), SHEET)
+    records = storage.materialize(site_sheets.read_records(text_files.decode_utf8(numbered)), partition_by=["source"])
+
+    def land(template: Template) -> DataFrame:
+        rows = site_sheets.raw_table(records.where("complete"), template).selectExpr(
+            "shiftleft(file_no, 32) + row_no AS row_id", "site", "modified_at AS loaded_at", *template.names
+        )
+        return tag_constants(write_table(rows, table_path(out_dir, template.table)), {"source": template.table})
+
+    landed = run_together(uploads.sparkSession, (partial(land, template) for template in templates.TEMPLATES))
+    sheets = site_sheets.assess_sheets(records)
+    return site_sheets.account(site_sheets.uploading_sites(uploads), sheets, union_by_name(landed))
 
 
 def sheet_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,11 +98,10 @@ def online_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = storage.output_folder(spark, out_dir)
     sheets = write_snapshot(Tables(spark, data_dir).online_rows, out_dir)
-    cleaned, account = write_processed(read_snapshot(spark, out_dir), sheets, out_dir)
+    events, account = write_processed(read_snapshot(spark, out_dir), sheets, out_dir)
     skipped = sheets.where("status != 'landed'").selectExpr(*SHEET, "status AS skipped")
     report = account.join(skipped, SHEET, "left").withColumn("status", F.coalesce("skipped", "status"))
     write_csv(report.drop("skipped"), storage.join(out_dir, "report"))
-    events = union_by_name(cleaned[template] for template in templates.EVENT_SHEETS)
     return events.select(*SHEET, "row_no", *EVENT_COLUMNS)
 
 
@@ -87,6 +110,11 @@ def run_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return process_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
 
 
+def land_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land every site's uploaded CSV files as the nine raw tables that the reports and streams read."""
+    return land_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+
+
 def csv_scan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, template: Template = templates.WORK_ORDERS
 ) -> DataFrame:
@@ -95,7 +123,7 @@ def csv_scan(
     files = text_files.decode_utf8(uploads).withColumn("source", F.lit(template.table))
     unreadable = files.where("text IS NULL").select("file_path", "modified_at")
     write_csv(unreadable, storage.join(storage.output_folder(spark, out_dir), "unreadable_files"))
-    table = site_sheets.raw_table(site_sheets.read_records(files), template)
+    table = site_sheets.raw_table(site_sheets.read_records(files, ["file_path"]), template)
     return null_na_text(table, template.names).select("file_path", *template.names)
 
 
@@ -104,7 +132,7 @@ def grid_to_table(
 ) -> DataFrame:
     """Turn one worksheet of every site's exported spreadsheet into a table, without cleaning anything."""
     grid = Tables(spark, data_dir).online_rows.where(F.col("sheet") == template.sheet)
-    return grids.grid_to_table(grid, ["site"], {field.name: field.header for field in template.fields}, header_row)
+    return grids.grid_to_table(grid, ["site"], template.headers, header_row)
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:

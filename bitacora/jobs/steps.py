@@ -24,7 +24,7 @@ def _cells(spark: SparkSession, data_dir: str, template: Template, *names: str)
 
 def _visit_cells(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     workbooks = Tables(spark, data_dir).workbooks
-    return workbook_sheets.visit_cells(workbooks.sheet_rows, workbooks.layouts).select(*SHEET, "row_no", *names)
+    return workbook_sheets.visit_cells(workbooks.body_rows, workbooks.layouts).select(*SHEET, "row_no", *names)
 
 
 def select_present(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def default_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the risk register under its sheet's own headers, stripped and upper-cased."""
-    headers = {field.name: field.header for field in templates.RISKS.fields}
-    return columns.normalize_headers(columns.rename_columns(Tables(spark, data_dir).raw(templates.RISKS), headers))
+    raw = Tables(spark, data_dir).raw(templates.RISKS)
+    return columns.normalize_headers(columns.rename_columns(raw, templates.RISKS.headers))
 
 
 def drop_duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw loans as CSV under their sheet's own headers, and return what reads back."""
     raw = Tables(spark, data_dir).raw(templates.LOANS)
-    headed = columns.rename_columns(raw, {field.name: field.header for field in templates.LOANS.fields})
+    headed = columns.rename_columns(raw, templates.LOANS.headers)
     path = storage.join(storage.output_folder(spark, out_dir), f"{templates.LOANS.table}.csv")
     csv_tables.write_csv(headed, path)
     return csv_tables.read_written_csv(spark, path, headed.schema).toDF(*raw.columns)

@@ -1,90 +1,85 @@
-"""Backfilling the streaming flows from landed tables.
+"""Running the streaming flows until they have caught up with the landed tables.
 
-Each job feeds its flow with the tables' rows in several batches, stopping and resuming in between, and
-returns what the flow has stored in ``out_dir``. Files that later appear under ``landing/<table>`` there
-are picked up by the same flow; see :mod:`bitacora.streaming`.
+Each job reads its tables as streams, stops when nothing is left, and returns what its flow has stored in
+``out_dir``. Run again with the same folder, it resumes and takes only the files that have landed since.
+To keep a flow running instead, start it from :mod:`bitacora.streaming`.
 """
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bitacora import storage
 from bitacora.jobs.tables import Tables
-from bitacora.sources.folders import UPLOADS_SCHEMA
-from bitacora.sources.templates import (
-    DELIVERIES,
-    DISPATCHES,
-    EVENT_SHEETS,
-    MOVEMENTS,
-    SERVICE_HISTORY,
-    WORK_ORDERS,
-    Template,
-)
+from bitacora.session import run_together
+from bitacora.sources import templates
+from bitacora.sources.folders import UPLOADS_SCHEMA, table_path
+from bitacora.sources.templates import Template
 from bitacora.streaming import boards, events, intake
-from bitacora.streaming.flow import Flow, Streams, backfill, read_landing
+from bitacora.streaming.flow import Streams
+from bitacora.streaming.landing import read_table_stream
 
 
-def _backfill_sheets(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    sheets: Sequence[Template],
-    define: Callable[[Streams, str], Flow],
-) -> DataFrame:
-    out_dir = storage.output_folder(spark, out_dir)
-    landing = storage.join(out_dir, "landing")
+def _stream(spark: SparkSession, data_dir: str, out_dir: str, table: str, schema: str) -> DataFrame:
+    return read_table_stream(spark, table_path(data_dir, table), schema, storage.join(out_dir, "pieces", table))
 
-    def make_flow() -> Flow:
-        streams = {sheet: read_landing(spark, storage.join(landing, sheet.table), sheet.schema) for sheet in sheets}
-        return define(streams, out_dir)
 
-    return backfill({sheet.table: Tables(spark, data_dir).raw(sheet) for sheet in sheets}, landing, make_flow)
+def _sheet_streams(spark: SparkSession, data_dir: str, out_dir: str, *sheets: Template) -> Streams:
+    readers = (partial(_stream, spark, data_dir, out_dir, sheet.table, sheet.schema) for sheet in sheets)
+    return dict(zip(sheets, run_together(spark, readers)))
 
 
 def stream_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the five event sheets as they land and append their events to a ledger exactly once."""
-    return _backfill_sheets(spark, data_dir, out_dir, EVENT_SHEETS, events.ingest_ledger)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, *templates.EVENT_SHEETS)
+    return events.ingest_ledger(streams, out_dir).catch_up()
 
 
 def stream_unique_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass on each service-history event once, however often it is pasted or landed again."""
-    return _backfill_sheets(spark, data_dir, out_dir, [SERVICE_HISTORY], events.pass_unique_events)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, templates.SERVICE_HISTORY)
+    return events.pass_unique_events(streams, out_dir).catch_up()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep daily counts of deliveries, loans and dispatches, revising past days as late rows arrive."""
-    return _backfill_sheets(spark, data_dir, out_dir, MOVEMENTS, boards.count_daily_activity)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, *templates.MOVEMENTS)
+    return boards.count_daily_activity(streams, out_dir).catch_up()
 
 
 def stream_asset_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of whether each device was last delivered, lent or sent out for repair."""
-    return _backfill_sheets(spark, data_dir, out_dir, MOVEMENTS, boards.track_asset_status)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, *templates.MOVEMENTS)
+    return boards.track_asset_status(streams, out_dir).catch_up()
 
 
 def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each unit's count of open work orders as orders open, close and are corrected."""
-    return _backfill_sheets(spark, data_dir, out_dir, [WORK_ORDERS], boards.count_open_orders)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, templates.WORK_ORDERS)
+    return boards.count_open_orders(streams, out_dir).catch_up()
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise one alert whenever a device that the plan marks as critical is sent out for repair."""
-    define = partial(events.alert_on_critical, plan=Tables(spark, data_dir).plan)
-    return _backfill_sheets(spark, data_dir, out_dir, [DISPATCHES], define)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, templates.DISPATCHES)
+    return events.alert_on_critical(streams, out_dir, Tables(spark, data_dir).plan).catch_up()
 
 
 def stream_repair_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair dispatches with the deliveries that follow within 90 days, while both are still arriving."""
-    return _backfill_sheets(spark, data_dir, out_dir, [DISPATCHES, DELIVERIES], events.pair_returns)
+    out_dir = storage.output_folder(spark, out_dir)
+    streams = _sheet_streams(spark, data_dir, out_dir, templates.DISPATCHES, templates.DELIVERIES)
+    return events.pair_returns(streams, out_dir).catch_up()
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Process workbook files as they are uploaded, storing their histories and a log of how each went."""
     out_dir = storage.output_folder(spark, out_dir)
-    landing = storage.join(out_dir, "landing")
-
-    def make_flow() -> Flow:
-        return intake.take_in_workbooks(read_landing(spark, landing, UPLOADS_SCHEMA), out_dir)
-
-    return backfill({"source_files": Tables(spark, data_dir).uploads}, landing, make_flow, "modified_at")
+    uploads = _stream(spark, data_dir, out_dir, "source_files", UPLOADS_SCHEMA)
+    return intake.take_in_workbooks(uploads, out_dir).catch_up()

@@ -1,19 +1,25 @@
-"""The landed tables of one folder, and the datasets that several jobs start from."""
+"""The inputs in one folder, and the datasets that several jobs start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bitacora.plans import current, worksheets
 from bitacora.plans.ledger import build_ledger
 from bitacora.plans.workbook_history import Workbooks
-from bitacora.sources import templates
-from bitacora.sources.folders import read_raw, read_table
+from bitacora.session import run_together
+from bitacora.sources import templates, xlsx
+from bitacora.sources.folders import has_table, read_raw, read_table, read_uploads
 from bitacora.sources.templates import Template
+from bitacora.storage import materialize
 
 
 class Tables:
-    """Gives each dataset as a plan over the landed tables, so Spark reads only what a job uses."""
+    """Gives each dataset as a plan over the folder's inputs, so Spark reads only what a job uses.
+
+    An input is a landed Parquet table, ``<name>.parquet``. Where the folder has no such table, the files
+    from which it would be landed stand in for it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -24,8 +30,8 @@ class Tables:
         return read_raw(self.spark, self.data_dir, template)
 
     def raws(self, *sheets: Template) -> dict[Template, DataFrame]:
-        """Several worksheets' rows as they landed."""
-        return {template: self.raw(template) for template in sheets}
+        """Several worksheets' rows as they landed. Their files are listed side by side."""
+        return dict(zip(sheets, run_together(self.spark, (partial(self.raw, template) for template in sheets))))
 
     def cleaned(self, template: Template) -> DataFrame:
         """One worksheet, cleaned."""
@@ -37,22 +43,34 @@ class Tables:
 
     def ledger(self, *sheets: Template) -> DataFrame:
         """Those events together with the workbooks' history."""
-        return build_ledger(self.events(*sheets), self.workbooks.history)
+        return build_ledger(*run_together(self.spark, [partial(self.events, *sheets), lambda: self.workbooks.history]))
+
+    def _landed(self, name: str) -> DataFrame | None:
+        return read_table(self.spark, self.data_dir, name) if has_table(self.spark, self.data_dir, name) else None
+
+    def _decoded_files(self, instead_of: str) -> DataFrame:
+        files = xlsx.workbook_files(read_uploads(self.spark, self.data_dir))
+        if files.isEmpty():
+            raise FileNotFoundError(f"{self.data_dir} holds neither {instead_of}.parquet nor .xlsx files")
+        return materialize(xlsx.read_workbooks(files))
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
         """The decoded maintenance workbooks, one per site."""
-        return read_table(self.spark, self.data_dir, "sheet_rows")
+        landed = self._landed("sheet_rows")
+        return self._decoded_files("sheet_rows") if landed is None else landed
 
     @cached_property
     def online_rows(self) -> DataFrame:
-        """Online spreadsheets that were exported but have not landed yet."""
-        return read_table(self.spark, self.data_dir, "online_rows")
+        """Online spreadsheets that were exported but have not landed yet, one per site."""
+        landed = self._landed("online_rows")
+        return xlsx.as_online_rows(self._decoded_files("online_rows")) if landed is None else landed
 
     @cached_property
     def uploads(self) -> DataFrame:
         """The files in the sites' upload folders."""
-        return read_table(self.spark, self.data_dir, "source_files")
+        landed = self._landed("source_files")
+        return read_uploads(self.spark, self.data_dir) if landed is None else landed
 
     @cached_property
     def workbooks(self) -> Workbooks:

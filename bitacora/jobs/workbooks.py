@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.jobs.tables import Tables
+from bitacora.operators.columns import rename_columns
 from bitacora.operators.ordering import keep_last, sort_by_category
 from bitacora.plans import workbook_history as histories
 from bitacora.plans import workbook_sheets as sheets
 from bitacora.plans.workbook_history import Workbooks
+from bitacora.plans.workbook_sheets import USUAL, Conventions
 from bitacora.session import run_together
 from bitacora.sources import xlsx
 from bitacora.sources.arrivals import arrival_periods
@@ -23,6 +25,7 @@ from bitacora.sources.text_files import write_text_files
 log = logging.getLogger(__name__)
 
 TOTALS = ("history_rows", "accepted_ids", "rejected_ids", "errors")
+HISTORY_HEADERS = {name: name.upper() for name in ("fecha", "tipo", "reporte", "documento", "nic", "serie")}
 
 
 def write_error_reports(errors: DataFrame, out_dir: str) -> str:
@@ -32,30 +35,37 @@ def write_error_reports(errors: DataFrame, out_dir: str) -> str:
     return path
 
 
-def process_workbooks(sheet_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write the history ``hdv_processed``, the ``error_reports`` and a ``summary``; return the history.
+def process_workbooks(sheet_rows: DataFrame, out_dir: str, conventions: Conventions = USUAL) -> DataFrame:
+    """Write the history ``hdv_processed`` and the reports on it, and return the history.
 
     The history is sorted by range, so a large workbook continues over several files in order.
+    ``summary`` has each workbook's status and counts, ``error_reports`` its rejected devices, and
+    ``unreadable_sheets`` lists the files and sheets that could not be decoded.
     """
-    workbooks = Workbooks(sheet_rows).stored()
-    history = workbooks.history
+    spark = sheet_rows.sparkSession
+    workbooks = Workbooks(sheet_rows, conventions)
+    results = [workbooks.history, workbooks.outcomes]
+    history, outcomes = run_together(spark, (partial(storage.materialize, result) for result in results))
+
     ordered = sort_by_category(history, "tipo", histories.KIND_ORDER, ["index_row", "row_no"], within=["workbook"])
     totals = Observation()
-    summary = histories.summarize(workbooks.validation, history, workbooks.outcomes)
+    summary = histories.summarize(workbooks.validation, history, outcomes)
     counted = summary.observe(totals, *(F.sum(name).alias(name) for name in TOTALS))
+    unreadable = sheet_rows.where("read_error IS NOT NULL").select(*sheets.SHEET, "sheet", "read_error")
     writes = [
-        partial(write_csv, ordered, storage.join(out_dir, "hdv_processed")),
-        partial(write_error_reports, histories.errors_of(workbooks.outcomes), out_dir),
+        partial(write_csv, rename_columns(ordered, HISTORY_HEADERS), storage.join(out_dir, "hdv_processed")),
+        partial(write_error_reports, histories.errors_of(outcomes), out_dir),
+        partial(write_csv, unreadable, storage.join(out_dir, "unreadable_sheets")),
         partial(write_csv, counted, storage.join(out_dir, "summary")),
     ]
-    run_together(sheet_rows.sparkSession, writes)
+    run_together(spark, writes)
     log.info("workbooks written to %s: %s", out_dir, totals.get)
     return history
 
 
-def process_workbook_files(uploads: DataFrame, out_dir: str) -> DataFrame:
+def process_workbook_files(uploads: DataFrame, out_dir: str, conventions: Conventions = USUAL) -> DataFrame:
     """Decode the ``.xlsx`` files among the uploads once, then do :func:`process_workbooks`."""
-    return process_workbooks(storage.materialize(xlsx.read_workbooks(uploads)), out_dir)
+    return process_workbooks(storage.materialize(xlsx.read_workbooks(uploads)), out_dir, conventions)
 
 
 class SiteHistories:
@@ -80,8 +90,9 @@ class SiteHistories:
         valid = checked.where("status = 'ok'").select(*files.columns, F.lit(run_no).alias("run_no"))
         best = self._newest(valid)
 
-        self._rows.append(workbooks.history.join(best.drop("modified_at"), "workbook"), run_no)
-        self._refused.append(checked.where("status != 'ok'"), run_no)
+        rows = workbooks.history.join(best.drop("modified_at"), "workbook")
+        writes = [(self._rows, rows), (self._refused, checked.where("status != 'ok'"))]
+        run_together(uploads.sparkSession, (partial(table.append, df, table.batch_count()) for table, df in writes))
         self._current.upsert(best)
 
     def read(self) -> DataFrame:
@@ -122,18 +133,17 @@ def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every sheet under its standardized name, and mark the one that is read under each name."""
-    return sheets.catalog_sheets(sheets.profile_sheets(Tables(spark, data_dir).sheet_rows))
+    return sheets.catalog_sheets(Tables(spark, data_dir).sheet_rows)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each workbook has a usable index sheet, and name the columns that it lacks."""
-    profiles = sheets.profile_sheets(Tables(spark, data_dir).sheet_rows)
-    return sheets.validate_workbooks(profiles).select("workbook", "status", "index_sheet_idx", "missing_columns")
+    return sheets.validate_workbooks(sheets.profile_sheets(Tables(spark, data_dir).sheet_rows))
 
 
 def asset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the devices that each workbook lists, with their standardized codes and validity."""
-    return sheets.list_devices(Tables(spark, data_dir).sheet_rows)
+    return Tables(spark, data_dir).workbooks.index
 
 
 def detect_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +155,7 @@ def detect_header_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_sheet_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the visits of every sheet that has a header, listed or not, before any date is parsed."""
     workbooks = Tables(spark, data_dir).workbooks
-    return sheets.read_visits(workbooks.sheet_rows, workbooks.layouts)
+    return sheets.read_visits(workbooks.body_rows, workbooks.layouts)
 
 
 def asset_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

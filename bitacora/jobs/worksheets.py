@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.functions.base import constant
-from bitacora.operators.columns import MissingColumnsError, union_by_name
-from bitacora.plans.worksheets import clean
+from bitacora.operators.columns import MissingColumnsError, rename_columns, union_by_name
+from bitacora.plans.worksheets import clean, output_headers
 from bitacora.session import run_together
 from bitacora.sources import templates
 from bitacora.sources.csv_tables import read_written_csv, write_csv
@@ -62,10 +62,11 @@ def write_cleaned(raw: DataFrame, template: Template, out_dir: str, **facts: obj
     read, written = Observation(), Observation()
     rows = F.count("*").alias("rows")
     cleaned = clean(raw.observe(read, rows), template).drop("loaded_at")
+    headed = rename_columns(cleaned, output_headers(template))
     folder = storage.join(out_dir, template.output)
-    write_csv(cleaned.observe(written, rows), folder)
+    write_csv(headed.observe(written, rows), folder)
     report = SourceReport(template.table, "ok", read.get["rows"], written.get["rows"])
-    storage.mark_finished(raw.sparkSession, folder, report=asdict(report), schema=cleaned.schema.toDDL(), **facts)
+    storage.mark_finished(raw.sparkSession, folder, report=asdict(report), schema=headed.schema.toDDL(), **facts)
     log.info("%s: %d rows read, %d written to %s", template.table, report.rows_in, report.rows_out, folder)
     return cleaned, report
 

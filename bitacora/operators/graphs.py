@@ -4,28 +4,19 @@ Nodes may be of any orderable type; a struct of site and serial keeps the sites
 stored on the shared storage, so plans stay short and a lost executor costs part of one pass at most.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.storage import materialize
-
-
-def _store(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Store a pass and learn, from the same job, whether any of its rows meets the condition."""
-    seen = Observation()
-    stored = materialize(df.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"] > 0
+from bitacora.storage import materialize, materialize_checking
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every ``(node, parent)`` link of a forest.
 
     A node has one parent at most and there are no cycles. Each pass lets a node adopt its ancestor's
-    ancestor, so a chain of n links takes about log2(n) passes.
+    ancestor, so a chain of n links takes about log2(n) passes. The first pass reads the links twice.
     """
-    reach, unfinished = _store(
-        links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived"), ~F.col("arrived")
-    )
+    reach, unfinished = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived"), True
     while unfinished:
         onward = reach.selectExpr("node AS root", "struct(root, depth, arrived) AS onward")
         advanced = (
@@ -38,7 +29,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
                 "coalesce(onward.arrived, true) AS arrived",
             )
         )
-        reach, unfinished = _store(reach.where("arrived").unionByName(advanced), ~F.col("arrived"))
+        reach, unfinished = materialize_checking(reach.where("arrived").unionByName(advanced), ~F.col("arrived"))
     return reach.drop("arrived")
 
 
@@ -61,11 +52,12 @@ def with_components(nodes: DataFrame, name: str, edges: DataFrame) -> DataFrame:
     no task ever holds a whole component.
     """
     levels = []
-    edges, any_left = _store(_downhill(edges), F.lit(True))
+    edges, any_left = materialize_checking(_downhill(edges), F.lit(True))
     while any_left:
         roots = forest_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         levels.append(roots.drop("depth"))
-        edges, any_left = _store(_downhill(_relabel(_relabel(edges, "a", roots), "b", roots)), F.lit(True))
+        between_roots = _relabel(_relabel(edges, "a", roots), "b", roots)
+        edges, any_left = materialize_checking(_downhill(between_roots), F.lit(True))
 
     labelled = nodes.withColumn("component", F.col(name))
     if not levels:

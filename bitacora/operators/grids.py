@@ -67,11 +67,10 @@ def grid_to_table(
 
 
 def last_filled_rows(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per sheet with any value, ``last_filled``: a map from column position to its last row with one."""
+    """Per sheet and column with any value, ``last_filled``: the column's position and its last such row."""
     cells = grid.select(*keys, "row_no", F.posexplode("cells").alias("offset", "cell"))
-    columns = cells.where(~is_na_text("cell")).groupBy(*keys, "offset").agg(F.max("row_no").alias("row_no"))
-    entries = F.collect_list(F.struct(F.col("offset") + 1, "row_no"))
-    return columns.groupBy(*keys).agg(F.map_from_entries(entries).alias("last_filled"))
+    last_filled = F.struct(F.col("offset") + 1, F.max("row_no")).alias("last_filled")
+    return cells.where(~is_na_text("cell")).groupBy(*keys, "offset").agg(last_filled).drop("offset")
 
 
 def drop_empty_lead_column(grid: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,20 +1,15 @@
 """The equipment itself: what there is, how old it is and where it has been."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.functions.text import normalized, or_empty
+from bitacora.functions.text import label, normalized
 from bitacora.operators.cleaning import drop_blank_keys
 from bitacora.operators.ordering import in_sequence, keep_last
-from bitacora.plans.terms import DEVICE, PREVENTIVE, REPORT_YEAR
+from bitacora.plans.terms import DEVICE, EARLIEST_PURCHASE, PREVENTIVE, REPORT_YEAR
 from bitacora.sources.templates import WORK_ORDERS
 
 
-def label(name: str) -> Column:
-    """A typed column as a label to group by: normalized, null as empty, under its own name."""
-    return or_empty(normalized(name)).alias(name)
-
-
 def build_overview(inventory: DataFrame, plan: DataFrame, ledger: DataFrame, risks: DataFrame) -> DataFrame:
     """One row per inventory device with its plan entry, its activity and its latest risk rating.
 
@@ -50,7 +45,7 @@ def build_overview(inventory: DataFrame, plan: DataFrame, ledger: DataFrame, ris
 
 
 def profile_age(
-    inventory: DataFrame, year: int = REPORT_YEAR, earliest_year: int = 1950, service_life: int = 10
+    inventory: DataFrame, year: int = REPORT_YEAR, earliest_year: int = EARLIEST_PURCHASE, service_life: int = 10
 ) -> DataFrame:
     """Per site and kind of device: how old the devices are, and how many have outlived their service life."""
     bought = F.col("anio_adquisicion")

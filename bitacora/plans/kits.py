@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bitacora.functions.text import has_digits
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.graphs import with_components
-from bitacora.operators.ordering import with_group_totals
+from bitacora.operators.salting import with_group_totals
 from bitacora.plans.days import with_day
 from bitacora.plans.links import MIN_DIGITS, site_node
 from bitacora.plans.terms import DEVICE
@@ -100,5 +100,4 @@ def find_kits(events: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     devices = ties.groupBy(*DEVICE).agg(F.sum("partners").alias("partners")).withColumn("node", site_node("serie"))
     edges = ties.select(site_node("serie").alias("a"), site_node("other").alias("b"))
     kits = with_components(devices, "node", edges).selectExpr(*DEVICE, "partners", "component.id AS kit_serie")
-    sized = with_group_totals(materialize(kits), ["site", "kit_serie"], {"kit_size": F.count("*")}, ["serie"])
-    return sized.select(*kits.columns, "kit_size")
+    return with_group_totals(materialize(kits), ["site", "kit_serie"], {"kit_size": F.count("*")}, ["serie"])

@@ -1,15 +1,14 @@
-"""Models learned from the records with Spark ML, each judged on a year that it has not seen.
+"""Models learned from the narratives with Spark ML; those that predict are judged on a year they have not seen.
 
-Words and categories are hashed into a fixed number of features, so a model's size does not grow with
-the data. Equal examples are merged into one weighted row before any iterative fit.
+Words are hashed into a fixed number of features, so a model's size does not grow with the data. Equal
+examples are merged into one weighted row before any iterative fit.
 """
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -17,17 +16,14 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.text import words
 from bitacora.operators.ordering import top_per_group
-from bitacora.plans.days import device_days
-from bitacora.plans.fleet import label
-from bitacora.plans.terms import CORRECTIVE, DEVICE, MODEL, PREVENTIVE, REPORT_YEAR, UNTYPED
+from bitacora.plans.terms import CORRECTIVE, PREVENTIVE, REPORT_YEAR, UNTYPED
 from bitacora.storage import materialize
 
 FEATURES = 1 << 14
 MAX_ITERATIONS = 20
-# The ridge penalty in units of examples: a rarer word or model hardly moves a prediction.
+# The ridge penalty in units of examples: a rarer word hardly moves a prediction.
 PRIOR_EXAMPLES = 10
 LONGEST_REPAIR_DAYS = 3650
-MEMORY_YEARS = 5
 
 
 def _with_word_features(df: DataFrame, out: str = "features") -> DataFrame:
@@ -35,17 +31,15 @@ def _with_word_features(df: DataFrame, out: str = "features") -> DataFrame:
 
 
 def _with_chance(examples: DataFrame, cases: DataFrame, out: str) -> DataFrame:
-    """Fit a logistic model to ``features``, ``label`` and ``weight``, and add its verdict on the cases.
+    """Fit naive Bayes, in one pass, to ``words`` and ``label``, and add each case's chance of label 1.
 
-    Unless both outcomes occur among the examples, every case gets their smoothed share.
+    Unless both labels occur among the examples, every case gets their smoothed share.
     """
-    total, positive = (value or 0 for value in examples.selectExpr("sum(weight)", "sum(weight * label)").first())
+    total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if positive in (0, total):
         return cases.withColumn(out, F.lit((positive + 1) / (total + 2)))
-    model = LogisticRegression(
-        weightCol="weight", regParam=PRIOR_EXAMPLES / total, standardization=False, maxIter=MAX_ITERATIONS
-    ).fit(examples)
-    return model.transform(cases).withColumn(out, vector_to_array("probability")[1])
+    model = NaiveBayes().fit(_with_word_features(examples))
+    return model.transform(_with_word_features(cases)).withColumn(out, vector_to_array("probability")[1])
 
 
 def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR) -> DataFrame:
@@ -57,14 +51,9 @@ def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR) -> DataFra
     trains = (F.year("fecha") < test_year) & (F.col("tipo") != UNTYPED)
     key = ["workbook", "index_row", "row_no"]
     visits = materialize(history.select(*key, "tipo", words("reporte").alias("words"), trains.alias("trains")))
-    examples = materialize(
-        visits.where("trains")
-        .groupBy("words", (F.col("tipo") == CORRECTIVE).cast("int").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    cases = _with_word_features(visits.where("NOT trains"))
+    examples = visits.where("trains").select("words", (F.col("tipo") == CORRECTIVE).cast("int").alias("label"))
+    scored = _with_chance(examples, visits.where("NOT trains"), "p_corrective")
     predicted = F.when(F.col("p_corrective") >= 0.5, CORRECTIVE).otherwise(PREVENTIVE)
-    scored = _with_chance(_with_word_features(examples), cases, "p_corrective")
     return scored.select(*key, "tipo", "p_corrective", predicted.alias("predicted_tipo"))
 
 
@@ -74,54 +63,6 @@ def visit_accuracy(classified: DataFrame) -> dict:
     return held_out.selectExpr("count(*) AS held_out", "avg(int(tipo = predicted_tipo)) AS accuracy").first().asDict()
 
 
-def _device_features(devices: DataFrame, year: int) -> DataFrame:
-    """Add ``features``: what was known of each device on the eve of the year."""
-    bought = F.col("anio_adquisicion")
-    age = F.when(bought.between(1950, year + 10), year - bought)
-    recent = [F.col(f"repairs_{year - back}") for back in range(1, MEMORY_YEARS + 1)]
-    years_in_use = F.greatest(F.least(age, F.lit(MEMORY_YEARS)), F.lit(0))
-    numbers = {
-        "repair_rate": F.log((sum(recent) + 1) / (years_in_use + 2)),
-        "last_year": F.log1p(recent[0]),
-        "decades": F.least(F.greatest(age, F.lit(0)), F.lit(30)) / 10,
-        "life_stage": F.when(F.isnull(age), "unknown").when(age <= 0, "new").otherwise("in use"),
-    }
-    hasher = FeatureHasher(inputCols=[*numbers, "equipo", "model"], outputCol="features", numFeatures=FEATURES)
-    return hasher.transform(devices.withColumns(numbers))
-
-
-def score_failure_risk(inventory: DataFrame, repairs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
-    """Each inventory device's chance of a repair in the year, beside whether it had one.
-
-    The model learns how the year before followed from its past, and is then moved on by one year.
-    Nothing dated in the year itself or later reaches it.
-    """
-    repair_year = F.year("day")
-    counts = {f"repairs_{past}": repair_year == past for past in range(year - MEMORY_YEARS - 1, year + 1)}
-    counts["prior_repairs"] = repair_year < year
-    yearly = device_days(repairs).groupBy(*DEVICE).agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
-    model = F.concat_ws("/", *map(label, MODEL)).alias("model")
-    devices = materialize(
-        inventory.select(*DEVICE, label("equipo"), model, "anio_adquisicion")
-        .join(yearly, DEVICE, "left")
-        .fillna(0, list(counts))
-    )
-    examples = _device_features(devices, year - 1).selectExpr(
-        "features", f"int(repairs_{year - 1} > 0) AS label", "1 AS weight"
-    )
-    scored = _with_chance(examples, _device_features(devices, year), "risk")
-    return scored.selectExpr(*DEVICE, "prior_repairs", f"repairs_{year} > 0 AS repaired", "risk")
-
-
-def risk_quality(scored: DataFrame) -> dict:
-    """The area under the ROC curve, and the mean risk beside the share of devices really repaired."""
-    quality = scored.selectExpr("avg(risk) AS mean_risk", "avg(int(repaired)) AS share_repaired").first().asDict()
-    if 0 < (quality["share_repaired"] or 0) < 1:
-        ranking = scored.selectExpr("risk AS rawPrediction", "double(repaired) AS label")
-        quality["auc"] = BinaryClassificationEvaluator().evaluate(ranking)
-    return quality
-
-
 def _closed_before(year: int) -> Column:
     return F.isnotnull("repair_days") & (F.year("closed") < year)
 

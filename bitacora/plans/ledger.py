@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.functions.text import is_filled, normalized, or_empty, words
+from bitacora.functions.text import has_words, is_filled, normalized, or_empty
 from bitacora.operators.cleaning import drop_blank_keys
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import in_sequence
 from bitacora.plans import terms
 from bitacora.plans.terms import DEVICE
+from bitacora.sources.templates import EVENT_SHEETS
 
 LEDGER_COLUMNS = ["source", "site", "fecha", "tipo", "reporte", "documento", "nic", "serie", "id_unico"]
 WORKBOOK_SOURCE = "sheet_rows"
+SOURCES = [*(template.table for template in EVENT_SHEETS), WORKBOOK_SOURCE]
 
 ACTIVITY_COUNTS = {
     "deliveries": terms.DELIVERY,
@@ -52,8 +54,7 @@ def build_timeline(ledger: DataFrame) -> DataFrame:
 
 def search_narratives(ledger: DataFrame, search_words: Sequence[str]) -> DataFrame:
     """The devices with a narrative that holds all the words, whatever their case and accents."""
-    wanted = words(F.lit(" ".join(search_words)))
-    matches = drop_blank_keys(ledger, "serie").where(F.size(F.array_except(wanted, words("reporte"))) == 0)
+    matches = drop_blank_keys(ledger, "serie").where(has_words("reporte", " ".join(search_words)))
     time_left = F.timestamp_diff("MICROSECOND", "fecha", F.expr("TIMESTAMP_NTZ '9999-12-31'"))
     return matches.groupBy(*DEVICE).agg(
         F.count_distinct("id_unico").alias("hits"),

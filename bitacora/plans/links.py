@@ -9,7 +9,7 @@ from bitacora.functions.keys import is_valid_nic
 from bitacora.functions.text import has_digits, normalized, standardized
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.graphs import forest_roots, with_components
-from bitacora.operators.ordering import with_group_totals
+from bitacora.operators.salting import with_group_totals
 from bitacora.storage import materialize
 
 # Identifiers with fewer digits are placeholders, which would tie unrelated devices together.
@@ -47,7 +47,7 @@ def group_identities(raws: Iterable[DataFrame]) -> DataFrame:
     grouped = with_components(identifiers.withColumn("node", site_node("anchor")), "node", edges)
     members = materialize(grouped.selectExpr("site", "kind", "identifier", "component.id AS group_serie"))
     sizes = {"group_serials": F.count_if(F.col("kind") == "serie"), "group_nics": F.count_if(F.col("kind") == "nic")}
-    return with_group_totals(members, ["site", "group_serie"], sizes, ["identifier"]).select(*members.columns, *sizes)
+    return with_group_totals(members, ["site", "group_serie"], sizes, ["identifier"])
 
 
 def chain_orders(orders: DataFrame) -> DataFrame:
@@ -70,5 +70,4 @@ def chain_orders(orders: DataFrame) -> DataFrame:
     chains = citing.join(followers, ["site", "ot"], "left").selectExpr(
         "site", "ot", "parent_ot", "coalesce(root_ot, ot) AS root_ot", "coalesce(depth, 0) AS chain_depth"
     )
-    sized = with_group_totals(materialize(chains), ["site", "root_ot"], {"chain_size": F.count("*")}, ["ot"])
-    return sized.select(*chains.columns, "chain_size")
+    return with_group_totals(materialize(chains), ["site", "root_ot"], {"chain_size": F.count("*")}, ["ot"])

@@ -12,6 +12,7 @@ from bitacora.functions.serials import serial_tokens
 from bitacora.functions.text import folded, is_na_text, normalized, null_na, or_empty, stripped
 from bitacora.operators.cleaning import with_column_once
 from bitacora.operators.columns import union_by_name, union_with_source
+from bitacora.plans.ledger import SOURCES
 from bitacora.plans.terms import LINEAGE
 from bitacora.plans.worksheets import LISTED_KINDS
 from bitacora.sources.templates import Template
@@ -66,9 +67,10 @@ def find_rejects(screened: DataFrame) -> DataFrame:
 
 def find_collisions(ledger: DataFrame) -> DataFrame:
     """Event keys that occur more than once in a site, and whether their rows disagree."""
+    bits = constant({source: 1 << number for number, source in enumerate(SOURCES)}, "map<string,int>")
     keys = ledger.groupBy("site", "id_unico").agg(
         F.count("*").alias("copies"),
-        F.size(F.collect_set("source")).cast("long").alias("sources"),
+        F.bit_count(F.bit_or(bits[F.col("source")])).cast("long").alias("sources"),
         F.count_distinct(F.struct("fecha", "reporte", "documento")).alias("variants"),
     )
     return keys.where("copies > 1").withColumn("conflicting", F.col("variants") > 1)
@@ -80,15 +82,16 @@ def profile_columns(raws: Mapping[Template, DataFrame]) -> DataFrame:
     Cells are first counted per distinct value, so the text functions run once per spelling. Each column
     also gets an entry of weight zero, which keeps the columns of an empty table in the result.
     """
-    parts = []
-    for template, raw in raws.items():
-        source = F.lit(template.table).alias("source")
-        cells = F.explode(_cell_map(raw)).alias("column_name", "cell")
-        names = F.explode(constant(_cell_names(raw))).alias("column_name")
-        parts.append(raw.select(source, cells, F.lit(1).alias("weight")))
-        parts.append(raw.sparkSession.range(1, numPartitions=1).select(source, names, F.lit(0).alias("weight")))
+    names = {template.table: _cell_names(raw) for template, raw in raws.items()}
+    cells = union_with_source(
+        {template.table: raw.unpivot([], _cell_names(raw), "column_name", "cell") for template, raw in raws.items()}
+    )
+    columns = (
+        cells.sparkSession.tvf.explode(constant(names, "map<string, array<string>>"))
+        .selectExpr("key AS source", "explode(value) AS column_name", "0 AS weight")
+    )
     spellings = (
-        union_by_name(parts)
+        union_by_name([cells.withColumn("weight", F.lit(1)), columns])
         .groupBy("source", "column_name", "cell")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("value", null_na("cell"))

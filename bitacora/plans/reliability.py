@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitacora.functions.dates import month_number
+from bitacora.functions.text import label
 from bitacora.plans.days import device_days
-from bitacora.plans.fleet import label
 from bitacora.plans.terms import DEVICE, FIRST_DAY, LAST_DAY, MODEL
 
 

@@ -4,19 +4,21 @@ Each sheet's header is resolved into column positions by an expression, so thous
 shaped sheets go through one plan per template rather than one per file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitacora.functions.base import constant
 from bitacora.functions.cells import cell_at, normalized_cells, position_of
+from bitacora.functions.csv_text import csv_line
 from bitacora.functions.text import normalized
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.grids import used_blocks
 from bitacora.plans import worksheets
-from bitacora.plans.terms import LINEAGE
-from bitacora.sources.templates import TEMPLATES, Template
+from bitacora.plans.terms import EVENT_COLUMNS
+from bitacora.sources.folders import site_of
+from bitacora.sources.templates import EVENT_SHEETS, TEMPLATES, Template
 from bitacora.sources.text_files import explode_records, open_csv
 
 SHEET = ["site", "source"]
@@ -48,6 +50,22 @@ def expected_sheets(sites: DataFrame) -> DataFrame:
     return sites.select("site").distinct().select("site", listed)
 
 
+def uploading_sites(uploads: DataFrame) -> DataFrame:
+    """The ``site`` of every upload that lies in a folder."""
+    return uploads.where(F.col("file_path").contains("/")).select(site_of("file_path").alias("site"))
+
+
+def sheet_files(uploads: DataFrame) -> DataFrame:
+    """The uploads named ``<site>/<raw table>.csv``, with their ``site`` and ``source`` in place of the path."""
+    pattern = rf"\A[^/]*/({'|'.join(template.table for template in TEMPLATES)})\.csv\z"
+    return uploads.where(F.col("file_path").rlike(pattern)).select(
+        site_of("file_path").alias("site"),
+        F.regexp_extract("file_path", pattern, 1).alias("source"),
+        "modified_at",
+        "file_bytes",
+    )
+
+
 def check_headers(online_rows: DataFrame) -> DataFrame:
     """For every worksheet and listed header: whether it is ``exact``, ``respelled`` or ``absent``.
 
@@ -75,12 +93,12 @@ def check_headers(online_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """Cut CSV files, given as ``source`` and ``text``, into records that know where their columns are.
+def read_records(files: DataFrame, keys: Sequence[str] = tuple(SHEET)) -> DataFrame:
+    """Cut CSV files, given by their keys, ``source`` and ``text``, into records that know their columns.
 
     ``positions`` follows the order of the template's fields, ``absent`` names the columns that the file
     lacks and ``complete`` says that none of them is required. These are worked out once per file, before
-    its records are exploded, so nothing is shuffled.
+    its records are exploded.
     """
 
     def position(field: Column) -> Column:
@@ -94,7 +112,7 @@ def read_records(files: DataFrame) -> DataFrame:
         .withColumn("positions", F.transform(fields, position))
         .withColumns({"absent": lacking["name"], "complete": ~F.array_contains(lacking["required"], True)})
     )
-    return explode_records(located)
+    return explode_records(located, keys)
 
 
 def raw_table(records: DataFrame, template: Template) -> DataFrame:
@@ -104,10 +122,10 @@ def raw_table(records: DataFrame, template: Template) -> DataFrame:
     return own.withColumns(cells).drop("cells", "positions")
 
 
-def clean_records(records: DataFrame) -> dict[Template, DataFrame]:
-    """The nine cleaned tables, from the sheets that have all their required columns."""
+def clean_events(records: DataFrame) -> DataFrame:
+    """The events of the five event sheets, from the sheets that have all their required columns."""
     complete = records.where("complete")
-    return {template: worksheets.clean(raw_table(complete, template), template) for template in TEMPLATES}
+    return worksheets.clean_events({template: raw_table(complete, template) for template in EVENT_SHEETS})
 
 
 def assess_sheets(records: DataFrame) -> DataFrame:
@@ -123,40 +141,38 @@ def assess_sheets(records: DataFrame) -> DataFrame:
     )
 
 
-def _output_layouts(cleaned: Mapping[Template, DataFrame]) -> dict[str, list[dict[str, str]]]:
-    """Each output's columns, with the raw column whose absence takes it out of a site's file."""
-    return {
-        template.table: [
-            {"name": name, "needs": worksheets.optional_inputs(template).get(name, "")}
-            for name in table.columns
-            if name not in (*LINEAGE, "absent")
-        ]
-        for template, table in cleaned.items()
+def _available(values: Column | str) -> Column:
+    """Of one value per output column, those whose column the row's own sheet can fill."""
+    needs = {
+        template.table: [worksheets.optional_inputs(template).get(name, "") for name in names]
+        for template, names in worksheets.OUTPUT_COLUMNS.items()
     }
+    needed = F.try_element_at(constant(needs, "map<string, array<string>>"), F.col("source"))
+    return F.filter(values, lambda _, index: ~F.array_contains("absent", F.get(needed, index)))
 
 
-def as_csv_outputs(sheets: DataFrame, cleaned: Mapping[Template, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The ``header`` of every good sheet's output, and the ``cells`` of all cleaned rows.
+def output_headers(sheets: DataFrame) -> DataFrame:
+    """The ``header`` of every good sheet's output, without the optional columns that the sheet lacks."""
+    headers = {template.table: list(worksheets.output_headers(template).values()) for template in TEMPLATES}
+    header = F.try_element_at(constant(headers, "map<string, array<string>>"), F.col("source"))
+    return sheets.where("status = 'ok'").select(*SHEET, "blocks", _available(header).alias("header"))
 
-    An optional column that a site's sheet lacks is left out of that site's output only.
-    """
-    layouts = _output_layouts(cleaned)
-    layout = F.try_element_at(
-        constant(layouts, "map<string, array<struct<name: string, needs: string>>>"), F.col("source")
-    )
 
-    def available(values: Column | str) -> Column:
-        return F.filter(values, lambda _, index: ~F.array_contains("absent", F.get(layout, index)["needs"]))
+def output_lines(records: DataFrame, events: DataFrame) -> DataFrame:
+    """Every cleaned row as a ``line`` under :func:`output_headers`: the events, and the other sheets' rows."""
 
-    def as_cells(template: Template) -> str:
-        texts = ", ".join(f"string({column['name']})" for column in layouts[template.table])
-        return f"array({texts}) AS cells"
+    def as_cells(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
+        texts = ", ".join(f"string({name})" for name in names)
+        return cleaned.selectExpr(*SHEET, "row_no", "absent", f"array({texts}) AS cells")
 
-    rows = union_by_name(
-        table.selectExpr(*SHEET, "row_no", "absent", as_cells(template)) for template, table in cleaned.items()
+    complete = records.where("complete")
+    others = (
+        as_cells(worksheets.clean(raw_table(complete, template), template), names)
+        for template, names in worksheets.OUTPUT_COLUMNS.items()
+        if template not in EVENT_SHEETS
     )
-    headers = sheets.where("status = 'ok'").select(*SHEET, "blocks", available(layout["name"]).alias("header"))
-    return headers, rows.select(*SHEET, "row_no", available("cells").alias("cells"))
+    rows = union_by_name([as_cells(events, EVENT_COLUMNS), *others])
+    return rows.select(*SHEET, "row_no", csv_line(_available("cells")).alias("line"))
 
 
 def account(sites: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:

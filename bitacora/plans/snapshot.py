@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.functions.csv_text import csv_line
 from bitacora.operators.grids import join_sheets, sheet_headers
 from bitacora.plans import site_sheets
 from bitacora.plans.site_sheets import SHEET
@@ -31,10 +32,10 @@ def assess_online_sheets(online_rows: DataFrame) -> DataFrame:
 
 
 def landed_records(online_rows: DataFrame, landed_sheets: DataFrame) -> DataFrame:
-    """The records of the landed sheets, padded or cut to the width of their header."""
+    """The records of the landed sheets, each as a CSV ``line`` padded or cut to the width of its header."""
     rows = join_sheets(online_rows.where("row_no > 1"), landed_sheets.drop("header"), ["site", "sheet"])
     fitted = F.transform(F.sequence(F.lit(0), F.col("header_cells") - 1), lambda index: F.get("cells", index))
-    return rows.select(*SHEET, "block", "row_no", fitted.alias("cells"))
+    return rows.select(*SHEET, "block", "row_no", csv_line(fitted).alias("line"))
 
 
 def row_numbers(records: DataFrame) -> DataFrame:

@@ -29,3 +29,5 @@ UNDEFINED = "NO_DEFINIDO"
 REPORT_YEAR = 2025
 FIRST_DAY = date(2019, 1, 1)
 LAST_DAY = date(REPORT_YEAR, 12, 31)
+# An earlier year of purchase is a typing slip.
+EARLIEST_PURCHASE = 1950

@@ -13,8 +13,8 @@ from bitacora.operators import cleaning
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import category_rank, in_sequence, keep_first, top_per_group
 from bitacora.plans import terms, workbook_sheets
-from bitacora.plans.workbook_sheets import SHEET
-from bitacora.storage import materialize
+from bitacora.plans.workbook_sheets import SHEET, USUAL, Conventions
+from bitacora.storage import materialize_checking
 
 LISTED = ["workbook", "nic_key"]
 # The order of the written history.
@@ -162,59 +162,66 @@ def summarize(validation: DataFrame, history: DataFrame, outcomes: DataFrame) ->
 class Workbooks:
     """The steps from ``sheet_rows`` to the history, each planned when first asked for.
 
-    The two small tables that every later step needs, one row per sheet name and one per workbook, are
-    stored once. Spark then knows their size and spares the rows a shuffle whenever they are small.
+    Every later step needs the sheets' layouts, so these are stored once, as one small row per sheet
+    name. Spark then knows their size and spares the rows a shuffle whenever it is small.
     """
 
-    def __init__(
-        self,
-        sheet_rows: DataFrame,
-        index_sheet: str = workbook_sheets.INDEX_SHEET,
-        index_header_row: int = workbook_sheets.INDEX_HEADER_ROW,
-    ):
+    def __init__(self, sheet_rows: DataFrame, conventions: Conventions = USUAL):
         self.sheet_rows = sheet_rows
-        self.index_sheet = index_sheet
-        self.index_header_row = index_header_row
+        self.conventions = conventions
+
+    @cached_property
+    def body_rows(self) -> DataFrame:
+        """The rows that lie low enough on their sheet to be visits."""
+        return self.sheet_rows.where(F.col("row_no") > self.conventions.first_header_row)
 
     @cached_property
     def layouts(self) -> DataFrame:
-        profiles = workbook_sheets.profile_sheets(self.sheet_rows, self.index_header_row)
-        return workbook_sheets.detect_layouts(self.sheet_rows, profiles)
+        """One row per sheet, saying where its header and its columns are."""
+        return workbook_sheets.detect_layouts(self.sheet_rows, self.conventions)
 
     @cached_property
+    def _stored_layouts(self) -> tuple[DataFrame, bool]:
+        return materialize_checking(workbook_sheets.sheets_by_name(self.layouts), F.expr("is_index AND renamed"))
+
+    @property
     def named_sheets(self) -> DataFrame:
-        return materialize(workbook_sheets.sheets_by_name(self.layouts))
+        """The layout of the one sheet that is read under each name."""
+        return self._stored_layouts[0]
 
     @cached_property
     def validation(self) -> DataFrame:
-        return materialize(
-            workbook_sheets.validate_workbooks(self.named_sheets, self.index_sheet, self.index_header_row)
-        )
+        """Each workbook's status."""
+        return workbook_sheets.validate_workbooks(self.named_sheets, self.conventions)
 
     @cached_property
     def index(self) -> DataFrame:
-        return workbook_sheets.read_index(self.sheet_rows, self.validation, self.index_header_row)
+        """The devices that the valid workbooks list.
+
+        The index rows are picked by their sheet's name while scanning, which keeps all other rows out of
+        the join. That is exact unless some index sheet has rows under another name.
+        """
+        named_sheets, any_renamed = self._stored_layouts
+        rows = self.sheet_rows if any_renamed else workbook_sheets.named_like_index(self.sheet_rows, self.conventions)
+        return workbook_sheets.read_index(rows, workbook_sheets.usable_indexes(named_sheets), self.conventions)
 
     @cached_property
     def outcomes(self) -> DataFrame:
+        """What became of each listed device."""
         return judge_assets(self.index, self.named_sheets)
 
     @cached_property
     def visits(self) -> DataFrame:
-        return match_visits(self.sheet_rows, self.index, self.named_sheets)
+        """The listed devices' visits, repeated and undated ones included."""
+        return match_visits(self.body_rows, self.index, self.named_sheets)
 
     @cached_property
     def history(self) -> DataFrame:
+        """The distinct, dated and keyed visits."""
         return build_history(self.visits)
 
     @cached_property
     def mismatches(self) -> DataFrame:
-        valid = self.validation.where("status = 'ok'")
-        sheets = self.named_sheets.join(valid, "workbook", "left_semi")
-        return find_mismatches(self.sheet_rows, materialize(self.index), sheets)
-
-    def stored(self) -> "Workbooks":
-        """Compute the index and the history now, for callers that go on to read them several times."""
-        self.index = materialize(self.index)
-        self.history = materialize(self.history)
-        return self
+        """Where the valid workbooks' indexes and sheets fail to meet."""
+        sheets = self.named_sheets.join(workbook_sheets.usable_indexes(self.named_sheets), "workbook", "left_semi")
+        return find_mismatches(self.body_rows, self.index, sheets)

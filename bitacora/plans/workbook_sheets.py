@@ -5,70 +5,125 @@ aggregations that leave one small row per sheet; only the rows worth reading mee
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitacora.functions.base import constant
-from bitacora.functions.cells import normalized_cells, position_containing, position_of, value_at
+from bitacora.functions.cells import normalized_cells, position_of, resolve_column, value_at
+from bitacora.functions.text import standardized
 from bitacora.operators import cleaning
-from bitacora.operators.grids import join_sheets, last_filled_rows, used_blocks
+from bitacora.operators.columns import union_by_name
+from bitacora.operators.grids import join_sheets, last_filled_rows, row_block
 from bitacora.plans import terms
-from bitacora.storage import materialize
 
 SHEET = ["workbook", "sheet_idx"]
 
-# The index sheet: its standardized name, the row of its header and the columns that it must have.
-INDEX_SHEET = "EQUIPOSCRITICOS2019"
-INDEX_HEADER_ROW = 6
+# The headers that an index sheet must have.
 INDEX_COLUMNS = ["EQUIPO", "NIC", "SERIE"]
 
-# A device sheet: the rows on which its header may stand, and the headers that matter.
-FIRST_HEADER_ROW = 7
-LAST_HEADER_ROW = 12
+# The headers that matter on a device sheet, and the kind of visit that an X under MC or MP stands for.
 DATE_HEADER = "FECHA"
 VISIT_HEADERS = {"fecha_text": DATE_HEADER, "mc": "MC", "mp": "MP", "actividad": "ACTIVIDAD", "obs": "OBS"}
 DOCUMENT_KEYWORDS = ("DOCUMENTO", "LINK")
 MARKED_KINDS = {"mc": terms.CORRECTIVE, "mp": terms.PREVENTIVE}
 
 
-def profile_sheets(
-    sheet_rows: DataFrame,
-    index_header_row: int = INDEX_HEADER_ROW,
-    first: int = FIRST_HEADER_ROW,
-    last: int = LAST_HEADER_ROW,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Conventions:
+    """Where a workbook keeps its headers.
+
+    Attributes:
+        index_sheet: the standardized name of the sheet that lists the devices.
+        index_header_row: the row of that sheet's header.
+        first_header_row: the first row on which a device sheet's header may stand.
+        last_header_row: the last such row.
+    """
+
+    index_sheet: str = "EQUIPOSCRITICOS2019"
+    index_header_row: int = 6
+    first_header_row: int = 7
+    last_header_row: int = 12
+
+
+USUAL = Conventions()
+
+
+def _count_rows(sheet_rows: DataFrame, *apart: Column) -> DataFrame:
+    """The rows reduced to a count per sheet, name, error and whatever else is to be kept apart.
+
+    Only numbers are aggregated here, which keeps the pass over all rows in Spark's fastest aggregation.
+    """
+    return sheet_rows.groupBy(*SHEET, "sheet", "read_error", *apart).agg(
+        F.min("row_no").alias("first_row"),
+        F.max("row_no").alias("last_row"),
+        F.count_if(F.col("row_no") >= 1).alias("stored_rows"),
+    )
+
+
+def _per_sheet(counts: DataFrame, *more: Column) -> DataFrame:
+    """One row per sheet from :func:`_count_rows`. A sheet has the name and the error of its first row."""
+    sheets = counts.groupBy(*SHEET).agg(
+        F.min_by("sheet", "first_row").alias("sheet"),
+        F.min_by("read_error", "first_row").alias("read_error"),
+        F.sum("stored_rows").alias("stored_rows"),
+        *more,
+    )
+    return cleaning.standardize_keys(sheets, "sheet", "sheet_key")
+
+
+def catalog_sheets(sheet_rows: DataFrame) -> DataFrame:
+    """Every sheet, and whether it is the one ``chosen`` to be read under its name: the last readable one."""
+    sheets = _per_sheet(_count_rows(sheet_rows)).select(*SHEET, "sheet", "sheet_key", "read_error", "stored_rows")
+    chosen = (
+        sheets.where("read_error IS NULL")
+        .groupBy("workbook", "sheet_key")
+        .agg(F.max("sheet_idx").alias("sheet_idx"))
+        .selectExpr(*SHEET, "true AS chosen")
+    )
+    return sheets.join(chosen, SHEET, "left").fillna({"chosen": False})
+
+
+def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, columns: bool = False) -> DataFrame:
     """One row per sheet: its name and extent, and the few rows that could be a header.
 
-    ``candidates`` are the rows from ``first`` to ``last`` with a cell that is exactly ``FECHA`` and one
-    that contains ``MC`` or ``MP``. ``index_header`` is the row where an index sheet has its header.
+    ``candidates`` are the rows in the range for headers that have a cell that is exactly ``FECHA`` and one
+    that contains ``MC`` or ``MP``. ``index_header`` is set on index sheets. ``renamed`` says that not all
+    rows of the sheet bear the same name. With ``columns``, which costs a look at every cell,
+    ``last_filled`` maps each column's position to its last row with a value.
     """
     row_no = F.col("row_no")
     marks = "|".join(VISIT_HEADERS[name] for name in MARKED_KINDS)
     is_candidate = (
-        row_no.between(first, last)
+        row_no.between(conventions.first_header_row, conventions.last_header_row)
         & F.array_contains("cells", DATE_HEADER)
         & F.upper(F.array_join("cells", " ")).rlike(marks)
     )
-    sheets = sheet_rows.groupBy(*SHEET).agg(
-        F.min_by("sheet", row_no).alias("sheet"),
-        F.min_by("read_error", row_no).alias("read_error"),
-        F.count_if(row_no >= 1).alias("stored_rows"),
-        F.max(row_no).alias("last_row"),
-        used_blocks(),
-        F.first(F.when(row_no == index_header_row, F.col("cells")), ignorenulls=True).alias("index_header"),
-        F.collect_list(F.when(is_candidate, F.struct("row_no", "cells"))).alias("candidates"),
+    facts = _count_rows(
+        sheet_rows,
+        row_block().alias("block"),
+        F.when(is_candidate, F.struct("row_no", "cells")).alias("candidate"),
+        F.when(row_no == conventions.index_header_row, F.col("cells")).alias("index_header"),
+    )
+    details = [
+        "max(last_row) AS last_row",
+        "collect_set(block) AS blocks",
+        "collect_list(candidate) AS candidates",
+        "max(index_header) AS index_header",
+        "min(sheet) != max(sheet) OR count(sheet) != count(first_row) AS renamed",
+    ]
+    if columns:
+        facts = union_by_name([facts, last_filled_rows(sheet_rows, SHEET)])
+        details.append("map_from_entries(collect_list(last_filled)) AS last_filled")
+    is_index = F.col("sheet_key") == conventions.index_sheet
+    return _per_sheet(facts, *map(F.expr, details)).withColumns(
+        {"is_index": is_index, "index_header": F.when(is_index, F.col("index_header"))}
     )
-    return cleaning.standardize_keys(sheets, "sheet", "sheet_key")
-
-
-def resolve_column(header: Column, keywords: Sequence[str], fallback: Column) -> Column:
-    """The position of the first header that contains a keyword, or else the fallback position."""
-    return F.coalesce(F.nullifzero(position_containing(header, keywords)), fallback)
 
 
-def detect_layouts(sheet_rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to each sheet's profile where its visits are.
+def detect_layouts(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """Each sheet's profile, and where its visits are.
 
     ``header_row`` is the first candidate with a value somewhere below its ``FECHA`` cell, which is in
     column ``date_col``; both are null if there is none. ``lead_dropped`` says that column A is empty
@@ -80,29 +135,25 @@ def detect_layouts(sheet_rows: DataFrame, profiles: DataFrame) -> DataFrame:
         date_column = position_of(candidate["cells"], DATE_HEADER)
         return F.try_element_at("last_filled", date_column) > candidate["row_no"]
 
-    headed = profiles.join(last_filled_rows(sheet_rows, SHEET), SHEET, "left").withColumns(
+    headed = profile_sheets(sheet_rows, conventions, columns=True).withColumns(
         {
             "header": F.array_min(F.filter("candidates", has_visits)),
             "lead_dropped": F.coalesce(F.try_element_at("last_filled", F.lit(1)) <= 1, F.lit(True)),
         }
     )
-    names = F.col("header_names")
+    located = headed.withColumns(
+        {
+            "header_row": F.col("header.row_no"),
+            "date_col": F.array_position("header.cells", DATE_HEADER).cast("int"),
+            "names": normalized_cells("header.cells"),
+        }
+    )
     second_used = F.when(F.col("lead_dropped"), 3).otherwise(2)
     positions = F.struct(
-        *(position_of(names, header).alias(name) for name, header in VISIT_HEADERS.items()),
-        resolve_column(names, DOCUMENT_KEYWORDS, second_used).alias("documento"),
-    )
-    return (
-        headed.withColumn("header_names", normalized_cells(F.col("header.cells")))
-        .withColumns(
-            {
-                "header_row": F.col("header.row_no"),
-                "date_col": F.array_position("header.cells", DATE_HEADER).cast("int"),
-                "positions": positions,
-            }
-        )
-        .drop("candidates", "last_filled", "header", "header_names")
+        *(position_of("names", header).alias(name) for name, header in VISIT_HEADERS.items()),
+        resolve_column("names", DOCUMENT_KEYWORDS, second_used).alias("documento"),
     )
+    return located.withColumn("positions", positions).drop("candidates", "last_filled", "header", "names")
 
 
 def sheets_by_name(sheets: DataFrame) -> DataFrame:
@@ -113,38 +164,31 @@ def sheets_by_name(sheets: DataFrame) -> DataFrame:
     return sheets.groupBy(*key).agg(F.max_by(sheet, preference).alias("best")).select(*key, "best.*")
 
 
-def catalog_sheets(profiles: DataFrame) -> DataFrame:
-    """Every sheet, and whether it is the one ``chosen`` to be read under its name."""
-    listing = profiles.select(*SHEET, "sheet", "sheet_key", "read_error", "stored_rows")
-    chosen = (
-        listing.where("read_error IS NULL")
-        .groupBy("workbook", "sheet_key")
-        .agg(F.max("sheet_idx").alias("sheet_idx"))
-        .selectExpr(*SHEET, "true AS chosen")
-    )
-    return listing.join(chosen, SHEET, "left").fillna({"chosen": False})
+def _index_positions(header: str) -> Column:
+    names = normalized_cells(header)
+    return F.struct(*(position_of(names, name).alias(name) for name in INDEX_COLUMNS))
+
+
+def _missing_from_index(header: str) -> Column:
+    return F.array_except(constant(sorted(INDEX_COLUMNS)), F.coalesce(normalized_cells(header), constant([])))
 
 
-def validate_workbooks(
-    sheets: DataFrame, index_sheet: str = INDEX_SHEET, header_row: int = INDEX_HEADER_ROW
-) -> DataFrame:
-    """Per workbook: whether its index sheet is usable, and where that sheet and its header are.
+def validate_workbooks(sheets: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """Per workbook, from its sheets' profiles: whether its index sheet is usable.
 
     ``status`` is the first that applies of ``unreadable``, ``no_index``, ``too_short``,
     ``missing_columns`` and ``ok``.
     """
     readable = F.isnull("read_error")
-    index = F.struct("sheet_idx", "last_row", "index_header", "blocks")
     workbooks = sheets.groupBy("workbook").agg(
         F.bool_or(readable).alias("readable"),
-        F.max(F.when(readable & (F.col("sheet_key") == index_sheet), index)).alias("index"),
+        F.max(F.when(readable & F.col("is_index"), F.struct("sheet_idx", "last_row", "index_header"))).alias("index"),
     )
-    header = F.coalesce(normalized_cells(F.col("index.index_header")), constant([]))
-    missing = F.array_join(F.array_except(constant(sorted(INDEX_COLUMNS)), header), ",")
+    missing = F.array_join(_missing_from_index("index.index_header"), ",")
     status = (
         F.when(~F.col("readable"), "unreadable")
         .when(F.isnull("index"), "no_index")
-        .when(F.col("index.last_row") < header_row, "too_short")
+        .when(F.col("index.last_row") < conventions.index_header_row, "too_short")
         .when(missing != "", "missing_columns")
         .otherwise("ok")
     )
@@ -153,15 +197,26 @@ def validate_workbooks(
         "status",
         F.col("index.sheet_idx").alias("index_sheet_idx"),
         F.when(F.col("status") == "missing_columns", missing).alias("missing_columns"),
-        F.struct(*(position_of(header, name).alias(name) for name in INDEX_COLUMNS)).alias("positions"),
-        "index.blocks",
     )
 
 
-def read_index(sheet_rows: DataFrame, validation: DataFrame, header_row: int = INDEX_HEADER_ROW) -> DataFrame:
-    """The devices that valid workbooks list: one row per index row with a NIC, be it valid or not."""
-    usable = validation.where("status = 'ok'").withColumnRenamed("index_sheet_idx", "sheet_idx")
-    rows = join_sheets(sheet_rows.where(F.col("row_no") > header_row), usable, SHEET).select(
+def usable_indexes(named_sheets: DataFrame) -> DataFrame:
+    """The index sheet of each valid workbook, with the ``positions`` of its required columns."""
+    return (
+        named_sheets.where("is_index AND read_error IS NULL")
+        .where(F.array_size(_missing_from_index("index_header")) == 0)
+        .select(*SHEET, "blocks", _index_positions("index_header").alias("positions"))
+    )
+
+
+def named_like_index(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """The rows that bear the index sheet's name, a small share of all."""
+    return sheet_rows.where(standardized("sheet") == conventions.index_sheet)
+
+
+def read_index(sheet_rows: DataFrame, indexes: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """The devices that :func:`usable_indexes` list: one row per index row with a NIC, be it valid or not."""
+    rows = join_sheets(sheet_rows.where(F.col("row_no") > conventions.index_header_row), indexes, SHEET).select(
         "workbook",
         F.col("row_no").alias("index_row"),
         *(value_at("cells", F.col(f"positions.{name}")).alias(name.lower()) for name in INDEX_COLUMNS),
@@ -170,11 +225,6 @@ def read_index(sheet_rows: DataFrame, validation: DataFrame, header_row: int = I
     return cleaning.flag_valid_ids(cleaning.standardize_keys(listed, "nic", "nic_key"), "nic_key", "nic_valid")
 
 
-def list_devices(sheet_rows: DataFrame) -> DataFrame:
-    """:func:`read_index` on its own, for callers that don't need the layouts of the device sheets."""
-    return read_index(sheet_rows, materialize(validate_workbooks(profile_sheets(sheet_rows))))
-
-
 def visit_cells(sheet_rows: DataFrame, layouts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The cells of every row that has a value under a readable sheet's ``FECHA`` header.
 

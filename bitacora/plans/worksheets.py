@@ -36,6 +36,12 @@ INVENTORY_COLUMNS = [
     "fecha", "recinto_sector", "recinto", "responsable", "id_unico",
 ]
 RISK_COLUMNS = ["criticidad", "documento", "reporte", "fecha", "serie", "estado", "observaciones", "id_unico"]
+OUTPUT_COLUMNS = {
+    **dict.fromkeys(templates.PLANS, PLAN_COLUMNS),
+    **dict.fromkeys(templates.EVENT_SHEETS, EVENT_COLUMNS),
+    templates.INVENTORY: INVENTORY_COLUMNS,
+    templates.RISKS: RISK_COLUMNS,
+}
 
 
 def _lacks(raw: DataFrame, name: str) -> Column:
@@ -74,6 +80,12 @@ def optional_inputs(template: Template) -> dict[str, str]:
     return {field.cleaned_name: field.name for field in optional}
 
 
+def output_headers(template: Template) -> dict[str, str]:
+    """The CSV header of each cleaned column: in capitals and worded as in the sheet, but for the key."""
+    kept = {field.name: field.header for field in template.fields if not field.becomes}
+    return {name: name if name == "id_unico" else kept.get(name, name).upper() for name in OUTPUT_COLUMNS[template]}
+
+
 def _finish_plan(rows: DataFrame) -> DataFrame:
     typed = [name for name in PLAN_COLUMNS if name != "categoria"]
     return _keep(cleaning.with_asset_key(cleaning.normalize_text(rows, typed)), PLAN_COLUMNS)

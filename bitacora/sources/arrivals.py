@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bitacora.operators.columns import union_by_name
 
-BATCHES = 3
+BATCHES = 2
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bitacora import storage
 
+# Rewriting a table of this size takes no longer than starting the job that does it.
+SMALL_TABLE_BYTES = 16 << 20
+MAX_CHANGE_SETS = 64
+
 
 class _BatchFolders:
     """The finished folders of one table."""
@@ -28,25 +32,24 @@ class _BatchFolders:
     def _write(self, df: DataFrame, name: str) -> None:
         folder = storage.join(self.path, name)
         df.write.mode("overwrite").parquet(folder)
-        storage.mark_finished(self.spark, folder)
+        storage.mark_finished(self.spark, folder, schema=df.schema.toDDL())
 
     def _read(self, names: Sequence[str]) -> DataFrame:
         if not names:
             raise FileNotFoundError(f"{self.path} holds no finished batch")
-        return self.spark.read.parquet(*(storage.join(self.path, name) for name in names))
+        folders = [storage.join(self.path, name) for name in names]
+        return self.spark.read.schema(storage.finished_record(self.spark, folders[-1])["schema"]).parquet(*folders)
 
 
 class AppendTable(_BatchFolders):
     """A table to which each numbered batch is added exactly once."""
 
-    def has(self, batch_no: int) -> bool:
-        """Whether a batch of that number has been added."""
-        return storage.exists(self.spark, storage.join(self.path, f"{batch_no:010d}", storage.FINISHED_RECORD))
-
-    def append(self, batch: DataFrame, batch_no: int) -> None:
-        """Add the batch, unless a batch of that number is already there."""
-        if not self.has(batch_no):
-            self._write(batch, f"{batch_no:010d}")
+    def append(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Add the batch, unless one of that number is already there, and return it as stored."""
+        name = f"{batch_no:010d}"
+        if storage.finished_record(self.spark, storage.join(self.path, name)) is None:
+            self._write(batch, name)
+        return self._read([name])
 
     def read(self) -> DataFrame:
         """All rows of all finished batches."""
@@ -61,16 +64,20 @@ class MergeTable(_BatchFolders):
     harmless, and so is applying batches out of order.
 
     A small batch should not cost a rewrite of a large table. It is stored as a set of changes, which
-    readers merge with the last full copy. A new full copy is written only once the changes amount to
-    half of the old one, or to ``max_changes`` folders.
+    readers merge with the last full copy. A new full copy is written once the changes amount to half of
+    the old one or to ``MAX_CHANGE_SETS`` folders, and every time while the table is below ``small_bytes``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_changes: int = 64
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Callable[[DataFrame], DataFrame],
+        small_bytes: int = SMALL_TABLE_BYTES,
     ):
         super().__init__(spark, path)
         self.merge = merge
-        self.max_changes = max_changes
+        self.small_bytes = small_bytes
 
     @staticmethod
     def _live(finished: list[str]) -> list[str]:
@@ -80,7 +87,7 @@ class MergeTable(_BatchFolders):
 
     def _rewrite_is_due(self, live: list[str]) -> bool:
         full, *changes = (storage.size_in_bytes(self.spark, storage.join(self.path, name)) for name in live)
-        return len(changes) >= self.max_changes or 2 * sum(changes) >= full
+        return full < self.small_bytes or len(changes) >= MAX_CHANGE_SETS or 2 * sum(changes) >= full
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch into the table, wholly or not at all."""

@@ -13,9 +13,19 @@ from bitacora.sources.templates import Template
 UPLOADS_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the Parquet table of that name, be it one file or a folder of files."""
+    return storage.join(folder, f"{name}.parquet")
+
+
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has the Parquet table of that name."""
+    return storage.exists(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``<name>.parquet`` of a folder."""
-    return spark.read.parquet(storage.join(folder, f"{name}.parquet"))
+    """The folder's Parquet table of that name."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +39,7 @@ def read_raw(spark: SparkSession, folder: str, template: Template) -> DataFrame:
 
     An export's typed headers become the raw table's column names; columns it lacks stay absent.
     """
-    if storage.exists(spark, storage.join(folder, f"{template.table}.parquet")):
+    if has_table(spark, folder, template.table):
         return read_table(spark, folder, template.table)
     export_path = storage.join(folder, f"{template.table}.csv")
     if not storage.exists(spark, export_path):
@@ -59,7 +69,7 @@ def site_of(path: str) -> Column:
     return F.substring_index(path, "/", 1)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out by key for work that costs much per byte, such as decoding or creating files.
 
     The number of partitions is fixed, or Spark would merge them again for holding so few bytes.

@@ -12,7 +12,7 @@ class Field:
         name: the column's name in the raw table.
         header: its header in the sheet, accents and stray spaces included.
         required: whether a sheet without it is refused.
-        becomes: its name in the cleaned table, where that differs.
+        becomes: the cleaned column that it turns into, unless it keeps its name and its header.
         default: the text that stands in for the whole column when a sheet lacks it.
         any_case: whether the header is accepted in upper and lower case alike.
     """
@@ -26,6 +26,7 @@ class Field:
 
     @property
     def cleaned_name(self) -> str:
+        """The column's name in the cleaned table."""
         return self.becomes or self.name
 
     def accepts(self, header: str) -> bool:
@@ -41,6 +42,9 @@ class Template:
     sheet: str
     fields: tuple[Field, ...]
 
+    def __str__(self) -> str:
+        return self.table
+
     @property
     def output(self) -> str:
         """The name of the cleaned output."""
@@ -51,6 +55,11 @@ class Template:
         """The raw table's cell columns."""
         return [field.name for field in self.fields]
 
+    @property
+    def headers(self) -> dict[str, str]:
+        """The sheet's header for each cell column."""
+        return {field.name: field.header for field in self.fields}
+
     @property
     def schema(self) -> str:
         """The landed table's schema: three columns set on landing, then the cells."""
@@ -81,7 +90,7 @@ YEARLY_PLAN = Template(
     "pmp2025_raw",
     "PMP2025",
     (
-        Field("categoria", "CATEGORÍA", required=True),
+        Field("categoria", "CATEGORÍA", required=True, becomes="categoria"),
         *_PLAN_FIELDS,
         Field("situacion_lpf", "SITUACIÓN (LPF)", becomes="estado"),
     ),

@@ -22,28 +22,23 @@ def open_csv(files: DataFrame) -> DataFrame:
     return opened.drop("text").withColumn("header", csv_fields(F.get("lines", 0)))
 
 
-def explode_records(opened: DataFrame) -> DataFrame:
+def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per record after the header, with its ``cells`` and its ``row_no``.
 
     Records count from 2, unless the file comes with an array ``row_numbers``. A file without records
-    keeps one row, in which both columns are null, so that it can be reported.
+    keeps one row, in which both columns are null, so that it can be reported. The task that holds a file
+    only finds where its records end; they are dealt out in blocks before they are cut into cells.
     """
-    count = F.array_size("lines")
-    body = F.slice("lines", 2, count)
-    numbers = F.transform(body, lambda _, offset: offset.cast("long") + 2)
-    if "row_numbers" in opened.columns:
-        numbers = F.col("row_numbers")
-    return (
-        opened.select("*", F.inline_outer(F.arrays_zip(numbers, body)).alias("row_no", "line"))
-        .withColumn("cells", csv_fields("line"))
-        .drop("header", "lines", "line", "row_numbers")
-    )
+    lines = opened.select("*", F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("offset", "line"))
+    row_no = F.get("row_numbers", "offset") if "row_numbers" in opened.columns else F.col("offset").cast("long") + 2
+    numbered = lines.withColumn("row_no", row_no).drop("header", "lines", "offset", "row_numbers")
+    return spread(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
 
 
 def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     folders = [*keys, "block"]
     named = lines.withColumn("block", F.format_string("%05d", "block"))
-    ordered = spread(named, *folders).sortWithinPartitions(*folders, "row_no")
+    ordered = spread(named, keys[0], "block").sortWithinPartitions(*folders, "row_no")
     ordered.select(*folders, "line").write.mode("overwrite").partitionBy(*folders).text(path, lineSep="\n")
 
 
@@ -59,11 +54,11 @@ def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
 def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Like :func:`write_text_files`, for CSV outputs whose columns differ from key to key.
 
-    ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and ``cells``.
-    Every file starts with its header.
+    ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and each record's
+    ``line``. Every file starts with its header.
     """
     headers = per_block(sheets).select(*keys, "block", csv_line("header").alias("line"))
-    records = rows.select(*keys, row_block().alias("block"), "row_no", csv_line("cells").alias("line"))
+    records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
     _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys)
 
 

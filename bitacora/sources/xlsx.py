@@ -41,6 +41,11 @@ def read_workbooks(uploads: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -
     return spread(work, "file_path", "share").mapInArrow(xlsx_parts.decode_batches, SHEET_ROWS_SCHEMA)
 
 
+def as_online_rows(sheet_rows: DataFrame) -> DataFrame:
+    """Online spreadsheets that were downloaded as ``<site>.xlsx``, in the shape of ``online_rows``."""
+    return sheet_rows.select(F.regexp_replace("workbook", r"\.xlsx\z", "").alias("site"), "sheet", "row_no", "cells")
+
+
 def list_cells(sheet_rows: DataFrame) -> DataFrame:
     """One row per cell with a value, and one per ``empty`` or ``unreadable`` sheet or file."""
     status = F.when(F.isnotnull("read_error"), "unreadable").when(F.isnull("offset"), "empty")

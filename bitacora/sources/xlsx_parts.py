@@ -28,6 +28,7 @@ ROW_SCHEMA = pa.schema(
 )
 ROWS_PER_BATCH = 10_000
 MAX_COLUMNS = 16_384
+SMALL_PART_BYTES = 1 << 20
 
 # Built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -56,12 +57,12 @@ def _rich_text(element: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), "".join(runs))
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"invalid cell address {address!r}")
+        raise ValueError(f"invalid column {letters!r}")
     return number
 
 
@@ -89,13 +90,17 @@ class _Workbook:
         )
         self._links = self._relations(main_part)
         parts = dict(self._links.values())
-        self._strings = [_rich_text(item) for item in self._stream(parts.get("sharedStrings"), "si")]
+        self._strings = [_rich_text(item) for item in self._elements(parts.get("sharedStrings"), "si")]
         self._date_styles = self._find_date_styles(parts.get("styles"))
 
-    def _stream(self, part: str | None, tag: str) -> Iterator[Element]:
-        """The elements of one kind in an optional part, each freed after use."""
+    def _elements(self, part: str | None, tag: str) -> Iterator[Element]:
+        """The elements of one kind in an optional part. Those of a large part are freed one by one."""
         if part not in self._archive.NameToInfo:
             return
+        if self._archive.getinfo(part).file_size <= SMALL_PART_BYTES:
+            root = fromstring(self._archive.read(part))
+            yield from root.iter(root.tag.removesuffix(_name(root)) + tag)
+            return
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
                 if element.tag.endswith(tag) and _name(element) == tag:
@@ -110,18 +115,18 @@ class _Workbook:
                 posixpath.basename(link.attrib["Type"]),
                 posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
             )
-            for link in self._stream(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
+            for link in self._elements(posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")
         }
 
     def _find_date_styles(self, part: str | None) -> set[str]:
         shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
-        for formats in self._stream(part, "numFmts"):
+        for formats in self._elements(part, "numFmts"):
             for custom in formats:
                 code = _FORMAT_DECORATION.sub("", custom.get("formatCode", "")).split(";")[0]
                 shows_date[int(custom.attrib["numFmtId"])] = bool(re.search("[dmyhs]", code, re.IGNORECASE))
         return {
             str(number)
-            for styles in self._stream(part, "cellXfs")
+            for styles in self._elements(part, "cellXfs")
             for number, style in enumerate(styles)
             if shows_date.get(int(style.get("numFmtId", 0)))
         }
@@ -160,7 +165,7 @@ class _Workbook:
         link_id = {key.rpartition("}")[2]: value for key, value in tab.attrib.items()}["id"]
         part = self._archive.getinfo(self._links[link_id][1]).filename
         rows, row_no = {}, 0
-        for row in self._stream(part, "row"):
+        for row in self._elements(part, "row"):
             namespace = row.tag.removesuffix("row")
             row_no = int(row.get("r", row_no + 1))
             if not 1 <= row_no < 2**31:
@@ -168,7 +173,7 @@ class _Workbook:
             values, column = {}, 0
             for cell in row.findall(namespace + "c"):
                 address = cell.get("r")
-                column = _column_number(address) if address else column + 1
+                column = _column_number(address.rstrip("0123456789")) if address else column + 1
                 if text := self._cell_text(cell, namespace):
                     values[column] = text
             if values:

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_RECORD = "_FINISHED"
@@ -29,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at the path is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark's file sources report it."""
     file_system, location = _locate(spark, path)
@@ -82,6 +89,13 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_checking(df: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+    """:func:`materialize`, and learn from the same job whether any row meets the condition."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count_if(condition).alias("rows")))
+    return stored, seen.get["rows"] > 0
+
+
 def write_record(spark: SparkSession, path: str, facts: dict) -> None:
     """Store a few facts as a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -103,11 +117,15 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
 
 
 def mark_finished(spark: SparkSession, folder: str, **facts: object) -> None:
-    """Record, inside a completely written folder, that it is finished.
+    """Record, inside a folder that has just been written in full, that it is finished.
 
-    The record lives and dies with the data: overwriting the folder withdraws it.
+    The record appears whole or not at all, and it dies with the data: overwriting the folder withdraws it.
     """
-    write_record(spark, join(folder, FINISHED_RECORD), facts)
+    draft, record = join(folder, f"{FINISHED_RECORD}.draft"), join(folder, FINISHED_RECORD)
+    write_record(spark, draft, facts)
+    file_system, source = _locate(spark, draft)
+    if not file_system.rename(source, _locate(spark, record)[1]):
+        raise OSError(f"{folder} could not be marked as finished")
 
 
 def finished_record(spark: SparkSession, folder: str) -> dict | None:

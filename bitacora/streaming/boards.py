@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.functions.base import constant
-from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import category_rank, keep_last
 from bitacora.plans import current, terms, worksheets
 from bitacora.plans.terms import DEVICE
-from bitacora.sources.batch_tables import MergeTable
+from bitacora.sources.batch_tables import AppendTable, MergeTable
 from bitacora.sources.templates import WORK_ORDERS
 from bitacora.streaming.flow import Flow, Streams
 
@@ -29,7 +28,7 @@ def _updating(totals: DataFrame, keys: Sequence[str], counter: str, out_dir: str
     spark = totals.sparkSession
     board = MergeTable(spark, storage.join(out_dir, "board"), partial(keep_last, keys=keys, order=[counter]))
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: board.upsert(changed))
-    return Flow(spark, writer, out_dir, board.read)
+    return Flow(spark, out_dir, {"board": writer}, board.read)
 
 
 def count_daily_activity(streams: Streams, out_dir: str, late_after_days: int = 7) -> Flow:
@@ -62,34 +61,59 @@ def track_asset_status(streams: Streams, out_dir: str) -> Flow:
     return _updating(totals, DEVICE, "movements", out_dir)
 
 
+def _order_moves(versions: DataFrame, batch_no: int) -> DataFrame:
+    """What a batch changes: each order's version before it is withdrawn, and its newest is counted."""
+    version = F.struct("loaded_at", "row_id", "servicio", "opened", "closed")
+    return (
+        versions.groupBy(*current.ORDER)
+        .agg(F.max(F.when(F.col("batch_no") < batch_no, version)).alias("old"), F.max(version).alias("new"))
+        .selectExpr("site", "stack(2, old, -1L, new, 1L) AS (version, step)")
+        .where("version IS NOT NULL")
+        .selectExpr(
+            "site",
+            "coalesce(version.servicio, '') AS servicio",
+            "version.closed IS NULL AS is_open",
+            "if(version.closed IS NULL, version.opened, NULL) AS open_since",
+            "step AS orders",
+        )
+    )
+
+
+def _unit_rows(moves: DataFrame) -> DataFrame:
+    """The board's rows. Each keeps its ``tallies`` per opening day, which the calendar bounds."""
+    tallies = moves.groupBy(*UNIT, "is_open", "open_since").agg(F.sum("orders").alias("orders"))
+    return tallies.groupBy(*UNIT).agg(
+        F.expr("sum(if(is_open, orders, 0)) AS open_orders"),
+        F.expr("sum(if(is_open, 0, orders)) AS closed_orders"),
+        F.expr("min(open_since) FILTER (WHERE orders > 0) AS oldest_open"),
+        F.expr("collect_list(struct(is_open, open_since, orders)) FILTER (WHERE orders > 0) AS tallies"),
+    )
+
+
 def count_open_orders(streams: Streams, out_dir: str) -> Flow:
     """Open and closed work orders per site and unit, each order counting only in its current state.
 
-    A minimum such as the oldest open order cannot be taken back by arithmetic. So each batch is merged
-    into ``orders``, and the sites that it touches are counted anew. Their old rows of the board take
-    part with no orders, so that a unit which has lost all of its own is overwritten by zeros.
+    A batch revises only the units of the orders that it touches, whose earlier versions it looks up in
+    ``order_versions``. A minimum cannot be taken back by arithmetic, so the oldest open order comes from
+    a tally per opening day. A unit that has lost all its orders stays stored with zeros, but is not read.
     """
     spark = streams[WORK_ORDERS].sparkSession
-    orders = MergeTable(spark, storage.join(out_dir, "orders"), current.merge_orders)
+    versions = AppendTable(spark, storage.join(out_dir, "order_versions"))
     board = MergeTable(spark, storage.join(out_dir, "board"), partial(keep_last, keys=UNIT, order=["batch_no"]))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        orders.upsert(batch)
-        known_units = [board.read().select(*UNIT)] if board.batch_count() else []
-        rows = union_by_name([orders.read().fillna({"servicio": ""}), *known_units])
-        counts = (
-            rows.join(batch.select("site").distinct(), "site", "left_semi")
-            .groupBy(*UNIT)
-            .agg(
-                (F.count("ot") - F.count("closed")).alias("open_orders"),
-                F.count("closed").alias("closed_orders"),
-                F.min(F.when(F.isnull("closed"), F.col("opened"))).alias("oldest_open"),
-            )
-        )
-        board.upsert(counts.withColumn("batch_no", F.lit(batch_no).cast("long")))
+        if board.batch_count() > batch_no:
+            return
+        number = F.lit(batch_no).cast("long")
+        arrived = versions.append(current.merge_orders(batch).withColumn("batch_no", number), batch_no)
+        moves = _order_moves(versions.read().join(arrived, current.ORDER, "left_semi"), batch_no)
+        if batch_no > 0:
+            touched = board.read().join(moves.select(*UNIT).distinct(), UNIT, "left_semi")
+            moves = moves.unionByName(touched.select(*UNIT, F.inline("tallies")))
+        board.upsert(_unit_rows(moves).withColumn("batch_no", number))
 
     def read() -> DataFrame:
-        return board.read().where("open_orders + closed_orders > 0").drop("batch_no")
+        return board.read().where("open_orders + closed_orders > 0").drop("tallies", "batch_no")
 
     updates = current.order_updates(streams[WORK_ORDERS]).drop("identificacion_equipo", "problema", "trabajo")
-    return Flow(spark, updates.writeStream.foreachBatch(store), out_dir, read)
+    return Flow(spark, out_dir, {"board": updates.writeStream.foreachBatch(store)}, read)

@@ -1,44 +1,57 @@
 """Flows that append: the ledger, first sightings, alerts and repair returns."""
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.functions.text import normalized, or_empty
-from bitacora.operators.columns import union_with_source
+from bitacora.operators.salting import SALT, with_every_salt, with_salt
 from bitacora.plans import quality, worksheets
 from bitacora.plans.terms import CRITICAL, DEVICE
-from bitacora.session import run_together
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import DELIVERIES, DISPATCHES, Template
 from bitacora.streaming.flow import Flow, Streams
 
+# Spark does not split the skewed joins of a stateful query by itself, so they are salted.
+SALTS = 16
+SALTS_PER_PERIOD = 4
 
-def _appending(rows: DataFrame, out_dir: str, name: str) -> Flow:
-    """A flow into Spark's file sink, whose log makes every batch appear exactly once."""
-    spark, path = rows.sparkSession, storage.join(out_dir, name)
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return Flow(spark, writer, out_dir, lambda: spark.read.schema(rows.schema).parquet(path))
 
+def _appending(out_dir: str, **tables: DataFrame) -> Flow:
+    """A flow into Spark's file sink, whose log makes every batch appear exactly once. It reads the first table."""
+    paths = {name: storage.join(out_dir, name) for name in tables}
+    writers = {name: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in tables.items()}
+    name, rows = next(iter(tables.items()))
+    spark = rows.sparkSession
+    return Flow(spark, out_dir, writers, lambda: spark.read.schema(rows.schema).parquet(paths[name]))
 
-def ingest_ledger(streams: Streams, out_dir: str) -> Flow:
-    """Clean the event sheets into ``ledger``, and put rows that give no event into ``quarantine``."""
-    landed = union_with_source({template.table: stream for template, stream in streams.items()})
-    spark = landed.sparkSession
-    ledger, quarantine = (AppendTable(spark, storage.join(out_dir, name)) for name in ("ledger", "quarantine"))
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        raws = {
-            template: batch.where(F.col("source") == template.table).selectExpr(*stream.columns)
-            for template, stream in streams.items()
-        }
-        rejects = quality.find_rejects(quality.screen_rows(raws))
-        writes = [(ledger, worksheets.clean_events(raws)), (quarantine, rejects)]
-        run_together(batch.sparkSession, (partial(table.append, rows, batch_no) for table, rows in writes))
+def _appending_once_per_key(rows: DataFrame, keys: Sequence[str], out_dir: str, name: str) -> Flow:
+    """A flow that appends one row per key, in the first batch that brings the key.
 
-    return Flow(spark, landed.writeStream.foreachBatch(store), out_dir, ledger.read)
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines them
+    before the shuffle. The current time is fixed for a batch, even a replayed one, so a key is new if
+    it was first and last seen at the same time.
+    """
+    row = F.struct(*(column for column in rows.columns if column not in keys))
+    first_sightings = (
+        rows.withColumn("seen", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min(row).alias("row"), (F.min("seen") == F.max("seen")).alias("is_new"))
+        .where("is_new")
+        .select(*keys, "row.*")
+    )
+    table = AppendTable(rows.sparkSession, storage.join(out_dir, name))
+    writer = first_sightings.writeStream.outputMode("update").foreachBatch(table.append)
+    return Flow(rows.sparkSession, out_dir, {name: writer}, table.read)
+
+
+def ingest_ledger(streams: Streams, out_dir: str) -> Flow:
+    """Clean the event sheets into ``ledger``, and put rows that give no event into ``quarantine``."""
+    rejects = quality.find_rejects(quality.screen_rows(streams))
+    return _appending(out_dir, ledger=worksheets.clean_events(streams), quarantine=rejects)
 
 
 def pass_unique_events(streams: Streams, out_dir: str) -> Flow:
@@ -46,20 +59,26 @@ def pass_unique_events(streams: Streams, out_dir: str) -> Flow:
     events = worksheets.clean_events(streams).selectExpr(
         "site", "id_unico", "date(fecha) AS event_day", "row_id", "serie", "tipo", "reporte", "documento"
     )
-    return _appending(events.dropDuplicates(["site", "id_unico"]), out_dir, "unique_events")
+    return _appending_once_per_key(events, ["site", "id_unico"], out_dir, "unique_events")
 
 
 def alert_on_critical(streams: Streams, out_dir: str, plan: DataFrame) -> Flow:
     """Append to ``alerts`` one row per distinct dispatch of a device that the plan marks as critical."""
     critical = plan.where(F.col("categoria") == CRITICAL).select(*DEVICE, "servicio", "proveedor")
-    sent = worksheets.clean(streams[DISPATCHES], DISPATCHES).select(
-        *DEVICE, "id_unico", F.to_date("fecha").alias("sent_on"), or_empty(normalized("documento")).alias("documento")
+    lookup = storage.materialize(with_every_salt(critical, SALTS))
+    sent = with_salt(worksheets.clean(streams[DISPATCHES], DISPATCHES), ["row_id"], SALTS)
+    alerts = sent.join(lookup, [*DEVICE, SALT]).select(
+        *DEVICE,
+        "id_unico",
+        F.to_date("fecha").alias("sent_on"),
+        or_empty(normalized("documento")).alias("documento"),
+        "servicio",
+        "proveedor",
     )
-    alerts = sent.join(storage.materialize(critical), DEVICE).dropDuplicates([*DEVICE, "id_unico"])
-    return _appending(alerts, out_dir, "alerts")
+    return _appending_once_per_key(alerts, [*DEVICE, "id_unico"], out_dir, "alerts")
 
 
-def pair_returns(streams: Streams, out_dir: str, within_days: int = 90, salts: int = 4) -> Flow:
+def pair_returns(streams: Streams, out_dir: str, within_days: int = 90) -> Flow:
     """Append to ``returns`` every dispatch with each delivery of its device up to so many days later.
 
     Both sides stay in the join's state, so it doesn't matter which arrives first. The join key holds a
@@ -71,21 +90,18 @@ def pair_returns(streams: Streams, out_dir: str, within_days: int = 90, salts: i
         events = worksheets.clean_listings({template: streams[template]}, distinct_serials=True)
         return events.selectExpr(*DEVICE, f"row_id AS {row}", f"date(fecha) AS {day}")
 
-    def period(day: str, later_by: int = 0) -> str:
-        return f"floor((unix_date({day}) + {later_by}) / {within_days + 1})"
+    def period(day: str, later_by: int = 0) -> Column:
+        return F.floor((F.unix_date(day) + later_by) / (within_days + 1))
 
-    sent = (
-        sightings(DISPATCHES, "dispatch_row_id", "sent_on")
-        .selectExpr("*", f"explode(sequence({period('sent_on')}, {period('sent_on', within_days)})) AS period")
-        .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    )
-    returned = sightings(DELIVERIES, "delivery_row_id", "returned_on").selectExpr(
-        "*", f"{period('returned_on')} AS period", f"pmod(hash(delivery_row_id), {salts}) AS salt"
+    sent = sightings(DISPATCHES, "dispatch_row_id", "sent_on").withColumn(
+        "period", F.explode(F.sequence(period("sent_on"), period("sent_on", within_days)))
     )
+    returned = sightings(DELIVERIES, "delivery_row_id", "returned_on").withColumn("period", period("returned_on"))
     pairs = (
-        sent.join(returned, [*DEVICE, "period", "salt"])
+        with_every_salt(sent, SALTS_PER_PERIOD)
+        .join(with_salt(returned, ["delivery_row_id"], SALTS_PER_PERIOD), [*DEVICE, "period", SALT])
         .withColumn("days_away", F.datediff("returned_on", "sent_on"))
         .where(F.col("days_away").between(0, within_days))
         .select("dispatch_row_id", "delivery_row_id", "serie", "site", "sent_on", "returned_on", "days_away")
     )
-    return _appending(pairs, out_dir, "returns")
+    return _appending(out_dir, returns=pairs)

@@ -1,17 +1,13 @@
-"""Starting, stopping and backfilling streaming queries."""
+"""Starting, stopping and resuming streaming queries."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bitacora import storage
-from bitacora.session import run_together
-from bitacora.sources.arrivals import BATCHES, arrival_periods
-from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import Template
 
 # The raw rows of some worksheets, each as a streaming DataFrame.
@@ -42,57 +38,31 @@ def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 
 @dataclass(frozen=True)
 class Flow:
-    """A streaming query that is ready to start, and a way to ``read`` what it has stored so far.
+    """Streaming queries that are ready to start, by name, and a way to ``read`` what they have stored.
 
-    Its progress is kept in ``out_dir`` beside its tables, so it always resumes where it stopped.
+    Their progress is kept in ``out_dir`` beside their tables, so they always resume where they stopped.
     """
 
     spark: SparkSession
-    writer: DataStreamWriter
     out_dir: str
+    writers: Mapping[str, DataStreamWriter]
     read: Callable[[], DataFrame]
 
-    def start(self, **trigger: object) -> StreamingQuery:
-        """Start the query with one of Spark's triggers, such as ``processingTime="1 minute"``."""
-        writer = self.writer.option("checkpointLocation", storage.join(self.out_dir, "_progress"))
+    def start(self, **trigger: object) -> list[StreamingQuery]:
+        """Start the queries with one of Spark's triggers, such as ``processingTime="1 minute"``."""
         with _unless_set(self.spark, STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
-
-    def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
-
-
-def read_landing(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(str(folder), recursiveFileLookup=True)
-
-
-def backfill(
-    tables: Mapping[str, DataFrame],
-    landing_dir: str,
-    make_flow: Callable[[], Flow],
-    arrived: str = "loaded_at",
-    batches: int = BATCHES,
-) -> DataFrame:
-    """Feed a flow with tables that landed before it existed, and return what it has then stored.
-
-    The rows go, unchanged and in their order of arrival, to ``<landing_dir>/<name>``, from where the
-    flow reads them. It catches up after each batch and stops, as it would on a schedule. Running the
-    backfill again, whether or not it had finished, lands no batch twice.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    landings = {name: AppendTable(spark, storage.join(landing_dir, name)) for name in tables}
-    periods = arrival_periods(tables.values(), batches, arrived)
-    flow = None
-    for number, period in enumerate(periods):
-        pending = [
-            partial(landing.append, period.rows_of(tables[name], arrived), number)
-            for name, landing in landings.items()
-            if not landing.has(number)
-        ]
-        run_together(spark, pending)
-        if pending or period is periods[-1]:
-            flow = flow or make_flow()
-            flow.catch_up()
-    return flow.read()
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=storage.join(self.out_dir, "_progress", name))
+                for name, writer in self.writers.items()
+            ]
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, stop, and return what is stored by then."""
+        queries = self.start(availableNow=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+        return self.read()

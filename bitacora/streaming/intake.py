@@ -22,10 +22,10 @@ def take_in_workbooks(uploads: DataFrame, out_dir: str) -> Flow:
     history, errors, log = (AppendTable(spark, storage.join(out_dir, name)) for name in ("history", "errors", "log"))
 
     def store(files: DataFrame, batch_no: int) -> None:
-        workbooks = Workbooks(storage.materialize(read_workbooks(files))).stored()
+        workbooks = Workbooks(storage.materialize(read_workbooks(files)))
         writes = [(history, workbooks.history), (errors, errors_of(workbooks.outcomes))]
-        run_together(files.sparkSession, (partial(table.append, rows, batch_no) for table, rows in writes))
-        summary = summarize(workbooks.validation, workbooks.history, workbooks.outcomes)
+        visits, _ = run_together(files.sparkSession, (partial(table.append, rows, batch_no) for table, rows in writes))
+        summary = summarize(workbooks.validation, visits, workbooks.outcomes)
         log.append(files.selectExpr("file_path AS workbook", "modified_at").join(summary, "workbook"), batch_no)
 
-    return Flow(spark, workbook_files(uploads).writeStream.foreachBatch(store), out_dir, log.read)
+    return Flow(spark, out_dir, {"log": workbook_files(uploads).writeStream.foreachBatch(store)}, log.read)
