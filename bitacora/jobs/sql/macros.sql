@@ -67,8 +67,8 @@ list_transform([stripped(regexp_replace(x, '[^0-9/:\s\v\x85\pZ-]', '', 'g'))], l
 
 CREATE MACRO parsed_date(x) AS struct_extract(date_reading(x), 'moment');
 
--- The cell under a header, for rows that have the columns "cells" and "header".
-CREATE MACRO under(x) AS cells[list_position(header, x)];
+-- The cell of a row that stands under the first header equal to x.
+CREATE MACRO under(cells, header, x) AS cells[list_position(header, x)];
 
 -- How many leading elements two different lists have in common.
 CREATE MACRO common_start(x, y) AS

@@ -1,5 +1,8 @@
-SELECT site, row_no, under('N°') AS numero, under('N° AP ') AS numero_ap, under('FECHA') AS fecha,
-       under('AÑO') AS anio, under('EQUIPO') AS equipo, under('MARCA') AS marca, under('MODELO') AS modelo,
-       under('UNIDAD QUE ENTREGA') AS unidad_que_entrega, under('SN EQUIPO EN PRESTAMO') AS sn_equipo,
-       under('NIC') AS nic, under('OBSERVACIONES') AS observaciones
+SELECT site, row_no, under(cells, header, 'N°') AS numero, under(cells, header, 'N° AP ') AS numero_ap,
+       under(cells, header, 'FECHA') AS fecha,
+       under(cells, header, 'AÑO') AS anio, under(cells, header, 'EQUIPO') AS equipo,
+       under(cells, header, 'MARCA') AS marca, under(cells, header, 'MODELO') AS modelo,
+       under(cells, header, 'UNIDAD QUE ENTREGA') AS unidad_que_entrega,
+       under(cells, header, 'SN EQUIPO EN PRESTAMO') AS sn_equipo,
+       under(cells, header, 'NIC') AS nic, under(cells, header, 'OBSERVACIONES') AS observaciones
 FROM online_records WHERE sheet = 'AP'

@@ -1,6 +1,7 @@
 WITH listed AS (
-    SELECT workbook, row_no AS index_row, cell(under('EQUIPO')) AS equipo, cell(under('NIC')) AS nic,
-           normalized(cell(under('SERIE'))) AS serie
+    SELECT workbook, row_no AS index_row, cell(under(cells, header, 'EQUIPO')) AS equipo,
+           cell(under(cells, header, 'NIC')) AS nic,
+           normalized(cell(under(cells, header, 'SERIE'))) AS serie
     FROM index_headers JOIN sheet_rows USING (workbook, sheet_idx) JOIN workbook_validation USING (workbook)
     WHERE status = 'ok' AND row_no > 6
 )

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.functions.base import constant
-from bitacora.operators.columns import MissingColumnsError, rename_columns, union_by_name
+from bitacora.operators.columns import (
+    MissingColumnsError,
+    default_columns,
+    rename_columns,
+    tag_constants,
+    union_by_name,
+)
 from bitacora.plans.worksheets import clean, output_headers
 from bitacora.session import run_together
 from bitacora.sources import templates
@@ -110,22 +116,27 @@ class CleaningRun:
         """Process the unfinished sources side by side. One that fails is reported and stops no other."""
         return run_together(self.spark, (partial(self._process, template) for template in sheets))
 
+    def _sites_of_rows(self, template: Template, record: dict) -> DataFrame:
+        """The site of each of a finished source's raw rows, and of each record in its output."""
+        raw = read_raw(self.spark, self.raw_dir, template)
+        output = read_written_csv(self.spark, storage.join(self.out_dir, template.output), record["schema"])
+        sides = [tag_constants(raw, {"raw": True}), tag_constants(output, {"raw": False})]
+        rows = union_by_name(default_columns(side, {"site": ""}).select("site", "raw") for side in sides)
+        return tag_constants(rows.fillna(""), {"source": template.table, "attempt": record["attempt"]})
+
     def rows_by_site(self) -> DataFrame:
         """Per finished source and site: its raw rows, its records in the output, and the finishing attempt."""
-        counted = []
-        for template in TEMPLATES:
-            if record := self.finished(template):
-                output = read_written_csv(self.spark, storage.join(self.out_dir, template.output), record["schema"])
-                tags = [f"'{template.table}' AS source", "coalesce(site, '') AS site", f"{record['attempt']} AS attempt"]
-                counted.append(read_raw(self.spark, self.raw_dir, template).selectExpr(*tags, "true AS raw"))
-                counted.append(output.selectExpr(*tags, "false AS raw"))
-        if not counted:
-            layout = "source string, site string, rows_in bigint, rows_out bigint, attempt int"
-            return self.spark.createDataFrame([], layout)
-        return union_by_name(counted).groupBy("source", "site").agg(
-            F.count_if("raw").alias("rows_in"),
-            F.count_if(~F.col("raw")).alias("rows_out"),
-            F.max("attempt").alias("attempt"),
+        records = {template: self.finished(template) for template in TEMPLATES}
+        sources = [partial(self._sites_of_rows, template, record) for template, record in records.items() if record]
+        nothing = self.spark.createDataFrame([], "source string, site string, raw boolean, attempt int")
+        return (
+            union_by_name(run_together(self.spark, sources) or [nothing])
+            .groupBy("source", "site")
+            .agg(
+                F.count_if("raw").alias("rows_in"),
+                F.count_if(~F.col("raw")).alias("rows_out"),
+                F.max("attempt").alias("attempt"),
+            )
         )
 
 
@@ -136,7 +147,7 @@ def run_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, resu
 
 
 def finish_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Complete a stopped run over landed tables, and count each site's rows in the final outputs."""
+    """Complete a stopped run, and count each site's rows in the final outputs."""
     run = CleaningRun(spark, data_dir, out_dir, resume=True)
     run.process()
     return run.rows_by_site()

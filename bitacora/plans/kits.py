@@ -97,7 +97,8 @@ def find_kits(events: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
         union_by_name([_bulk_ties(cohorts, meetings), _single_ties(lists.where(is_short), cohorts, meetings)])
     )
 
-    devices = ties.groupBy(*DEVICE).agg(F.sum("partners").alias("partners")).withColumn("node", site_node("serie"))
+    counted = ties.groupBy(*DEVICE).agg(F.sum("partners").alias("partners"))
+    devices = counted.where("partners > 0").withColumn("node", site_node("serie"))
     edges = ties.select(site_node("serie").alias("a"), site_node("other").alias("b"))
     kits = with_components(devices, "node", edges).selectExpr(*DEVICE, "partners", "component.id AS kit_serie")
     return with_group_totals(materialize(kits), ["site", "kit_serie"], {"kit_size": F.count("*")}, ["serie"])

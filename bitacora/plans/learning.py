@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bitacora.functions.base import constant
 from bitacora.functions.text import words
 from bitacora.operators.ordering import top_per_group
 from bitacora.plans.terms import CORRECTIVE, PREVENTIVE, REPORT_YEAR, UNTYPED
@@ -108,15 +109,20 @@ def repair_days_error(estimates: DataFrame, described: DataFrame, test_year: int
 
 
 def cluster_complaints(orders: DataFrame, clusters: int = 10, seed: int = 0) -> DataFrame:
-    """Each order that has a complaint, with its ``words`` and the ``cluster_no`` that k-means gives them."""
+    """Each order that has a complaint, with its ``words`` and the ``cluster_no`` that k-means gives them.
+
+    With no more distinct complaints than clusters, each is a cluster of its own.
+    """
 
     def with_unit_vectors(df: DataFrame) -> DataFrame:
         return Normalizer(inputCol="marks", outputCol="features").transform(_with_word_features(df, "marks"))
 
     complaints = materialize(orders.select("site", "ot", words("problema").alias("words"))).where("size(words) > 0")
     distinct = materialize(complaints.groupBy("words").agg(F.count("*").alias("weight")))
-    if distinct.isEmpty():
-        return complaints.withColumn("cluster_no", F.lit(0))
+    few = sorted(row["words"] for row in distinct.take(clusters + 1))
+    if len(few) <= clusters:
+        own_cluster = F.array_position(constant(few, "array<array<string>>"), F.col("words")) - 1
+        return materialize(complaints.withColumn("cluster_no", own_cluster.cast("int")))
     model = KMeans(
         k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=MAX_ITERATIONS, tol=0.02, seed=seed
     ).fit(with_unit_vectors(distinct))

@@ -7,6 +7,7 @@ from bitacora.functions.csv_text import csv_line
 from bitacora.operators.grids import join_sheets, sheet_headers
 from bitacora.plans import site_sheets
 from bitacora.plans.site_sheets import SHEET
+from bitacora.sources.text_files import folder_name
 
 
 def assess_online_sheets(online_rows: DataFrame) -> DataFrame:
@@ -45,5 +46,6 @@ def row_numbers(records: DataFrame) -> DataFrame:
 
 def read_snapshot_records(files: DataFrame, numbers: DataFrame) -> DataFrame:
     """The records of the snapshot's files, numbered again by the spreadsheet rows that they came from."""
-    records = site_sheets.read_records(files.join(numbers, [*SHEET, "block"]))
-    return records.drop("block")
+    filed = numbers.withColumn("folder", folder_name("site"))
+    numbered = files.withColumnRenamed("site", "folder").join(filed, ["folder", "source", "block"])
+    return site_sheets.read_records(numbered.drop("folder", "block"))

@@ -44,12 +44,15 @@ class _BatchFolders:
 class AppendTable(_BatchFolders):
     """A table to which each numbered batch is added exactly once."""
 
+    def has(self, batch_no: int) -> bool:
+        """Whether a batch of that number has been added."""
+        return storage.finished_record(self.spark, storage.join(self.path, f"{batch_no:010d}")) is not None
+
     def append(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Add the batch, unless one of that number is already there, and return it as stored."""
-        name = f"{batch_no:010d}"
-        if storage.finished_record(self.spark, storage.join(self.path, name)) is None:
-            self._write(batch, name)
-        return self._read([name])
+        if not self.has(batch_no):
+            self._write(batch, f"{batch_no:010d}")
+        return self._read([f"{batch_no:010d}"])
 
     def read(self) -> DataFrame:
         """All rows of all finished batches."""

@@ -11,8 +11,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file with line breaks inside quotes cannot be split for reading, so files are kept modest.
 RECORDS_PER_FILE = 1_000_000
 
-# Spark's defaults escape with a backslash and trim what they write; both would alter typed text.
-_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# By default Spark escapes with a backslash, drops NUL characters beside quotes and trims what it writes.
+_VERBATIM = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bitacora import storage
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
-from bitacora.functions.text import or_empty
+from bitacora.functions.text import folded
 from bitacora.operators.grids import per_block, row_block
 from bitacora.sources.folders import spread
 
@@ -35,9 +36,19 @@ def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
 
 
+def folder_name(key: str) -> Column:
+    """A key as the name of its folder: the key itself where every file system can hold that.
+
+    An empty, long or accented key is shortened to plain letters and kept apart from others by a hash.
+    """
+    is_plain = F.col(key).rlike(r"\A(?!__)[ -}]{1,80}\z")
+    hint = F.regexp_replace(folded(F.left(key, F.lit(60))), "[^ -}]", "_")
+    return F.when(is_plain, F.col(key)).otherwise(F.concat_ws("~", hint, F.md5(key)))
+
+
 def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     folders = [*keys, "block"]
-    named = lines.withColumn("block", F.format_string("%05d", "block"))
+    named = lines.withColumns({key: folder_name(key) for key in keys} | {"block": F.format_string("%05d", "block")})
     ordered = spread(named, keys[0], "block").sortWithinPartitions(*folders, "row_no")
     ordered.select(*folders, "line").write.mode("overwrite").partitionBy(*folders).text(path, lineSep="\n")
 
@@ -63,7 +74,10 @@ def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequenc
 
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """One row per file that the two writers made: its keys, its ``block`` and its whole ``text``."""
+    """One row per file that the two writers made: its keys' folder names, its ``block`` and its ``text``."""
     schema = ", ".join(["value string", *(f"{key} string" for key in keys), "block bigint"])
-    files = spark.read.schema(schema).text(path, wholetext=True)
-    return files.select(*(or_empty(key).alias(key) for key in keys), "block", F.col("value").alias("text"))
+    if storage.has_subfolders(spark, path):
+        files = spark.read.schema(schema).text(path, wholetext=True)
+    else:
+        files = spark.createDataFrame([], schema)
+    return files.select(*keys, "block", F.col("value").alias("text"))

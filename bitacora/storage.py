@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def has_subfolders(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds any other folder."""
+    file_system, location = _locate(spark, folder)
+    return any(status.isDirectory() for status in file_system.listStatus(location))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark's file sources report it."""
     file_system, location = _locate(spark, path)

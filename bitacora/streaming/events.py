@@ -44,7 +44,15 @@ def _appending_once_per_key(rows: DataFrame, keys: Sequence[str], out_dir: str,
         .select(*keys, "row.*")
     )
     table = AppendTable(rows.sparkSession, storage.join(out_dir, name))
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(table.append)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        if table.has(batch_no):
+            # The rows are there, but only running the batch again brings the state up to date.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, batch_no)
+
+    writer = first_sightings.writeStream.outputMode("update").foreachBatch(store)
     return Flow(rows.sparkSession, out_dir, {name: writer}, table.read)
 
 
