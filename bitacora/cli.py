@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from bitacora import jobs
+from bitacora import jobs, storage
 from bitacora.session import start_session
 from bitacora.sources.csv_tables import write_csv
 from bitacora.sources.folders import write_table
@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
                 help=None if required or not option.default else "default: %(default)s",
                 **_OPTION_KINDS.get(option.annotation, {"type": option.annotation}),
             )
-        command.add_argument("--save", metavar="FOLDER", help="write the result there instead of showing its start")
+        command.add_argument("--save", metavar="FOLDER", help="a new folder for the result, which is otherwise shown")
         command.add_argument("--save-as", choices=["csv", "parquet"], default="csv")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
@@ -84,12 +84,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    chosen = build_parser().parse_args(arguments)
+    parser = build_parser()
+    chosen = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bitacora").setLevel(logging.INFO)
 
+    spark = start_session(chosen.master)
+    if chosen.save is not None and storage.exists(spark, chosen.save):
+        parser.error(f"{chosen.save} already exists")
     options = {option.name: getattr(chosen, option.name) for option in _options(chosen.job)}
-    result = chosen.job(start_session(chosen.master), chosen.data_dir, **options)
+    result = chosen.job(spark, chosen.data_dir, **options)
     if chosen.save is None:
         result.show(SHOWN_ROWS, truncate=40)
     elif chosen.save_as == "csv":

@@ -96,6 +96,12 @@ def parse_date(text: ColumnOrName) -> Column:
     )
 
 
+def is_surely_date(text: ColumnOrName) -> Column:
+    """Whether the text is plainly spelled and names a day that every month has; far cheaper than parsing it."""
+    day, month, year = r"(?:0?[1-9]|1\d|2[0-8])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+    return as_column(text).rlike(rf"\A(?:{day}([/-]){month}\1(?:{year}|\d\d)|{year}-{month}-{day})\z")
+
+
 def date_starts_with(text: ColumnOrName, field: str) -> Column:
     """Whether the format that reads the text starts with the ``year``, the ``month`` or the ``day``."""
     pattern, groups = _joint_pattern(DATE_FORMATS)

@@ -28,6 +28,11 @@ def part_token(part: ColumnOrName) -> Column:
     return stripped(F.regexp_replace(part, r"(?U)\.\s*+\z", ""))
 
 
+def surely_has_token(cell: ColumnOrName) -> Column:
+    """Whether the cell has a character that no cutting or stripping removes; far cheaper than cutting it."""
+    return as_column(cell).rlike(r"(?U)[^\s:/.]")
+
+
 def serial_tokens(cell: ColumnOrName) -> Column:
     """The cell's non-empty tokens in order. Repeats, notes and placeholders stay."""
     parts = F.flatten(F.transform(list_pieces(cell), piece_parts))

@@ -92,16 +92,23 @@ def words(text: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(runs))
 
 
+def _words_of(text: str) -> list[str]:
+    unmarked = (char for char in unicodedata.normalize("NFD", text) if unicodedata.category(char)[0] != "M")
+    return re.findall("[a-z]+", "".join(unmarked).lower())
+
+
 def has_words(text: ColumnOrName, wanted: str) -> Column:
-    """Whether the :func:`words` of the text include all those of ``wanted``.
+    """Whether the :func:`words` of the text include all those of ``wanted``."""
+    return F.array_size(F.array_except(constant(_words_of(wanted)), words(text))) == 0
+
+
+def may_have_words(text: ColumnOrName, wanted: str) -> Column:
+    """A cheap test that every text passes that :func:`has_words`, and few others.
 
-    Folding is costly, so a text must first show each word's letters in a row, any character beyond
-    ASCII passing for any letter.
+    It looks for each word's letters in a row, any character beyond ASCII passing for any letter.
     """
-    unmarked = (char for char in unicodedata.normalize("NFD", wanted) if unicodedata.category(char)[0] != "M")
-    wanted_words = re.findall("[a-z]+", "".join(unmarked).lower())
-    found = F.array_size(F.array_except(constant(wanted_words), words(text))) == 0
-    for word in wanted_words:
+    found = F.lit(True)
+    for word in _words_of(wanted):
         letters = (rf"[{letter}{letter.upper()}\P{{ASCII}}]" for letter in word)
-        found = or_empty(text).rlike(r"\p{M}*+".join(letters)) & found
+        found &= as_column(text).rlike(r"\p{M}*+".join(letters))
     return found

@@ -207,10 +207,10 @@ def union_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the raw loans as CSV under their sheet's own headers, and return what reads back."""
+    """Write the raw loans to ``loans_export`` under their sheet's own headers, and return what reads back."""
     raw = Tables(spark, data_dir).raw(templates.LOANS)
     headed = columns.rename_columns(raw, templates.LOANS.headers)
-    path = storage.join(storage.output_folder(spark, out_dir), f"{templates.LOANS.table}.csv")
+    path = storage.join(storage.output_folder(spark, out_dir), "loans_export")
     csv_tables.write_csv(headed, path)
     return csv_tables.read_written_csv(spark, path, headed.schema).toDF(*raw.columns)
 

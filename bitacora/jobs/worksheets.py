@@ -60,7 +60,7 @@ def _load(spark: SparkSession, raw_dir: str, template: Template) -> tuple[DataFr
     return None, "empty"
 
 
-def write_cleaned(raw: DataFrame, template: Template, out_dir: str, **facts: object) -> tuple[DataFrame, SourceReport]:
+def write_cleaned(raw: DataFrame, template: Template, out_dir: str, **facts: object) -> SourceReport:
     """Clean one source, overwrite its CSV output and mark that as finished, with the given facts.
 
     Rows are counted as they pass through the one stage that does all of this, so counting costs no scan.
@@ -74,7 +74,7 @@ def write_cleaned(raw: DataFrame, template: Template, out_dir: str, **facts: obj
     report = SourceReport(template.table, "ok", read.get["rows"], written.get["rows"])
     storage.mark_finished(raw.sparkSession, folder, report=asdict(report), schema=headed.schema.toDDL(), **facts)
     log.info("%s: %d rows read, %d written to %s", template.table, report.rows_in, report.rows_out, folder)
-    return cleaned, report
+    return report
 
 
 class CleaningRun:
@@ -104,7 +104,7 @@ class CleaningRun:
         if raw is None:
             return SourceReport(template.table, status)
         try:
-            return write_cleaned(raw, template, self.out_dir, run=self.run, attempt=self.attempt)[1]
+            return write_cleaned(raw, template, self.out_dir, run=self.run, attempt=self.attempt)
         except MissingColumnsError as error:
             log.error("%s", error)
             return SourceReport(template.table, "failed", raw.count())
@@ -165,11 +165,14 @@ def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_one(spark: SparkSession, data_dir: str, out_dir: str | None, template: Template) -> DataFrame:
+    """Write one source's output, and return its plan: CSV could not tell empty text from null on the way back."""
     raw = read_raw(spark, data_dir, template)
     if raw.isEmpty():
         log.warning("%s is empty, so nothing is written", template.table)
-        return clean(spark.createDataFrame([], template.schema), template).drop("loaded_at")
-    return write_cleaned(raw, template, storage.output_folder(spark, out_dir))[0]
+        raw = spark.createDataFrame([], template.schema)
+    else:
+        write_cleaned(raw, template, storage.output_folder(spark, out_dir))
+    return clean(raw, template).drop("loaded_at")
 
 
 def maintenance_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

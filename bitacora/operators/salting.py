@@ -1,13 +1,23 @@
-"""Spreading a key that holds a large share of all rows over many tasks."""
+"""Spreading work over many tasks, even where one key holds a large share of all rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bitacora.session import partition_count
+
 SALT = "_salt"
 
 
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out by key for work that costs much per byte, such as decoding or creating files.
+
+    The number of partitions is fixed, or Spark would merge them again for holding so few bytes.
+    """
+    return df.repartition(partition_count(df.sparkSession), *keys)
+
+
 def with_salt(df: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     """Give each row one of so many salts. It is a hash, not a random number, so a retried task agrees."""
     return df.withColumn(SALT, F.pmod(F.hash(*spread_by), F.lit(salts)))

@@ -51,7 +51,9 @@ def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR) -> DataFra
     """
     trains = (F.year("fecha") < test_year) & (F.col("tipo") != UNTYPED)
     key = ["workbook", "index_row", "row_no"]
-    visits = materialize(history.select(*key, "tipo", words("reporte").alias("words"), trains.alias("trains")))
+    # Capitals spell "ß" as "SS", so a narrative is read in capitals to score alike in either case.
+    told = words(F.upper(F.lower("reporte")))
+    visits = materialize(history.select(*key, "tipo", told.alias("words"), trains.alias("trains")))
     examples = visits.where("trains").select("words", (F.col("tipo") == CORRECTIVE).cast("int").alias("label"))
     scored = _with_chance(examples, visits.where("NOT trains"), "p_corrective")
     predicted = F.when(F.col("p_corrective") >= 0.5, CORRECTIVE).otherwise(PREVENTIVE)

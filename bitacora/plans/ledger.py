@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.text import has_words, is_filled, normalized, or_empty
-from bitacora.operators.cleaning import drop_blank_keys
+from bitacora.functions.text import has_words, is_filled, may_have_words, normalized, or_empty
+from bitacora.operators.cleaning import drop_blank_keys, with_column_once
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import in_sequence
 from bitacora.plans import terms
@@ -54,7 +54,9 @@ def build_timeline(ledger: DataFrame) -> DataFrame:
 
 def search_narratives(ledger: DataFrame, search_words: Sequence[str]) -> DataFrame:
     """The devices with a narrative that holds all the words, whatever their case and accents."""
-    matches = drop_blank_keys(ledger, "serie").where(has_words("reporte", " ".join(search_words)))
+    wanted = " ".join(search_words)
+    likely = drop_blank_keys(ledger, "serie").where(may_have_words("reporte", wanted))
+    matches = with_column_once(likely, "is_hit", has_words("reporte", wanted)).where("is_hit")
     time_left = F.timestamp_diff("MICROSECOND", "fecha", F.expr("TIMESTAMP_NTZ '9999-12-31'"))
     return matches.groupBy(*DEVICE).agg(
         F.count_distinct("id_unico").alias("hits"),
@@ -64,7 +66,12 @@ def search_narratives(ledger: DataFrame, search_words: Sequence[str]) -> DataFra
 
 
 def roll_up_activity(ledger: DataFrame) -> DataFrame:
-    """Events by kind and distinct devices per site and month, with year, site and overall totals."""
+    """Events by kind and distinct devices per site and month, with year, site and overall totals.
+
+    Distinct devices don't add up over time, but their first months do. So the events are reduced to one
+    row per device and month, which the calendar bounds, and a device counts in a year, or overall, only
+    through its first such row there.
+    """
     events = ledger.select(
         *DEVICE,
         F.year("fecha").alias("event_year"),
@@ -75,15 +82,22 @@ def roll_up_activity(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("events"),
         *(F.count_if(F.col("tipo") == kind).alias(name) for name, kind in ACTIVITY_COUNTS.items()),
     )
+    year_before = F.lag("event_year").over(Window.partitionBy(*DEVICE).orderBy("event_year", "event_month"))
+    is_device = is_filled("serie")
     level = F.grouping_id()
     grain = F.when(level == 0, "month").when(level == 1, "year").when(level == 3, "site").otherwise("all")
+    devices = (
+        F.when(level == 0, F.count_if(is_device))
+        .when(level == 1, F.count_if(is_device & F.expr("year_before IS DISTINCT FROM event_year")))
+        .otherwise(F.count_if(is_device & F.isnull("year_before")))
+    )
     totals = (
-        device_months.withColumn("device", F.when(is_filled("serie"), F.struct(*DEVICE)))
+        device_months.withColumn("year_before", year_before)
         .rollup("site", "event_year", "event_month")
         .agg(
             grain.alias("grain"),
             *(F.sum(name).alias(name) for name in ["events", *ACTIVITY_COUNTS]),
-            F.count_distinct("device").alias("devices"),
+            devices.alias("devices"),
         )
     )
     others = F.col("events") - sum(map(F.col, ACTIVITY_COUNTS))

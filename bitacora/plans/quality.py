@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.base import as_column, constant
 from bitacora.functions.date_guesses import parse_respelled, respell_date
-from bitacora.functions.dates import date_starts_with, parse_date
-from bitacora.functions.serials import serial_tokens
+from bitacora.functions.dates import date_starts_with, is_surely_date, parse_date
+from bitacora.functions.serials import serial_tokens, surely_has_token
 from bitacora.functions.text import folded, is_na_text, normalized, null_na, or_empty, stripped
 from bitacora.operators.cleaning import with_column_once
 from bitacora.operators.columns import union_by_name, union_with_source
@@ -53,7 +53,7 @@ def find_rejects(screened: DataFrame) -> DataFrame:
     """The rows from :func:`screen_rows` that give no cleaned row, each with the first ``reason`` why.
 
     Only the sheets with serial lists drop rows for ``no_serial`` or ``no_token``; all of them do for
-    ``no_date`` and ``bad_date``.
+    ``no_date`` and ``bad_date``. Most rows are plainly fine and are let go before anything is parsed.
     """
     needs_serial = F.col("source").isin([template.table for template in LISTED_KINDS])
     reason = (
@@ -62,7 +62,9 @@ def find_rejects(screened: DataFrame) -> DataFrame:
         .when(_is_missing("date_text"), "no_date")
         .when(F.isnull(parse_date("date_text")), "bad_date")
     )
-    return with_column_once(screened, "reason", reason).where("reason IS NOT NULL")
+    plainly_fine = surely_has_token(null_na("serial_text")) & is_surely_date("date_text")
+    doubtful = screened.where(~plainly_fine.eqNullSafe(True))
+    return with_column_once(doubtful, "reason", reason).where("reason IS NOT NULL")
 
 
 def find_collisions(ledger: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def grade_dates(screened: DataFrame) -> DataFrame:
 
 def rescue_dates(screened: DataFrame) -> DataFrame:
     """Every date cell that is filled but fits no format, with a guess and its rule where there is one."""
-    unread = screened.where(~_is_missing("date_text") & F.isnull(parse_date("date_text")))
+    filled = screened.where(~_is_missing("date_text") & ~is_surely_date("date_text"))
+    unread = with_column_once(filled, "fecha", parse_date("date_text")).where("fecha IS NULL")
     respelled = unread.withColumn("folded", folded("date_text")).withColumn("guess", respell_date("folded"))
     return respelled.withColumn("fecha", parse_respelled(F.col("guess.spelling"))).select(
         "source",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.dates import month_number
 from bitacora.functions.text import label
+from bitacora.operators.salting import spread
 from bitacora.plans.days import device_days
 from bitacora.plans.terms import DEVICE, FIRST_DAY, LAST_DAY, MODEL
 
@@ -91,4 +92,4 @@ def fit_weibull(failures: DataFrame, last_day: date = LAST_DAY, min_observed: in
         return pd.DataFrame([(*model, observed.sum(), (lifetimes - observed).sum(), shape, scale)])
 
     fitted = "marca string, modelo string, observed bigint, censored bigint, shape double, scale_days double"
-    return histogram.groupBy(*MODEL).applyInPandas(fit, fitted)
+    return spread(histogram, *MODEL).groupBy(*MODEL).applyInPandas(fit, fitted)

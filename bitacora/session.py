@@ -25,6 +25,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def partition_count(spark: SparkSession) -> int:
+    """How many partitions suit work that Spark cannot size by itself: what the session says, or one per core.
+
+    A cluster may still be starting its executors, so there the count never falls below Spark's default.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(setting, None) is None:
+        return context.defaultParallelism
+    return max(int(spark.conf.get(setting)), context.defaultParallelism)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit a handful of independent actions at once, so that small ones don't leave the cluster idle.
 

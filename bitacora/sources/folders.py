@@ -67,13 +67,3 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 def site_of(path: str) -> Column:
     """The site that uploaded a file: its path up to the first slash."""
     return F.substring_index(path, "/", 1)
-
-
-def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal rows out by key for work that costs much per byte, such as decoding or creating files.
-
-    The number of partitions is fixed, or Spark would merge them again for holding so few bytes.
-    """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)

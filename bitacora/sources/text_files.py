@@ -9,7 +9,7 @@ from bitacora import storage
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.functions.text import folded
 from bitacora.operators.grids import per_block, row_block
-from bitacora.sources.folders import spread
+from bitacora.operators.salting import spread
 
 
 def decode_utf8(files: DataFrame) -> DataFrame:

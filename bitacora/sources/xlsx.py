@@ -4,8 +4,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.operators.salting import spread
 from bitacora.sources import xlsx_parts
-from bitacora.sources.folders import spread
 
 SHEET_ROWS_SCHEMA = (
     "workbook string, sheet_idx bigint, sheet string, row_no bigint, cells array<string>, read_error string"

@@ -1,5 +1,6 @@
 """Starting, stopping and resuming streaming queries."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bitacora import storage
+from bitacora.session import partition_count
 from bitacora.sources.templates import Template
 
 # The raw rows of some worksheets, each as a streaming DataFrame.
@@ -21,19 +23,21 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_CHANGING_SETTINGS = threading.Lock()
 
 
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a moment, those of the settings about which the session says nothing."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,8 @@ class Flow:
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries with one of Spark's triggers, such as ``processingTime="1 minute"``."""
-        with _unless_set(self.spark, STATE_SETTINGS):
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partition_count(self.spark))}
+        with _unless_set(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=storage.join(self.out_dir, "_progress", name))
                 for name, writer in self.writers.items()

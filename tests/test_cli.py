@@ -40,6 +40,12 @@ def test_a_worksheet_is_chosen_by_its_tables_name(data_dir, out_dir):
     assert [row["numero"] for row in read_rows(out_dir, "result")] == ["7"]
 
 
+def test_saving_never_replaces_an_existing_folder(data_dir):
+    with pytest.raises(SystemExit):
+        cli.main(["fleet_age", land(data_dir), "--save", str(data_dir)])
+    assert (data_dir / "catastro_raw.parquet").exists()
+
+
 def test_a_folder_without_the_input_is_an_error(data_dir):
     with pytest.raises(FileNotFoundError, match="sheet_rows"):
         cli.main(["workbook_history", str(data_dir)])

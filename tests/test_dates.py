@@ -2,8 +2,9 @@
 
 import random
 from datetime import date, datetime
+from itertools import compress
 
-from bitacora.functions.dates import day_text, parse_date
+from bitacora.functions.dates import day_text, is_surely_date, parse_date
 from bitacora.jobs.quality import guess_dates
 from bitacora.operators import cleaning
 from tests.support.frames import applied, assert_rows, frame
@@ -59,6 +60,7 @@ def test_parsing_agrees_with_trying_one_format_after_another(spark, data_dir):
     wrong = [case for case in zip(texts, applied(spark, parse_date, texts), expected) if case[1] != case[2]]
     assert wrong[:5] == []
     assert sum(moment is not None for moment in expected) > 1000
+    assert all(compress(expected, applied(spark, is_surely_date, texts)))
 
 
 def test_typed_dates_pass_through(spark):

@@ -10,6 +10,7 @@ from bitacora.jobs import streams, workbooks
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import DELIVERIES, PLANS, WORK_ORDERS
 from bitacora.streaming import boards
+from bitacora.streaming.flow import STATE_SETTINGS
 from bitacora.streaming.landing import read_landing, read_table_stream
 from tests.support.frames import assert_rows, assert_same_tables, bag
 from tests.support.landed import COLUMNS, land, read_rows, write_rows
@@ -121,6 +122,8 @@ def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark,
     counts = streams.stream_daily_activity(spark, land(data_dir, ae_raw=[delivery] * 9), out_dir)
     assert_rows(counts.select("events", "late_events"), [(9, 9)])
     assert len(list(out_dir.glob("_progress/board/commits/[0-9]*"))) == 3
+    assert any(out_dir.rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
     land(data_dir, ae_raw=[delivery] * 99)
     with pytest.raises(ValueError, match="has changed"):

@@ -4,12 +4,13 @@ import random
 import sys
 from decimal import Decimal
 from functools import partial
+from itertools import compress
 
 import pytest
 
 from bitacora.functions import keys, text
 from bitacora.functions.numbers import whole_number
-from bitacora.functions.serials import serial_tokens
+from bitacora.functions.serials import serial_tokens, surely_has_token
 from bitacora.operators import cleaning
 from tests.support import plain
 from tests.support.frames import applied, assert_rows, frame
@@ -62,6 +63,7 @@ def test_searching_for_words_misses_no_spelling(spark, wanted):
     texts = [None, *random_texts("aAákK\u212a\u0301 -ß")]
     expected = [plain.words(wanted) <= plain.words(cell) for cell in texts]
     assert applied(spark, partial(text.has_words, wanted=wanted), texts) == expected
+    assert all(compress(applied(spark, partial(text.may_have_words, wanted=wanted), texts), expected))
 
 
 def test_whole_numbers_are_read_and_all_else_is_null(spark):
@@ -102,3 +104,4 @@ def test_exploding_serials_gives_the_tokens_of_splitting_them(spark):
     exploded = cleaning.explode_serials(frame(spark, "n int, cell string", enumerate(cells)), "cell", "cell")
     assert_rows(exploded, [(n, token) for n, listed in enumerate(tokens) for token in listed])
     assert all(token and token == token.strip() for listed in tokens for token in listed)
+    assert all(compress(tokens, applied(spark, surely_has_token, cells)))
