@@ -10,23 +10,33 @@ from bitacora.storage import materialize
 
 MEMORY_MONTHS = 60
 HALF_LIFE_MONTHS = 18
-# Orders added to every calendar month, so that a thin history shows no seasons that are only noise.
-SEASON_PRIOR = 200
+# Orders added to every month and year that is compared, so that a thin history shows no mere noise.
+PRIOR_ORDERS = 200
+# The share of recent growth that is expected to go on, and the most that one year is expected to change.
+TREND_DAMPING = 0.6
+MAX_CHANGE = 0.1
+
+
+def _expected_total(last_year: int, two_years_earlier: int) -> float:
+    """All sites' orders in the coming year."""
+    growth = ((last_year + PRIOR_ORDERS) / (two_years_earlier + PRIOR_ORDERS)) ** (TREND_DAMPING / 2)
+    return last_year * min(max(growth, 1 - MAX_CHANGE), 1 + MAX_CHANGE)
 
 
 def _month_factors(counts: DataFrame, levels: DataFrame) -> list[float]:
     """What a site's level is multiplied by in each calendar month, learned from all sites together.
 
-    The factors give the pooled seasonal pattern, and bring the smoothed levels up to last year's volume.
+    The factors give the pooled seasonal pattern, and bring the smoothed levels up to the expected total.
     """
-    by_month = counts.where(F.col("age").between(0, MEMORY_MONTHS - 1)).select(
-        F.sum(F.when(F.col("age") < 12, F.col("orders"))),
-        *(F.sum(F.when(F.col("age") % 12 == 12 - month, F.col("orders"))) for month in range(1, 13)),
+    age, orders = F.col("age"), F.col("orders")
+    pooled = counts.where(age.between(0, MEMORY_MONTHS - 1)).select(
+        F.sum(F.when(age < 12, orders)),
+        F.sum(F.when(age.between(24, 35), orders)),
+        *(F.sum(F.when(age % 12 == 12 - month, orders)) for month in range(1, 13)),
     )
-    last_year, *months = (orders or 0 for orders in by_month.first())
-    smoothed_total = levels.select(F.sum("level")).first()[0] or 1.0
-    shares = [(orders + SEASON_PRIOR) / (sum(months) + 12 * SEASON_PRIOR) for orders in months]
-    return [last_year * share / smoothed_total for share in shares]
+    last_year, two_years_earlier, *months = (total or 0 for total in pooled.first())
+    scale = _expected_total(last_year, two_years_earlier) / (levels.select(F.sum("level")).first()[0] or 1.0)
+    return [scale * (total + PRIOR_ORDERS) / (sum(months) + 12 * PRIOR_ORDERS) for total in months]
 
 
 def forecast_orders(orders: DataFrame, year: int = REPORT_YEAR) -> DataFrame:

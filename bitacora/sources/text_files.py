@@ -11,6 +11,12 @@ from bitacora.functions.text import folded
 from bitacora.operators.grids import per_block, row_block
 from bitacora.operators.salting import spread
 
+# On a mounted file system Hadoop writes a checksum file beside every file, which adds half to the time.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def decode_utf8(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``text``, which is null if the bytes are not UTF-8."""
@@ -50,7 +56,8 @@ def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     folders = [*keys, "block"]
     named = lines.withColumns({key: folder_name(key) for key in keys} | {"block": F.format_string("%05d", "block")})
     ordered = spread(named, keys[0], "block").sortWithinPartitions(*folders, "row_no")
-    ordered.select(*folders, "line").write.mode("overwrite").partitionBy(*folders).text(path, lineSep="\n")
+    writer = ordered.select(*folders, "line").write.mode("overwrite").options(**_WITHOUT_CHECKSUM_FILES)
+    writer.partitionBy(*folders).text(path, lineSep="\n")
 
 
 def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:

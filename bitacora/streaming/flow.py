@@ -15,21 +15,25 @@ from bitacora.sources.templates import Template
 # The raw rows of some worksheets, each as a streaming DataFrame.
 Streams = Mapping[Template, DataFrame]
 
-# Without a watermark, state grows with the data. RocksDB keeps it on disk rather than in the heap, and
-# its changelog makes a checkpoint cost as much as the batch rather than as the state.
+# Without a watermark, state grows with the data. RocksDB keeps it on disk rather than in the heap, its
+# changelog makes a checkpoint cost as much as the batch rather than as the state, and the third format
+# keeps a join's state in one store per partition instead of four.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _CHANGING_SETTINGS = threading.Lock()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those of the settings about which the session says nothing."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply, for a moment, the defaults for state. A session that has chosen its own store is left to it."""
     with _CHANGING_SETTINGS:
+        settings = {"spark.sql.shuffle.partitions": str(partition_count(spark))}
+        if spark.conf.get(STATE_PROVIDER, None) is None:
+            settings |= STATE_SETTINGS
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
             spark.conf.set(key, settings[key])
@@ -54,8 +58,7 @@ class Flow:
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries with one of Spark's triggers, such as ``processingTime="1 minute"``."""
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(partition_count(self.spark))}
-        with _unless_set(self.spark, settings):
+        with _state_defaults(self.spark):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=storage.join(self.out_dir, "_progress", name))
                 for name, writer in self.writers.items()

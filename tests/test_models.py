@@ -97,6 +97,13 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_dir, out_dir, orde
     assert_same_scores(result, blind, ["site", "month_start"], "forecast_orders")
 
 
+def test_the_forecast_follows_growth_where_a_site_is_too_large_for_noise(spark):
+    months = spark.range(72).selectExpr("add_months(DATE '2020-01-01', int(id)) AS opened", "id")
+    orders = months.selectExpr("'h1' AS site", "opened", "explode(sequence(1, 1000 + 5 * id))")
+    errors = forecast.forecast_error(forecast.forecast_orders(orders))
+    assert errors["error"] <= 0.6 * errors["error_of_last_year"]
+
+
 def test_models_answer_even_without_anything_to_learn_from(spark, data_dir):
     land(
         data_dir,
