@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bitacora import storage
 from bitacora.jobs.tables import Tables
 from bitacora.plans import quality, reconciliation
+from bitacora.plans.workbook_history import list_devices
 from bitacora.sources import templates
 from bitacora.sources.folders import write_table
 
@@ -65,6 +66,6 @@ def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             "inventory": tables.cleaned(templates.INVENTORY),
             "plan": tables.cleaned(templates.YEARLY_PLAN),
             "high_index_plan": tables.cleaned(templates.HIGH_INDEX_PLAN),
-            "workbook_index": tables.workbooks.index.withColumnRenamed("workbook", "site"),
+            "workbook_index": list_devices(tables.sheet_rows).withColumnRenamed("workbook", "site"),
         }
     )

@@ -50,7 +50,8 @@ def process_workbooks(sheet_rows: DataFrame, out_dir: str, conventions: Conventi
     ordered = sort_by_category(history, "tipo", histories.KIND_ORDER, ["index_row", "row_no"], within=["workbook"])
     totals = Observation()
     summary = histories.summarize(workbooks.validation, history, outcomes)
-    counted = summary.observe(totals, *(F.sum(name).alias(name) for name in TOTALS))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)
+    counted = summary.observe(totals, F.count("*").alias("workbooks"), *sums)
     unreadable = sheet_rows.where("read_error IS NOT NULL").select(*sheets.SHEET, "sheet", "read_error")
     writes = [
         partial(write_csv, rename_columns(ordered, HISTORY_HEADERS), storage.join(out_dir, "hdv_processed")),
@@ -106,14 +107,20 @@ class SiteHistories:
         return self._refused.read().distinct()
 
 
-def workbook_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def workbook_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+) -> DataFrame:
     """Turn the decoded workbooks into one deduplicated, dated and keyed history, with its reports."""
-    return process_workbooks(Tables(spark, data_dir).sheet_rows, storage.output_folder(spark, out_dir))
+    out_dir = storage.output_folder(spark, out_dir)
+    return process_workbooks(Tables(spark, data_dir).sheet_rows, out_dir, Conventions(index_sheet))
 
 
-def workbook_file_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def workbook_file_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+) -> DataFrame:
     """Go from uploaded ``.xlsx`` files to the written history and its reports."""
-    return process_workbook_files(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+    out_dir = storage.output_folder(spark, out_dir)
+    return process_workbook_files(Tables(spark, data_dir).uploads, out_dir, Conventions(index_sheet))
 
 
 def workbook_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
@@ -143,7 +150,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the devices that each workbook lists, with their standardized codes and validity."""
-    return Tables(spark, data_dir).workbooks.index
+    return histories.list_devices(Tables(spark, data_dir).sheet_rows)
 
 
 def detect_header_row(spark: SparkSession, data_dir: str) -> DataFrame:

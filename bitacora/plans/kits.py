@@ -65,7 +65,10 @@ def _bulk_ties(cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _single_ties(short_lists: DataFrame, cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The partners that need a short list for one of their two days, or for both."""
+    """The partners that need a short list for one of their two days, or for both.
+
+    A pair whose long lists alone span two days is left out, as :func:`_bulk_ties` has counted it.
+    """
     pairs = short_lists.withColumn("serie", F.explode("members")).withColumn("other", F.explode("members"))
     in_bulk = meetings.withColumnsRenamed({"first_day": "first_long", "last_day": "last_long"})
     return (

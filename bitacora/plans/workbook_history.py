@@ -4,6 +4,7 @@ Every join and every group includes ``workbook``, so each workbook gives what it
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,6 +160,29 @@ def summarize(validation: DataFrame, history: DataFrame, outcomes: DataFrame) ->
     return workbooks.join(rows, "workbook", "left").join(ids, "workbook", "left").fillna(0)
 
 
+class _StoredSheets(NamedTuple):
+    """The sheet that is read under each name, and whether any index sheet has rows under another name."""
+
+    named: DataFrame
+    any_index_renamed: bool
+
+
+def _store_by_name(sheets: DataFrame) -> _StoredSheets:
+    return _StoredSheets(*materialize_checking(workbook_sheets.sheets_by_name(sheets), F.expr("is_index AND renamed")))
+
+
+def _read_indexes(sheet_rows: DataFrame, stored: _StoredSheets, conventions: Conventions) -> DataFrame:
+    """Where names can be trusted, the index rows are picked by name while scanning, and no others are joined."""
+    rows = sheet_rows if stored.any_index_renamed else workbook_sheets.named_like_index(sheet_rows, conventions)
+    return workbook_sheets.read_index(rows, workbook_sheets.usable_indexes(stored.named), conventions)
+
+
+def list_devices(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """:attr:`Workbooks.index` on its own, without the cost of finding the device sheets' layouts."""
+    stored = _store_by_name(workbook_sheets.profile_sheets(sheet_rows, conventions).where("is_index"))
+    return _read_indexes(sheet_rows, stored, conventions)
+
+
 class Workbooks:
     """The steps from ``sheet_rows`` to the history, each planned when first asked for.
 
@@ -181,13 +205,13 @@ class Workbooks:
         return workbook_sheets.detect_layouts(self.sheet_rows, self.conventions)
 
     @cached_property
-    def _stored_layouts(self) -> tuple[DataFrame, bool]:
-        return materialize_checking(workbook_sheets.sheets_by_name(self.layouts), F.expr("is_index AND renamed"))
+    def _stored(self) -> _StoredSheets:
+        return _store_by_name(self.layouts)
 
     @property
     def named_sheets(self) -> DataFrame:
         """The layout of the one sheet that is read under each name."""
-        return self._stored_layouts[0]
+        return self._stored.named
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -196,14 +220,8 @@ class Workbooks:
 
     @cached_property
     def index(self) -> DataFrame:
-        """The devices that the valid workbooks list.
-
-        The index rows are picked by their sheet's name while scanning, which keeps all other rows out of
-        the join. That is exact unless some index sheet has rows under another name.
-        """
-        named_sheets, any_renamed = self._stored_layouts
-        rows = self.sheet_rows if any_renamed else workbook_sheets.named_like_index(self.sheet_rows, self.conventions)
-        return workbook_sheets.read_index(rows, workbook_sheets.usable_indexes(named_sheets), self.conventions)
+        """The devices that the valid workbooks list."""
+        return _read_indexes(self.sheet_rows, self._stored, self.conventions)
 
     @cached_property
     def outcomes(self) -> DataFrame:

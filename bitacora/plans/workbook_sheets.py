@@ -35,13 +35,13 @@ class Conventions:
     """Where a workbook keeps its headers.
 
     Attributes:
-        index_sheet: the standardized name of the sheet that lists the devices.
+        index_sheet: the name of the sheet that lists the devices; its case and spaces don't matter.
         index_header_row: the row of that sheet's header.
         first_header_row: the first row on which a device sheet's header may stand.
         last_header_row: the last such row.
     """
 
-    index_sheet: str = "EQUIPOSCRITICOS2019"
+    index_sheet: str = "EQUIPOS CRITICOS 2019"
     index_header_row: int = 6
     first_header_row: int = 7
     last_header_row: int = 12
@@ -116,7 +116,7 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
     if columns:
         facts = union_by_name([facts, last_filled_rows(sheet_rows, SHEET)])
         details.append("map_from_entries(collect_list(last_filled)) AS last_filled")
-    is_index = F.col("sheet_key") == conventions.index_sheet
+    is_index = F.col("sheet_key") == standardized(F.lit(conventions.index_sheet))
     return _per_sheet(facts, *map(F.expr, details)).withColumns(
         {"is_index": is_index, "index_header": F.when(is_index, F.col("index_header"))}
     )
@@ -211,7 +211,7 @@ def usable_indexes(named_sheets: DataFrame) -> DataFrame:
 
 def named_like_index(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
     """The rows that bear the index sheet's name, a small share of all."""
-    return sheet_rows.where(standardized("sheet") == conventions.index_sheet)
+    return sheet_rows.where(standardized("sheet") == standardized(F.lit(conventions.index_sheet)))
 
 
 def read_index(sheet_rows: DataFrame, indexes: DataFrame, conventions: Conventions = USUAL) -> DataFrame:

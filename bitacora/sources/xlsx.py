@@ -13,6 +13,7 @@ SHEET_ROWS_SCHEMA = (
 BYTES_PER_SHARE = 2 << 20
 MAX_SHARES = 32
 
+# The decoder travels with the tasks, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx_parts)
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -28,12 +29,21 @@ def assert_same_scores(result, other, keys, score):
 
 
 @pytest.fixture(scope="module")
-def orders(medium_dir):
-    return Stated(medium_dir).table("work_order_upsert").to_pandas(date_as_object=False)
+def stated(medium_dir):
+    return Stated(medium_dir)
 
 
-def test_narratives_tell_the_kind_of_held_out_visits(spark, medium_dir, out_dir):
+@pytest.fixture(scope="module")
+def orders(stated):
+    return stated.table("work_order_upsert").to_pandas(date_as_object=False)
+
+
+def test_narratives_tell_the_kind_of_held_out_visits(spark, medium_dir, out_dir, stated):
     result = models.predict_maintenance_type(spark, medium_dir, out_dir).toPandas()
+    visit = itemgetter("workbook", "index_row", "row_no", "tipo")
+    unseen = [row for row in stated.records("workbook_history") if row["tipo"] == UNTYPED or row["fecha"].year >= 2025]
+    assert sorted(map(visit, result.to_dict("records"))) == sorted(map(visit, unseen))
+
     held_out = result[result.tipo != UNTYPED]
     accuracy = (held_out.tipo == held_out.predicted_tipo).mean()
     assert accuracy >= 0.85 and report(out_dir, "visit_accuracy")["accuracy"] == pytest.approx(accuracy)
@@ -45,8 +55,14 @@ def test_narratives_tell_the_kind_of_held_out_visits(spark, medium_dir, out_dir)
     assert_same_scores(result, blind, ["workbook", "index_row", "row_no"], "p_corrective")
 
 
-def test_repaired_devices_rank_above_the_others(spark, medium_dir, out_dir):
+def test_repaired_devices_rank_above_the_others(spark, medium_dir, out_dir, stated):
     result = models.predict_failure(spark, medium_dir, out_dir).toPandas()
+    device = itemgetter("site", "serie")
+    days = {(device(event), event["fecha"].date()) for event in stated.records("work_order_events")}
+    prior, repaired = Counter(key for key, day in days if day.year < 2025), {k for k, day in days if day.year == 2025}
+    expected = [(*key, prior[key], key in repaired) for key in map(device, stated.records("inventory_upsert"))]
+    assert sorted(result.drop(columns="risk").itertuples(index=False)) == sorted(expected)
+
     differences = np.subtract.outer(result.risk[result.repaired].values, result.risk[~result.repaired].values)
     auc = (np.sign(differences).mean() + 1) / 2
     assert auc >= 0.72 and report(out_dir, "risk_quality")["auc"] == pytest.approx(auc, abs=0.01)
