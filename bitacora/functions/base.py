@@ -1,6 +1,7 @@
 """Small helpers shared by the column expressions."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +25,11 @@ def constant(value: object, data_type: str = "array<string>") -> Column:
     ``F.lit`` makes one JVM call per element; this makes one in all and folds to the same literal.
     """
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once per row.
+
+    A plain column is copied wherever it is used, and inside a lambda is computed once per array element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -28,6 +28,17 @@ def with_every_salt(df: DataFrame, salts: int) -> DataFrame:
     return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a table that has one row per key, however many of the rows share a key.
+
+    The rows of a key are salted over all partitions, and the table's row is repeated only for the salts in use.
+    The rows' keys are read twice.
+    """
+    salted = with_salt(rows, spread_by, partition_count(rows.sparkSession))
+    wanted = salted.select(*keys, SALT).distinct().join(table, list(keys))
+    return salted.join(wanted, [*keys, SALT], "left").drop(SALT)
+
+
 def with_group_totals(
     df: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], spread_by: Sequence[str], salts: int = 1024
 ) -> DataFrame:
