@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.llm.frames import lookup
+from bitacora.operators.salting import lookup
 from bitacora.storage import materialize
 
 TASK_EDGES = 1_000_000
@@ -41,7 +41,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _moved(df: DataFrame, name: str, moves: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in one column by their ``root`` in ``moves``, where they have one."""
-    found = lookup(df, moves.selectExpr(f"node AS {name}", "root AS moved"), name, [spread_by])
+    found = lookup(df, moves.selectExpr(f"node AS {name}", "root AS moved"), [name], [spread_by])
     return found.withColumn(name, F.coalesce("moved", name)).drop("moved")
 
 

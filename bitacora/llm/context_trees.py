@@ -125,5 +125,6 @@ def learn_code_lengths(docs: DataFrame, training: Column, depth: int = MAX_DEPTH
     dense = (np.bincount(parents.to_numpy(), column.to_numpy(), _TOP_NODES) for column in sums)
     top = _weigh(np.arange(_TOP_NODES), *dense, range(SPLIT_DEPTH - 1, -1, -1))
 
-    lengths = shards.applyInArrow(lambda shard: _code_lengths(shard, depth, top), f"{grams.schema.toDDL()}, value double")
+    schema = f"{grams.schema.toDDL()}, value double"
+    lengths = shards.applyInArrow(lambda shard: _code_lengths(shard, depth, top), schema)
     return TokenValues(byte_grams(depth), materialize(lengths))

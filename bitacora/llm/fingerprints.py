@@ -92,7 +92,7 @@ class MinHasher:
 
     def likeness(self, left: ColumnOrName, right: ColumnOrName) -> Column:
         """The Jaccard similarity of two texts' shingles, from 0 to 1, as their fingerprints estimate it."""
-        lowest_of_each_bin = sum(1 << shift for shift in range(0, 64, self.bits))
+        lowest_of_each_bin = int(np.sum(1 << np.arange(0, 64, self.bits, dtype=np.int64)))
 
         def differing_bins(one: Column, other: Column) -> Column:
             shifted = [F.shiftrightunsigned(one.bitwiseXOR(other), shift) for shift in range(self.bits)]

@@ -37,14 +37,6 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once per row.
-
-    A plain column may be inlined into a lambda that uses it, and is then computed once per array element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def free_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that none of the frame's columns has."""
     taken, name = {column.lower() for column in df.columns}, f"_{stem}"
@@ -60,16 +52,6 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return held.withColumns({field: held[name][field] for field in held.schema[name].dataType.names}).drop(name)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Left-join a table that has one row per key, however many of the rows share a key.
-
-    The rows of a key are salted over all partitions, and the table's row is repeated only for the salts in use.
-    """
-    salted = with_salt(rows, spread_by, partition_count(rows.sparkSession))
-    wanted = salted.select(key, SALT).distinct().join(table, key)
-    return salted.join(wanted, [key, SALT], "left").drop(SALT)
-
-
 def with_group_value(
     rows: DataFrame, key: str, name: str, combine: Callable[[Column], Column], value: Column, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def learn_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS)
     """For each bucket, the log of its probability in the target's ``text`` over that in the raw ``text``.
 
     Both are counted in full. The target's model is smoothed towards the raw one, so little evidence gives ratios
-    near one, and an empty target gives every document the same weight.
+    near one, and an empty target gives every document the same weight. The logarithm of a small count is too low on
+    average, which would add up against long documents, so it is corrected by half the count's relative variance.
     """
 
     def tally(texts: pa.Array) -> np.ndarray:
@@ -42,8 +43,8 @@ def learn_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = BUCKETS)
     both = target.select("text", F.lit(0).alias("side")).union(raw.select("text", F.lit(1)))
     in_target, in_raw = count_features(both, F.col("side"), tally, (2, buckets))
     raw_model = (in_raw + 1) / (in_raw.sum() + buckets)
-    target_model = (in_target + buckets * raw_model) / (in_target.sum() + buckets)
-    return np.log(target_model / raw_model)
+    smoothed = in_target + buckets * raw_model
+    return np.log(smoothed / smoothed.sum() / raw_model) + in_target / (2 * smoothed**2)
 
 
 def log_importance(text: Column | str, log_ratios: np.ndarray) -> Column:
@@ -72,8 +73,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 0) ->
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    weighed = docs.select("doc_id", log_importance("text", log_ratios).alias("log_weight"), _gumbel_noise(seed).alias("g"))
-    drawn = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + g AS noisy_log_weight"))
+    weighed = docs.withColumns({"log_weight": log_importance("text", log_ratios), "noise": _gumbel_noise(seed)})
+    drawn = materialize(weighed.selectExpr("doc_id", "log_weight", "log_weight + noise AS noisy_log_weight"))
 
     key = (-F.col("noisy_log_weight") * _KEY_STEPS).cast("long")
     rows = drawn.select(F.lit(0).alias("group"), key.alias("key"), F.lit(1).alias("weight"))

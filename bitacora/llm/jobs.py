@@ -89,7 +89,9 @@ def quality_selection(
     return importance.resample(docs, log_ratios, round(share * docs.count()))
 
 
-def source_mix(spark: SparkSession, data_dir: str, share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def source_mix(
+    spark: SparkSession, data_dir: str, share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS
+) -> DataFrame:
     """How many of every document's words the mix takes, beside its source's size and target."""
     lots = storage.materialize(mixing.with_lots(read_table(spark, data_dir)).select("doc_id", "source", "size", "lot"))
     plan = mixing.plan_mixes(lots, mixing.cycled_weights(SOURCE_WEIGHTS), [share], max_repeats)

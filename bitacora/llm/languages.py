@@ -129,7 +129,8 @@ def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Lang
         return np.concatenate([grams, np.bincount(spelling.classes, uses, _CLASSES)]).astype(np.int64)
 
     label = F.array_position(constant(languages), F.col("lang")) - 1
-    grams, scripts = np.split(count_features(labelled, label, tally, (len(languages), _BUCKETS + _CLASSES)).T, [_BUCKETS])
+    counts = count_features(labelled, label, tally, (len(languages), _BUCKETS + _CLASSES))
+    grams, scripts = np.split(counts.T, [_BUCKETS])
     foreign = scripts <= MIN_SCRIPT_SHARE * scripts[_OTHER_SCRIPT:].sum(axis=0)
     foreign[:_OTHER_SCRIPT] = False
     # Every language gives the same small chance to what it has not shown, so that a rare one is not favoured for it.
@@ -140,8 +141,10 @@ def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Lang
 def _score_words(
     words: list[bytes], profiles: LanguageProfiles, character_classes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per word: its score in each language (minus infinity if no candidate), its letters, and its letters in scripts
-    that its candidates use."""
+    """Per word: its score in each language, its letters, and how many of those are in a script of its candidates.
+
+    A language that is no candidate scores minus infinity. A word without known letters favours no language.
+    """
     spelling = _Spelling(words, character_classes)
     per_character = sum(profiles.log_probabilities.take(buckets, axis=0) for buckets in spelling.gram_buckets())
     scores = run_sums(per_character, spelling.bounds) / LONGEST_GRAM
@@ -149,6 +152,7 @@ def _score_words(
     unknown = foreign.min(axis=1)
     scores[foreign > unknown[:, None]] = -np.inf
     letters = run_sums((spelling.classes > _MARK).astype(np.int64), spelling.bounds)
+    scores[letters == unknown] = 0
     return scores - scores.max(axis=1, keepdims=True), letters, letters - unknown
 
 

@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import constant
-from bitacora.llm.frames import ascii_lower, let, with_fields
+from bitacora.functions.base import constant, let
+from bitacora.llm.frames import ascii_lower, with_fields
 from bitacora.llm.license_notices import NOTICES, Notice
 
 # After lower-casing: a run of ASCII letters and digits and of any characters beyond ASCII.

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bitacora.llm.frames import WHITE_SPACE, document_key, free_name, let, with_fields, with_group_value, word_count
+from bitacora.functions.base import let
+from bitacora.llm.frames import WHITE_SPACE, document_key, free_name, with_fields, with_group_value, word_count
 from bitacora.storage import materialize
 
 
@@ -30,6 +31,11 @@ class LongRun:
         if min(self.min_lines, self.min_words) < 1:
             raise ValueError("min_lines and min_words must be at least 1")
 
+    @property
+    def reach(self) -> int:
+        """To how many lines a match is extended: a whole window, and two at least, so that extensions overlap."""
+        return max(self.min_lines, 2)
+
     def holds(self, lines: Column) -> Column:
         """Whether this array of lines is long."""
         words = F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["words"])
@@ -57,8 +63,8 @@ def _fingerprints(hashed: DataFrame, rule: LongRun) -> DataFrame:
         return let(hashes, lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
     def in_context(position: Column) -> Column:
-        before = F.least(position, F.lit(rule.min_lines - 1))
-        around = F.slice(lines, position - before + 1, before + rule.min_lines)
+        before = F.least(position, F.lit(rule.reach - 1))
+        around = F.slice(lines, position - before + 1, before + rule.reach)
         return F.struct(lines[position]["hash"].alias("fingerprint"), before.alias("before"), around.alias("around"))
 
     selected = F.array_distinct(F.array_compact(F.transform(lines, window_minimum)))
@@ -69,8 +75,8 @@ def _extensions(positions: DataFrame, rule: LongRun) -> DataFrame:
     """``(doc, run, first, last)`` for every long run, up to a window wide, that grows from a position."""
     runs = [
         F.when(F.col("before") >= back, F.slice("around", F.col("before") - back + 1, back + 1 + ahead))
-        for back in range(rule.min_lines)
-        for ahead in range(rule.min_lines - back)
+        for back in range(rule.reach)
+        for ahead in range(rule.reach - back)
     ]
 
     def summary(run: Column) -> Column:

@@ -36,7 +36,7 @@ def _decode(ids: pa.ListArray, surfaces: pa.Array, openings: pa.Array) -> list[s
 class PieceCodec:
     """A SentencePiece model, rebuilt once and broadcast. The file need only exist where the job is submitted.
 
-    A model that cannot be rebuilt, or whose rebuilt form disagrees with SentencePiece on some awkward texts, is refused.
+    A model is refused if it cannot be rebuilt, or if the result disagrees with SentencePiece on some awkward texts.
     """
 
     def __init__(self, spark: SparkSession, model_file: str | os.PathLike):

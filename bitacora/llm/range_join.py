@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bitacora.llm.components import Forest, connected_roots
-from bitacora.llm.frames import lookup, with_group_value
+from bitacora.llm.frames import with_group_value
 from bitacora.llm.tiles import in_tiles
+from bitacora.operators.salting import lookup
 from bitacora.storage import materialize
 
 CELL_ROWS = 2048
@@ -143,7 +144,7 @@ def near_duplicate_vectors(
     )
     grouped = with_group_value(rooted, "root", "component_id", F.min, F.col("first_id"), ["digest"])
     component = F.coalesce("component_id", "vec_id")
-    return lookup(materialize(rows.drop("vector")), grouped, "digest", ["vec_id"]).select(
+    return lookup(materialize(rows.drop("vector")), grouped, ["digest"], ["vec_id"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from bitacora.functions.base import ColumnOrName, as_column
 from bitacora.llm.batches import Words, bounds_of, map_texts, ranges
 from bitacora.llm.components import Forest, connected_roots
-from bitacora.llm.frames import document_key, lookup, with_group_value
+from bitacora.llm.frames import document_key, with_group_value
 from bitacora.llm.tiles import in_tiles
 from bitacora.operators.ordering import keep_first
+from bitacora.operators.salting import lookup
 from bitacora.session import partition_count
 from bitacora.storage import materialize
 
@@ -157,7 +158,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, parts:
     """``(doc, fingerprint, leader)`` per row: the keys of the document and of the first one in its group."""
     printed = materialize(docs.select(document_key().alias("doc"), simhash("text", shingle_words).alias("fingerprint")))
     roots = connected_roots(link_fingerprints(printed, max_distance, parts)).withColumnRenamed("node", "fingerprint")
-    rooted = lookup(printed, roots, "fingerprint", ["doc"]).withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = lookup(printed, roots, ["fingerprint"], ["doc"]).withColumn("root", F.coalesce("root", "fingerprint"))
     return with_group_value(materialize(rooted), "root", "leader", F.min, F.col("doc"), ["doc"])
 
 

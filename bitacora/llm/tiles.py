@@ -27,7 +27,8 @@ def in_tiles(rows: DataFrame, block_rows: int) -> GroupedData:
     as_probe = F.transform(F.sequence(F.lit(0), resident_blocks - 1), lambda row: tile(row, own_column))
     as_resident = F.transform(F.sequence(F.lit(0), probe_blocks - 1), lambda column: tile(own_row, column))
     as_both = F.concat(as_probe, F.array_remove(as_resident, tile(own_row, own_column)))
-    tiles = F.when(probe_blocks == 1, F.array(tile(F.lit(0), F.lit(0)))).when(F.col("home"), as_both).otherwise(as_probe)
+    whole_cell = F.array(tile(F.lit(0), F.lit(0)))
+    tiles = F.when(probe_blocks == 1, whole_cell).when(F.col("home"), as_both).otherwise(as_probe)
     dealt = sized.select("*", F.inline(tiles)).withColumns(
         {"resident": F.col("home") & (F.col("tile_row") == own_row), "probe": F.col("tile_column") == own_column}
     )

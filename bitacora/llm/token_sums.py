@@ -88,7 +88,8 @@ def sum_values(
     A token is known if it was counted in training. The tables must list all tokens of these documents.
     """
     sums = (_common_sums(values, common_tokens).alias(name) for name, values in models.items())
-    stored = materialize(docs.select(F.struct(*carried).alias("carried"), F.monotonically_increasing_id().alias("row"), *sums))
+    row = F.monotonically_increasing_id().alias("row")
+    stored = materialize(docs.select(F.struct(*carried).alias("carried"), row, *sums))
 
     result = stored.withColumns({name: F.col(name).dropFields("rare") for name in models})
     for name, values in models.items():
