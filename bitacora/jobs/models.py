@@ -19,10 +19,14 @@ def _report(spark: SparkSession, out_dir: str | None, name: str, measures: dict)
 
 
 def predict_maintenance_type(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test_year: int = REPORT_YEAR,
+    features: int = learning.FEATURES,
 ) -> DataFrame:
     """Learn from marked visits whether a narrative tells of preventive or corrective work; label the rest."""
-    classified = learning.classify_visits(Tables(spark, data_dir).workbooks.history, test_year)
+    classified = learning.classify_visits(Tables(spark, data_dir).workbooks.history, test_year, features)
     _report(spark, out_dir, "visit_accuracy", learning.visit_accuracy(classified))
     return classified
 
@@ -38,19 +42,33 @@ def predict_failure(
 
 
 def predict_repair_days(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, test_year: int = REPORT_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    test_year: int = REPORT_YEAR,
+    features: int = learning.FEATURES,
 ) -> DataFrame:
     """Estimate from its complaint and unit how long each new work order will take."""
     described = storage.materialize(learning.describe_orders(Tables(spark, data_dir).orders))
-    estimates = learning.estimate_repair_days(described, test_year)
-    _report(spark, out_dir, "repair_days_error", learning.repair_days_error(estimates, described, test_year))
-    return estimates
-
-
-def fault_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = 10) -> DataFrame:
+    fitted = learning.estimate_repair_days(described, test_year, features)
+    errors = learning.repair_days_error(fitted.rows, described, test_year)
+    _report(spark, out_dir, "repair_days_error", errors | fitted.convergence)
+    return fitted.rows
+
+
+def fault_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clusters: int = 10,
+    features: int = learning.FEATURES,
+) -> DataFrame:
     """Group complaints into recurring kinds of fault, and write each kind's ``telling_words``."""
-    sized = learning.with_cluster_sizes(learning.cluster_complaints(Tables(spark, data_dir).orders, clusters))
-    write_csv(learning.telling_words(sized), storage.join(storage.output_folder(spark, out_dir), "telling_words"))
+    out_dir = storage.output_folder(spark, out_dir)
+    fitted = learning.cluster_complaints(Tables(spark, data_dir).orders, clusters, features=features)
+    _report(spark, out_dir, "clustering", fitted.convergence)
+    sized = learning.with_cluster_sizes(fitted.rows)
+    write_csv(learning.telling_words(sized), storage.join(out_dir, "telling_words"))
     return sized.selectExpr("site", "ot", "size(words) AS word_count", "cluster_no", "cluster_size")
 
 

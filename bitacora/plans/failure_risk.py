@@ -9,9 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.functions.base import constant
 from bitacora.functions.text import label
+from bitacora.operators.salting import lookup
 from bitacora.plans.days import device_days
-from bitacora.plans.terms import DEVICE, EARLIEST_PURCHASE, FIRST_DAY, MODEL, REPORT_YEAR
+from bitacora.plans.terms import DEVICE, EARLIEST_PURCHASE, MODEL, REPORT_YEAR
 from bitacora.storage import materialize
 
 PEERS = ["equipo", *MODEL]
@@ -20,23 +22,36 @@ GROUP_PRIOR = 20
 DEVICE_PRIOR = 1.5
 
 
-def _device_records(inventory: DataFrame, repairs: DataFrame, year: int, first_year: int) -> DataFrame:
-    """Per device: its ``repairs`` and its ``years`` in use from the first year to the eve of ``year``."""
-    repair_year = F.year("day")
-    counts = device_days(repairs).groupBy(*DEVICE).agg(
-        F.count_if(repair_year < year).alias("prior_repairs"),
-        F.count_if(repair_year.between(first_year, year - 1)).alias("repairs"),
-        F.min(F.when(repair_year.between(first_year, year - 1), repair_year)).alias("first_repair"),
+def _recorded_years(days: DataFrame, year: int) -> Column:
+    """A map from each year to the years of records between its middle and the start of ``year``.
+
+    The data say when records begin. A year counts in full if it has at least half the repairs of a typical year,
+    and otherwise in proportion, so that a stray repair with a mistyped year does not add decades of observation.
+    """
+    totals = dict(days.where(F.year("day") < year).groupBy(F.year("day")).count().collect())
+    typical = sum(total**2 for total in totals.values()) / sum(totals.values()) if totals else 1
+    since, later_years = {year: 0.0}, 0.0
+    for earlier in range(year - 1, min([EARLIEST_PURCHASE, *totals]) - 1, -1):
+        recorded = min(1.0, 2 * totals.get(earlier, 0) / typical)
+        since[earlier], later_years = later_years + recorded / 2, later_years + recorded
+    return constant(since, "map<string,double>").cast("map<int,double>")
+
+
+def _device_records(inventory: DataFrame, repairs: DataFrame, year: int) -> DataFrame:
+    """Per device: all its ``repairs`` before ``year``, and the recorded ``years`` for which it was in use by then."""
+    days, repair_year = materialize(device_days(repairs)), F.year("day")
+    counts = days.groupBy(*DEVICE).agg(
+        F.count_if(repair_year < year).alias("repairs"),
+        F.min(F.when(repair_year < year, repair_year)).alias("first_repair"),
         F.bool_or(repair_year == year).alias("repaired"),
     )
     typed = F.col("anio_adquisicion")
-    bought = F.when(typed.between(EARLIEST_PURCHASE, year), typed).otherwise(EARLIEST_PURCHASE)
-    in_use_since = F.greatest(F.least(bought, "first_repair") + 0.5, F.lit(first_year))
+    bought = F.when(typed.between(EARLIEST_PURCHASE, year), typed.cast("int")).otherwise(EARLIEST_PURCHASE)
     return (
         inventory.select(*DEVICE, *map(label, PEERS), "anio_adquisicion")
         .join(counts, DEVICE, "left")
-        .fillna({"prior_repairs": 0, "repairs": 0, "repaired": False})
-        .withColumn("years", F.greatest(year - in_use_since, F.lit(0)))
+        .fillna({"repairs": 0, "repaired": False})
+        .withColumn("years", _recorded_years(days, year)[F.least(bought, "first_repair", F.lit(year))])
     )
 
 
@@ -56,18 +71,16 @@ def _model_rates(records: DataFrame) -> DataFrame:
     return models.join(kinds, "equipo").select(*PEERS, _leaning_on(F.col("kind_rate")).alias("rate"))
 
 
-def score_devices(
-    inventory: DataFrame, repairs: DataFrame, year: int = REPORT_YEAR, first_year: int = FIRST_DAY.year
-) -> DataFrame:
+def score_devices(inventory: DataFrame, repairs: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Each inventory device's ``risk`` of a repair in the year, beside whether it was ``repaired``.
 
-    Records are taken to begin in ``first_year``. Nothing dated in ``year`` or later influences a risk.
+    Every earlier repair counts, however old. Nothing dated in ``year`` or later influences a risk.
     """
-    records = materialize(_device_records(inventory, repairs, year, first_year))
+    records = materialize(_device_records(inventory, repairs, year))
     evidence_years = F.col("years") + DEVICE_PRIOR / F.col("rate")
     spared = F.pow(evidence_years / (evidence_years + 1), F.col("repairs") + DEVICE_PRIOR)
-    rated = records.join(_model_rates(records), PEERS)
-    return rated.select(*DEVICE, "prior_repairs", "repaired", (1 - spared).alias("risk"))
+    rated = lookup(records, _model_rates(records), PEERS, DEVICE)
+    return rated.select(*DEVICE, F.col("repairs").alias("prior_repairs"), "repaired", (1 - spared).alias("risk"))
 
 
 def ranking_quality(scored: DataFrame) -> dict:

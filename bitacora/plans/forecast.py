@@ -1,5 +1,6 @@
 """Monthly numbers of new work orders, a year ahead."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,66 +9,72 @@ from bitacora.functions.dates import month_number
 from bitacora.plans.terms import REPORT_YEAR
 from bitacora.storage import materialize
 
-MEMORY_MONTHS = 60
 HALF_LIFE_MONTHS = 18
+DECAY = 0.5 ** (1 / HALF_LIFE_MONTHS)
 # Orders added to every month and year that is compared, so that a thin history shows no mere noise.
 PRIOR_ORDERS = 200
-# The share of recent growth that is expected to go on, and the most that one year is expected to change.
+# The share of past growth that is expected to go on.
 TREND_DAMPING = 0.6
-MAX_CHANGE = 0.1
 
 
-def _expected_total(last_year: int, two_years_earlier: int) -> float:
-    """All sites' orders in the coming year."""
-    growth = ((last_year + PRIOR_ORDERS) / (two_years_earlier + PRIOR_ORDERS)) ** (TREND_DAMPING / 2)
-    return last_year * min(max(growth, 1 - MAX_CHANGE), 1 + MAX_CHANGE)
+def _pooled_months(counts: DataFrame) -> np.ndarray:
+    """All sites' orders per month: a row per year, from last December backwards. The calendar bounds its size."""
+    totals = dict(counts.where("age >= 0").groupBy("age").sum("orders").collect())
+    years = max(totals, default=0) // 12 + 1
+    return np.array([totals.get(age, 0) for age in range(12 * years)]).reshape(years, 12)
 
 
-def _month_factors(counts: DataFrame, levels: DataFrame) -> list[float]:
-    """What a site's level is multiplied by in each calendar month, learned from all sites together.
+def _expected_total(pooled: np.ndarray) -> float:
+    """All sites' orders in the coming year: last year's, times the damped trend of all years.
 
-    The factors give the pooled seasonal pattern, and bring the smoothed levels up to the expected total.
+    A year weighs by its orders and its recency, so a few orders with a mistyped year hardly move the trend.
     """
-    age, orders = F.col("age"), F.col("orders")
-    pooled = counts.where(age.between(0, MEMORY_MONTHS - 1)).select(
-        F.sum(F.when(age < 12, orders)),
-        F.sum(F.when(age.between(24, 35), orders)),
-        *(F.sum(F.when(age % 12 == 12 - month, orders)) for month in range(1, 13)),
-    )
-    last_year, two_years_earlier, *months = (total or 0 for total in pooled.first())
-    scale = _expected_total(last_year, two_years_earlier) / (levels.select(F.sum("level")).first()[0] or 1.0)
-    return [scale * (total + PRIOR_ORDERS) / (sum(months) + 12 * PRIOR_ORDERS) for total in months]
+    totals = pooled.sum(axis=1)
+    years_ago = np.flatnonzero(totals)
+    if len(years_ago) < 2:
+        return float(totals[0])
+    per_full_year = 12 * totals[years_ago] / np.count_nonzero(pooled[years_ago], axis=1)
+    weights = totals[years_ago] * DECAY ** (12.0 * years_ago)
+    spread = np.cov(-years_ago, np.log(per_full_year + PRIOR_ORDERS), aweights=weights, ddof=0)
+    # A trend that rests on one year and some strays spans hardly any time, and is shrunk to nearly none.
+    return totals[0] * np.exp(TREND_DAMPING * spread[0, 1] / (spread[0, 0] + 0.1))
+
+
+def _month_totals(pooled: np.ndarray) -> np.ndarray:
+    """All sites' expected orders from January to December, by the seasonal pattern of all years."""
+    pattern = pooled.sum(axis=0)[::-1] + PRIOR_ORDERS
+    return _expected_total(pooled) * pattern / pattern.sum()
 
 
 def forecast_orders(orders: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Per site with earlier orders and month of the year: the forecast, the outcome and last year's count.
 
-    One site's months are too noisy to show a pattern, so a site only contributes its level: the
-    exponentially weighted mean of its months since it first appears, empty months counting as zero.
+    One site's months are too noisy to show a pattern, so a site only contributes its level: its share of
+    all orders since it first appears, with each month weighing less the older it is. No history is cut off.
     """
     age = (year * 12 - 1 - month_number("opened")).alias("age")
     counts = materialize(orders.where("opened IS NOT NULL").groupBy("site", age).agg(F.count("*").alias("orders")))
+    pooled = _pooled_months(counts)
 
-    decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
-    remembered = F.when(F.col("age").between(0, MEMORY_MONTHS - 1), F.col("age"))
-    total_weight = (1 - F.pow(decay, F.max(remembered) + 1)) / (1 - decay)
+    everyone_since = constant(np.cumsum(pooled.ravel() * DECAY ** np.arange(pooled.size)).tolist(), "array<double>")
+    past_orders = F.when(F.col("age") >= 0, F.col("orders") * F.pow(DECAY, "age"))
     two_years = F.when(F.col("age").between(-12, 11), F.struct("age", "orders"))
     levels = (
         counts.groupBy("site")
         .agg(
-            F.max("age").alias("oldest"),
-            (F.sum(F.col("orders") * F.pow(decay, remembered)) / total_weight).alias("level"),
+            (F.sum(past_orders) / F.get(everyone_since, F.max("age"))).alias("level"),
             F.map_from_entries(F.collect_list(two_years)).alias("by_age"),
         )
-        .where("oldest >= 0")
+        .where("level IS NOT NULL")
     )
-    factors = constant(_month_factors(counts, levels), "array<double>")
-    return levels.select("*", F.posexplode(factors).alias("offset", "factor")).selectExpr(
+    factors = _month_totals(pooled) / (levels.select(F.sum("level")).first()[0] or 1.0)
+    months = F.posexplode(constant(factors.tolist(), "array<double>")).alias("offset", "factor")
+    return levels.select("*", months).selectExpr(
         "site",
         f"make_date({year}, offset + 1, 1) AS month_start",
         "coalesce(by_age[-1 - offset], 0) AS actual_orders",
         "coalesce(by_age[11 - offset], 0) AS last_year_orders",
-        "coalesce(level, 0) * factor AS forecast_orders",
+        "level * factor AS forecast_orders",
     )
 
 

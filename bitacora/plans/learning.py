@@ -1,10 +1,12 @@
 """Models learned from the narratives with Spark ML; those that predict are judged on a year they have not seen.
 
-Words are hashed into a fixed number of features, so a model's size does not grow with the data. Equal
+Words are hashed into a chosen number of features, so a model's size does not grow with the data. Equal
 examples are merged into one weighted row before any iterative fit.
 """
 
 import math
+import sys
+from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -14,24 +16,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import constant
 from bitacora.functions.text import words
 from bitacora.operators.ordering import top_per_group
 from bitacora.plans.terms import CORRECTIVE, PREVENTIVE, REPORT_YEAR, UNTYPED
 from bitacora.storage import materialize
 
 FEATURES = 1 << 14
-MAX_ITERATIONS = 20
+# A fit ends when it reaches its tolerance. The limit only stops one that would never do so, and is reported.
+MAX_ITERATIONS = 1000
 # The ridge penalty in units of examples: a rarer word hardly moves a prediction.
 PRIOR_EXAMPLES = 10
-LONGEST_REPAIR_DAYS = 3650
+_GREATEST_EXPONENT = math.floor(math.log(sys.float_info.max))
 
 
-def _with_word_features(df: DataFrame, out: str = "features") -> DataFrame:
-    return HashingTF(inputCol="words", outputCol=out, numFeatures=FEATURES, binary=True).transform(df)
+class Fitted(NamedTuple):
+    """What an iterative fit gave, and whether it reached its tolerance."""
 
+    rows: DataFrame
+    iterations: int = 0
 
-def _with_chance(examples: DataFrame, cases: DataFrame, out: str) -> DataFrame:
+    @property
+    def convergence(self) -> dict:
+        """The facts about the fit that belong in a report."""
+        return {"iterations": self.iterations, "converged": self.iterations < MAX_ITERATIONS}
+
+
+def _with_word_features(df: DataFrame, features: int, out: str = "features") -> DataFrame:
+    return HashingTF(inputCol="words", outputCol=out, numFeatures=features, binary=True).transform(df)
+
+
+def _with_chance(examples: DataFrame, cases: DataFrame, features: int, out: str) -> DataFrame:
     """Fit naive Bayes, in one pass, to ``words`` and ``label``, and add each case's chance of label 1.
 
     Unless both labels occur among the examples, every case gets their smoothed share.
@@ -39,11 +53,11 @@ def _with_chance(examples: DataFrame, cases: DataFrame, out: str) -> DataFrame:
     total, positive = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if positive in (0, total):
         return cases.withColumn(out, F.lit((positive + 1) / (total + 2)))
-    model = NaiveBayes().fit(_with_word_features(examples))
-    return model.transform(_with_word_features(cases)).withColumn(out, vector_to_array("probability")[1])
+    model = NaiveBayes().fit(_with_word_features(examples, features))
+    return model.transform(_with_word_features(cases, features)).withColumn(out, vector_to_array("probability")[1])
 
 
-def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR) -> DataFrame:
+def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR, features: int = FEATURES) -> DataFrame:
     """The chance of corrective work, from the narrative alone, for every visit that was not trained on.
 
     Training takes the marked visits before the test year. That leaves the unmarked visits, and the
@@ -55,7 +69,7 @@ def classify_visits(history: DataFrame, test_year: int = REPORT_YEAR) -> DataFra
     told = words(F.upper(F.lower("reporte")))
     visits = materialize(history.select(*key, "tipo", told.alias("words"), trains.alias("trains")))
     examples = visits.where("trains").select("words", (F.col("tipo") == CORRECTIVE).cast("int").alias("label"))
-    scored = _with_chance(examples, visits.where("NOT trains"), "p_corrective")
+    scored = _with_chance(examples, visits.where("NOT trains"), features, "p_corrective")
     predicted = F.when(F.col("p_corrective") >= 0.5, CORRECTIVE).otherwise(PREVENTIVE)
     return scored.select(*key, "tipo", "p_corrective", predicted.alias("predicted_tipo"))
 
@@ -76,7 +90,7 @@ def describe_orders(orders: DataFrame) -> DataFrame:
     return orders.select("site", "ot", "opened", "closed", "repair_days", evidence.alias("words"))
 
 
-def estimate_repair_days(described: DataFrame, test_year: int = REPORT_YEAR) -> DataFrame:
+def estimate_repair_days(described: DataFrame, test_year: int = REPORT_YEAR, features: int = FEATURES) -> Fitted:
     """How long each order opened from the test year on should take, going by those closed before it.
 
     The fit is linear in the logarithm of the days, which keeps a mistyped year from dominating it.
@@ -89,14 +103,14 @@ def estimate_repair_days(described: DataFrame, test_year: int = REPORT_YEAR) ->
     cases = described.where(F.year("opened") >= test_year)
     total, least, most = examples.selectExpr("sum(weight)", "min(label)", "max(label)").first()
     if not total or math.isclose(least, most):
-        scored = cases.withColumn("prediction", F.lit(least or 0.0))
+        scored, iterations = cases.withColumn("prediction", F.lit(least or 0.0)), 0
     else:
         model = LinearRegression(
             weightCol="weight", regParam=PRIOR_EXAMPLES / total, solver="l-bfgs", maxIter=MAX_ITERATIONS
-        ).fit(_with_word_features(examples))
-        scored = model.transform(_with_word_features(cases))
-    days = F.least(F.expm1(F.greatest("prediction", F.lit(0))), F.lit(LONGEST_REPAIR_DAYS))
-    return scored.select("site", "ot", "repair_days", days.alias("predicted_days"))
+        ).fit(_with_word_features(examples, features))
+        scored, iterations = model.transform(_with_word_features(cases, features)), model.summary.totalIterations
+    days = F.expm1(F.least(F.greatest("prediction", F.lit(0)), F.lit(_GREATEST_EXPONENT)))
+    return Fitted(scored.select("site", "ot", "repair_days", days.alias("predicted_days")), iterations)
 
 
 def repair_days_error(estimates: DataFrame, described: DataFrame, test_year: int = REPORT_YEAR) -> dict:
@@ -110,25 +124,24 @@ def repair_days_error(estimates: DataFrame, described: DataFrame, test_year: int
     return errors.first().asDict()
 
 
-def cluster_complaints(orders: DataFrame, clusters: int = 10, seed: int = 0) -> DataFrame:
+def cluster_complaints(orders: DataFrame, clusters: int = 10, seed: int = 0, features: int = FEATURES) -> Fitted:
     """Each order that has a complaint, with its ``words`` and the ``cluster_no`` that k-means gives them.
 
-    With no more distinct complaints than clusters, each is a cluster of its own.
+    With fewer distinct complaints than clusters, fewer numbers are used.
     """
 
     def with_unit_vectors(df: DataFrame) -> DataFrame:
-        return Normalizer(inputCol="marks", outputCol="features").transform(_with_word_features(df, "marks"))
+        return Normalizer(inputCol="marks", outputCol="features").transform(_with_word_features(df, features, "marks"))
 
     complaints = materialize(orders.select("site", "ot", words("problema").alias("words"))).where("size(words) > 0")
     distinct = materialize(complaints.groupBy("words").agg(F.count("*").alias("weight")))
-    few = sorted(row["words"] for row in distinct.take(clusters + 1))
-    if len(few) <= clusters:
-        own_cluster = F.array_position(constant(few, "array<array<string>>"), F.col("words")) - 1
-        return materialize(complaints.withColumn("cluster_no", own_cluster.cast("int")))
-    model = KMeans(
-        k=clusters, weightCol="weight", predictionCol="cluster_no", maxIter=MAX_ITERATIONS, tol=0.02, seed=seed
-    ).fit(with_unit_vectors(distinct))
-    return materialize(model.transform(with_unit_vectors(complaints)).select(*complaints.columns, "cluster_no"))
+    if distinct.isEmpty():
+        return Fitted(complaints.withColumn("cluster_no", F.lit(0)).limit(0))
+    # Spark's block solver fails where there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed, solver="row")
+    model = k_means.setWeightCol("weight").setPredictionCol("cluster_no").fit(with_unit_vectors(distinct))
+    clustered = model.transform(with_unit_vectors(complaints)).select(*complaints.columns, "cluster_no")
+    return Fitted(materialize(clustered), model.summary.numIter)
 
 
 def with_cluster_sizes(clustered: DataFrame) -> DataFrame:

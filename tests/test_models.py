@@ -79,10 +79,11 @@ def test_repair_estimates_beat_the_median(spark, medium_dir, out_dir, orders):
     error, baseline = (abs(np.log1p(x) - np.log1p(result.repair_days)).mean() for x in (result.predicted_days, median))
     assert len(result) == (orders.opened.dt.year >= 2025).sum() and (result.predicted_days >= 0).all()
     assert error <= 0.7 * baseline and report(out_dir, "repair_days_error")["error"] == pytest.approx(error)
+    assert report(out_dir, "repair_days_error")["converged"]
 
     hidden = F.when(F.year("opened") < 2025, F.col("repair_days"))
     blind = learning.describe_orders(Tables(spark, medium_dir).orders.withColumn("repair_days", hidden))
-    assert_same_scores(result, learning.estimate_repair_days(blind), ["site", "ot"], "predicted_days")
+    assert_same_scores(result, learning.estimate_repair_days(blind).rows, ["site", "ot"], "predicted_days")
 
 
 def test_complaints_fall_into_ten_tight_clusters(spark, medium_dir, out_dir, orders):
@@ -97,6 +98,7 @@ def test_complaints_fall_into_ten_tight_clusters(spark, medium_dir, out_dir, ord
     scatter = [((part - part.mean(0)) ** 2).sum() for part in (vectors[result.cluster_no == n] for n in range(10))]
     assert sum(scatter) <= 0.86 * ((vectors - vectors.mean(0)) ** 2).sum()
     assert {row[0] for row in read_output(out_dir / "telling_words")[1]} == set(map(str, range(10)))
+    assert report(out_dir, "clustering")["converged"]
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_dir, out_dir, orders):
@@ -120,6 +122,35 @@ def test_the_forecast_follows_growth_where_a_site_is_too_large_for_noise(spark):
     assert errors["error"] <= 0.6 * errors["error_of_last_year"]
 
 
+def test_the_oldest_orders_still_count_in_the_forecast(spark, medium_dir):
+    orders = Tables(spark, medium_dir).orders
+    with_all, without = (
+        forecast.forecast_orders(history).agg(F.max("forecast_orders")).first()[0]
+        for history in (orders, orders.where("year(opened) != 2019"))
+    )
+    assert with_all != pytest.approx(without) and with_all == pytest.approx(without, rel=0.1)
+
+
+def test_fast_growth_is_not_held_to_a_limit(spark):
+    months = spark.range(48).selectExpr("add_months(DATE '2021-01-01', int(id)) AS opened", "id")
+    doubling = months.selectExpr("'h1' AS site", "opened", "explode(sequence(1, int(200 * pow(2, id div 12))))")
+    growth = forecast.forecast_orders(doubling).selectExpr("sum(forecast_orders) / sum(last_year_orders)").first()[0]
+    assert 1.3 < growth < 2
+
+
+def test_repairs_of_twenty_years_are_predicted_as_such(spark, data_dir):
+    slow = {"ot": "1", "fecha_ingreso": "1/1/2000", "fecha_cierre": "1/1/2020"}
+    land(data_dir, ot2025_raw=[slow, {"ot": "2", "fecha_ingreso": "1/1/2025"}])
+    assert models.predict_repair_days(spark, data_dir).first().predicted_days == pytest.approx(7305)
+
+
+def test_repairs_of_any_age_raise_a_risk(spark, data_dir):
+    repairs = [{"ot": str(n), "identificacion_equipo": "a", "fecha_cierre": f"1/{n}/2005"} for n in range(1, 9)]
+    land(data_dir, catastro_raw=[{"serie": "a"}, {"serie": "b"}], ot2025_raw=repairs)
+    risks = dict(models.predict_failure(spark, data_dir).select("serie", "risk").collect())
+    assert risks["A"] > risks["B"]
+
+
 def test_models_answer_even_without_anything_to_learn_from(spark, data_dir):
     land(
         data_dir,
