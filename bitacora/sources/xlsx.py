@@ -1,5 +1,7 @@
 """A distributed scan of ``.xlsx`` workbooks."""
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ SHEET_ROWS_SCHEMA = (
     "workbook string, sheet_idx bigint, sheet string, row_no bigint, cells array<string>, read_error string"
 )
 BYTES_PER_SHARE = 2 << 20
-MAX_SHARES = 32
+_SHARES_SCHEMA = "file_path string, pieces map<bigint, binary>, share int, shares int"
 
 # The decoder travels with the tasks, so workers need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx_parts)
@@ -29,16 +31,11 @@ def read_workbooks(uploads: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -
     An empty or damaged sheet is one marker row with ``row_no`` 0; a damaged file's marker also has
     ``sheet_idx`` 0. ``read_error`` says what is wrong, and the other sheets and files are unaffected.
 
-    The tabs of a large file are shared out among several tasks. Decoding is the costly part, so store
-    the result if more than one step reads it.
+    The tabs of a large file are shared out among several tasks, each of which is sent only the bytes that it
+    needs. Decoding is the costly part, so store the result if more than one step reads it.
     """
-    shares = F.least(F.floor(F.length("file_bytes") / bytes_per_share) + 1, F.lit(MAX_SHARES))
-    work = workbook_files(uploads).select(
-        "file_path",
-        "file_bytes",
-        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
-        shares.alias("shares"),
-    )
+    files = workbook_files(uploads).select("file_path", "file_bytes")
+    work = files.mapInArrow(partial(xlsx_parts.share_batches, bytes_per_share), _SHARES_SCHEMA)
     return spread(work, "file_path", "share").mapInArrow(xlsx_parts.decode_batches, SHEET_ROWS_SCHEMA)
 
 

@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import islice
+from itertools import islice, pairwise
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 
 import pyarrow as pa
@@ -26,6 +26,9 @@ ROW_SCHEMA = pa.schema(
         "read_error": pa.string(),
     }
 )
+SHARE_SCHEMA = pa.schema(
+    {"file_path": pa.string(), "pieces": pa.map_(pa.int64(), pa.binary()), "share": pa.int32(), "shares": pa.int32()}
+)
 ROWS_PER_BATCH = 10_000
 MAX_COLUMNS = 16_384
 SMALL_PART_BYTES = 1 << 20
@@ -160,10 +163,23 @@ class _Workbook:
             return _moment_text(datetime.fromisoformat(stored).replace(tzinfo=None), 0)
         return stored
 
+    def _part_of(self, tab: Element) -> str | None:
+        link_id = {key.rpartition("}")[2]: value for key, value in tab.attrib.items()}.get("id")
+        return self._links[link_id][1] if link_id in self._links else None
+
+    def layout(self) -> dict[int, list[int]]:
+        """Where each member and the closing directory start in the file, and which tabs, if any, a member holds."""
+        members = self._archive.NameToInfo
+        starts = [0, self._archive.start_dir, *(member.header_offset for member in members.values())]
+        held = {start: [] for start in sorted(starts)}
+        for number, tab in enumerate(self.tabs):
+            if (part := self._part_of(tab)) in members:
+                held[members[part].header_offset].append(number)
+        return {start: tabs for start, tabs in held.items() if 0 <= start <= self._archive.start_dir}
+
     def rows(self, tab: Element) -> dict[int, list[str | None]]:
         """The tab's rows that hold a value, by row number, each from column A to its last value."""
-        link_id = {key.rpartition("}")[2]: value for key, value in tab.attrib.items()}["id"]
-        part = self._archive.getinfo(self._links[link_id][1]).filename
+        part = self._archive.getinfo(self._part_of(tab)).filename
         rows, row_no = {}, 0
         for row in self._elements(part, "row"):
             namespace = row.tag.removesuffix("row")
@@ -207,9 +223,44 @@ def file_rows(path: str, content: bytes, share: int = 0, shares: int = 1) -> Ite
             yield path, sheet_idx, tab.get("name"), row_no, cells, problem
 
 
+def file_shares(content: bytes, bytes_per_share: int) -> list[dict[int, bytes]]:
+    """For each share of a file's tabs, the pieces of the file that decoding them needs, by their place in it.
+
+    Every share needs the parts that all tabs use, such as the shared strings. There are so few shares that the
+    copies of those add at most half to the file's size.
+    """
+    try:
+        layout = _Workbook(content).layout() if len(content) > bytes_per_share else {0: []}
+    except _DAMAGE:
+        layout = {0: []}
+    pieces = {start: content[start:stop] for start, stop in pairwise([*layout, len(content)])}
+    common = sum(len(pieces[start]) for start, tabs in layout.items() if not tabs)
+    shares = min(len(content) // max(bytes_per_share, 2 * common) + 1, sum(map(len, layout.values())) or 1)
+    needed_by = {start: {tab % shares for tab in tabs} or range(shares) for start, tabs in layout.items()}
+    return [{start: pieces[start] for start in layout if share in needed_by[start]} for share in range(shares)]
+
+
+def share_batches(bytes_per_share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For ``mapInArrow``: batches of paths and contents in, batches of their :func:`file_shares` out."""
+    for batch in batches:
+        uploads = zip(*(column.to_pylist() for column in batch.columns))
+        files = ((path, file_shares(content or b"", bytes_per_share)) for path, content in uploads)
+        rows = [(path, pieces, share, len(shares)) for path, shares in files for share, pieces in enumerate(shares)]
+        yield pa.record_batch(list(zip(*rows)), schema=SHARE_SCHEMA)
+
+
+def _reassembled(pieces: list[tuple[int, bytes]]) -> bytes:
+    """The file with the pieces in their places, and zeros where other shares' tabs were."""
+    content = io.BytesIO()
+    for start, piece in pieces:
+        content.seek(start)
+        content.write(piece)
+    return content.getvalue()
+
+
 def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: batches of :func:`file_rows` arguments in, batches of rows out."""
-    files = ([value.as_py() for value in file] for batch in batches for file in zip(*batch.columns))
-    rows = (row for file in files for row in file_rows(*file))
+    """For ``mapInArrow``: batches of shares in, batches of rows out."""
+    work = ([value.as_py() for value in share] for batch in batches for share in zip(*batch.columns))
+    rows = (row for path, pieces, *which in work for row in file_rows(path, _reassembled(pieces), *which))
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=ROW_SCHEMA)
