@@ -3,22 +3,26 @@
 Two serials are partners if some delivery or loan lists both on at least two different days. Pairing up
 everything on a list would be quadratic in its length, so long lists are handled in bulk: serials that
 are on exactly the same long lists form a cohort, and it is cohorts that meet, each standing for all its
-members. Only short lists are paired serial by serial. The result is exact either way.
+members. Serials that are seen on one day only take no part. Where long lists overlap unevenly, cohorts are
+small and their meetings still many, so these are only counted as they pass and never stored. Only short lists
+are paired serial by serial. The result is exact either way.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitacora.functions.text import has_digits
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.graphs import with_components
-from bitacora.operators.salting import with_group_totals
+from bitacora.operators.salting import spread, with_group_totals
 from bitacora.plans.days import with_day
 from bitacora.plans.links import MIN_DIGITS, site_node
 from bitacora.plans.terms import DEVICE
 from bitacora.storage import materialize
 
 SHORT_LIST = 16
+# A task pairs so many of a list's cohorts with those after them.
+COHORTS_PER_TASK = 64
 
 
 def _day_span(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,66 +43,100 @@ def _distinct_lists(events: DataFrame) -> DataFrame:
     return _day_span(rows.selectExpr("*", "day AS first_day", "day AS last_day"), "site", "members")
 
 
+def _long_memberships(lists: DataFrame) -> DataFrame:
+    """A row per long list and each of its serials that is listed on more than one day."""
+    listed = lists.withColumn("serie", F.explode("members")).drop("members")
+    recurring = _day_span(listed, *DEVICE).where("first_day < last_day")
+    return listed.where("list IS NOT NULL").join(recurring, DEVICE, "left_semi")
+
+
 def _cohorts(memberships: DataFrame) -> DataFrame:
-    """Each serial's ``cohort``: a 128-bit fingerprint of its set of lists, summed up without gathering them."""
+    """Each serial's number of long ``lists``, and the ``leader`` and ``size`` of its cohort.
+
+    A cohort is known by a 128-bit fingerprint of its lists, summed up without gathering them. It is no larger
+    than a list.
+    """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "list")).alias(half) for half in ("low", "high"))
-    return memberships.groupBy(*DEVICE).agg(F.struct(*halves).alias("cohort"))
+    cohort = Window.partitionBy("site", "low", "high")
+    return (
+        memberships.groupBy(*DEVICE)
+        .agg(*halves, F.count("*").alias("lists"))
+        .select(*DEVICE, "lists", F.min("serie").over(cohort).alias("leader"), F.count("*").over(cohort).alias("size"))
+    )
 
 
 def _cohort_meetings(memberships: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """The first and last day on which two cohorts, or a cohort and itself, share a long list."""
-    present = memberships.join(cohorts, DEVICE).drop("serie").distinct()
-    others = present.selectExpr("site", "list", "cohort AS other_cohort")
-    return _day_span(present.join(others, ["site", "list"]), "site", "cohort", "other_cohort")
+    """The ``first`` and ``last`` long list shared by each unordered pair of cohorts, or by a cohort and itself."""
+    rosters = (
+        memberships.join(cohorts.where("serie = leader"), DEVICE)
+        .groupBy("site", "list", "first_day", "last_day")
+        .agg(F.sort_array(F.collect_list(F.struct("leader", "size"))).alias("roster"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("roster"), F.lit(COHORTS_PER_TASK))))
+    )
+    return (
+        spread(rosters, "site", "list", "start")
+        .selectExpr("*", f"posexplode(slice(roster, start, {COHORTS_PER_TASK})) AS (offset, one)")
+        .selectExpr("*", "explode(slice(roster, start + offset, size(roster))) AS other")
+        .groupBy("site", "one", "other")
+        .agg(F.min(F.struct("first_day", "list")).alias("first"), F.max(F.struct("last_day", "list")).alias("last"))
+    )
 
 
 def _bulk_ties(cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Partners through long lists alone. Members are tied to their cohort's leader, and leaders to each other."""
-    sizes = cohorts.groupBy("site", "cohort").agg(F.min("serie").alias("leader"), F.count("*").alias("size"))
-    others = sizes.selectExpr("site", "cohort AS other_cohort", "leader AS other", "size")
-    partners = meetings.where("first_day < last_day").join(sizes.drop("size"), ["site", "cohort"])
-    partners = materialize(partners.join(others, ["site", "other_cohort"]))
+    """Partners through long lists alone.
+
+    The two lists that make a pair partners do so for all who are on both. So it is enough to keep, per cohort and
+    such ``witness``, a count of partners, and to tie the cohort to the least one with the same witness.
+    """
+    both_ways = "inline(array_distinct(array(struct(one AS own, other AS met), struct(other AS own, one AS met))))"
+    witnessed = materialize(
+        meetings.where("first.first_day < last.last_day")
+        .selectExpr("site", "md5(concat(first.list, last.list)) AS witness", both_ways)
+        .groupBy("site", "witness", "own.leader")
+        .agg(F.sum("met.size").alias("partners"))
+    )
+    least = F.min("leader").over(Window.partitionBy("site", "witness"))
+    leaders = witnessed.withColumn("other", least).selectExpr("site", "leader AS serie", "other", "0L AS partners")
     # Such a cohort is always its own partner, so each member counts itself once.
-    totals = partners.groupBy("site", "cohort", "leader").agg((F.sum("size") - 1).alias("partners"))
-    members = cohorts.join(totals, ["site", "cohort"]).selectExpr(*DEVICE, "leader AS other", "partners")
-    return members.unionByName(partners.selectExpr("site", "leader AS serie", "other", "0L AS partners"))
+    totals = witnessed.groupBy("site", "leader").agg((F.sum("partners") - 1).alias("partners"))
+    members = cohorts.join(totals, ["site", "leader"]).selectExpr(*DEVICE, "leader AS other", "partners")
+    return members.unionByName(leaders.distinct())
 
 
-def _single_ties(short_lists: DataFrame, cohorts: DataFrame, meetings: DataFrame) -> DataFrame:
+def _single_ties(short_lists: DataFrame, memberships: DataFrame, cohorts: DataFrame) -> DataFrame:
     """The partners that need a short list for one of their two days, or for both.
 
-    A pair whose long lists alone span two days is left out, as :func:`_bulk_ties` has counted it.
+    A pair whose long lists alone span two days is left out, as :func:`_bulk_ties` has counted it. Those lists
+    are looked for among the lists of whichever of the two is on fewer.
     """
-    pairs = short_lists.withColumn("serie", F.explode("members")).withColumn("other", F.explode("members"))
-    in_bulk = meetings.withColumnsRenamed({"first_day": "first_long", "last_day": "last_long"})
+    pair = [*DEVICE, "other"]
+    listed = short_lists.withColumn("serie", F.explode("members")).withColumn("other", F.explode("members"))
+    pairs = _day_span(listed.where("serie < other"), *pair)
+    shared_lists = (
+        pairs.join(cohorts.select(*DEVICE, "lists"), DEVICE)
+        .join(cohorts.selectExpr("site", "serie AS other", "lists AS other_lists"), ["site", "other"])
+        .withColumn("rarer", F.expr("if(lists < other_lists, serie, other)"))
+        .selectExpr(*pair, "rarer", "if(rarer = serie, other, serie) AS busier")
+        .join(memberships.withColumnRenamed("serie", "rarer"), ["site", "rarer"])
+        .join(memberships.selectExpr("site", "list", "serie AS busier"), ["site", "list", "busier"], "left_semi")
+    )
+    in_bulk = _day_span(shared_lists, *pair).withColumnsRenamed({"first_day": "first_long", "last_day": "last_long"})
     return (
-        _day_span(pairs.where("serie != other"), *DEVICE, "other")
-        .join(cohorts, DEVICE, "left")
-        .join(cohorts.selectExpr("site", "serie AS other", "cohort AS other_cohort"), ["site", "other"], "left")
-        .transform(_without_null_cohorts)
-        .join(in_bulk, ["site", "cohort", "other_cohort"], "left")
+        pairs.join(in_bulk, pair, "left")
         .where("first_long <=> last_long AND least(first_day, first_long) < greatest(last_day, last_long)")
-        .selectExpr(*DEVICE, "other", "1L AS partners")
+        .selectExpr("site", "stack(2, serie, other, other, serie) AS (serie, other)", "1L AS partners")
     )
 
 
-def _without_null_cohorts(pairs: DataFrame) -> DataFrame:
-    """Give a serial that is on no long list a cohort of its own, or all of a site's would join as one key."""
-    alone = F.struct(F.xxhash64("serie").alias("low"), F.lit(0).cast("long").alias("high"))
-    return pairs.withColumn("cohort", F.coalesce("cohort", alone))
-
-
 def find_kits(events: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
     """Every device with a partner: how many it has, and the kit that partners connect it to."""
     is_short = F.size("members") <= short_list
-    long_list = F.when(~is_short, F.sha2(F.to_json("members"), 256))
+    long_list = F.when(~is_short, F.unhex(F.md5(F.to_json("members"))))
     lists = materialize(_distinct_lists(events).withColumn("list", long_list))
-    memberships = lists.where(~is_short).withColumn("serie", F.explode("members")).drop("members")
+    memberships = materialize(_long_memberships(lists))
     cohorts = materialize(_cohorts(memberships))
-    meetings = materialize(_cohort_meetings(memberships, cohorts))
-    ties = materialize(
-        union_by_name([_bulk_ties(cohorts, meetings), _single_ties(lists.where(is_short), cohorts, meetings)])
-    )
+    in_bulk = _bulk_ties(cohorts, _cohort_meetings(memberships, cohorts))
+    ties = materialize(union_by_name([in_bulk, _single_ties(lists.where(is_short), memberships, cohorts)]))
 
     counted = ties.groupBy(*DEVICE).agg(F.sum("partners").alias("partners"))
     devices = counted.where("partners > 0").withColumn("node", site_node("serie"))

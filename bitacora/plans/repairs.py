@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bitacora.functions.text import normalized
 from bitacora.operators.cleaning import drop_blank_keys, explode_distinct_serials
 from bitacora.operators.ordering import top_per_group
+from bitacora.operators.salting import lookup
 from bitacora.plans.days import device_calendar, with_day
 from bitacora.plans.terms import DEVICE, FIRST_DAY, LAST_DAY, REPORT_YEAR
 from bitacora.storage import materialize
@@ -63,19 +64,15 @@ def follow_up_risks(risks: DataFrame, repairs: DataFrame, span_days: int = 180)
         F.count_if("repaired").over(by_day.rangeBetween(1, span_days)).alias("repairs_after"),
         _next_day_with("repaired").alias("next_repair"),
     )
-    return (
-        with_day(entries)
-        .join(around.where("assessed"), [*DEVICE, "day"])
-        .select(
-            "row_id",
-            *DEVICE,
-            F.col("day").alias("assessed_on"),
-            normalized("criticidad").alias("criticidad"),
-            normalized("estado").alias("estado"),
-            "repairs_before",
-            "repairs_after",
-            "next_repair",
-        )
+    return lookup(with_day(entries), around.where("assessed"), [*DEVICE, "day"], ["row_id"]).select(
+        "row_id",
+        *DEVICE,
+        F.col("day").alias("assessed_on"),
+        normalized("criticidad").alias("criticidad"),
+        normalized("estado").alias("estado"),
+        "repairs_before",
+        "repairs_after",
+        "next_repair",
     )
 
 
