@@ -9,10 +9,12 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType
 
 from bitacora import jobs, storage
 from bitacora.session import start_session
@@ -36,14 +38,14 @@ _OPTION_KINDS = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     str | None: {},
+    float | None: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Template: {"type": _template, "metavar": "RAW_TABLE"},
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name, grouped by module."""
-    modules = (importlib.import_module(f"{jobs.__name__}.{info.name}") for info in pkgutil.iter_modules(jobs.__path__))
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs that the modules define, by name."""
     return {
         name: member
         for module in modules
@@ -54,15 +56,21 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def find_jobs() -> dict[str, Job]:
+    """All jobs of :mod:`bitacora.jobs` by name, grouped by module."""
+    names = (f"{jobs.__name__}.{info.name}" for info in pkgutil.iter_modules(jobs.__path__))
+    return jobs_in(*map(importlib.import_module, names))
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="bitacora", description="Clean and analyse medical-equipment spreadsheets.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in offered.items():
         summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
@@ -77,14 +85,18 @@ def build_parser() -> argparse.ArgumentParser:
                 **_OPTION_KINDS.get(option.annotation, {"type": option.annotation}),
             )
         command.add_argument("--save", metavar="FOLDER", help="a new folder for the result, which is otherwise shown")
-        command.add_argument("--save-as", choices=["csv", "parquet"], default="csv")
+        command.add_argument("--save-as", choices=["csv", "parquet"], help="default: CSV, unless a column is nested")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show the first rows."""
-    parser = build_parser()
+def _is_flat(df: DataFrame) -> bool:
+    return all(isinstance(field.dataType, AtomicType) for field in df.schema)
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one of the offered jobs, by default of :func:`find_jobs`, then save its result or show the first rows."""
+    parser = build_parser(offered or find_jobs())
     chosen = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("bitacora").setLevel(logging.INFO)
@@ -96,7 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = chosen.job(spark, chosen.data_dir, **options)
     if chosen.save is None:
         result.show(SHOWN_ROWS, truncate=40)
-    elif chosen.save_as == "csv":
+    elif chosen.save_as == "csv" or (chosen.save_as is None and _is_flat(result)):
         write_csv(result, chosen.save)
     else:
         write_table(result, chosen.save)
