@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import ColumnOrName, as_column, constant
+from bitacora.functions.base import ColumnOrName, as_column, constant, let
 from bitacora.functions.dates import parse_with_formats
+from bitacora.functions.text import folded
 
 # Spanish and English month names. Their first three letters count as abbreviations.
 MONTH_NAMES = (
@@ -84,3 +85,8 @@ def respell_date(folded_text: ColumnOrName) -> Column:
 def parse_respelled(spelling: ColumnOrName) -> Column:
     """The moment that a spelling from :func:`respell_date` names, or null if there is no such day."""
     return parse_with_formats(spelling, _GUESS_FORMATS)
+
+
+def guess_date(text: ColumnOrName) -> Column:
+    """The moment that the first fitting rule reads from the text as typed, or null."""
+    return let(folded(text), lambda plain: parse_respelled(respell_date(plain)["spelling"]))

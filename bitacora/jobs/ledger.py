@@ -1,4 +1,7 @@
-"""Storing, exporting and browsing the ledger of all events."""
+"""Storing, exporting and browsing the ledger of all events.
+
+A job that takes ``stored_ledger`` reads that table, as one of the first two jobs wrote it, instead of building it anew.
+"""
 
 from collections.abc import Sequence
 
@@ -7,10 +10,12 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.jobs.tables import Tables
-from bitacora.plans import ledger
+from bitacora.plans import ledger, quality, worksheets
 from bitacora.plans.terms import EVENT_COLUMNS
+from bitacora.plans.workbook_history import date_visits, distinct_visits
 from bitacora.sources.csv_tables import read_written_csv, write_csv
 from bitacora.sources.folders import write_table
+from bitacora.sources.templates import EVENT_SHEETS
 
 
 def equipment_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,6 +24,16 @@ def equipment_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(Tables(spark, data_dir).ledger(), path)
 
 
+def rescue_undated_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Overwrite ``ledger`` with unreadable dates guessed, and list the events won back by that and those still lost."""
+    tables = Tables(spark, data_dir)
+    visits = storage.materialize(distinct_visits(tables.workbooks.first_listed_visits))
+    completed = ledger.build_ledger(tables.events(guess_dates=True), date_visits(visits, guess_dates=True))
+    write_table(completed, storage.join(storage.output_folder(spark, out_dir), "ledger"))
+    flat_events = worksheets.events_as_typed(tables.raws(*EVENT_SHEETS))
+    return quality.rescue_events(ledger.with_visits(flat_events, visits.withColumnRenamed("fecha_text", "date_text")))
+
+
 def ledger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the worksheets' events as CSV folders by year, and return what reading them back gives."""
     path = storage.join(storage.output_folder(spark, out_dir), "ledger_export")
@@ -28,18 +43,21 @@ def ledger_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_written_csv(spark, path, export.schema).select(*export.columns)
 
 
-def asset_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_timeline(spark: SparkSession, data_dir: str, stored_ledger: str | None = None) -> DataFrame:
     """Put each device's events from all sources in order, with the days since the previous one."""
-    return ledger.build_timeline(Tables(spark, data_dir).ledger())
+    return ledger.build_timeline(Tables(spark, data_dir, stored_ledger).ledger())
 
 
 def narrative_search(
-    spark: SparkSession, data_dir: str, search_words: Sequence[str] = ("bateria", "carga")
+    spark: SparkSession,
+    data_dir: str,
+    search_words: Sequence[str] = ("bateria", "carga"),
+    stored_ledger: str | None = None,
 ) -> DataFrame:
     """Find the devices whose narratives mention all the words, by default battery and charge."""
-    return ledger.search_narratives(Tables(spark, data_dir).ledger(), search_words)
+    return ledger.search_narratives(Tables(spark, data_dir, stored_ledger).ledger(), search_words)
 
 
-def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_rollup(spark: SparkSession, data_dir: str, stored_ledger: str | None = None) -> DataFrame:
     """Count events by kind per site and month, with year, site and overall totals."""
-    return ledger.roll_up_activity(Tables(spark, data_dir).ledger())
+    return ledger.roll_up_activity(Tables(spark, data_dir, stored_ledger).ledger())

@@ -18,9 +18,9 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return stored.select("source", "row_id", "site", "reason", "serial_text", "date_text")
 
 
-def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_collisions(spark: SparkSession, data_dir: str, stored_ledger: str | None = None) -> DataFrame:
     """Find event keys that are not unique, and tell harmless repeats from conflicting versions."""
-    return quality.find_collisions(Tables(spark, data_dir).ledger())
+    return quality.find_collisions(Tables(spark, data_dir, stored_ledger).ledger())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,12 @@ def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_histories(tables.workbooks.history, tables.cleaned(templates.SERVICE_HISTORY))
 
 
+def work_order_audit(spark: SparkSession, data_dir: str, stored_ledger: str | None = None) -> DataFrame:
+    """Check that closed work orders reached their devices' histories, and that cited orders exist and agree."""
+    tables = Tables(spark, data_dir, stored_ledger)
+    return reconciliation.audit_orders(tables.orders, tables.ledger(templates.SERVICE_HISTORY))
+
+
 def register_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which registers know each device, and where they give it different inventory codes."""
     tables = Tables(spark, data_dir)

@@ -1,4 +1,7 @@
-"""Reports for those who manage the equipment: fleet, loans, preventive work, repairs and reliability."""
+"""Reports for those who manage the equipment: fleet, loans, preventive work, repairs and reliability.
+
+A report that is given ``stored_ledger`` reads what ``equipment_ledger`` wrote there instead of building it anew.
+"""
 
 from datetime import date
 
@@ -20,9 +23,11 @@ def _failures(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     return reliability.device_failures(tables.inventory, tables.repairs, first_day, last_day)
 
 
-def asset_overview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def asset_overview(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_ledger: str | None = None
+) -> DataFrame:
     """Overwrite ``overview``, the one-row-per-device table behind an equipment viewer."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, stored_ledger)
     overview = fleet.build_overview(tables.inventory, tables.plan, tables.ledger(), tables.cleaned(templates.RISKS))
     return write_table(overview, storage.join(storage.output_folder(spark, out_dir), "overview"))
 
@@ -48,21 +53,27 @@ def loan_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.trace_custody(Tables(spark, data_dir).cleaned(templates.LOANS))
 
 
-def plan_compliance(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def plan_compliance(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, stored_ledger: str | None = None
+) -> DataFrame:
     """Compare the preventive work that plans report as done with what the histories prove."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, stored_ledger)
     return preventive.measure_compliance(tables.plan, _preventive_visits(tables), year)
 
 
-def overdue_preventive(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
+def overdue_preventive(
+    spark: SparkSession, data_dir: str, as_of: date = LAST_DAY, stored_ledger: str | None = None
+) -> DataFrame:
     """Work out when each planned device's next preventive visit is due, and which are overdue."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, stored_ledger)
     return preventive.find_overdue(tables.plan, _preventive_visits(tables), as_of)
 
 
-def failures_after_preventive(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
+def failures_after_preventive(
+    spark: SparkSession, data_dir: str, within_days: int = 30, stored_ledger: str | None = None
+) -> DataFrame:
     """Rate maintenance providers by how often a device needs repair soon after a preventive visit."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, stored_ledger)
     return preventive.rate_providers(tables.plan, _preventive_visits(tables), tables.repairs, within_days)
 
 
@@ -109,6 +120,15 @@ def model_reliability(
     return reliability.compare_models(_failures(Tables(spark, data_dir), first_day, last_day))
 
 
+def unit_failure_rates(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Compare units by failures per device and year, charging each failure to where the device then stood."""
+    tables = Tables(spark, data_dir)
+    stays = fleet.trace_locations(tables.cleaned(templates.INVENTORY))
+    return reliability.compare_units(stays, tables.repairs, first_day, last_day)
+
+
 def failure_spikes(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Landing and cleaning the worksheets of sites that export spreadsheets or upload CSV files."""
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,44 +9,32 @@ from bitacora import storage
 from bitacora.jobs.tables import Tables
 from bitacora.operators import grids
 from bitacora.operators.cleaning import null_na_text
-from bitacora.operators.columns import tag_constants, union_by_name
-from bitacora.operators.ordering import in_sequence
 from bitacora.plans import site_sheets, snapshot
+from bitacora.plans.landing import LandedTables
 from bitacora.plans.site_sheets import SHEET
 from bitacora.plans.terms import EVENT_COLUMNS
-from bitacora.session import run_together
 from bitacora.sources import templates, text_files
 from bitacora.sources.csv_tables import write_csv
-from bitacora.sources.folders import table_path, write_table
 from bitacora.sources.templates import Template
 
 
-def write_snapshot(online_rows: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrite ``raw`` with one CSV output per site and non-empty worksheet, and report on all sheets.
+def write_snapshot(online_rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Overwrite the CSV output in ``raw`` of each site's non-empty worksheets; return all sheets and those records.
 
-    A CSV file has no room for spreadsheet row numbers, so ``raw_row_numbers`` keeps them beside it.
+    A sheet that is missing or empty this time keeps its earlier output.
     """
     sheets = storage.materialize(snapshot.assess_online_sheets(online_rows))
     landed = sheets.where("status = 'landed'")
     records = snapshot.landed_records(online_rows, landed)
-    writes = [
-        lambda: text_files.write_csv_files(landed, records, storage.join(out_dir, "raw"), SHEET),
-        lambda: write_table(snapshot.row_numbers(records), storage.join(out_dir, "raw_row_numbers")),
-    ]
-    run_together(online_rows.sparkSession, writes)
-    return sheets
-
-
-def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The records in the files that :func:`write_snapshot` left in a folder."""
-    files = text_files.read_text_files(spark, storage.join(out_dir, "raw"), SHEET)
-    return snapshot.read_snapshot_records(files, spark.read.parquet(storage.join(out_dir, "raw_row_numbers")))
+    text_files.write_csv_files(landed, records, storage.join(out_dir, "raw"), SHEET)
+    return sheets, records
 
 
 def write_processed(records: DataFrame, sites: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Overwrite ``processed`` with one CSV output per good sheet; return the events and an account of all.
+    """Overwrite the CSV output in ``processed`` of each good sheet; return the events and an account of all.
 
-    The records are stored by source first, so each of the nine plans reads only its own.
+    Other sheets keep their earlier outputs. The records are stored by source first, so each of the nine
+    plans reads only its own.
     """
     records = storage.materialize(records, partition_by=["source"])
     sheets = site_sheets.assess_sheets(records)
@@ -56,38 +44,30 @@ def write_processed(records: DataFrame, sites: DataFrame, out_dir: str) -> tuple
     return events, site_sheets.account(sites, sheets, lines)
 
 
-def process_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
-    """Clean every ``<site>/<raw table>.csv`` among the uploads, and account for each site's nine sources."""
+def process_uploads(uploads: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean every ``<site>/<raw table>.csv`` among the uploads; return the events and an account of all sources."""
     files = site_sheets.sheet_files(uploads).select(*SHEET, "file_bytes")
     records = site_sheets.read_records(text_files.decode_utf8(files))
-    return write_processed(records, site_sheets.uploading_sites(uploads), out_dir)[1]
+    return write_processed(records, site_sheets.uploading_sites(uploads), out_dir)
 
 
-def land_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
-    """Overwrite the nine raw tables with the records of all good CSV files, and account for each file.
+def process_online(online_rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write a snapshot and clean the files that it wrote; return the events and an account of all sources.
 
-    A record arrives when its file was modified. Its ``row_id`` is made of the file's number, counted in
-    order of arrival, and of its own, so of two rows the later has the higher id.
+    A CSV file has no room for spreadsheet row numbers, so these are joined to its records again.
     """
-    files = site_sheets.sheet_files(uploads)
-    numbers = in_sequence(files.drop("file_bytes"), ["source"], ["modified_at", "site"])
-    numbered = files.join(numbers.selectExpr(*SHEET, "position AS file_no"), SHEET)
-    records = storage.materialize(site_sheets.read_records(text_files.decode_utf8(numbered)), partition_by=["source"])
-
-    def land(template: Template) -> DataFrame:
-        rows = site_sheets.raw_table(records.where("complete"), template).selectExpr(
-            "shiftleft(file_no, 32) + row_no AS row_id", "site", "modified_at AS loaded_at", *template.names
-        )
-        return tag_constants(write_table(rows, table_path(out_dir, template.table)), {"source": template.table})
-
-    landed = run_together(uploads.sparkSession, (partial(land, template) for template in templates.TEMPLATES))
-    sheets = site_sheets.assess_sheets(records)
-    return site_sheets.account(site_sheets.uploading_sites(uploads), sheets, union_by_name(landed))
+    sheets, written = write_snapshot(online_rows, out_dir)
+    files = text_files.read_text_files(online_rows.sparkSession, storage.join(out_dir, "raw"), SHEET)
+    records = snapshot.read_snapshot_records(files, snapshot.row_numbers(written))
+    events, account = write_processed(records, sheets, out_dir)
+    skipped = sheets.where("status != 'landed'").selectExpr(*SHEET, "status AS skipped")
+    explained = account.join(skipped, SHEET, "left").withColumn("status", F.coalesce("skipped", "status"))
+    return events, explained.drop("skipped")
 
 
 def sheet_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every site's exported worksheets as raw CSV, exactly as typed, and say which ones landed."""
-    sheets = write_snapshot(Tables(spark, data_dir).online_rows, storage.output_folder(spark, out_dir))
+    sheets, _ = write_snapshot(Tables(spark, data_dir).online_rows, storage.output_folder(spark, out_dir))
     return sheets.selectExpr("site", "sheet", "source AS raw_table", "status", "records", "header_cells")
 
 
@@ -97,22 +77,20 @@ def online_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``report`` says which sheets were missing, empty or without a required column.
     """
     out_dir = storage.output_folder(spark, out_dir)
-    sheets = write_snapshot(Tables(spark, data_dir).online_rows, out_dir)
-    events, account = write_processed(read_snapshot(spark, out_dir), sheets, out_dir)
-    skipped = sheets.where("status != 'landed'").selectExpr(*SHEET, "status AS skipped")
-    report = account.join(skipped, SHEET, "left").withColumn("status", F.coalesce("skipped", "status"))
-    write_csv(report.drop("skipped"), storage.join(out_dir, "report"))
+    events, account = process_online(Tables(spark, data_dir).online_rows, out_dir)
+    write_csv(account, storage.join(out_dir, "report"))
     return events.select(*SHEET, "row_no", *EVENT_COLUMNS)
 
 
 def run_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean every site's uploaded CSV files, surviving absent, unreadable and reshaped ones."""
-    return process_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+    _, account = process_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+    return account
 
 
 def land_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land every site's uploaded CSV files as the nine raw tables that the reports and streams read."""
-    return land_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+    """Add what is new in the sites' uploaded CSV files to the nine raw tables that the reports and streams read."""
+    return LandedTables(spark, storage.output_folder(spark, out_dir)).land(Tables(spark, data_dir).uploads)
 
 
 def csv_scan(
@@ -121,9 +99,10 @@ def csv_scan(
     """Read all sites' CSV files of one worksheet as one text table; ``unreadable_files`` lists the rest."""
     uploads = Tables(spark, data_dir).uploads.where(F.col("file_path").endswith(f"/{template.table}.csv"))
     files = text_files.decode_utf8(uploads).withColumn("source", F.lit(template.table))
-    unreadable = files.where("text IS NULL").select("file_path", "modified_at")
+    records = storage.materialize(site_sheets.read_records(files, ["file_path"]))
+    unreadable = records.where("NOT readable").select("file_path", "modified_at")
     write_csv(unreadable, storage.join(storage.output_folder(spark, out_dir), "unreadable_files"))
-    table = site_sheets.raw_table(site_sheets.read_records(files, ["file_path"]), template)
+    table = site_sheets.raw_table(records, template)
     return null_na_text(table, template.names).select("file_path", *template.names)
 
 
@@ -135,6 +114,21 @@ def grid_to_table(
     return grids.grid_to_table(grid, ["site"], template.headers, header_row)
 
 
+def own_header_sheets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sheets: Sequence[str] = (), header_row: int = 1
+) -> DataFrame:
+    """Read worksheets of any name, by default all, cell by cell under the headers that each site gave them.
+
+    ``sheets_read`` has the records of each site and sheet, and says which are missing or empty.
+    """
+    grid, keys = Tables(spark, data_dir).online_rows, ["site", "sheet"]
+    chosen = grid.where(F.col("sheet").isin(*sheets)) if sheets else grid
+    found = storage.materialize(grids.sheet_headers(chosen, keys, header_row))
+    report = snapshot.account_for_sheets(grid, found, sheets)
+    write_csv(report, storage.join(storage.output_folder(spark, out_dir), "sheets_read"))
+    return grids.cells_under_headers(chosen, found, keys, header_row)
+
+
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find absent, respelled and doubled columns in the exported worksheets before they are cleaned."""
     return site_sheets.check_headers(Tables(spark, data_dir).online_rows)

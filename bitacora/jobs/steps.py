@@ -179,7 +179,7 @@ def classify_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_asset_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp each listed device's code and serial on the visits of its sheet."""
+    """Stamp the code and serial of each valid index row, repeated listings included, on the visits of its sheet."""
     return Tables(spark, data_dir).workbooks.visits
 
 
@@ -191,7 +191,7 @@ def assets_without_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of the visits that share a device, a typed date and a narrative."""
-    return workbook_history.distinct_visits(Tables(spark, data_dir).workbooks.visits)
+    return workbook_history.distinct_visits(Tables(spark, data_dir).workbooks.first_listed_visits)
 
 
 def sort_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def _stream(spark: SparkSession, data_dir: str, out_dir: str, table: str, schema
 
 
 def _sheet_streams(spark: SparkSession, data_dir: str, out_dir: str, *sheets: Template) -> Streams:
-    readers = (partial(_stream, spark, data_dir, out_dir, sheet.table, sheet.schema) for sheet in sheets)
+    schemas = {sheet.table: f"{sheet.schema}, absent array<string>" for sheet in sheets}
+    readers = (partial(_stream, spark, data_dir, out_dir, table, schema) for table, schema in schemas.items())
     return dict(zip(sheets, run_together(spark, readers)))
 
 
@@ -71,11 +72,13 @@ def stream_critical_alerts(spark: SparkSession, data_dir: str, out_dir: str | No
     return events.alert_on_critical(streams, out_dir, Tables(spark, data_dir).plan).catch_up()
 
 
-def stream_repair_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_repair_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, salts: int = events.SALTS_PER_PERIOD
+) -> DataFrame:
     """Pair dispatches with the deliveries that follow within 90 days, while both are still arriving."""
     out_dir = storage.output_folder(spark, out_dir)
     streams = _sheet_streams(spark, data_dir, out_dir, templates.DISPATCHES, templates.DELIVERIES)
-    return events.pair_returns(streams, out_dir).catch_up()
+    return events.pair_returns(streams, out_dir, salts=salts).catch_up()
 
 
 def stream_workbook_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

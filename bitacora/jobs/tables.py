@@ -3,9 +3,10 @@
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bitacora.plans import current, worksheets
-from bitacora.plans.ledger import build_ledger
+from bitacora.plans.ledger import WORKBOOK_SOURCE, build_ledger
 from bitacora.plans.workbook_history import Workbooks
 from bitacora.session import run_together
 from bitacora.sources import templates, xlsx
@@ -18,31 +19,37 @@ class Tables:
     """Gives each dataset as a plan over the folder's inputs, so Spark reads only what a job uses.
 
     An input is a landed Parquet table, ``<name>.parquet``. Where the folder has no such table, the files
-    from which it would be landed stand in for it.
+    from which it would be landed stand in for it. ``stored_ledger`` names a ledger that an earlier job wrote,
+    to be read instead of cleaning all its sources again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, stored_ledger: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.stored_ledger = stored_ledger
 
     def raw(self, template: Template) -> DataFrame:
-        """One worksheet's rows as they landed."""
-        return read_raw(self.spark, self.data_dir, template)
+        """One worksheet's cells as they landed."""
+        return read_raw(self.spark, self.data_dir, template).drop("absent")
 
     def raws(self, *sheets: Template) -> dict[Template, DataFrame]:
-        """Several worksheets' rows as they landed. Their files are listed side by side."""
-        return dict(zip(sheets, run_together(self.spark, (partial(self.raw, template) for template in sheets))))
+        """Several worksheets' rows with all that landing noted. Their files are listed side by side."""
+        readers = (partial(read_raw, self.spark, self.data_dir, template) for template in sheets)
+        return dict(zip(sheets, run_together(self.spark, readers)))
 
     def cleaned(self, template: Template) -> DataFrame:
         """One worksheet, cleaned."""
-        return worksheets.clean(self.raw(template), template)
+        return worksheets.clean(read_raw(self.spark, self.data_dir, template), template).drop("absent")
 
-    def events(self, *sheets: Template) -> DataFrame:
+    def events(self, *sheets: Template, guess_dates: bool = False) -> DataFrame:
         """The events of the given sheets, by default of all five event sheets."""
-        return worksheets.clean_events(self.raws(*(sheets or templates.EVENT_SHEETS)))
+        return worksheets.clean_events(self.raws(*(sheets or templates.EVENT_SHEETS)), guess_dates).drop("absent")
 
     def ledger(self, *sheets: Template) -> DataFrame:
         """Those events together with the workbooks' history."""
+        if self.stored_ledger:
+            sources = [WORKBOOK_SOURCE, *(template.table for template in sheets or templates.EVENT_SHEETS)]
+            return self.spark.read.parquet(str(self.stored_ledger)).where(F.col("source").isin(sources))
         return build_ledger(*run_together(self.spark, [partial(self.events, *sheets), lambda: self.workbooks.history]))
 
     def _landed(self, name: str) -> DataFrame | None:

@@ -2,6 +2,7 @@
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from bitacora.sources.text_files import write_text_files
 
 log = logging.getLogger(__name__)
 
-TOTALS = ("history_rows", "accepted_ids", "rejected_ids", "errors")
 HISTORY_HEADERS = {name: name.upper() for name in ("fecha", "tipo", "reporte", "documento", "nic", "serie")}
 
 
@@ -35,24 +35,31 @@ def write_error_reports(errors: DataFrame, out_dir: str) -> str:
     return path
 
 
-def process_workbooks(sheet_rows: DataFrame, out_dir: str, conventions: Conventions = USUAL) -> DataFrame:
-    """Write the history ``hdv_processed`` and the reports on it, and return the history.
+class WorkbookRun(NamedTuple):
+    """What a run over workbooks found. The history and the outcomes are stored tables."""
+
+    history: DataFrame
+    outcomes: DataFrame
+    summary: DataFrame
+
+
+def process_workbooks(workbooks: Workbooks, out_dir: str) -> WorkbookRun:
+    """Write the history ``hdv_processed`` and the reports on it.
 
     The history is sorted by range, so a large workbook continues over several files in order.
     ``summary`` has each workbook's status and counts, ``error_reports`` its rejected devices, and
     ``unreadable_sheets`` lists the files and sheets that could not be decoded.
     """
-    spark = sheet_rows.sparkSession
-    workbooks = Workbooks(sheet_rows, conventions)
+    spark = workbooks.sheet_rows.sparkSession
     results = [workbooks.history, workbooks.outcomes]
     history, outcomes = run_together(spark, (partial(storage.materialize, result) for result in results))
 
     ordered = sort_by_category(history, "tipo", histories.KIND_ORDER, ["index_row", "row_no"], within=["workbook"])
     totals = Observation()
     summary = histories.summarize(workbooks.validation, history, outcomes)
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in TOTALS)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in histories.TOTALS)
     counted = summary.observe(totals, F.count("*").alias("workbooks"), *sums)
-    unreadable = sheet_rows.where("read_error IS NOT NULL").select(*sheets.SHEET, "sheet", "read_error")
+    unreadable = workbooks.sheet_rows.where("read_error IS NOT NULL").select(*sheets.SHEET, "sheet", "read_error")
     writes = [
         partial(write_csv, rename_columns(ordered, HISTORY_HEADERS), storage.join(out_dir, "hdv_processed")),
         partial(write_error_reports, histories.errors_of(outcomes), out_dir),
@@ -61,74 +68,117 @@ def process_workbooks(sheet_rows: DataFrame, out_dir: str, conventions: Conventi
     ]
     run_together(spark, writes)
     log.info("workbooks written to %s: %s", out_dir, totals.get)
-    return history
+    return WorkbookRun(history, outcomes, summary)
 
 
-def process_workbook_files(uploads: DataFrame, out_dir: str, conventions: Conventions = USUAL) -> DataFrame:
-    """Decode the ``.xlsx`` files among the uploads once, then do :func:`process_workbooks`."""
-    return process_workbooks(storage.materialize(xlsx.read_workbooks(uploads)), out_dir, conventions)
+def decode_uploads(uploads: DataFrame) -> DataFrame:
+    """The rows of the ``.xlsx`` files among the uploads, decoded once and stored."""
+    return storage.materialize(xlsx.read_workbooks(uploads))
+
+
+def judge_uploads(uploads: DataFrame, workbooks: Workbooks) -> DataFrame:
+    """Each uploaded ``workbook`` with its ``site``, its ``modified_at`` and what validation says of it."""
+    files = uploads.select(site_of("file_path").alias("site"), F.col("file_path").alias("workbook"), "modified_at")
+    return files.join(workbooks.validation.select("workbook", "status", "missing_columns"), "workbook")
 
 
 class SiteHistories:
     """The stored history of all sites, each site's taken from its newest valid workbook.
 
     A run first adds the rows of its best uploads, and then points their sites at them in one small
-    upsert. A site thus changes wholly or not at all, and no other site's rows are touched.
+    upsert. A site thus changes wholly or not at all, and no other site's rows are touched. Last, the
+    run lists its uploads as applied, by path and time, so that no later run decodes them again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._newest = partial(keep_last, keys=["site"], order=["modified_at", "workbook", "run_no"])
         self._rows = AppendTable(spark, storage.join(path, "history"))
         self._current = MergeTable(spark, storage.join(path, "current_uploads"), self._newest)
-        self._refused = AppendTable(spark, storage.join(path, "refused_uploads"))
+        self._applied = AppendTable(spark, storage.join(path, "applied_uploads"))
 
     def apply(self, uploads: DataFrame) -> None:
         """Take in uploads of any age. An invalid one is recorded as refused and replaces nothing."""
-        run_no = self._rows.batch_count()
-        workbooks = Workbooks(storage.materialize(xlsx.read_workbooks(uploads)))
-        files = uploads.select(site_of("file_path").alias("site"), F.col("file_path").alias("workbook"), "modified_at")
-        checked = files.join(workbooks.validation.select("workbook", "status", "missing_columns"), "workbook")
-        valid = checked.where("status = 'ok'").select(*files.columns, F.lit(run_no).alias("run_no"))
+        run_no, applied_runs = self._rows.batch_count(), self._applied.batch_count()
+        if applied_runs:
+            known = self._applied.read().selectExpr("workbook AS file_path", "modified_at")
+            uploads = uploads.join(known, ["file_path", "modified_at"], "left_anti")
+            if xlsx.workbook_files(uploads).isEmpty():
+                return
+        workbooks = Workbooks(decode_uploads(uploads))
+        judged = storage.materialize(judge_uploads(uploads, workbooks))
+        valid = judged.where("status = 'ok'").select("site", "workbook", "modified_at", F.lit(run_no).alias("run_no"))
         best = self._newest(valid)
 
-        rows = workbooks.history.join(best.drop("modified_at"), "workbook")
-        writes = [(self._rows, rows), (self._refused, checked.where("status != 'ok'"))]
-        run_together(uploads.sparkSession, (partial(table.append, df, table.batch_count()) for table, df in writes))
+        self._rows.append(workbooks.history.join(best.drop("modified_at"), "workbook"), run_no)
         self._current.upsert(best)
+        self._applied.append(judged, applied_runs)
 
     def read(self) -> DataFrame:
-        """Every site's current history."""
-        rows = self._rows.read().join(self._current.read(), ["site", "run_no"], "left_semi")
+        """Every site's current history. Only the runs that some site points to are read."""
+        current = self._current.read()
+        runs = [row.run_no for row in current.select("run_no").distinct().collect()]
+        rows = self._rows.read(runs or [0]).join(current, ["site", "run_no"], "left_semi")
         details = ["fecha", "tipo", "reporte", "documento", "nic", "serie", "id_unico"]
         return rows.select("site", "index_row", "row_no", "workbook", *details)
 
     def refused(self) -> DataFrame:
         """The uploads that were refused, and why."""
-        return self._refused.read().distinct()
+        return self._applied.read().where("status != 'ok'")
 
 
 def workbook_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    index_sheet: str = USUAL.index_sheet,
+    guess_dates: bool = False,
 ) -> DataFrame:
     """Turn the decoded workbooks into one deduplicated, dated and keyed history, with its reports."""
+    workbooks = Workbooks(Tables(spark, data_dir).sheet_rows, Conventions(index_sheet), guess_dates)
+    return process_workbooks(workbooks, storage.output_folder(spark, out_dir)).history
+
+
+def workbook_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    index_sheet: str = USUAL.index_sheet,
+    guess_dates: bool = False,
+) -> DataFrame:
+    """Write the history and its reports, and close with ``closing_report``: counts, rejected ids and commonest errors."""
     out_dir = storage.output_folder(spark, out_dir)
-    return process_workbooks(Tables(spark, data_dir).sheet_rows, out_dir, Conventions(index_sheet))
+    workbooks = Workbooks(Tables(spark, data_dir).sheet_rows, Conventions(index_sheet), guess_dates)
+    run = process_workbooks(workbooks, out_dir)
+    return write_table(histories.closing_report(run.summary, run.outcomes), storage.join(out_dir, "closing_report"))
 
 
 def workbook_file_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    index_sheet: str = USUAL.index_sheet,
+    guess_dates: bool = False,
 ) -> DataFrame:
     """Go from uploaded ``.xlsx`` files to the written history and its reports."""
-    out_dir = storage.output_folder(spark, out_dir)
-    return process_workbook_files(Tables(spark, data_dir).uploads, out_dir, Conventions(index_sheet))
+    workbooks = Workbooks(decode_uploads(Tables(spark, data_dir).uploads), Conventions(index_sheet), guess_dates)
+    return process_workbooks(workbooks, storage.output_folder(spark, out_dir)).history
+
+
+def workbook_changes(spark: SparkSession, data_dir: str, index_sheet: str = USUAL.index_sheet) -> DataFrame:
+    """Show which visits each valid upload added, removed or changed, so that lost history is noticed."""
+    uploads = Tables(spark, data_dir).uploads
+    workbooks = Workbooks(decode_uploads(uploads), Conventions(index_sheet))
+    return histories.compare_uploads(judge_uploads(uploads, workbooks).where("status = 'ok'"), workbooks.history)
 
 
 def workbook_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
     """Replace each site's stored history by that of its newest valid upload, in order of arrival."""
-    stored = SiteHistories(spark, storage.output_folder(spark, out_dir))
+    out_dir = storage.output_folder(spark, out_dir)
+    stored = SiteHistories(spark, out_dir)
     uploads = xlsx.workbook_files(Tables(spark, data_dir).uploads)
     for period in arrival_periods([uploads], runs, "modified_at"):
         stored.apply(period.rows_of(uploads, "modified_at"))
+    write_csv(stored.refused(), storage.join(out_dir, "refused_uploads"))
     return stored.read()
 
 

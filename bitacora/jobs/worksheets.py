@@ -1,4 +1,7 @@
-"""Cleaning the nine worksheets into CSV outputs, singly or in one resumable run."""
+"""Cleaning the nine worksheets into CSV outputs, singly or in one resumable run.
+
+With ``guess_dates``, a date that fits no accepted format is read leniently before it counts as missing.
+"""
 
 import logging
 import uuid
@@ -23,13 +26,15 @@ from bitacora.operators.columns import (
 from bitacora.plans.worksheets import clean, output_headers
 from bitacora.session import run_together
 from bitacora.sources import templates
-from bitacora.sources.csv_tables import read_written_csv, write_csv
+from bitacora.sources.csv_tables import UnreadableExportError, read_written_csv, write_csv
 from bitacora.sources.folders import read_raw
 from bitacora.sources.templates import TEMPLATES, Template
 
 log = logging.getLogger(__name__)
 
 _SPARK_FAILURES = (PySparkException, Py4JJavaError)
+# What landing noted about a row, and a cleaned output does not show.
+_LANDING_NOTES = ("loaded_at", "absent")
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,32 @@ def _load(spark: SparkSession, raw_dir: str, template: Template) -> tuple[DataFr
         raw = read_raw(spark, raw_dir, template)
         if not raw.isEmpty():
             return raw, "ok"
-    except (FileNotFoundError, *_SPARK_FAILURES) as error:
+    except (FileNotFoundError, UnreadableExportError, *_SPARK_FAILURES) as error:
         log.warning("%s cannot be read: %s", template.table, error)
         return None, "missing"
     log.warning("%s is empty", template.table)
     return None, "empty"
 
 
-def write_cleaned(raw: DataFrame, template: Template, out_dir: str, **facts: object) -> SourceReport:
+def _counted(raw: DataFrame, template: Template, status: str) -> SourceReport:
+    """The report on a source with its number of rows, or ``missing`` if it cannot be read to its end."""
+    try:
+        return SourceReport(template.table, status, raw.count())
+    except _SPARK_FAILURES as error:
+        log.warning("%s cannot be read: %s", template.table, error)
+        return SourceReport(template.table, "missing")
+
+
+def write_cleaned(
+    raw: DataFrame, template: Template, out_dir: str, guess_dates: bool = False, **facts: object
+) -> SourceReport:
     """Clean one source, overwrite its CSV output and mark that as finished, with the given facts.
 
     Rows are counted as they pass through the one stage that does all of this, so counting costs no scan.
     """
     read, written = Observation(), Observation()
     rows = F.count("*").alias("rows")
-    cleaned = clean(raw.observe(read, rows), template).drop("loaded_at")
+    cleaned = clean(raw.observe(read, rows), template, guess_dates).drop(*_LANDING_NOTES)
     headed = rename_columns(cleaned, output_headers(template))
     folder = storage.join(out_dir, template.output)
     write_csv(headed.observe(written, rows), folder)
@@ -84,8 +100,10 @@ class CleaningRun:
     attempt of the same run: it keeps those outputs and redoes the rest, partly written ones included.
     """
 
-    def __init__(self, spark: SparkSession, raw_dir: str, out_dir: str, resume: bool = False):
-        self.spark, self.raw_dir, self.out_dir = spark, raw_dir, out_dir
+    def __init__(
+        self, spark: SparkSession, raw_dir: str, out_dir: str, resume: bool = False, guess_dates: bool = False
+    ):
+        self.spark, self.raw_dir, self.out_dir, self.guess_dates = spark, raw_dir, out_dir, guess_dates
         journal = storage.join(out_dir, "_RUN")
         earlier = storage.read_record(spark, journal) if resume else None
         self.run = earlier["run"] if earlier else uuid.uuid4().hex
@@ -104,13 +122,12 @@ class CleaningRun:
         if raw is None:
             return SourceReport(template.table, status)
         try:
-            return write_cleaned(raw, template, self.out_dir, run=self.run, attempt=self.attempt)
+            return write_cleaned(raw, template, self.out_dir, self.guess_dates, run=self.run, attempt=self.attempt)
         except MissingColumnsError as error:
             log.error("%s", error)
-            return SourceReport(template.table, "failed", raw.count())
         except _SPARK_FAILURES:
             log.exception("%s could not be written", template.table)
-            return SourceReport(template.table, "failed")
+        return _counted(raw, template, "failed")
 
     def process(self, sheets: Sequence[Template] = TEMPLATES) -> list[SourceReport]:
         """Process the unfinished sources side by side. One that fails is reported and stops no other."""
@@ -140,15 +157,17 @@ class CleaningRun:
         )
 
 
-def run_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+def run_all(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = False, guess_dates: bool = False
+) -> DataFrame:
     """Clean all nine worksheets, from landed tables or CSV exports, and account for each one's rows."""
-    run = CleaningRun(spark, data_dir, storage.output_folder(spark, out_dir), resume)
+    run = CleaningRun(spark, data_dir, storage.output_folder(spark, out_dir), resume, guess_dates)
     return _as_table(spark, run.process())
 
 
-def finish_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def finish_run(spark: SparkSession, data_dir: str, out_dir: str, guess_dates: bool = False) -> DataFrame:
     """Complete a stopped run, and count each site's rows in the final outputs."""
-    run = CleaningRun(spark, data_dir, out_dir, resume=True)
+    run = CleaningRun(spark, data_dir, out_dir, resume=True, guess_dates=guess_dates)
     run.process()
     return run.rows_by_site()
 
@@ -158,21 +177,23 @@ def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def inspect(template: Template) -> SourceReport:
         raw, status = _load(spark, data_dir, template)
-        return SourceReport(template.table, status, 0 if raw is None else raw.count())
+        return SourceReport(template.table, status) if raw is None else _counted(raw, template, status)
 
     reports = run_together(spark, (partial(inspect, template) for template in TEMPLATES))
     return _as_table(spark, reports).drop("rows_out")
 
 
-def _clean_one(spark: SparkSession, data_dir: str, out_dir: str | None, template: Template) -> DataFrame:
+def _clean_one(
+    spark: SparkSession, data_dir: str, out_dir: str | None, template: Template, guess_dates: bool = False
+) -> DataFrame:
     """Write one source's output, and return its plan: CSV could not tell empty text from null on the way back."""
     raw = read_raw(spark, data_dir, template)
     if raw.isEmpty():
         log.warning("%s is empty, so nothing is written", template.table)
         raw = spark.createDataFrame([], template.schema)
     else:
-        write_cleaned(raw, template, storage.output_folder(spark, out_dir))
-    return clean(raw, template).drop("loaded_at")
+        write_cleaned(raw, template, storage.output_folder(spark, out_dir), guess_dates)
+    return clean(raw, template, guess_dates).drop(*_LANDING_NOTES)
 
 
 def maintenance_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,36 +206,50 @@ def high_index_plan(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _clean_one(spark, data_dir, out_dir, templates.HIGH_INDEX_PLAN)
 
 
-def delivery_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delivery_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Write one dated, keyed event per delivered serial to ``ae_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.DELIVERIES)
+    return _clean_one(spark, data_dir, out_dir, templates.DELIVERIES, guess_dates)
 
 
-def loan_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def loan_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Write one dated, keyed event per lent serial to ``ap_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.LOANS)
+    return _clean_one(spark, data_dir, out_dir, templates.LOANS, guess_dates)
 
 
-def service_dispatch_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def service_dispatch_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Write one dated, keyed event per serial sent out for repair to ``cs_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.DISPATCHES)
+    return _clean_one(spark, data_dir, out_dir, templates.DISPATCHES, guess_dates)
 
 
-def asset_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def asset_inventory(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Clean the inventory, with typed years and survey dates, into ``catastro_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.INVENTORY)
+    return _clean_one(spark, data_dir, out_dir, templates.INVENTORY, guess_dates)
 
 
-def work_order_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def work_order_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Write one event per closed work order and serial to ``ot2025_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.WORK_ORDERS)
+    return _clean_one(spark, data_dir, out_dir, templates.WORK_ORDERS, guess_dates)
 
 
-def high_index_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def high_index_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Clean the tabular service history into dated, keyed events in ``hdv_im_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.SERVICE_HISTORY)
+    return _clean_one(spark, data_dir, out_dir, templates.SERVICE_HISTORY, guess_dates)
 
 
-def risk_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Clean the failure-risk register, keyed by serial and day, into ``amfe_processed``."""
-    return _clean_one(spark, data_dir, out_dir, templates.RISKS)
+    return _clean_one(spark, data_dir, out_dir, templates.RISKS, guess_dates)

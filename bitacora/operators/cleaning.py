@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bitacora.functions import keys, serials
 from bitacora.functions.base import as_column, constant, quoted
+from bitacora.functions.date_guesses import guess_date
 from bitacora.functions.dates import parse_date
 from bitacora.functions.numbers import whole_number
 from bitacora.functions.text import is_filled, normalized, null_na, or_empty, standardized, stripped
@@ -62,20 +63,26 @@ def flag_valid_ids(
     return df.withColumn(out, keys.is_valid_nic(as_column(name), sentinels, blocked))
 
 
-def _as_moment(df: DataFrame, name: str) -> Column:
+def _as_moment(df: DataFrame, name: str, guess: bool) -> Column:
     if dict(df.dtypes)[name] in ("date", "timestamp", "timestamp_ntz"):
         return as_column(name).cast("timestamp_ntz")
-    return parse_date(as_column(name).cast("string"))
+    text = as_column(name).cast("string")
+    return F.coalesce(parse_date(text), guess_date(text)) if guess else parse_date(text)
 
 
-def parse_dates(df: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Parse each listed column that exists; junk becomes null and typed dates pass through."""
-    return df.withColumns({name: _as_moment(df, name) for name in present_columns(df, names)})
+def parse_dates(df: DataFrame, names: Iterable[str], guess: bool = False) -> DataFrame:
+    """Parse each listed column that exists; junk becomes null and typed dates pass through.
+
+    With ``guess``, text that fits no accepted format is read leniently before it is given up.
+    """
+    return df.withColumns({name: _as_moment(df, name, guess) for name in present_columns(df, names)})
 
 
-def keep_dated(df: DataFrame, name: str, out: str | None = None, unless: Column | None = None) -> DataFrame:
+def keep_dated(
+    df: DataFrame, name: str, out: str | None = None, unless: Column | None = None, guess: bool = False
+) -> DataFrame:
     """Parse a date column and drop the rows where that fails, except those that ``unless`` holds for."""
-    parsed = with_column_once(df, out or name, _as_moment(df, name))
+    parsed = with_column_once(df, out or name, _as_moment(df, name, guess))
     dated = F.isnotnull(as_column(out or name))
     return parsed.where(dated if unless is None else dated | unless)
 

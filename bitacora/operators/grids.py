@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitacora.functions.cells import cell_at, position_of
-from bitacora.functions.text import is_na_text, null_na
+from bitacora.functions.text import is_na_text, null_na, or_empty
 
 ROWS_PER_BLOCK = 50_000
+COLUMNS_PER_STRIP = 64
 
 
 def row_block(row_number: str = "row_no") -> Column:
@@ -37,12 +38,13 @@ def join_sheets(grid: DataFrame, sheets: DataFrame, keys: Sequence[str]) -> Data
 
 
 def sheet_headers(grid: DataFrame, keys: Sequence[str], header_row: int = 1) -> DataFrame:
-    """Per sheet: ``has_header``, the ``header`` cells, the number of ``records`` below, and ``blocks``."""
+    """Per sheet: ``has_header``, the ``header`` cells, the number of ``records`` below, ``width`` and ``blocks``."""
     is_header = F.col("row_no") == header_row
     return grid.groupBy(*keys).agg(
         F.bool_or(is_header).alias("has_header"),
         F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("header"),
         F.count_if(F.col("row_no") > header_row).alias("records"),
+        F.greatest(F.max(F.array_size("cells")), F.lit(0)).alias("width"),
         used_blocks(),
     )
 
@@ -66,11 +68,52 @@ def grid_to_table(
     return rows.select(*keys, "row_no", *cells)
 
 
-def last_filled_rows(grid: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per sheet and column with any value, ``last_filled``: the column's position and its last such row."""
-    cells = grid.select(*keys, "row_no", F.posexplode("cells").alias("offset", "cell"))
-    last_filled = F.struct(F.col("offset") + 1, F.max("row_no")).alias("last_filled")
-    return cells.where(~is_na_text("cell")).groupBy(*keys, "offset").agg(last_filled).drop("offset")
+def cells_under_headers(grid: DataFrame, sheets: DataFrame, keys: Sequence[str], header_row: int = 1) -> DataFrame:
+    """One row per record and column of the sheets from :func:`sheet_headers`: ``col_no``, ``header`` and ``cell_text``.
+
+    A sheet is as wide as its longest row. Text stays as typed, and a cell that is null or absent is empty.
+    """
+    records = join_sheets(grid.where(F.col("row_no") > header_row), sheets.where("has_header"), keys)
+    columns = records.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("width"))).alias("offset", "unused"))
+    return columns.select(
+        *keys,
+        "row_no",
+        (F.col("offset") + 1).alias("col_no"),
+        or_empty(F.get("header", "offset")).alias("header"),
+        or_empty(F.get("cells", "offset")).alias("cell_text"),
+    )
+
+
+def sheet_as_table(sheet: DataFrame, header_row: int = 1) -> DataFrame:
+    """The rows of one sheet as a table: ``row_no``, then its columns under their headers, even empty or repeated ones.
+
+    Raises:
+        LookupError: if the sheet has no such header row.
+    """
+    facts = sheet_headers(sheet, [], header_row).first()
+    if not facts.has_header:
+        raise LookupError(f"the sheet has no row {header_row} to take its headers from")
+    headers = [*(facts.header or ()), *[None] * facts.width][: facts.width]
+    cells = (or_empty(F.get("cells", offset)).alias(header or "") for offset, header in enumerate(headers))
+    return sheet.where(F.col("row_no") > header_row).select("row_no", *cells)
+
+
+def with_filled_cells(grid: DataFrame) -> DataFrame:
+    """Add ``filled``, with a bit for each cell that has a value. A wide row is repeated per ``strip`` of 64 cells."""
+    last_strip = F.floor(F.greatest(F.array_size("cells") - 1, F.lit(0)) / COLUMNS_PER_STRIP).cast("int")
+    cells = F.reverse(F.slice("cells", F.col("strip") * COLUMNS_PER_STRIP + 1, COLUMNS_PER_STRIP))
+
+    def with_bit(bits: Column, cell: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(is_na_text(cell).eqNullSafe(False).cast("long"))
+
+    strips = grid.withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
+    return strips.withColumn("filled", F.aggregate(cells, F.lit(0).cast("long"), with_bit))
+
+
+def fills_column(strip: Column, filled: Column, position: Column) -> Column:
+    """Whether the bits of :func:`with_filled_cells` show a value in the column at this position, from 1."""
+    in_strip = F.floor((position - 1) / COLUMNS_PER_STRIP) == strip
+    return in_strip & (F.bit_get(filled, F.pmod(position - 1, F.lit(COLUMNS_PER_STRIP))) == 1)
 
 
 def drop_empty_lead_column(grid: DataFrame, keys: Sequence[str]) -> DataFrame:

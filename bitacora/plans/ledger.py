@@ -27,10 +27,15 @@ ACTIVITY_COUNTS = {
 }
 
 
+def with_visits(flat_events: DataFrame, visits: DataFrame) -> DataFrame:
+    """The worksheets' events and the workbooks' visits with all their columns. A workbook is named after its site."""
+    sourced = visits.withColumnRenamed("workbook", "site").withColumn("source", F.lit(WORKBOOK_SOURCE))
+    return union_by_name([flat_events, sourced])
+
+
 def build_ledger(flat_events: DataFrame, history: DataFrame) -> DataFrame:
-    """The worksheets' events and the workbooks' history in one table. A workbook is named after its site."""
-    visits = history.withColumnRenamed("workbook", "site").withColumn("source", F.lit(WORKBOOK_SOURCE))
-    return union_by_name([flat_events, visits]).select(*LEDGER_COLUMNS)
+    """The worksheets' events and the workbooks' history in one table."""
+    return with_visits(flat_events, history).select(*LEDGER_COLUMNS)
 
 
 def build_timeline(ledger: DataFrame) -> DataFrame:

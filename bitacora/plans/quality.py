@@ -10,11 +10,11 @@ from bitacora.functions.date_guesses import parse_respelled, respell_date
 from bitacora.functions.dates import date_starts_with, is_surely_date, parse_date
 from bitacora.functions.serials import serial_tokens, surely_has_token
 from bitacora.functions.text import folded, is_na_text, normalized, null_na, or_empty, stripped
-from bitacora.operators.cleaning import with_column_once
+from bitacora.operators.cleaning import with_column_once, with_event_key
 from bitacora.operators.columns import union_by_name, union_with_source
 from bitacora.plans.ledger import SOURCES
 from bitacora.plans.terms import LINEAGE
-from bitacora.plans.worksheets import LISTED_KINDS
+from bitacora.plans.worksheets import LISTED_KINDS, lacks_column
 from bitacora.sources.templates import Template
 
 
@@ -43,6 +43,7 @@ def screen_rows(raws: Mapping[Template, DataFrame]) -> DataFrame:
                 F.col(template.raw_name("serie")).alias("serial_text"),
                 F.col(template.raw_name("fecha")).alias("date_text"),
                 _cell_map(raw).alias("cells"),
+                lacks_column(raw, template.raw_name("fecha")).eqNullSafe(True).alias("needs_no_date"),
             )
             for template, raw in raws.items()
         }
@@ -63,17 +64,21 @@ def find_rejects(screened: DataFrame) -> DataFrame:
         .when(F.isnull(parse_date("date_text")), "bad_date")
     )
     plainly_fine = surely_has_token(null_na("serial_text")) & is_surely_date("date_text")
-    doubtful = screened.where(~plainly_fine.eqNullSafe(True))
+    doubtful = screened.where(~plainly_fine.eqNullSafe(True) & ~F.col("needs_no_date")).drop("needs_no_date")
     return with_column_once(doubtful, "reason", reason).where("reason IS NOT NULL")
 
 
 def find_collisions(ledger: DataFrame) -> DataFrame:
-    """Event keys that occur more than once in a site, and whether their rows disagree."""
+    """Event keys that occur more than once in a site, and whether their rows disagree.
+
+    Rows are compared by a 128-bit digest, so no narrative is shuffled.
+    """
+    variant = F.unhex(F.md5(F.to_json(F.struct(F.col("fecha").cast("string"), "reporte", "documento"))))
     bits = constant({source: 1 << number for number, source in enumerate(SOURCES)}, "map<string,int>")
     keys = ledger.groupBy("site", "id_unico").agg(
         F.count("*").alias("copies"),
         F.bit_count(F.bit_or(bits[F.col("source")])).cast("long").alias("sources"),
-        F.count_distinct(F.struct("fecha", "reporte", "documento")).alias("variants"),
+        F.count_distinct(variant).alias("variants"),
     )
     return keys.where("copies > 1").withColumn("conflicting", F.col("variants") > 1)
 
@@ -129,16 +134,24 @@ def grade_dates(screened: DataFrame) -> DataFrame:
     )
 
 
-def rescue_dates(screened: DataFrame) -> DataFrame:
-    """Every date cell that is filled but fits no format, with a guess and its rule where there is one."""
-    filled = screened.where(~_is_missing("date_text") & ~is_surely_date("date_text"))
+def _with_guesses(rows: DataFrame) -> DataFrame:
+    """The rows whose ``date_text`` is filled but fits no format, with the ``guess`` at it and its ``fecha``."""
+    filled = rows.where(~_is_missing("date_text") & ~is_surely_date("date_text"))
     unread = with_column_once(filled, "fecha", parse_date("date_text")).where("fecha IS NULL")
     respelled = unread.withColumn("folded", folded("date_text")).withColumn("guess", respell_date("folded"))
-    return respelled.withColumn("fecha", parse_respelled(F.col("guess.spelling"))).select(
-        "source",
-        "row_id",
-        "site",
-        "date_text",
-        "fecha",
-        F.when(F.isnotnull("fecha"), F.col("guess.rule")).alias("rule"),
+    return respelled.withColumn("fecha", parse_respelled(F.col("guess.spelling")))
+
+
+def rescue_dates(screened: DataFrame) -> DataFrame:
+    """Every date cell that is filled but fits no format, with a guess and its rule where there is one."""
+    rule = F.when(F.isnotnull("fecha"), F.col("guess.rule")).alias("rule")
+    return _with_guesses(screened).select("source", "row_id", "site", "date_text", "fecha", rule)
+
+
+def rescue_events(events: DataFrame) -> DataFrame:
+    """The events that only their ``date_text`` keeps out of the ledger, and whether a guess wins them back."""
+    guessed = with_event_key(_with_guesses(events)).withColumn("rescued", F.isnotnull("fecha"))
+    return guessed.select(
+        "source", "site", "row_id", "index_row", "row_no", "date_text", "fecha", "rescued",
+        "tipo", "reporte", "documento", "serie", "id_unico",
     )

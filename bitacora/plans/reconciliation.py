@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.keys import is_valid_nic
 from bitacora.functions.text import normalized, or_empty
-from bitacora.operators.cleaning import drop_blank_keys, standardize_keys
-from bitacora.operators.columns import select_present, union_with_source
+from bitacora.operators.cleaning import drop_blank_keys, explode_distinct_serials, standardize_keys
+from bitacora.operators.columns import select_present, union_by_name, union_with_source
 from bitacora.operators.matching import one_edit_apart
+from bitacora.operators.salting import lookup
+from bitacora.plans.current import ORDER
 from bitacora.plans.terms import DEVICE
+from bitacora.storage import materialize
 
 
 def known_devices(inventory: DataFrame) -> DataFrame:
@@ -74,6 +77,37 @@ def reconcile_histories(workbook_history: DataFrame, flat_history: DataFrame) ->
     )
 
 
+def audit_orders(orders: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per device with visits, every order that they cite as ``OT <number>`` or that is closed and names the device.
+
+    ``status`` is the first that applies of ``not_cited``, ``no_order``, ``other_device``, ``still_open``,
+    ``date_differs`` (no citing visit falls on the closing day) and ``agree``. ``visit_day`` is the first citation's.
+    """
+    cited = F.nullif(F.regexp_extract(normalized("documento"), r"\AOT ([0-9]+)\z", 1), F.lit(""))
+    citing = drop_blank_keys(visits, "serie").withColumn("ot", cited)
+    citing = materialize(citing.selectExpr(*DEVICE, "ot", "if(ot IS NULL, NULL, date(fecha)) AS day").distinct())
+    orders = materialize(orders.select(*ORDER, "closed", "identificacion_equipo"))
+
+    closings = orders.selectExpr(*ORDER, "closed", "true AS known")
+    with_orders = lookup(citing.dropna(subset="ot"), closings, ORDER, ["serie"])
+    naming = explode_distinct_serials(orders, "identificacion_equipo", "serie").selectExpr(*DEVICE, "ot", "closed")
+    named = lookup(naming, citing.selectExpr(*DEVICE, "true AS named").distinct(), DEVICE, ["ot"]).where("named")
+    status = (
+        F.when(F.count("day") == 0, "not_cited")
+        .when(F.count("known") == 0, "no_order")
+        .when(F.count("named") == 0, "other_device")
+        .when(F.count("closed") == 0, "still_open")
+        .when(F.bool_or(F.col("day") == F.col("closed")), "agree")
+        .otherwise("date_differs")
+    )
+    return (
+        union_by_name([with_orders, named])
+        .groupBy(*DEVICE, "ot")
+        .agg(F.min("day").alias("visit_day"), F.max("closed").alias("closed"), status.alias("status"))
+        .dropna(how="all", subset=["visit_day", "closed"])
+    )
+
+
 def compare_registers(registers: Mapping[str, DataFrame]) -> DataFrame:
     """Per device: ``in_<name>`` for each register, and how many distinct valid NICs they give it."""
     entries = union_with_source(

@@ -1,4 +1,4 @@
-"""Equipment models compared across all sites by how they fail."""
+"""Equipment models and hospital units compared by how their devices fail."""
 
 from datetime import date
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.dates import month_number
 from bitacora.functions.text import label
+from bitacora.operators.columns import union_by_name
 from bitacora.operators.salting import spread
 from bitacora.plans.days import device_days
 from bitacora.plans.terms import DEVICE, FIRST_DAY, LAST_DAY, MODEL
@@ -43,6 +44,31 @@ def compare_models(failures: DataFrame) -> DataFrame:
     )
 
 
+def compare_units(
+    stays: DataFrame, repairs: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
+    """Per site and unit: the devices that stood there in the period, for how many days, and their failures meanwhile.
+
+    A stay holds its device from its first day to the eve of the next stay. A failure goes to the latest stay that has
+    begun, so a device has at most two rows per day in the window, and no join multiplies them.
+    """
+    begins = F.greatest(F.to_date("valid_from"), F.lit(first_day))
+    days = F.datediff(F.least(F.to_date("valid_to"), F.date_add(F.lit(last_day), 1)), begins)
+    held = stays.select(*DEVICE, "recinto_sector", begins.alias("day"), days.alias("days")).where("days > 0")
+    failures = device_days(repairs).where(F.col("day").between(first_day, last_day))
+
+    so_far = Window.partitionBy(*DEVICE).orderBy("day", F.isnull("days"))
+    charged = union_by_name([held, failures]).withColumn("recinto_sector", F.last("recinto_sector", True).over(so_far))
+    return (
+        charged.dropna(subset="recinto_sector")
+        .groupBy(*DEVICE, "recinto_sector")
+        .agg(F.sum("days").alias("days"), F.count_if(F.isnull("days")).alias("failures"))
+        .groupBy("site", "recinto_sector")
+        .agg(F.count("*").alias("devices"), F.sum("days").alias("device_days"), F.sum("failures").alias("failures"))
+        .withColumn("failures_per_year", 365 * F.col("failures") / F.col("device_days"))
+    )
+
+
 def find_spikes(
     failures: DataFrame, first_day: date = FIRST_DAY, min_failures: int = 5, factor: int = 3
 ) -> DataFrame:

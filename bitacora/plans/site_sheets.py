@@ -128,15 +128,15 @@ def clean_events(records: DataFrame) -> DataFrame:
     return worksheets.clean_events({template: raw_table(complete, template) for template in EVENT_SHEETS})
 
 
-def assess_sheets(records: DataFrame) -> DataFrame:
-    """Per file: ``status`` (``unreadable``, ``empty``, ``failed`` or ``ok``), ``rows_in`` and its layout."""
+def assess_sheets(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per file: ``status`` (``unreadable``, ``empty``, ``failed`` or ``ok``), ``rows_in``, its layout and ``carry``."""
     status = (
         F.when(~F.bool_and("readable"), "unreadable")
         .when(F.count("row_no") == 0, "empty")
         .when(~F.bool_and("complete"), "failed")
         .otherwise("ok")
     )
-    return records.groupBy(*SHEET).agg(
+    return records.groupBy(*SHEET, *carry).agg(
         status.alias("status"), F.count("row_no").alias("rows_in"), F.first("absent").alias("absent"), used_blocks()
     )
 

@@ -1,13 +1,15 @@
 """Landing exported online spreadsheets: which sheets there are, and their records as typed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.functions.base import constant
 from bitacora.functions.csv_text import csv_line
-from bitacora.operators.grids import join_sheets, sheet_headers
+from bitacora.operators.grids import join_sheets, sheet_as_table, sheet_headers
 from bitacora.plans import site_sheets
 from bitacora.plans.site_sheets import SHEET
-from bitacora.sources.text_files import folder_name
 
 
 def assess_online_sheets(online_rows: DataFrame) -> DataFrame:
@@ -32,6 +34,20 @@ def assess_online_sheets(online_rows: DataFrame) -> DataFrame:
     )
 
 
+def account_for_sheets(online_rows: DataFrame, found: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Per site and sheet, found or wanted of every site: ``missing``, ``empty`` or ``ok``, and its ``records``."""
+    expected = online_rows.select("site").distinct().withColumn("sheet", F.explode(constant(sorted(set(wanted)))))
+    records = F.when(F.col("has_header"), F.col("records")).otherwise(0)
+    status = F.when(F.isnull("records"), "missing").when(records > 0, "ok").otherwise("empty")
+    sheets = found.join(expected, ["site", "sheet"], "full") if wanted else found
+    return sheets.select("site", "sheet", status.alias("status"), records.alias("records"))
+
+
+def site_sheet(online_rows: DataFrame, site: str, sheet: str, header_row: int = 1) -> DataFrame:
+    """One site's worksheet of any name, as a table with the sheet's own columns."""
+    return sheet_as_table(online_rows.where((F.col("site") == site) & (F.col("sheet") == sheet)), header_row)
+
+
 def landed_records(online_rows: DataFrame, landed_sheets: DataFrame) -> DataFrame:
     """The records of the landed sheets, each as a CSV ``line`` padded or cut to the width of its header."""
     rows = join_sheets(online_rows.where("row_no > 1"), landed_sheets.drop("header"), ["site", "sheet"])
@@ -45,7 +61,5 @@ def row_numbers(records: DataFrame) -> DataFrame:
 
 
 def read_snapshot_records(files: DataFrame, numbers: DataFrame) -> DataFrame:
-    """The records of the snapshot's files, numbered again by the spreadsheet rows that they came from."""
-    filed = numbers.withColumn("folder", folder_name("site"))
-    numbered = files.withColumnRenamed("site", "folder").join(filed, ["folder", "source", "block"])
-    return site_sheets.read_records(numbered.drop("folder", "block"))
+    """The records of the snapshot files that ``numbers`` lists, numbered again by their spreadsheet rows."""
+    return site_sheets.read_records(files.join(numbers, [*SHEET, "block"]).drop("block"))

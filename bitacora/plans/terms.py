@@ -6,8 +6,8 @@ from datetime import date
 DEVICE = ["site", "serie"]
 MODEL = ["marca", "modelo"]
 
-# Where a row came from. Cleaning carries along whichever of these a table has.
-LINEAGE = ["source", "row_id", "site", "row_no", "loaded_at"]
+# Where a row came from, and which columns its sheet lacked. Cleaning carries along whichever of these a table has.
+LINEAGE = ["source", "row_id", "site", "row_no", "loaded_at", "absent"]
 EVENT_COLUMNS = ["fecha", "tipo", "reporte", "documento", "serie", "id_unico"]
 
 # Kinds of event, as stored in ``tipo``.

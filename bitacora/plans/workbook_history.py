@@ -15,7 +15,7 @@ from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import category_rank, in_sequence, keep_first, top_per_group
 from bitacora.plans import terms, workbook_sheets
 from bitacora.plans.workbook_sheets import SHEET, USUAL, Conventions
-from bitacora.storage import materialize_checking
+from bitacora.storage import materialize, materialize_checking
 
 LISTED = ["workbook", "nic_key"]
 # The order of the written history.
@@ -26,6 +26,7 @@ HISTORY_COLUMNS = [
     "workbook", "index_row", "row_no", "fecha", "tipo", "reporte", "documento", "nic", "serie", "id_unico",
     "tipo_rank",
 ]
+TOTALS = ("history_rows", "accepted_ids", "rejected_ids", "errors")
 
 # What the error report says about a device, after "NIC <id>: ".
 NO_SHEET = "Hoja no encontrada"
@@ -38,13 +39,8 @@ def _keyed_like_index(named_sheets: DataFrame) -> DataFrame:
 
 
 def match_visits(sheet_rows: DataFrame, index: DataFrame, named_sheets: DataFrame) -> DataFrame:
-    """The visits on each validly listed device's sheet, with its ``nic``, ``serie`` and ``index_row``.
-
-    A NIC that is listed again would only repeat the visits of its first listing, so the index is
-    reduced to first listings before the join, and the join never multiplies a sheet.
-    """
-    first_listings = keep_first(index.where("nic_valid"), LISTED, ["index_row"])
-    listed = first_listings.join(_keyed_like_index(named_sheets), LISTED).withColumn("nic", F.col("nic_key"))
+    """The visits on the sheet of each valid index row, with that row's ``nic``, ``serie`` and ``index_row``."""
+    listed = index.where("nic_valid").join(_keyed_like_index(named_sheets), LISTED).withColumn("nic", F.col("nic_key"))
     return workbook_sheets.read_visits(sheet_rows, listed, carry=["index_row", "nic", "serie"])
 
 
@@ -53,9 +49,9 @@ def distinct_visits(visits: DataFrame) -> DataFrame:
     return keep_first(visits, SAME_VISIT, ["index_row", "row_no"])
 
 
-def build_history(visits: DataFrame) -> DataFrame:
-    """The distinct visits whose date parses, keyed and ranked by kind."""
-    dated = cleaning.with_event_key(cleaning.keep_dated(distinct_visits(visits), "fecha_text", out="fecha"))
+def date_visits(visits: DataFrame, guess_dates: bool = False) -> DataFrame:
+    """The visits whose date parses, or with ``guess_dates`` can be guessed, keyed and ranked by kind."""
+    dated = cleaning.with_event_key(cleaning.keep_dated(visits, "fecha_text", out="fecha", guess=guess_dates))
     return dated.withColumn("tipo_rank", category_rank("tipo", KIND_ORDER)).select(*HISTORY_COLUMNS)
 
 
@@ -77,7 +73,10 @@ def judge_assets(index: DataFrame, named_sheets: DataFrame) -> DataFrame:
         .when(F.isnull("header_row"), "bad_structure")
         .otherwise("ok")
     )
-    judged = index.join(_keyed_like_index(named_sheets), LISTED, "left").withColumn("status", status)
+    # Junk such as "0" may fill much of an index. No sheet's key has a space, so these keys match none and spread it.
+    spread_junk = F.when(F.col("nic_valid"), F.col("nic_key")).otherwise(F.format_string(" %d", "index_row"))
+    keyed = index.withColumn("nic_key", spread_junk)
+    judged = keyed.join(_keyed_like_index(named_sheets), LISTED, "left").withColumn("status", status)
     outcome = F.col("status")
     reason = (
         F.when(outcome == "no_sheet", NO_SHEET)
@@ -160,6 +159,45 @@ def summarize(validation: DataFrame, history: DataFrame, outcomes: DataFrame) ->
     return workbooks.join(rows, "workbook", "left").join(ids, "workbook", "left").fillna(0)
 
 
+def closing_report(summary: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per workbook, numbered items in the sections ``status``, ``summary``, ``rejected_id`` and ``common_error``."""
+    totals = ", ".join(f"'summary', {number}, '{name}', {name}" for number, name in enumerate(TOTALS, 1))
+    items = f"stack({len(TOTALS) + 1}, 'status', 1, status, NULL, {totals}) AS (section, item_no, label, amount)"
+    rejected, reasons = smallest_rejected_ids(outcomes), commonest_reasons(errors_of(outcomes))
+    return union_by_name(
+        [
+            summary.selectExpr("workbook", items),
+            rejected.selectExpr("workbook", "'rejected_id' AS section", "sample_no AS item_no", "nic AS label"),
+            reasons.selectExpr(
+                "workbook", "'common_error' AS section", "error_rank AS item_no", "reason AS label", "errors AS amount"
+            ),
+        ]
+    )
+
+
+def compare_uploads(uploads: DataFrame, history: DataFrame) -> DataFrame:
+    """The visits that each of a site's uploads ``added``, ``removed`` or ``changed`` against the one before it.
+
+    ``uploads`` has ``site``, ``workbook`` and ``modified_at``. A visit is a device's code, a day and a narrative, and
+    has the kind, document and serial of its first row.
+    """
+    visit, details = ["nic", "visit_day", "reporte"], ["tipo", "documento", "serie"]
+    pair = ["site", "workbook", "previous_workbook"]
+    pairs = in_sequence(uploads, ["site"], ["modified_at", "workbook"], previous=["workbook"]).where("position > 1")
+    sides = pairs.selectExpr(*pair, "stack(2, 'old', previous_workbook, 'new', workbook) AS (side, upload)")
+    rows = history.withColumnRenamed("workbook", "upload").withColumn("visit_day", F.to_date("fecha"))
+
+    first_row = F.struct("index_row", "row_no", F.struct(*details).alias("details"))
+    versions = (F.min(F.when(F.col("side") == side, first_row))["details"].alias(side) for side in ("old", "new"))
+    compared = rows.join(materialize(sides), "upload").groupBy(*pair, *visit).agg(*versions)
+    return compared.where("old IS DISTINCT FROM new").selectExpr(
+        *pair,
+        *visit,
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+        *(f"{side}.{name} AS {side}_{name}" for name in details for side in ("old", "new")),
+    )
+
+
 class _StoredSheets(NamedTuple):
     """The sheet that is read under each name, and whether any index sheet has rows under another name."""
 
@@ -187,12 +225,14 @@ class Workbooks:
     """The steps from ``sheet_rows`` to the history, each planned when first asked for.
 
     Every later step needs the sheets' layouts, so these are stored once, as one small row per sheet
-    name. Spark then knows their size and spares the rows a shuffle whenever it is small.
+    name. Spark then knows their size and spares the rows a shuffle whenever it is small. The index is stored
+    too, so the cells are read three times in all: for the layouts, for the index and for the visits.
     """
 
-    def __init__(self, sheet_rows: DataFrame, conventions: Conventions = USUAL):
+    def __init__(self, sheet_rows: DataFrame, conventions: Conventions = USUAL, guess_dates: bool = False):
         self.sheet_rows = sheet_rows
         self.conventions = conventions
+        self.guess_dates = guess_dates
 
     @cached_property
     def body_rows(self) -> DataFrame:
@@ -221,7 +261,7 @@ class Workbooks:
     @cached_property
     def index(self) -> DataFrame:
         """The devices that the valid workbooks list."""
-        return _read_indexes(self.sheet_rows, self._stored, self.conventions)
+        return materialize(_read_indexes(self.sheet_rows, self._stored, self.conventions))
 
     @cached_property
     def outcomes(self) -> DataFrame:
@@ -230,13 +270,19 @@ class Workbooks:
 
     @cached_property
     def visits(self) -> DataFrame:
-        """The listed devices' visits, repeated and undated ones included."""
+        """The visits of every valid index row, repeated and undated ones included."""
         return match_visits(self.body_rows, self.index, self.named_sheets)
 
+    @cached_property
+    def first_listed_visits(self) -> DataFrame:
+        """The visits of each code's first listing. A later listing only repeats them, so the history needs no more."""
+        first_listings = keep_first(self.index.where("nic_valid"), LISTED, ["index_row"])
+        return match_visits(self.body_rows, first_listings, self.named_sheets)
+
     @cached_property
     def history(self) -> DataFrame:
         """The distinct, dated and keyed visits."""
-        return build_history(self.visits)
+        return date_visits(distinct_visits(self.first_listed_visits), self.guess_dates)
 
     @cached_property
     def mismatches(self) -> DataFrame:

@@ -14,8 +14,7 @@ from bitacora.functions.base import constant
 from bitacora.functions.cells import normalized_cells, position_of, resolve_column, value_at
 from bitacora.functions.text import standardized
 from bitacora.operators import cleaning
-from bitacora.operators.columns import union_by_name
-from bitacora.operators.grids import join_sheets, last_filled_rows, row_block
+from bitacora.operators.grids import fills_column, join_sheets, row_block, with_filled_cells
 from bitacora.plans import terms
 
 SHEET = ["workbook", "sheet_idx"]
@@ -50,15 +49,13 @@ class Conventions:
 USUAL = Conventions()
 
 
-def _count_rows(sheet_rows: DataFrame, *apart: Column) -> DataFrame:
-    """The rows reduced to a count per sheet, name, error and whatever else is to be kept apart.
+def _count_rows(sheet_rows: DataFrame, apart: Sequence[Column | str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """The rows reduced to their extent per sheet, name, error and whatever else is to be kept apart.
 
     Only numbers are aggregated here, which keeps the pass over all rows in Spark's fastest aggregation.
     """
     return sheet_rows.groupBy(*SHEET, "sheet", "read_error", *apart).agg(
-        F.min("row_no").alias("first_row"),
-        F.max("row_no").alias("last_row"),
-        F.count_if(F.col("row_no") >= 1).alias("stored_rows"),
+        F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"), *more
     )
 
 
@@ -67,7 +64,6 @@ def _per_sheet(counts: DataFrame, *more: Column) -> DataFrame:
     sheets = counts.groupBy(*SHEET).agg(
         F.min_by("sheet", "first_row").alias("sheet"),
         F.min_by("read_error", "first_row").alias("read_error"),
-        F.sum("stored_rows").alias("stored_rows"),
         *more,
     )
     return cleaning.standardize_keys(sheets, "sheet", "sheet_key")
@@ -75,7 +71,9 @@ def _per_sheet(counts: DataFrame, *more: Column) -> DataFrame:
 
 def catalog_sheets(sheet_rows: DataFrame) -> DataFrame:
     """Every sheet, and whether it is the one ``chosen`` to be read under its name: the last readable one."""
-    sheets = _per_sheet(_count_rows(sheet_rows)).select(*SHEET, "sheet", "sheet_key", "read_error", "stored_rows")
+    counts = _count_rows(sheet_rows, more=[F.count_if(F.col("row_no") >= 1).alias("stored_rows")])
+    totals = _per_sheet(counts, F.sum("stored_rows").alias("stored_rows"))
+    sheets = totals.select(*SHEET, "sheet", "sheet_key", "read_error", "stored_rows")
     chosen = (
         sheets.where("read_error IS NULL")
         .groupBy("workbook", "sheet_key")
@@ -90,8 +88,8 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
 
     ``candidates`` are the rows in the range for headers that have a cell that is exactly ``FECHA`` and one
     that contains ``MC`` or ``MP``. ``index_header`` is set on index sheets. ``renamed`` says that not all
-    rows of the sheet bear the same name. With ``columns``, which costs a look at every cell,
-    ``last_filled`` maps each column's position to its last row with a value.
+    rows of the sheet bear the same name. With ``columns``, which costs a look at every cell in the same pass,
+    ``bands`` says which columns have values in row 1, in each row in the range for headers, and above and below it.
     """
     row_no = F.col("row_no")
     marks = "|".join(VISIT_HEADERS[name] for name in MARKED_KINDS)
@@ -100,12 +98,11 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
         & F.array_contains("cells", DATE_HEADER)
         & F.upper(F.array_join("cells", " ")).rlike(marks)
     )
-    facts = _count_rows(
-        sheet_rows,
+    apart = [
         row_block().alias("block"),
         F.when(is_candidate, F.struct("row_no", "cells")).alias("candidate"),
         F.when(row_no == conventions.index_header_row, F.col("cells")).alias("index_header"),
-    )
+    ]
     details = [
         "max(last_row) AS last_row",
         "collect_set(block) AS blocks",
@@ -114,8 +111,13 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
         "min(sheet) != max(sheet) OR count(sheet) != count(first_row) AS renamed",
     ]
     if columns:
-        facts = union_by_name([facts, last_filled_rows(sheet_rows, SHEET)])
-        details.append("map_from_entries(collect_list(last_filled)) AS last_filled")
+        above, below = F.lit(conventions.first_header_row), F.lit(conventions.last_header_row + 1)
+        band = F.when(row_no > 1, F.least(F.greatest(row_no, above), below)).alias("band")
+        filled = F.bit_or("filled").alias("filled")
+        facts = _count_rows(with_filled_cells(sheet_rows), [*apart, band, "strip"], [filled])
+        details.append("collect_list(struct(last_row, strip, filled)) AS bands")
+    else:
+        facts = _count_rows(sheet_rows, apart)
     is_index = F.col("sheet_key") == standardized(F.lit(conventions.index_sheet))
     return _per_sheet(facts, *map(F.expr, details)).withColumns(
         {"is_index": is_index, "index_header": F.when(is_index, F.col("index_header"))}
@@ -131,14 +133,17 @@ def detect_layouts(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> D
     header gives its second used column for that, whatever it holds.
     """
 
+    def has_value_below(row_no: Column, column: Column) -> Column:
+        lower_bands = F.filter("bands", lambda band: band["last_row"] > row_no)
+        return F.exists(lower_bands, lambda band: fills_column(band["strip"], band["filled"], column))
+
     def has_visits(candidate: Column) -> Column:
-        date_column = position_of(candidate["cells"], DATE_HEADER)
-        return F.try_element_at("last_filled", date_column) > candidate["row_no"]
+        return has_value_below(candidate["row_no"], position_of(candidate["cells"], DATE_HEADER))
 
     headed = profile_sheets(sheet_rows, conventions, columns=True).withColumns(
         {
             "header": F.array_min(F.filter("candidates", has_visits)),
-            "lead_dropped": F.coalesce(F.try_element_at("last_filled", F.lit(1)) <= 1, F.lit(True)),
+            "lead_dropped": ~has_value_below(F.lit(1), F.lit(1)).eqNullSafe(True),
         }
     )
     located = headed.withColumns(
@@ -153,7 +158,7 @@ def detect_layouts(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> D
         *(position_of("names", header).alias(name) for name, header in VISIT_HEADERS.items()),
         resolve_column("names", DOCUMENT_KEYWORDS, second_used).alias("documento"),
     )
-    return located.withColumn("positions", positions).drop("candidates", "last_filled", "header", "names")
+    return located.withColumn("positions", positions).drop("candidates", "bands", "header", "names")
 
 
 def sheets_by_name(sheets: DataFrame) -> DataFrame:

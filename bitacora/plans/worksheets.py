@@ -3,9 +3,10 @@
 Every plan here is a single stage without a shuffle or Python, for a batch table and a stream alike.
 Input columns bear the raw table's names (see :mod:`bitacora.sources.templates`). A frame that mixes
 sheets of several shapes says in an array column ``absent`` which columns each row's sheet lacks.
+With ``guess_dates``, a date that fits no accepted format is read leniently before it counts as missing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ OUTPUT_COLUMNS = {
 }
 
 
-def _lacks(raw: DataFrame, name: str) -> Column:
+def lacks_column(raw: DataFrame, name: str) -> Column:
     """Whether a row comes from a sheet without that column."""
     if "absent" in raw.columns:
         return F.array_contains("absent", name)
@@ -53,7 +54,7 @@ def _lacks(raw: DataFrame, name: str) -> Column:
 
 def _keep(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns that exist, after those that say where each row came from."""
-    return columns.select_present(rows, [*LINEAGE, "absent", *names])
+    return columns.select_present(rows, [*LINEAGE, *names])
 
 
 def conform(raw: DataFrame, template: Template, wanted: Sequence[str]) -> DataFrame:
@@ -68,7 +69,7 @@ def conform(raw: DataFrame, template: Template, wanted: Sequence[str]) -> DataFr
     rows = columns.default_columns(cleaning.null_na_text(raw, fields), defaults)
     if "absent" in raw.columns:
         rows = rows.withColumns(
-            {name: F.when(_lacks(raw, name), text).otherwise(F.col(name)) for name, text in defaults.items()}
+            {name: F.when(lacks_column(raw, name), text).otherwise(F.col(name)) for name, text in defaults.items()}
         )
     renames = {name: field.cleaned_name for name, field in fields.items()}
     return columns.rename_columns(_keep(rows, list(fields)), renames)
@@ -103,10 +104,10 @@ def clean_high_index_plan(raw: DataFrame) -> DataFrame:
     return _finish_plan(columns.tag_constants(rows, {"categoria": terms.HIGH_INDEX}))
 
 
-def clean_inventory(raw: DataFrame) -> DataFrame:
+def clean_inventory(raw: DataFrame, guess_dates: bool = False) -> DataFrame:
     """Every inventory row, dated or not, with a normalized serial and a typed year and survey date."""
     rows = cleaning.normalize_text(conform(raw, templates.INVENTORY, INVENTORY_COLUMNS), ["serie"])
-    rows = cleaning.parse_dates(cleaning.coerce_integers(rows, ["anio_adquisicion"]), ["fecha"])
+    rows = cleaning.parse_dates(cleaning.coerce_integers(rows, ["anio_adquisicion"]), ["fecha"], guess_dates)
     return _keep(cleaning.with_asset_key(rows), INVENTORY_COLUMNS)
 
 
@@ -118,48 +119,63 @@ def _listing_rows(raw: DataFrame, template: Template) -> DataFrame:
     return columns.tag_constants(rows, {"tipo": LISTED_KINDS[template]})
 
 
-def clean_listings(raws: Mapping[Template, DataFrame], distinct_serials: bool = False) -> DataFrame:
+def clean_listings(
+    raws: Mapping[Template, DataFrame], distinct_serials: bool = False, guess_dates: bool = False
+) -> DataFrame:
     """One keyed event per dated row and serial token of deliveries, loans, dispatches or work orders.
 
     Work orders are dated by their closing, so open ones give no event. Dates are parsed before the
     lists are exploded, once per row. A serial that a cell repeats counts again, unless told otherwise.
     """
     rows = columns.union_by_name(_listing_rows(raw, template) for template, raw in raws.items())
-    dated = cleaning.keep_dated(cleaning.drop_null_keys(rows, ["serie", "fecha"]), "fecha")
+    dated = cleaning.keep_dated(cleaning.drop_null_keys(rows, ["serie", "fecha"]), "fecha", guess=guess_dates)
     explode = cleaning.explode_distinct_serials if distinct_serials else cleaning.explode_serials
     return _keep(cleaning.with_event_key(explode(dated, "serie", "serie")), EVENT_COLUMNS)
 
 
-def clean_service_history(raw: DataFrame) -> DataFrame:
+def clean_service_history(raw: DataFrame, guess_dates: bool = False) -> DataFrame:
     """One keyed event per dated row of the tabular service history. Serials are not split."""
-    rows = cleaning.keep_dated(conform(raw, templates.SERVICE_HISTORY, EVENT_COLUMNS), "fecha")
+    rows = cleaning.keep_dated(conform(raw, templates.SERVICE_HISTORY, EVENT_COLUMNS), "fecha", guess=guess_dates)
     return _keep(cleaning.with_event_key(cleaning.normalize_text(rows, ["serie"])), EVENT_COLUMNS)
 
 
-def clean_risks(raw: DataFrame) -> DataFrame:
+def clean_risks(raw: DataFrame, guess_dates: bool = False) -> DataFrame:
     """The dated risk entries, keyed by serial and day. A sheet without a date column keeps all, unkeyed."""
     rows = conform(raw, templates.RISKS, RISK_COLUMNS)
-    rows = cleaning.keep_dated(rows, "fecha", unless=_lacks(raw, "fecha"))
+    rows = cleaning.keep_dated(rows, "fecha", unless=lacks_column(raw, "fecha"), guess=guess_dates)
     return _keep(cleaning.with_asset_key(cleaning.normalize_text(rows, ["serie"]), "fecha"), RISK_COLUMNS)
 
 
-_OTHER_PLANS: dict[Template, Callable[[DataFrame], DataFrame]] = {
-    templates.YEARLY_PLAN: clean_yearly_plan,
-    templates.HIGH_INDEX_PLAN: clean_high_index_plan,
+_UNDATED_PLANS = {templates.YEARLY_PLAN: clean_yearly_plan, templates.HIGH_INDEX_PLAN: clean_high_index_plan}
+_DATED_PLANS = {
     templates.INVENTORY: clean_inventory,
     templates.SERVICE_HISTORY: clean_service_history,
     templates.RISKS: clean_risks,
 }
 
 
-def clean(raw: DataFrame, template: Template) -> DataFrame:
+def clean(raw: DataFrame, template: Template, guess_dates: bool = False) -> DataFrame:
     """Clean any one of the nine worksheets."""
-    return clean_listings({template: raw}) if template in LISTED_KINDS else _OTHER_PLANS[template](raw)
+    if template in LISTED_KINDS:
+        return clean_listings({template: raw}, guess_dates=guess_dates)
+    return _DATED_PLANS[template](raw, guess_dates) if template in _DATED_PLANS else _UNDATED_PLANS[template](raw)
 
 
-def clean_events(raws: Mapping[Template, DataFrame]) -> DataFrame:
+def clean_events(raws: Mapping[Template, DataFrame], guess_dates: bool = False) -> DataFrame:
     """The events of any of the five event sheets together, each with its table's name as ``source``."""
     tagged = {template: columns.tag_constants(raw, {"source": template.table}) for template, raw in raws.items()}
     listings = {template: raw for template, raw in tagged.items() if template in LISTED_KINDS}
-    others = [clean(raw, template) for template, raw in tagged.items() if template not in listings]
-    return columns.union_by_name([clean_listings(listings), *others] if listings else others)
+    others = [clean(raw, template, guess_dates) for template, raw in tagged.items() if template not in listings]
+    return columns.union_by_name([clean_listings(listings, guess_dates=guess_dates), *others] if listings else others)
+
+
+def events_as_typed(raws: Mapping[Template, DataFrame]) -> DataFrame:
+    """What :func:`clean_events` would give if every date were read: no key yet, and the date cell as ``date_text``."""
+
+    def events(raw: DataFrame, template: Template) -> DataFrame:
+        if template in LISTED_KINDS:
+            return cleaning.explode_serials(_listing_rows(raw, template), "serie", "serie")
+        return cleaning.normalize_text(conform(raw, template, EVENT_COLUMNS), ["serie"])
+
+    tables = {template.table: events(raw, template) for template, raw in raws.items()}
+    return _keep(columns.union_with_source(tables), EVENT_COLUMNS).withColumnRenamed("fecha", "date_text")

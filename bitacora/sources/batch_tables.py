@@ -52,11 +52,11 @@ class AppendTable(_BatchFolders):
         """Add the batch, unless one of that number is already there, and return it as stored."""
         if not self.has(batch_no):
             self._write(batch, f"{batch_no:010d}")
-        return self._read([f"{batch_no:010d}"])
+        return self.read([batch_no])
 
-    def read(self) -> DataFrame:
-        """All rows of all finished batches."""
-        return self._read(self._finished())
+    def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given finished batches, by default of all."""
+        return self._read(self._finished() if batch_numbers is None else [f"{number:010d}" for number in batch_numbers])
 
 
 class MergeTable(_BatchFolders):
@@ -76,11 +76,11 @@ class MergeTable(_BatchFolders):
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame],
-        small_bytes: int = SMALL_TABLE_BYTES,
+        small_bytes: int | None = None,
     ):
         super().__init__(spark, path)
         self.merge = merge
-        self.small_bytes = small_bytes
+        self.small_bytes = SMALL_TABLE_BYTES if small_bytes is None else small_bytes
 
     @staticmethod
     def _live(finished: list[str]) -> list[str]:

@@ -1,11 +1,14 @@
-"""CSV files that share one header, read and written with Spark's own CSV source."""
+"""Tables as CSV files that share one header."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bitacora.operators.cleaning import null_na_text
+from bitacora.functions.csv_text import csv_fields
+from bitacora.operators.cleaning import null_na_text, with_column_once
+from bitacora.sources.text_files import decode_utf8, open_csv
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file with line breaks inside quotes cannot be split for reading, so files are kept modest.
@@ -20,6 +23,10 @@ _VERBATIM = {
 }
 
 
+class UnreadableExportError(ValueError):
+    """An export cannot be read as one table of text."""
+
+
 def write_csv(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), timestamp_format: str = TIMESTAMP_FORMAT
 ) -> None:
@@ -42,16 +49,24 @@ def read_written_csv(
     return spark.read.schema(schema).options(mode="FAILFAST", **options, **_VERBATIM).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True, keep_na_text: bool = False) -> DataFrame:
-    """Read headed UTF-8 CSV as text, under its headers as typed, even if they repeat.
+def read_csv(spark: SparkSession, path: str, keep_na_text: bool = False) -> DataFrame:
+    """Read an export, one file or a folder of files, as text under its headers as typed, even if they repeat.
+
+    Spark's own reader would replace bytes that are not UTF-8, take one kind of line end for a whole file and
+    change those inside quotes. Here LF and CRLF may be mixed, and every cell stays as typed. A task holds one
+    file at a time, so a very large export should be a folder.
 
-    Turn ``multi_line`` off for large files without line breaks in their cells, so Spark can split them.
+    Raises:
+        UnreadableExportError: if a file is not UTF-8, or the files' headers differ.
     """
-    options = {"multiLine": multi_line, **_VERBATIM}
-    headers = [header or "" for header in spark.read.options(**options).csv(path).head() or ()]
+    contents = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).selectExpr("content AS file_bytes")
+    files = open_csv(decode_utf8(contents))
+    readable, headers, other = files.agg(F.bool_and("readable"), F.min("header"), F.max("header")).first()
+    if readable is False or headers != other:
+        raise UnreadableExportError(f"{path} {'has files with different headers' if readable else 'is not UTF-8'}")
     if not headers:
         return spark.range(0).select()
-    numbered = [f"c{position}" for position in range(len(headers))]
-    schema = ", ".join(f"{name} string" for name in numbered)
-    table = spark.read.schema(schema).options(header=True, **options).csv(path)
-    return (table if keep_na_text else null_na_text(table, numbered)).toDF(*headers)
+    lines = files.select(F.explode(F.slice("lines", 2, F.array_size("lines"))).alias("line"))
+    cells = (F.get("cells", position).alias(f"c{position}") for position in range(len(headers)))
+    table = with_column_once(lines, "cells", csv_fields("line")).select(*cells)
+    return (table if keep_na_text else null_na_text(table, table.columns)).toDF(*headers)

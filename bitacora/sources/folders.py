@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora import storage
-from bitacora.operators.columns import pick_columns
+from bitacora.functions.base import quoted
+from bitacora.operators.columns import drop_duplicate_columns, pick_columns, rename_columns
 from bitacora.sources.csv_tables import read_csv
 from bitacora.sources.templates import Template
 
@@ -31,7 +32,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
+
+
+def _with_usual_case(table: DataFrame, template: Template) -> DataFrame:
+    """The table, with the columns whose header is accepted in any case under their usual names."""
+    fields = [field for field in template.fields if field.any_case]
+    unusual = [name for name in table.columns if name not in template.names]
+    renames = {name: field.name for field in fields for name in unusual if field.accepts(name)}
+    return drop_duplicate_columns(rename_columns(table, renames)) if renames else table
 
 
 def read_raw(spark: SparkSession, folder: str, template: Template) -> DataFrame:
@@ -40,7 +49,7 @@ def read_raw(spark: SparkSession, folder: str, template: Template) -> DataFrame:
     An export's typed headers become the raw table's column names; columns it lacks stay absent.
     """
     if has_table(spark, folder, template.table):
-        return read_table(spark, folder, template.table)
+        return _with_usual_case(read_table(spark, folder, template.table), template)
     export_path = storage.join(folder, f"{template.table}.csv")
     if not storage.exists(spark, export_path):
         raise FileNotFoundError(f"{folder} holds neither {template.table}.parquet nor {template.table}.csv")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora import storage
@@ -42,49 +42,96 @@ def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spread(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
 
 
+def _is_plain(key: Column) -> Column:
+    return key.rlike(r"\A(?!__)[ -}]{1,80}\z")
+
+
 def folder_name(key: str) -> Column:
     """A key as the name of its folder: the key itself where every file system can hold that.
 
     An empty, long or accented key is shortened to plain letters and kept apart from others by a hash.
     """
-    is_plain = F.col(key).rlike(r"\A(?!__)[ -}]{1,80}\z")
     hint = F.regexp_replace(folded(F.left(key, F.lit(60))), "[^ -}]", "_")
-    return F.when(is_plain, F.col(key)).otherwise(F.concat_ws("~", hint, F.md5(key)))
+    return F.when(_is_plain(F.col(key)), F.col(key)).otherwise(F.concat_ws("~", hint, F.md5(key)))
+
+
+def _in_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumns({key: folder_name(key) for key in keys} | {"block": F.format_string("%05d", "block")})
+
+
+def _folder_table(path: str) -> str:
+    """Where the keys behind an output's shortened folder names are kept."""
+    return f"{path}_folder_names"
 
 
-def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
-    folders = [*keys, "block"]
-    named = lines.withColumns({key: folder_name(key) for key in keys} | {"block": F.format_string("%05d", "block")})
-    ordered = spread(named, keys[0], "block").sortWithinPartitions(*folders, "row_no")
-    writer = ordered.select(*folders, "line").write.mode("overwrite").options(**_WITHOUT_CHECKSUM_FILES)
+def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str], overwrite: str) -> None:
+    """Write a file per key and block. If a key had to be shortened, also record what its folder stands for."""
+    shortened = F.filter(F.array(*keys), lambda key: ~_is_plain(key))
+    folders, seen = [*keys, "block"], Observation()
+    all_plain = (F.bool_and(_is_plain(F.col(key))).alias(key) for key in keys)
+    dealt = spread(lines, keys[0], "block").observe(seen, *all_plain)
+    ordered = _in_folders(dealt, keys).sortWithinPartitions(*folders, "row_no").select(*folders, "line")
+    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **_WITHOUT_CHECKSUM_FILES)
     writer.partitionBy(*folders).text(path, lineSep="\n")
+    if False in seen.get.values():
+        names = lines.select(F.explode(shortened).alias("key")).distinct().withColumn("folder", folder_name("key"))
+        names.write.mode("append").parquet(_folder_table(path))
 
 
 def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Overwrite ``path`` with a folder per key that holds each ``line`` in the order of ``row_no``.
+    """Overwrite ``path`` as a whole with a folder per key that holds each ``line`` in the order of ``row_no``.
 
     Every block of row numbers is a file of its own, ``<key>=.../block=00000/part-*``, so that a huge
     output is written by many tasks. Ordinary outputs have just that one.
     """
-    _write_blocks(lines.select(*keys, row_block().alias("block"), "row_no", "line"), path, keys)
+    _write_blocks(lines.select(*keys, row_block().alias("block"), "row_no", "line"), path, keys, "static")
+
+
+def _stored_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """Each file's text as ``value``, with the names of its folders; or None if nothing has been written."""
+    if not (storage.exists(spark, path) and storage.has_subfolders(spark, path)):
+        return None
+    schema = ", ".join(f"{name} string" for name in ("value", *keys, "block"))
+    return spark.read.schema(schema).text(path, wholetext=True)
+
+
+def _empty_shrunken_outputs(blocks: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Overwrite with nothing the outputs that are about to be written with fewer blocks than they have.
+
+    Spark replaces only the blocks that it writes. Few outputs are large enough to have a second one.
+    """
+    stored = _stored_files(blocks.sparkSession, path, keys)
+    if stored is None:
+        return
+    coming = _in_folders(blocks, keys)
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    present = stored.select(*keys, "block", F.regexp_replace(file, r"(/[^/]+){2}\z", "").alias("output"))
+    left_over = present.join(coming, list(keys), "left_semi").join(coming, [*keys, "block"], "left_anti")
+    nothing = blocks.sparkSession.createDataFrame([], "line string, block string")
+    for (output,) in left_over.select("output").distinct().toLocalIterator():
+        nothing.write.mode("overwrite").options(partitionOverwriteMode="static").partitionBy("block").text(output)
 
 
 def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Like :func:`write_text_files`, for CSV outputs whose columns differ from key to key.
+    """Overwrite the CSV output of each of the sheets, in blocks like :func:`write_text_files`. Other keys keep theirs.
 
     ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and each record's
     ``line``. Every file starts with its header.
     """
     headers = per_block(sheets).select(*keys, "block", csv_line("header").alias("line"))
     records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
-    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys)
+    _empty_shrunken_outputs(headers.drop("line"), path, keys)
+    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, "dynamic")
 
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """One row per file that the two writers made: its keys' folder names, its ``block`` and its ``text``."""
-    schema = ", ".join(["value string", *(f"{key} string" for key in keys), "block bigint"])
-    if storage.has_subfolders(spark, path):
-        files = spark.read.schema(schema).text(path, wholetext=True)
-    else:
-        files = spark.createDataFrame([], schema)
-    return files.select(*keys, "block", F.col("value").alias("text"))
+    """One row per file that the two writers made: its keys as they were given, its ``block`` and its ``text``."""
+    files = _stored_files(spark, path, keys)
+    if files is None:
+        return spark.createDataFrame([], ", ".join([*(f"{key} string" for key in keys), "block bigint, text string"]))
+    if storage.exists(spark, _folder_table(path)):
+        names = spark.read.parquet(_folder_table(path)).distinct()
+        for key in keys:
+            named = files.join(names.withColumnRenamed("folder", key), key, "left")
+            files = named.withColumn(key, F.coalesce("key", key)).drop("key")
+    return files.selectExpr(*keys, "bigint(block) AS block", "value AS text")

@@ -11,9 +11,11 @@ from bitacora.functions.base import constant
 from bitacora.operators.ordering import category_rank, keep_last
 from bitacora.plans import current, terms, worksheets
 from bitacora.plans.terms import DEVICE
-from bitacora.sources.batch_tables import AppendTable, MergeTable
+from bitacora.sources.batch_tables import MergeTable
+from bitacora.sources.folders import write_table
 from bitacora.sources.templates import WORK_ORDERS
 from bitacora.streaming.flow import Flow, Streams
+from bitacora.streaming.latest import changes_of_latest
 
 # Where each kind of movement leaves a device. At the same moment, a later entry overrides an earlier one.
 STATUS_AFTER = {terms.DISPATCH: "at_service", terms.LOAN: "on_loan", terms.DELIVERY: "delivered"}
@@ -61,22 +63,17 @@ def track_asset_status(streams: Streams, out_dir: str) -> Flow:
     return _updating(totals, DEVICE, "movements", out_dir)
 
 
-def _order_moves(versions: DataFrame, batch_no: int) -> DataFrame:
-    """What a batch changes: each order's version before it is withdrawn, and its newest is counted."""
-    version = F.struct("loaded_at", "row_id", "servicio", "opened", "closed")
-    return (
-        versions.groupBy(*current.ORDER)
-        .agg(F.max(F.when(F.col("batch_no") < batch_no, version)).alias("old"), F.max(version).alias("new"))
-        .selectExpr("site", "stack(2, old, -1L, new, 1L) AS (version, step)")
-        .where("version IS NOT NULL")
-        .selectExpr(
-            "site",
-            "coalesce(version.servicio, '') AS servicio",
-            "version.closed IS NULL AS is_open",
-            "if(version.closed IS NULL, version.opened, NULL) AS open_since",
-            "step AS orders",
-        )
+def _order_moves(updates: DataFrame) -> DataFrame:
+    """What arriving rows change: an order's newest version is counted, and the one that it replaces is withdrawn."""
+    tally = (
+        "struct(site, coalesce(servicio, '') AS servicio, closed IS NULL AS is_open,"
+        " if(closed IS NULL, opened, NULL) AS open_since)"
+    )
+    versions = updates.selectExpr(
+        "to_json(array(site, ot)) AS key", "string(loaded_at) AS arrival", "row_id", f"to_json({tally}) AS value"
     )
+    parsed = F.from_json("value", "site string, servicio string, is_open boolean, open_since date")
+    return changes_of_latest(versions).withColumn("tally", parsed).selectExpr("tally.*", "step AS orders")
 
 
 def _unit_rows(moves: DataFrame) -> DataFrame:
@@ -93,27 +90,25 @@ def _unit_rows(moves: DataFrame) -> DataFrame:
 def count_open_orders(streams: Streams, out_dir: str) -> Flow:
     """Open and closed work orders per site and unit, each order counting only in its current state.
 
-    A batch revises only the units of the orders that it touches, whose earlier versions it looks up in
-    ``order_versions``. A minimum cannot be taken back by arithmetic, so the oldest open order comes from
-    a tally per opening day. A unit that has lost all its orders stays stored with zeros, but is not read.
+    Each order's current version is kept in the query's state, and a batch revises only the units of the orders
+    that it changes. A minimum cannot be taken back by arithmetic, so the oldest open order comes from a tally
+    per opening day. A unit that has lost all its orders stays stored with zeros, but is not read.
     """
     spark = streams[WORK_ORDERS].sparkSession
-    versions = AppendTable(spark, storage.join(out_dir, "order_versions"))
     board = MergeTable(spark, storage.join(out_dir, "board"), partial(keep_last, keys=UNIT, order=["batch_no"]))
 
     def store(batch: DataFrame, batch_no: int) -> None:
+        # Even a batch that the board already holds must run once, to bring the state up to date.
+        moves = write_table(batch, storage.join(out_dir, "last_moves"))
         if board.batch_count() > batch_no:
             return
-        number = F.lit(batch_no).cast("long")
-        arrived = versions.append(current.merge_orders(batch).withColumn("batch_no", number), batch_no)
-        moves = _order_moves(versions.read().join(arrived, current.ORDER, "left_semi"), batch_no)
         if batch_no > 0:
             touched = board.read().join(moves.select(*UNIT).distinct(), UNIT, "left_semi")
             moves = moves.unionByName(touched.select(*UNIT, F.inline("tallies")))
-        board.upsert(_unit_rows(moves).withColumn("batch_no", number))
+        board.upsert(_unit_rows(moves).withColumn("batch_no", F.lit(batch_no).cast("long")))
 
     def read() -> DataFrame:
         return board.read().where("open_orders + closed_orders > 0").drop("tallies", "batch_no")
 
-    updates = current.order_updates(streams[WORK_ORDERS]).drop("identificacion_equipo", "problema", "trabajo")
-    return Flow(spark, out_dir, {"board": updates.writeStream.foreachBatch(store)}, read)
+    moves = _order_moves(current.order_updates(streams[WORK_ORDERS]))
+    return Flow(spark, out_dir, {"board": moves.writeStream.foreachBatch(store)}, read)

@@ -10,13 +10,14 @@ from bitacora.functions.text import normalized, or_empty
 from bitacora.operators.salting import SALT, with_every_salt, with_salt
 from bitacora.plans import quality, worksheets
 from bitacora.plans.terms import CRITICAL, DEVICE
-from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import DELIVERIES, DISPATCHES, Template
 from bitacora.streaming.flow import Flow, Streams
 
 # Spark does not split the skewed joins of a stateful query by itself, so they are salted.
 SALTS = 16
 SALTS_PER_PERIOD = 4
+# Salting rows that are only deduplicated repeats nothing, so there can be many.
+DEDUPLICATION_SALTS = 1024
 
 
 def _appending(out_dir: str, **tables: DataFrame) -> Flow:
@@ -28,38 +29,19 @@ def _appending(out_dir: str, **tables: DataFrame) -> Flow:
     return Flow(spark, out_dir, writers, lambda: spark.read.schema(rows.schema).parquet(paths[name]))
 
 
-def _appending_once_per_key(rows: DataFrame, keys: Sequence[str], out_dir: str, name: str) -> Flow:
-    """A flow that appends one row per key, in the first batch that brings the key.
+def _once_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the first batch that brings the key. The state holds keys only.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines them
-    before the shuffle. The current time is fixed for a batch, even a replayed one, so a key is new if
-    it was first and last seen at the same time.
+    Copies are first dropped per salt, so that a key with very many of them sends few to its own task.
     """
-    row = F.struct(*(column for column in rows.columns if column not in keys))
-    first_sightings = (
-        rows.withColumn("seen", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min(row).alias("row"), (F.min("seen") == F.max("seen")).alias("is_new"))
-        .where("is_new")
-        .select(*keys, "row.*")
-    )
-    table = AppendTable(rows.sparkSession, storage.join(out_dir, name))
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        if table.has(batch_no):
-            # The rows are there, but only running the batch again brings the state up to date.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, batch_no)
-
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(store)
-    return Flow(rows.sparkSession, out_dir, {name: writer}, table.read)
+    salted = with_salt(rows, ["row_id"], DEDUPLICATION_SALTS)
+    return salted.dropDuplicates([*keys, SALT]).dropDuplicates(list(keys)).drop(SALT)
 
 
 def ingest_ledger(streams: Streams, out_dir: str) -> Flow:
     """Clean the event sheets into ``ledger``, and put rows that give no event into ``quarantine``."""
     rejects = quality.find_rejects(quality.screen_rows(streams))
-    return _appending(out_dir, ledger=worksheets.clean_events(streams), quarantine=rejects)
+    return _appending(out_dir, ledger=worksheets.clean_events(streams).drop("absent"), quarantine=rejects)
 
 
 def pass_unique_events(streams: Streams, out_dir: str) -> Flow:
@@ -67,7 +49,7 @@ def pass_unique_events(streams: Streams, out_dir: str) -> Flow:
     events = worksheets.clean_events(streams).selectExpr(
         "site", "id_unico", "date(fecha) AS event_day", "row_id", "serie", "tipo", "reporte", "documento"
     )
-    return _appending_once_per_key(events, ["site", "id_unico"], out_dir, "unique_events")
+    return _appending(out_dir, unique_events=_once_per_key(events, ["site", "id_unico"]))
 
 
 def alert_on_critical(streams: Streams, out_dir: str, plan: DataFrame) -> Flow:
@@ -75,7 +57,7 @@ def alert_on_critical(streams: Streams, out_dir: str, plan: DataFrame) -> Flow:
     critical = plan.where(F.col("categoria") == CRITICAL).select(*DEVICE, "servicio", "proveedor")
     lookup = storage.materialize(with_every_salt(critical, SALTS))
     sent = with_salt(worksheets.clean(streams[DISPATCHES], DISPATCHES), ["row_id"], SALTS)
-    alerts = sent.join(lookup, [*DEVICE, SALT]).select(
+    alerts = _once_per_key(sent.join(lookup, [*DEVICE, SALT]).drop("reporte"), [*DEVICE, "id_unico"]).select(
         *DEVICE,
         "id_unico",
         F.to_date("fecha").alias("sent_on"),
@@ -83,15 +65,16 @@ def alert_on_critical(streams: Streams, out_dir: str, plan: DataFrame) -> Flow:
         "servicio",
         "proveedor",
     )
-    return _appending_once_per_key(alerts, [*DEVICE, "id_unico"], out_dir, "alerts")
+    return _appending(out_dir, alerts=alerts)
 
 
-def pair_returns(streams: Streams, out_dir: str, within_days: int = 90) -> Flow:
+def pair_returns(streams: Streams, out_dir: str, within_days: int = 90, salts: int = SALTS_PER_PERIOD) -> Flow:
     """Append to ``returns`` every dispatch with each delivery of its device up to so many days later.
 
     Both sides stay in the join's state, so it doesn't matter which arrives first. The join key holds a
     period of the calendar and a salt besides the device: a dispatch looks only into the two periods that
-    can answer it, and the events of a placeholder serial are spread over many tasks.
+    can answer it, and the events of a placeholder serial are spread over many tasks. A dispatch is stored
+    once per salt; raise ``salts`` where one serial has most events, before the flow first starts.
     """
 
     def sightings(template: Template, row: str, day: str) -> DataFrame:
@@ -106,8 +89,8 @@ def pair_returns(streams: Streams, out_dir: str, within_days: int = 90) -> Flow:
     )
     returned = sightings(DELIVERIES, "delivery_row_id", "returned_on").withColumn("period", period("returned_on"))
     pairs = (
-        with_every_salt(sent, SALTS_PER_PERIOD)
-        .join(with_salt(returned, ["delivery_row_id"], SALTS_PER_PERIOD), [*DEVICE, "period", SALT])
+        with_every_salt(sent, salts)
+        .join(with_salt(returned, ["delivery_row_id"], salts), [*DEVICE, "period", SALT])
         .withColumn("days_away", F.datediff("returned_on", "sent_on"))
         .where(F.col("days_away").between(0, within_days))
         .select("dispatch_row_id", "delivery_row_id", "serie", "site", "sent_on", "returned_on", "days_away")

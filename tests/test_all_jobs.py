@@ -10,9 +10,11 @@ import pytest
 from bitacora.cli import find_jobs
 from tests.support.frames import assert_same_tables
 from tests.support.landed import land, roughen
+from tests.support.plans import written_plans
 from tests.support.stated import STATEMENTS, Stated
 
 JOBS = {name: job for name, job in find_jobs().items() if name != "finish_run"}
+SLOW_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 class Outcome(NamedTuple):
@@ -20,6 +22,14 @@ class Outcome(NamedTuple):
     plan: str
 
 
+def kinds_of_columns(table):
+    """Each column's type, but for the width of whole numbers, which DuckDB chooses by other rules."""
+    return {
+        field.name: "whole" if pa.types.is_integer(field.type) or field.type == pa.decimal128(38, 0) else field.type
+        for field in table.schema
+    }
+
+
 @pytest.fixture(scope="module", params=["sample", "rough", "empty"])
 def tables_dir(request, small_dir, medium_dir, tmp_path_factory):
     if request.param == "sample":
@@ -29,7 +39,13 @@ def tables_dir(request, small_dir, medium_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, tables_dir):
+def stored_plans(tables_dir):
+    with written_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, tables_dir, stored_plans):
     """Each job's future outcome. They run side by side, as one alone leaves most cores idle."""
 
     def run(job):
@@ -47,9 +63,15 @@ def stated(tables_dir):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
 def test_job_returns_what_its_sql_states(name, outcomes, stated):
-    assert_same_tables(outcomes[name].result().rows, stated.table(name))
+    rows, expected = outcomes[name].result().rows, stated.table(name)
+    assert_same_tables(rows, expected)
+    assert kinds_of_columns(rows) == kinds_of_columns(expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_without_cross_joins_or_row_wise_python(name, outcomes):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", outcomes[name].result().plan)
+    assert not SLOW_STEPS.search(outcomes[name].result().plan)
+
+
+def test_what_jobs_store_on_their_way_needs_neither(outcomes, stored_plans):
+    assert len(stored_plans) > len(outcomes) and not list(filter(SLOW_STEPS.search, stored_plans))

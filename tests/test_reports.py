@@ -1,10 +1,12 @@
 """The reports at the edges of their rules, on a few rows worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from bitacora.jobs import ledger, links, quality, reports
-from tests.support.frames import assert_rows
+from bitacora.jobs import ledger, links, quality, reports, sites, workbooks
+from bitacora.plans.terms import CORRECTIVE, CRITICAL, PREVENTIVE
+from tests.support.frames import assert_rows, bag
 from tests.support.landed import land
+from tests.support.workbooks import index_sheet, sheet_rows
 
 
 def order(ot, opened=None, closed=None, serials="a", complaint=None):
@@ -16,6 +18,10 @@ def on_days(*days, **cells):
     return [{"serie": "a", "fecha": day} | cells for day in days]
 
 
+def repairs_on(*days, serials="a"):
+    return [order(f"{serials} {day}", closed=str(day), serials=serials) for day in days]
+
+
 def test_a_gap_of_thirty_days_continues_an_episode(spark, data_dir):
     closings = ["1/1/2025", "1/1/2025", "31/1/2025 23:00", "3/3/2025"]
     land(data_dir, ot2025_raw=[order(1, closed=day) for day in closings])
@@ -106,3 +112,170 @@ def test_rejected_rows_are_quarantined_with_all_their_cells(spark, data_dir, out
     quality.rejected_rows(spark, land(data_dir, ae_raw=[*rows, *on_days("1/1/2025")]), out_dir)
     stored = spark.read.parquet(str(out_dir / "quarantine")).select("reason", "cells.numero", "cells.serie")
     assert_rows(stored, [(reason, reason, serial) for reason, (serial, _) in cases.items()])
+
+
+def test_a_repair_is_charged_to_the_latest_visit_one_to_thirty_days_before(spark, data_dir):
+    plan = [{"serie": "a", "proveedor": "p"}, {"serie": "b"}]
+    visits = on_days("1/1/2025", "1/3/2025", "1/5/2025", "1/7/2025", "5/7/2025", tipo=PREVENTIVE)
+    repairs = repairs_on("31/1/2025", "1/4/2025", "1/5/2025", "6/7/2025", "7/7/2025")
+    land(data_dir, pmp_im_raw=plan, hdv_im_raw=visits, ot2025_raw=repairs)
+    rates = reports.failures_after_preventive(spark, data_dir)
+    assert_rows(rates, [("", "P", 1, 5, 2, 0.4), ("", "", 1, 0, 0, None)])
+
+
+def test_a_risk_is_followed_up_for_180_days_either_way_without_its_own_day(spark, data_dir):
+    day = date(2024, 7, 1)
+    repairs = repairs_on(*(day + timedelta(offset) for offset in (-181, -180, 0, 1, 1, 180, 181)))
+    risks = [*on_days("1/7/2024", criticidad=" alta"), *on_days("1/7/2024", serie="b"), *on_days("1/7/2024", serie=" ")]
+    land(data_dir, amfe_raw=risks, ot2025_raw=[*repairs, *repairs_on("1/1/2030", serials="b")])
+    found = reports.risk_followup(spark, data_dir).drop("row_id", "site", "serie", "assessed_on", "estado")
+    assert_rows(found, [("ALTA", 1, 2, date(2024, 7, 2)), (None, 0, 0, date(2030, 1, 1))])
+
+
+def test_a_spike_needs_five_failures_and_more_than_three_times_the_year_before(spark, data_dir):
+    months = {"a": {(2019, 1): 20, (2020, 1): 5}, "b": {(2019, 1): 19, (2020, 1): 5}, "c": {(2019, 1): 9, (2020, 2): 4}}
+    repairs = [
+        row
+        for serial in months
+        for month, count in months[serial].items()
+        for row in repairs_on(*(date(*month, day + 1) for day in range(count)), serials=serial)
+    ]
+    land(data_dir, catastro_raw=[{"serie": serial, "modelo": serial} for serial in months], ot2025_raw=repairs)
+    assert_rows(
+        reports.failure_spikes(spark, data_dir).select("modelo", "failures", "baseline", "spike"),
+        [("A", 5, 20 / 12, False), ("B", 5, 19 / 12, True), ("C", 4, 0.0, False)],
+    )
+
+
+def test_gaps_between_failures_stay_within_a_device_and_the_period(spark, data_dir):
+    inventory = [{"serie": serial, "marca": brand} for serial, brand in zip("abcd", ["m ", "M", "m", None])]
+    of_a = repairs_on("31/12/2018", "1/1/2019", "1/1/2019", "2/1/2019", "4/1/2019", "8/1/2019")
+    of_b = repairs_on("18/12/2025", "31/12/2025", "1/1/2026", serials="b unknown")
+    models = reports.model_reliability(spark, land(data_dir, catastro_raw=inventory, ot2025_raw=[*of_a, *of_b]))
+    assert_rows(models, [("M", "", 3, 2, 6, 5.0, 3.0), ("", "", 1, 0, 0, None, None)])
+
+
+def test_a_failure_on_the_day_of_a_move_is_charged_to_the_last_unit_of_that_day(spark, data_dir):
+    places = {"1/12/2025": "uci", "11/12/2025 8:00": "passed", "11/12/2025 9:00": None, "21/12/2025": "UCI"}
+    surveys = [row for day, unit in places.items() for row in on_days(day, recinto_sector=unit)]
+    repairs = repairs_on("30/11/2025", "10/12/2025", "11/12/2025", "11/12/2025", "31/12/2025", "1/1/2026")
+    rates = reports.unit_failure_rates(spark, land(data_dir, catastro_raw=surveys, ot2025_raw=repairs))
+    assert_rows(rates, [("h1", "UCI", 1, 21, 2, 730 / 21), ("h1", "", 1, 10, 1, 36.5)])
+
+
+def test_only_a_preventive_visit_in_the_year_is_evidence(spark, data_dir):
+    plan = [{"serie": serial, "estado": state} for serial, state in zip("abcd", ["realizado", "REALIZADO", "x", None])]
+    visits = [
+        *on_days("1/1/2025", "2/1/2025", tipo=PREVENTIVE),
+        *on_days("31/12/2024", serie="b", tipo=PREVENTIVE),
+        *on_days("1/6/2025", serie="b", tipo=CORRECTIVE),
+        *on_days("31/12/2025", serie="c", tipo=PREVENTIVE),
+    ]
+    compliance = reports.plan_compliance(spark, land(data_dir, pmp_im_raw=plan, hdv_im_raw=visits))
+    assert_rows(compliance.drop("categoria"), [("h1", "", 4, 2, 2, 1, 0.5)])
+
+
+def land_two_devices(data_dir):
+    return land(
+        data_dir,
+        catastro_raw=[{"serie": "a"}, {"serie": "idle"}],
+        pmp2025_raw=[{"serie": "a", "categoria": "EC", "situacion_lpf": "hecho"}],
+        hdv_im_raw=on_days("31/12/2024 23:00", tipo=PREVENTIVE) * 2 + on_days("1/1/2025", serie=None),
+        ot2025_raw=repairs_on("1/1/2025 1:00", serials="a b"),
+        ae_raw=on_days("1/1/2025 1:00", numero="0"),
+        amfe_raw=[*on_days("1/1/2025", criticidad="baja"), *on_days("1/1/2025", "1/1/2020", criticidad="alta")],
+    )
+
+
+def test_the_overview_counts_distinct_events_and_keeps_idle_devices(spark, data_dir):
+    overview = reports.asset_overview(spark, land_two_devices(data_dir))
+    busy = ("A", CRITICAL, "HECHO", 3, 1, datetime(2025, 1, 1, 1), datetime(2024, 12, 31, 23), 3, "ALTA")
+    idle = ("IDLE", None, None, 0, 0, None, None, 0, None)
+    assert_rows(overview.drop("site", "equipo", "marca", "modelo", "recinto_sector"), [busy, idle])
+
+
+def test_a_timeline_counts_calendar_days_and_breaks_ties_by_key(spark, data_dir):
+    timeline = ledger.asset_timeline(spark, land_two_devices(data_dir)).where("serie = 'A'")
+    assert_rows(
+        timeline.select("event_no", "tipo", "copies", "previous_tipo", "days_since_previous"),
+        [(1, PREVENTIVE, 2, None, None), (2, "ENTREGA", 1, PREVENTIVE, 1), (3, "ORDEN DE TRABAJO", 1, "ENTREGA", 0)],
+    )
+
+
+def test_events_add_up_from_grain_to_grain_but_devices_do_not(spark, data_dir):
+    december, january, both = (0, 0, 0, 0, 2, 0, 0, 1), (1, 0, 0, 2, 0, 0, 1, 2), (1, 0, 0, 2, 2, 0, 1, 2)
+    expected = [
+        ("month", "h1", 2024, 12, *december),
+        ("month", "h1", 2025, 1, *january),
+        ("year", "h1", 2024, None, *december),
+        ("year", "h1", 2025, None, *january),
+        ("site", "h1", None, None, *both),
+        ("all", None, None, None, *both),
+    ]
+    assert_rows(ledger.activity_rollup(spark, land_two_devices(data_dir)), expected)
+
+
+def test_reports_give_the_same_from_a_stored_ledger_without_its_sources(spark, data_dir, out_dir, tmp_path):
+    ledger.equipment_ledger(spark, land_two_devices(data_dir), out_dir)
+    stored = ledger.activity_rollup(spark, tmp_path / "nothing", stored_ledger=out_dir / "ledger")
+    assert bag(stored) == bag(ledger.activity_rollup(spark, data_dir))
+    compliance = reports.plan_compliance(spark, data_dir, 2024, stored_ledger=out_dir / "ledger")
+    assert_rows(compliance.select("evidenced"), [(1,)])
+
+
+def test_repeats_conflict_if_time_narrative_or_typed_document_differ(spark, data_dir):
+    rows = [
+        *on_days("1/1/2025", "2025-01-01", "2/1/2025", "2/1/2025 8:00", "3/1/2025", "4/1/2025", "5/1/2025", numero="d"),
+        *on_days("3/1/2025", numero="D"),
+        *on_days("4/1/2025", numero="d", observacion=" "),
+        *on_days("5/1/2025", numero="d", site="h2"),
+    ]
+    collisions = quality.key_collisions(spark, land(data_dir, ae_raw=rows))
+    variants = {1: 1, 2: 2, 3: 2, 4: 2}
+    assert_rows(collisions, [("h1", f"2025-01-0{day}_A_D_ENTREGA", 2, 1, n, n > 1) for day, n in variants.items()])
+
+
+def test_dates_are_graded_by_the_format_that_reads_them(spark, data_dir):
+    unread = [None, "NA", " ", "ayer", "31/2/2025"]
+    read = ["1/13/2024", "12/11/2024", "11/11/2024", "13/11/2024", "2024-02-03", "2025-06-01 23:59", "2025-06-02"]
+    graded = quality.date_quality(spark, land(data_dir, cs_raw=on_days(*unread, *read)))
+    assert_rows(graded, [("cs_raw", "h1", 12, 3, 2, 7, 1, 1, 1)])
+
+
+def test_an_exact_header_wins_over_an_earlier_respelled_one(spark, data_dir):
+    header = ["serie ", None, "SERIE", "Fecha", "OBSERVACION"]
+    land(data_dir, online_rows=[{"sheet": "AE", "row_no": 1, "cells": header}])
+    expected = [
+        ("N°", True, "absent", None, 0, True),
+        ("FECHA", True, "respelled", 4, 1, True),
+        ("SERIE", True, "exact", 3, 2, False),
+        ("OBSERVACIÓN", False, "absent", None, 0, False),
+    ]
+    assert_rows(sites.header_check(spark, data_dir).drop("site", "sheet"), expected)
+
+
+def test_of_equally_common_errors_the_first_seen_lead(spark, data_dir):
+    reasons = ["z", "y", "x", "w", "first: v ", "u", "second: v"]
+    sheets = [(f"eq{n}", reason) for n, reason in enumerate(reasons)]
+    land(data_dir, sheet_rows=sheet_rows("h1", index_sheet(*dict(sheets)), *sheets))
+    expected = [(1, "v", 2, 11), *((n + 2, f"Error inesperado - {reasons[n]}", 1, n + 7) for n in range(4))]
+    assert_rows(workbooks.top_errors(spark, data_dir).drop("workbook"), expected)
+
+
+def test_every_outcome_of_the_order_audit(spark, data_dir):
+    day, earlier = date(2025, 1, 5), date(2025, 1, 4)
+    orders = [order(ot, closed="5/1/2025", serials="a a unvisited") for ot in (1, 2, 3)]
+    orders += [order(4), order(5, closed="5/1/2025", serials="b"), order(6)]
+    citing = {"ot 1 ": ["4/1/2025", "5/1/2025"], "OT 2": ["4/1/2025"], "OT3": ["5/1/2025"]}
+    citing |= dict.fromkeys(["OT 03", "OT 4", "OT 5"], ["5/1/2025"])
+    visits = [row for document, days in citing.items() for row in on_days(*days, documento=document)]
+    expected = [
+        ("1", earlier, day, "agree"),
+        ("2", earlier, day, "date_differs"),
+        ("3", None, day, "not_cited"),
+        ("03", day, None, "no_order"),
+        ("4", day, None, "still_open"),
+        ("5", day, day, "other_device"),
+    ]
+    audit = quality.work_order_audit(spark, land(data_dir, ot2025_raw=orders, hdv_im_raw=visits))
+    assert_rows(audit, [("h1", "A", *row) for row in expected])

@@ -8,8 +8,10 @@ from datetime import datetime
 import pytest
 
 from bitacora.functions.text import NA_TEXT
-from bitacora.jobs import sites, worksheets
+from bitacora.jobs import quality, sites, streams, worksheets
 from bitacora.operators import grids
+from bitacora.plans import snapshot
+from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import RISKS, TEMPLATES, WORK_ORDERS
 from tests.support.frames import assert_rows, bag, part_files, read_output, records
 from tests.support.landed import csv_text, land, read_rows, upload
@@ -107,6 +109,47 @@ def test_a_refresh_keeps_site_names_and_row_numbers_and_reports_skipped_sheets(s
     assert report == {"ae_raw": "ok", "cs_raw": "failed", "ap_raw": "empty"}
 
 
+def test_a_second_refresh_replaces_only_the_sheets_that_it_lands(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 4)
+    shrinking = "a+b c/ñ%"
+    long_sheet = {1: DELIVERY_HEADER, **{row_no: ["1", "5/3/2024", "old"] for row_no in (2, 5, 9)}}
+    names = [shrinking, "x y=+", "b", "c"]
+    land(data_dir, online_rows=[row for site in names for row in online(site, "AE", long_sheet)])
+    sites.online_refresh(spark, data_dir, out_dir)
+
+    short_sheet = {1: DELIVERY_HEADER, 2: ["2", "5/3/2024", "new"]}
+    second = [*online(shrinking, "AE", short_sheet), *online("x y=+", "AE", short_sheet), *online("b", "AE", {0: None})]
+    events = sites.online_refresh(spark, land(data_dir, online_rows=second), out_dir)
+    assert_rows(events.select("site", "serie"), [(shrinking, "NEW"), ("x y=+", "NEW")])
+    for folder in (out_dir / "raw", out_dir / "processed"):
+        files = {site.name: (len(part_files(site)), len(read_output(site)[1])) for site in folder.glob("site=*")}
+        assert files.pop("site=b") == files.pop("site=c") == (3, 3) and list(files.values()) == [(1, 1)] * 2
+
+
+def test_an_unreadable_or_absent_upload_leaves_its_earlier_output(spark, data_dir, out_dir):
+    first = [upload(f"{site}/pmp_im_raw.csv", "SERIE\nold\n") for site in "abc"]
+    # The file that is not UTF-8 is made up for the test.
+    second = [upload("a/pmp_im_raw.csv", "SERIE\nnew\n"), upload("b/pmp_im_raw.csv", b"\xf1")]
+    for uploads in (first, second):
+        sites.run_site_folders(spark, land(data_dir, source_files=uploads), out_dir)
+    assert [row[0] for row in read_output(out_dir / "processed")[1]] == ["NEW", "OLD", "OLD"]
+
+
+def test_any_sheet_is_read_under_its_own_headers(spark, data_dir, out_dir):
+    notes = {1: ["title"], 2: ["x", "", "x"], 3: ["NA", None], 5: [" a", "b", "c", "d"]}
+    others = [*online("a", "notas", notes), *online("b", "Notas", {2: ["x"]}), *online("c", "AE", notes)]
+    land(data_dir, online_rows=[*online("a", "Notas", notes), *others])
+
+    cells = sites.own_header_sheets(spark, data_dir, out_dir, sheets=["Notas"], header_row=2)
+    headers, rows = ["x", "", "x", ""], {3: ["NA", "", "", ""], 5: notes[5]}
+    assert_rows(cells, [("a", "Notas", row, n + 1, headers[n], rows[row][n]) for row in rows for n in range(4)])
+    report = [["a", "Notas", "ok", "2"], ["b", "Notas", "empty", "0"], ["c", "Notas", "missing", "0"]]
+    assert sorted(read_output(out_dir / "sheets_read")[1]) == report
+
+    table = snapshot.site_sheet(spark.read.parquet(str(data_dir / "online_rows.parquet")), "a", "Notas", header_row=2)
+    assert table.columns == ["row_no", *headers] and sorted(table.collect()) == [(row, *rows[row]) for row in rows]
+
+
 def test_spreadsheets_downloaded_as_files_can_be_refreshed(spark, data_dir):
     (data_dir / "norte.xlsx").write_bytes(xlsx_file(("AE", {1: DELIVERY_HEADER, 2: ["1", "5/3/2024", "a"]})))
     events = sites.online_refresh(spark, data_dir)
@@ -168,6 +211,44 @@ def test_real_folders_land_as_tables_that_the_other_jobs_read(spark, data_dir, o
     assert events == [{"site": "sur", "fecha": datetime(2024, 3, 5), "serie": serial} for serial in "BA"]
 
 
+def deliveries_of(site, serials, month=6):
+    content = csv_text(DELIVERY_HEADER, *(["1", "5/3/24", serial] for serial in serials))
+    return upload(f"{site}/ae_raw.csv", content, datetime(2025, month, 1))
+
+
+def test_landing_and_streaming_again_gives_each_event_once_under_its_first_id(spark, data_dir, out_dir, tmp_path):
+    def ledger_after(*uploads):
+        sites.land_site_folders(spark, land(data_dir, source_files=uploads), out_dir)
+        return bag(streams.stream_ledger_ingest(spark, out_dir, tmp_path / "stream"), "site", "serie", "row_id")
+
+    first = ledger_after(deliveries_of("a", "xx"), deliveries_of("c", "w"))
+    second = ledger_after(deliveries_of("a", "yxx", 7), deliveries_of("b", "z", 1), deliveries_of("c", "w", 7))
+    assert first < second and len({row_id for *_, row_id in second}) == 5
+    assert sorted(row[:2] for row in second.elements()) == [("a", "X"), ("a", "X"), ("a", "Y"), ("b", "Z"), ("c", "W")]
+
+
+def test_a_stopped_landing_is_completed_by_the_next(spark, data_dir, out_dir, monkeypatch):
+    append = AppendTable.append
+
+    def stop_before_listing_files(table, *arguments):
+        if table.path.endswith("landed_files"):
+            raise OSError("stopped with the rows appended")
+        return append(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AppendTable, "append", stop_before_listing_files)
+        sites.land_site_folders(spark, land(data_dir, source_files=[deliveries_of("a", "x")]), out_dir)
+    sites.land_site_folders(spark, land(data_dir, source_files=[deliveries_of(site, "x") for site in "ab"]), out_dir)
+    assert sorted(row["site"] for row in read_rows(out_dir, "ae_raw")) == ["a", "b"]
+
+
+def test_landing_remembers_which_columns_a_file_lacked(spark, data_dir, out_dir):
+    files = [upload("a/amfe_raw.csv", "Serie\nx\n"), upload("b/amfe_raw.csv", "Serie,Fecha\ny,\n")]
+    sites.land_site_folders(spark, land(data_dir, source_files=files), out_dir)
+    assert_rows(worksheets.risk_register(spark, out_dir).select("serie", "id_unico"), [("X", None)])
+    assert_rows(quality.rejected_rows(spark, out_dir).select("site", "reason"), [("b", "no_date")])
+
+
 def test_the_scan_of_all_sites_files_agrees_with_pythons_reader(spark, medium_dir, data_dir, out_dir):
     uploads = [*read_rows(medium_dir, "source_files"), upload("x/ot2025_raw.csv", b"OT\n\xf1\n")]
     files = {row["file_path"]: row["file_bytes"] for row in uploads if row["file_path"].endswith("/ot2025_raw.csv")}

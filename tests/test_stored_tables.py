@@ -10,6 +10,7 @@ import pytest
 from bitacora import storage
 from bitacora.jobs import upserts
 from bitacora.operators.ordering import keep_last
+from bitacora.sources import batch_tables
 from bitacora.sources.batch_tables import AppendTable, MergeTable
 from tests.support.frames import assert_rows, assert_same_tables, frame
 from tests.support.landed import land
@@ -69,10 +70,12 @@ def test_merging_survives_stops_replays_and_late_batches(spark, out_dir, monkeyp
 
 
 @pytest.mark.parametrize("name", ["ledger_upsert", "inventory_upsert", "work_order_upsert", "plan_upsert"])
-def test_cutting_and_repeating_batches_changes_nothing(spark, small_dir, out_dir, name):
+def test_cutting_and_repeating_batches_changes_nothing(spark, small_dir, out_dir, monkeypatch, name):
+    monkeypatch.setattr(batch_tables, "SMALL_TABLE_BYTES", 0)
     job = getattr(upserts, name)
     job(spark, small_dir, out_dir, batches=3)
     assert_same_tables(job(spark, small_dir, out_dir, batches=1).toArrow(), Stated(small_dir).table(name))
+    assert any(out_dir.rglob("*-changes"))
 
 
 def test_a_late_old_survey_loses_but_a_late_order_row_wins(spark, tmp_path, out_dir):

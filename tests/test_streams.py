@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 
 from bitacora.jobs import streams, workbooks
+from bitacora.sources import batch_tables
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import DELIVERIES, PLANS, WORK_ORDERS
 from bitacora.streaming import boards
@@ -29,7 +30,10 @@ def forget_last_commits(out_dir):
 
 @pytest.fixture(scope="module")
 def resumed(spark, small_dir, tmp_path_factory):
-    """Per job: its folder, its result after the later half of the rows, and that after the earlier half too."""
+    """Per job: its folder, its result after the later half of the rows, and that after the earlier half too.
+
+    The boards take their batches as sets of changes, as large ones do.
+    """
     folders = {name: tmp_path_factory.mktemp(name) for name in JOBS}
 
     def halves(table):
@@ -50,7 +54,8 @@ def resumed(spark, small_dir, tmp_path_factory):
             results.append(getattr(streams, name)(spark, data_dir, out_dir).toArrow())
         return out_dir, *results
 
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(batch_tables, "SMALL_TABLE_BYTES", 0)
         return {name: pool.submit(run, name) for name in JOBS}
 
 
@@ -113,6 +118,8 @@ def test_a_running_board_follows_orders_that_close_move_and_reopen(spark, data_d
         assert board_after(3, "1", "overtaken", "1/1/2025") == [("UCI", 1, 1, date(2025, 1, 2))]
         assert board_after(5, "2", None, None) == [("", 1, 0, None), ("UCI", 0, 1, None)]
         assert board_after(6, "1", None, "1/1/2025") == [("", 2, 0, date(2025, 1, 1))]
+        [state] = [progress for progress in query.recentProgress if progress.numInputRows][-1].stateOperators
+        assert (state.numRowsTotal, state.numRowsUpdated) == (2, 1)
     finally:
         query.stop()
 

@@ -1,6 +1,7 @@
 """From one-sheet-per-device workbooks to a history."""
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
@@ -13,7 +14,8 @@ from bitacora.plans.workbook_sheets import Conventions
 from bitacora.sources.batch_tables import MergeTable
 from bitacora.sources.folders import UPLOADS_SCHEMA
 from tests.support.frames import assert_rows, assert_same_tables, frame, part_files, read_output
-from tests.support.landed import land, read_rows
+from tests.support.landed import land, read_rows, upload
+from tests.support.plans import written_plans
 from tests.support.stated import Stated
 from tests.support.workbooks import HEADER, device_sheet, index_sheet, sheet_rows, xlsx_file
 
@@ -108,6 +110,67 @@ def test_a_mended_workbook_loses_its_error_report(spark, data_dir, out_dir):
     assert part_files(out_dir / "error_reports") == []
 
 
+def test_a_report_is_returned_under_its_workbooks_real_name(spark, data_dir):
+    names = ["Ñuñoa", "x" * 200, "plain"]
+    land(data_dir, sheet_rows=[row for name in names for row in sheet_rows(name, index_sheet("a"))])
+    assert_rows(steps.error_report_sink(spark, data_dir).select("workbook"), zip(names))
+
+
+def test_every_listing_of_a_code_is_matched_with_its_sheet(spark, data_dir):
+    land(data_dir, sheet_rows=sheet_rows("h1", index_sheet("a", "A"), device_sheet("a", "visit")))
+    assert_rows(steps.match_asset_sheets(spark, data_dir).select("index_row", "serie"), [(7, "S7"), (8, "S8")])
+    assert_rows(workbooks.workbook_history(spark, data_dir).select("index_row", "serie"), [(7, "S7")])
+
+
+def test_a_history_run_reads_the_cells_three_times_and_explodes_none(spark, small_dir):
+    with written_plans() as plans:
+        workbooks.workbook_history(spark, small_dir)
+    assert len(re.findall("ReadSchema: .*[<,]cells:", "\n".join(plans))) == 3
+    assert not re.search(r"explode\(cells", "\n".join(plans))
+
+
+def test_one_run_under_another_index_name_gives_history_errors_and_closing_report(spark, data_dir, out_dir):
+    index = ("Lista 1", index_sheet("a", "b", "0", "b")[1])
+    rows = sheet_rows("h1", index, device_sheet("a", "x", "y")) + sheet_rows("h2", index_sheet("a"))
+    land(data_dir, sheet_rows=rows)
+    report = workbooks.workbook_run_report(spark, data_dir, out_dir, index_sheet="LISTA1")
+    totals = ["history_rows", "accepted_ids", "rejected_ids", "errors"]
+    expected = [
+        ("h1", "status", 1, "ok", None),
+        *(("h1", "summary", n + 1, totals[n], amount) for n, amount in enumerate([2, 1, 2, 2])),
+        ("h1", "rejected_id", 1, "0", None),
+        ("h1", "rejected_id", 2, "b", None),
+        ("h1", "common_error", 1, "Hoja no encontrada", 2),
+        ("h2", "status", 1, "no_index", None),
+        *(("h2", "summary", n + 1, name, 0) for n, name in enumerate(totals)),
+    ]
+    assert_rows(report, expected)
+    assert len(read_output(out_dir / "hdv_processed")[1]) == 2 and len(part_files(out_dir / "error_reports")) == 1
+
+
+def test_each_valid_upload_is_compared_with_the_valid_one_before(spark, data_dir):
+    def version(path, month, *visits):
+        rows = {row: [day, None, "x", text, None, document] for row, (day, text, document) in enumerate(visits, 9)}
+        return upload(path, xlsx_file(index_sheet("eq"), ("eq", {8: HEADER, **rows})), datetime(2025, month, 1))
+
+    later = [("5/3/2024 10:30", "same", None), ("2024-03-05", "same", "ignored"), ("5/3/2024", "edited", "7")]
+    uploads = [
+        version("a/z.xlsx", 1, ("5/3/2024", "same", None), ("5/3/2024", "edited", None), ("5/3/2024", "lost", "1")),
+        upload("a/broken.xlsx", b"made up for the test", datetime(2025, 2, 1)),
+        version("a/b.xlsx", 3, *later, ("5/3/2024", "new", None)),
+        version("a/c.xlsx", 3, *later, ("5/3/2024", "new", None)),
+        version("b/only.xlsx", 4, *later),
+    ]
+    changes = workbooks.workbook_changes(spark, land(data_dir, source_files=uploads))
+    visit = ("a", "a/b.xlsx", "a/z.xlsx", "EQ", date(2024, 3, 5))
+    expected = [
+        (*visit, "edited", "changed", PREVENTIVE, PREVENTIVE, None, "7", "S7", "S7"),
+        (*visit, "lost", "removed", PREVENTIVE, None, "1", None, "S7", None),
+        (*visit, "new", "added", None, PREVENTIVE, None, None, None, "S7"),
+    ]
+    assert_rows(changes, expected)
+
+
 def test_every_way_for_an_index_to_be_unusable_is_named(spark, data_dir):
     name = index_sheet()[0]
     books = {
@@ -179,3 +242,15 @@ def test_a_site_keeps_the_history_of_its_newest_valid_upload(spark, out_dir, mon
     apply(*later, ("d/1.xlsx", 1, telling("d1")), ("b/2.xlsx", 2, telling("b2")))
     assert_rows(stored.read().select("site", "reporte"), [("a", "a2"), ("b", "b2"), ("d", "d1")])
     assert_rows(stored.refused().select("workbook", "status"), [("b/3.xlsx", "no_index")])
+
+
+def test_known_uploads_are_not_decoded_again_and_superseded_runs_are_not_read(spark, out_dir):
+    stored = workbooks.SiteHistories(spark, out_dir)
+    books = {month: xlsx_file(index_sheet("eq"), device_sheet("eq", str(month))) for month in (1, 2)}
+    files = [(f"a/{month}.xlsx", datetime(2025, month, 1), book) for month, book in books.items()]
+    for count in (1, 2):
+        stored.apply(frame(spark, UPLOADS_SCHEMA, files[:count]))
+    with written_plans() as plans:
+        stored.apply(frame(spark, UPLOADS_SCHEMA, files))
+    assert plans == [] and not any("history/0000000000" in file for file in stored.read().inputFiles())
+    assert_rows(stored.read().select("reporte"), [("2",)])

@@ -104,6 +104,40 @@ def test_a_run_accounts_for_every_source_and_can_be_repeated(spark, data_dir, ou
         assert len(read_output(out_dir / "ae_processed")[1]) == 3
 
 
+def test_an_export_that_is_not_utf8_counts_as_missing(spark, data_dir, out_dir):
+    # The wrong encoding is made up for the test.
+    (data_dir / "pmp_im_raw.csv").write_bytes("SERIE\nAÑ1\n".encode("latin-1"))
+    assert bag(jobs.run_all(spark, data_dir, out_dir), "status", "rows_in") == {("missing", 0): 9}
+    assert bag(jobs.tolerant_load(spark, data_dir), "status") == {("missing",): 9}
+    assert not list(out_dir.glob("*_processed"))
+
+
+def test_mixed_line_ends_lose_no_record_and_quoted_ones_stay(spark, data_dir):
+    text = 'SERIE,FECHA,ACTIVIDAD\r\na,5/3/2024,one\nb,5/3/2024,"two\r\nlines"\r\nc,5/3/2024,three\r\n'
+    (data_dir / "hdv_im_raw.csv").write_bytes(text.encode())
+    history = jobs.high_index_history(spark, data_dir).select("serie", "reporte")
+    assert_rows(history, [("A", "one"), ("B", "two\r\nlines"), ("C", "three")])
+    assert_rows(jobs.run_all(spark, data_dir).where("status = 'ok'"), [("hdv_im_raw", "ok", 3, 3)])
+
+
+def test_a_landed_risk_register_may_spell_its_descriptive_columns_in_any_case(spark, data_dir):
+    table = spark.sql("SELECT 'a' AS serie, '5/3/2024' AS fecha, 'Alta' AS CRITICIDAD, 'abierto' AS Estado")
+    table.write.parquet(str(data_dir / "amfe_raw.parquet"))
+    assert_rows(jobs.risk_register(spark, data_dir), [("Alta", MARCH_5, "A", "abierto", "A_2024-03-05")])
+
+
+def test_dates_are_guessed_only_on_request(spark, data_dir):
+    def rows(template):
+        return [{template.raw_name("serie"): "a", template.raw_name("fecha"): day} for day in ("5 mar 2024", "ayer")]
+
+    land(data_dir, **{template.table: rows(template) for template in templates.DATED_SHEETS})
+    for guess in (False, True):
+        report = jobs.run_all(spark, data_dir, guess_dates=guess).where("status = 'ok' AND source != 'catastro_raw'")
+        assert bag(report, "rows_out") == {(int(guess),): 6}
+        inventory = jobs.asset_inventory(spark, data_dir, guess_dates=guess)
+        assert_rows(inventory.select("fecha"), [(MARCH_5 if guess else None,), (None,)])
+
+
 class Stop(BaseException):
     """Stands for the end of the process."""
 
@@ -135,7 +169,7 @@ def test_a_source_whose_tasks_fail_stops_no_other(spark, data_dir, out_dir, monk
     land(data_dir, catastro_raw=[{"serie": "a"}], pmp_im_raw=[{"serie": "a"}])
     monkeypatch.setattr(jobs, "write_csv", write_failing)
     report = jobs.run_all(spark, data_dir, out_dir).where("status != 'empty'")
-    assert_rows(report.select("source", "status", "rows_out"), [("catastro_raw", "failed", 0), ("pmp_im_raw", "ok", 1)])
+    assert_rows(report, [("catastro_raw", "failed", 1, 0), ("pmp_im_raw", "ok", 1, 1)])
 
 
 def test_a_new_run_does_not_trust_an_earlier_runs_outputs(spark, data_dir, out_dir):
