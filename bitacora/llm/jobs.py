@@ -9,9 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitacora import storage
 from bitacora.llm import importance, languages, licenses, line_dedup, mixing, pieces, range_join, scoring, simhash
 from bitacora.llm.fingerprints import as_hex
+from bitacora.sources.folders import read_table
+from bitacora.storage import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
@@ -21,11 +22,6 @@ PIECE_MODEL = "piece_bpe_32k.model"
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(storage.join(data_dir, f"{name}.parquet"))
-
-
 def piece_codec(spark: SparkSession, model_file: str | None = None) -> pieces.PieceCodec:
     """The codec for a model file: by default the production vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return pieces.PieceCodec(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
@@ -43,13 +39,13 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three lines or fifty words that occur earlier, and the lines that went."""
-    cut = line_dedup.with_removed_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    cut = line_dedup.with_removed_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Every document's SimHash in hex, and the least id among its near copies and theirs."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir), shingle_words, max_distance)
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
     return groups.withColumn("fingerprint", as_hex(F.array("fingerprint")))
 
 
@@ -60,7 +56,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
     base = F.filter("matches", lambda match: match["phrase"].isin(*BASE_PHRASES))
-    return licenses.with_licenses(read_table(spark, data_dir)).select(
+    return licenses.with_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -80,7 +76,7 @@ def quality_selection(
     ``share`` of the documents are kept: by default the share of good labels, or all if there are no labels. The
     target is learned from ``max_examples`` good documents at most, picked by hash, so that their ids can be broadcast.
     """
-    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     is_good = F.col("quality") == 1
     examples = labels.where(is_good).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
     log_ratios = importance.learn_log_ratios(docs.join(F.broadcast(examples), "doc_id", "left_semi"), docs)
@@ -93,7 +89,8 @@ def source_mix(
     spark: SparkSession, data_dir: str, share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS
 ) -> DataFrame:
     """How many of every document's words the mix takes, beside its source's size and target."""
-    lots = storage.materialize(mixing.with_lots(read_table(spark, data_dir)).select("doc_id", "source", "size", "lot"))
+    docs = read_table(spark, data_dir, "documents")
+    lots = materialize(mixing.with_lots(docs).select("doc_id", "source", "size", "lot"))
     plan = mixing.plan_mixes(lots, mixing.cycled_weights(SOURCE_WEIGHTS), [share], max_repeats)
     return mixing.with_copies(lots, plan, share).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
@@ -102,17 +99,17 @@ def source_mix(
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and number of spans, learned from two thirds of them. The others are held out."""
-    docs = read_table(spark, data_dir).withColumn("held_out", _in_fold(1, 3))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
     identified = languages.with_languages(docs, languages.learn_languages(docs.where(~F.col("held_out"))))
     return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))
 
 
 def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, with whether they decode to its text and agree with SentencePiece."""
-    docs = read_table(spark, data_dir).select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.with_pieces(docs, piece_codec(spark, model_file)).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models learned from six sevenths of them. The others are held out."""
-    return scoring.score_texts(read_table(spark, data_dir), training=~_in_fold(2, 7))
+    return scoring.score_texts(read_table(spark, data_dir, "documents"), training=~_in_fold(2, 7))

@@ -74,7 +74,8 @@ def _send_to_cells(points: DataFrame, pivots: dict[int, np.ndarray], min_cosine:
                     yield some.append_column("nearest", pa.array(homes)).append_column("pivots", cells)
 
     carried = points.select("node", "copies", "vector")
-    routed = carried.mapInArrow(send, f"{carried.schema.toDDL()}, nearest long, pivots array<long>")
+    # Stored, so that a task that is repeated on another machine cannot round its way to another home.
+    routed = materialize(carried.mapInArrow(send, f"{carried.schema.toDDL()}, nearest long, pivots array<long>"))
     cell = F.shiftleft(F.size("vector").cast("long"), 32) + F.col("pivot")
     home = F.col("pivot") == F.col("nearest")
     return routed.withColumn("pivot", F.explode("pivots")).select(

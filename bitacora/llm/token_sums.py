@@ -17,6 +17,8 @@ from bitacora.llm.batches import labelled_slices, map_texts, run_sums, struct_of
 from bitacora.storage import materialize
 
 COMMON_TOKENS = 250_000
+# Longer tokens are never broadcast, so that the bound on their number also bounds their bytes.
+LONGEST_COMMON_TOKEN = 128
 
 
 class Tokenization(NamedTuple):
@@ -54,10 +56,10 @@ def count_tokens(docs: DataFrame, tokenization: Tokenization, training: Column)
 
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """The tokens that occur most, ``limit`` at most. A histogram of the logarithm of the counts gives the cut."""
-    level = F.floor(8 * F.log2("occurrences"))
-    histogram = sorted(table.groupBy(level).count().collect(), reverse=True)
+    short, level = table.where(F.octet_length("token") <= LONGEST_COMMON_TOKEN), F.floor(8 * F.log2("occurrences"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = [row[0] for row, total in zip(histogram, np.cumsum([row[1] for row in histogram])) if total <= limit]
-    return table.where(level.isin(fitting)).select("token", "value", (F.col("count") > 0).alias("known")).toArrow()
+    return short.where(level.isin(fitting)).select("token", "value", (F.col("count") > 0).alias("known")).toArrow()
 
 
 def _common_sums(values: TokenValues, limit: int) -> Column:

@@ -8,6 +8,7 @@ import pytest
 
 from bitacora.llm import jobs
 from bitacora.llm.languages import best_spans, keep_identified, learn_languages, with_languages
+from bitacora.sources.folders import read_table
 from tests.llm import samples
 from tests.llm.samples import documents, prose
 from tests.support.frames import assert_rows, bag, records
@@ -95,6 +96,6 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_di
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in held_out]) >= 0.97
 
     spoiled = "if(crc32(string(doc_id)) % 3 = 1, 'xx', lang) AS lang"
-    docs = jobs.read_table(spark, medium_dir).selectExpr("doc_id", "text", spoiled)
+    docs = read_table(spark, medium_dir, "documents").selectExpr("doc_id", "text", spoiled)
     docs.repartition(5).write.parquet(str(data_dir / "documents.parquet"))
     assert bag(jobs.language_report(spark, data_dir)) == bag(report)
