@@ -115,7 +115,8 @@ def _cut(docs: DataFrame, rule: LongRun, fields: list[str]) -> DataFrame:
         "text": F.when(numbers.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remainder)),
         "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
     }
-    joined = docs.join(repeats, document_key() == F.col(name)["doc"], "left")
+    # The repeats grow with the corpus, so they are never broadcast; a hash join spares the texts a sort.
+    joined = docs.join(repeats.hint("shuffle_hash"), document_key() == F.col(name)["doc"], "left")
     return with_fields(joined, F.struct(*(results[field].alias(field) for field in fields))).drop(name)
 
 
