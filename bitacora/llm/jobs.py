@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora.llm import importance, languages, licenses, line_dedup, mixing, pieces, range_join, scoring, simhash
-from bitacora.llm.fingerprints import as_hex
+from bitacora.llm.fingerprints import as_hex, with_fingerprints
 from bitacora.sources.folders import read_table
 from bitacora.storage import materialize
 
@@ -32,6 +32,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's packed MinHash fingerprint."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
     """Every embedding's number of near copies, its group, and whether it is the one of the group to keep."""
     return range_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)

@@ -240,8 +240,11 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penalty:
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3) -> DataFrame:
     """The rows whose language is determined with at least this score, with that language as their ``lang``.
 
-    The default lets a text in two or three languages pass. No other column changes.
+    The default lets a text in two or three languages pass. No other column changes. If no language was learned,
+    there is nothing to judge by: only the texts without letters go, and ``lang`` stays as it is.
     """
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     packed = docs.select("text", F.struct(*map(as_column, docs.columns)).alias("row"))
     known = with_languages(packed, profiles).where((F.size("spans") > 0) & (F.col("score") >= min_score))
     return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")

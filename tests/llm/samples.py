@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.frames import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ÉCOLE İß K x y 🦜", "a\x00b\x1cc\x85d", "Two\x0bWORDS\x0c"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "ÉCOLE İß \u212a\xa0x\u2003y 🦜", "a\x00b\x1cc\x85d", "Two\x0bWORDS\x0c"]
 # Names that the operators use for results or for their own work, and some that need quoting.
 CLASHING_NAMES = [
     "doc", "row", "key", "size", "lot", "label", "Score", "fingerprint", "weight", "root", "node", "count", "col",

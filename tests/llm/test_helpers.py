@@ -17,7 +17,7 @@ from bitacora.llm.tiles import in_tiles
 from tests.llm import samples
 from tests.support.frames import bag, frame, records
 
-TEXTS = st.lists(st.text(" \t\n\x0b\x1caBÉ ", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.text(" \t\n\x0b\x1caBÉ\xa0", max_size=12), min_size=1, max_size=6)
 
 
 @given(TEXTS, st.integers(1, 4))

@@ -66,7 +66,7 @@ def test_a_very_long_text_is_judged_to_its_end(spark, profiles):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_nothing(spark, profiles):
-    found = identify(spark, profiles, [None, "", " \n", "12 + 3 🦜 ́", "αβγ δεζ"])
+    found = identify(spark, profiles, [None, "", " \n", "12 + 3 🦜 \u0301", "αβγ δεζ"])
     assert [(row["lang_pred"], row["score"]) for row in found] == [("und", 0)] * 4 + [("aa", 0)]
 
 
@@ -81,8 +81,9 @@ def test_rejected_rows_go_and_the_others_get_their_language(spark, profiles):
 
 
 def test_without_labels_nothing_is_determined(spark, profiles):
-    docs = documents(spark, [(1, "some text")])
-    assert_rows(with_languages(docs, learn_languages(docs)).select("lang_pred"), [("und",)])
+    docs = documents(spark, [(1, "some text"), (2, "123")])
+    assert_rows(with_languages(docs, learn_languages(docs)).select("lang_pred"), [("und",)] * 2)
+    assert_rows(keep_identified(docs, learn_languages(docs)).select("doc_id", "lang"), [(1, None)])
     assert_rows(with_languages(documents(spark, []), profiles), [])
     with pytest.raises(ValueError):
         learn_languages(documents(spark, [(n, "a", str(n)) for n in range(3)]), max_languages=2)

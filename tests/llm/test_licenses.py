@@ -36,7 +36,7 @@ def test_the_report_finds_every_place_of_the_base_phrases(spark, medium_dir, dat
     chance = random.Random(5)
     bits = ["Under the", "MIT", "license", "CC", "by", "nc", "cc_BY", "Apache License,", "version", "2", "2.0", "é"]
     jumbled = [chance.choice([" ", "-", "\n"]).join(chance.choices(bits, k=300)) for _ in range(60)]
-    edges = ["cc by nc", "by nc", "mit license", "cc by", "cc by nc ", f"{prose(0, 200_000)} {'cc by nc ' * 20_000}"]
+    edges = ["cc by nc", "by nc", "mit license", "cc by", "cc by nc\xa0", f"{prose(0, 200_000)} {'cc by nc ' * 20_000}"]
     texts = [*ODD_TEXTS, *jumbled, *edges, *(row["text"] for row in samples.stored_rows(medium_dir))]
     documents(spark, enumerate(texts)).write.parquet(str(data_dir / "documents.parquet"))
 
