@@ -15,7 +15,7 @@ from bitacora.sources.folders import read_table, write_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, set every ``lang``, and drop those that have none.
 
-    Null texts, texts without letters and texts in no learned language go. If no document is labelled, all do.
+    Null texts and texts without letters go. So do texts in no learned language, unless no document is labelled.
     """
     return languages.keep_identified(docs, languages.learn_languages(docs))
 
