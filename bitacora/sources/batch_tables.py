@@ -15,6 +15,10 @@ SMALL_TABLE_BYTES = 16 << 20
 MAX_CHANGE_SETS = 64
 
 
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
+
 class _BatchFolders:
     """The finished folders of one table."""
 
@@ -25,9 +29,13 @@ class _BatchFolders:
     def _finished(self) -> list[str]:
         return storage.finished_children(self.spark, self.path)
 
+    def _is_finished(self, name: str) -> bool:
+        return storage.finished_record(self.spark, storage.join(self.path, name)) is not None
+
     def batch_count(self) -> int:
-        """How many batches the table has taken."""
-        return len(self._finished())
+        """How many batches the table has taken, even if the folders of old ones have been removed."""
+        finished = self._finished()
+        return _number(finished[-1]) + 1 if finished else 0
 
     def _write(self, df: DataFrame, name: str) -> None:
         folder = storage.join(self.path, name)
@@ -46,7 +54,7 @@ class AppendTable(_BatchFolders):
 
     def has(self, batch_no: int) -> bool:
         """Whether a batch of that number has been added."""
-        return storage.finished_record(self.spark, storage.join(self.path, f"{batch_no:010d}")) is not None
+        return self._is_finished(f"{batch_no:010d}")
 
     def append(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Add the batch, unless one of that number is already there, and return it as stored."""
@@ -81,12 +89,20 @@ class MergeTable(_BatchFolders):
         super().__init__(spark, path)
         self.merge = merge
         self.small_bytes = SMALL_TABLE_BYTES if small_bytes is None else small_bytes
+        self._live: list[str] = []
 
-    @staticmethod
-    def _live(finished: list[str]) -> list[str]:
-        """The last full copy and the changes after it."""
-        copies = [index for index, name in enumerate(finished) if name.endswith("-full")]
-        return finished[copies[-1] :] if copies else []
+    def _is_out_of_date(self) -> bool:
+        last = self._live[-1]
+        following = (f"{_number(last) + 1:010d}-{kind}" for kind in ("full", "changes"))
+        return not self._is_finished(last) or any(map(self._is_finished, following))
+
+    def _finished(self) -> list[str]:
+        """The last full copy and the changes after it. All folders are listed only if another writer has added one."""
+        if not self._live or self._is_out_of_date():
+            finished = super()._finished()
+            last_copy = max((index for index, name in enumerate(finished) if name.endswith("-full")), default=0)
+            self._live = finished[last_copy:]
+        return self._live
 
     def _rewrite_is_due(self, live: list[str]) -> bool:
         full, *changes = (storage.size_in_bytes(self.spark, storage.join(self.path, name)) for name in live)
@@ -94,23 +110,24 @@ class MergeTable(_BatchFolders):
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch into the table, wholly or not at all."""
-        finished = self._finished()
-        live = self._live(finished)
+        live = self._finished()
         if not live:
             rows, kind = batch, "full"
         elif self._rewrite_is_due(live):
             rows, kind = batch.unionByName(self._read(live)), "full"
         else:
             rows, kind = batch, "changes"
-        self._write(self.merge(rows), f"{len(finished):010d}-{kind}")
+        name = f"{self.batch_count():010d}-{kind}"
+        self._write(self.merge(rows), name)
+        self._live = [name] if kind == "full" else [*live, name]
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = self._live(self._finished())
+        live = self._finished()
         return self.merge(self._read(live)) if len(live) > 1 else self._read(live)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for whoever looks after retention."""
-        finished = self._finished()
-        live = set(self._live(finished))
+        finished = storage.finished_children(self.spark, self.path)
+        live = set(self._finished())
         return [storage.join(self.path, name) for name in finished if name not in live]

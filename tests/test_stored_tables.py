@@ -69,6 +69,17 @@ def test_merging_survives_stops_replays_and_late_batches(spark, out_dir, monkeyp
     assert table.superseded() and needed.isdisjoint(Path(folder).name for folder in table.superseded())
 
 
+def test_a_table_lists_its_folders_again_only_when_another_writer_has_added_one(spark, out_dir, monkeypatch):
+    writer, reader = MergeTable(spark, out_dir, newest), MergeTable(spark, out_dir, newest)
+    writer.upsert(frame(spark, SCHEMA, [("a", 1)]))
+    assert_rows(reader.read(), [("a", 1)])
+    with monkeypatch.context() as patch:
+        patch.delattr(storage, "finished_children")
+        writer.upsert(frame(spark, SCHEMA, [("a", 2)]))
+        assert_rows(writer.read(), [("a", 2)])
+    assert_rows(reader.read(), [("a", 2)])
+
+
 @pytest.mark.parametrize("name", ["ledger_upsert", "inventory_upsert", "work_order_upsert", "plan_upsert"])
 def test_cutting_and_repeating_batches_changes_nothing(spark, small_dir, out_dir, monkeypatch, name):
     monkeypatch.setattr(batch_tables, "SMALL_TABLE_BYTES", 0)
