@@ -2,11 +2,13 @@
 
 Nodes may be of any orderable type; a struct of site and serial keeps the sites apart. Every pass is
 stored on the shared storage, so plans stay short and a lost executor costs part of one pass at most.
+The joins are salted, as most nodes may hang on one root.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.operators.salting import lookup
 from bitacora.storage import materialize, materialize_checking
 
 
@@ -14,20 +16,16 @@ def forest_roots(links: DataFrame) -> DataFrame:
     """``(node, root, depth)`` for every ``(node, parent)`` link of a forest.
 
     A node has one parent at most and there are no cycles. Each pass lets a node adopt its ancestor's
-    ancestor, so a chain of n links takes about log2(n) passes. The first pass reads the links twice.
+    ancestor, so a chain of n links takes about log2(n) passes. The first pass reads the links several times.
     """
     reach, unfinished = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS arrived"), True
     while unfinished:
         onward = reach.selectExpr("node AS root", "struct(root, depth, arrived) AS onward")
-        advanced = (
-            reach.where("NOT arrived")
-            .join(onward, "root", "left")
-            .selectExpr(
-                "node",
-                "coalesce(onward.root, root) AS root",
-                "depth + coalesce(onward.depth, 0) AS depth",
-                "coalesce(onward.arrived, true) AS arrived",
-            )
+        advanced = lookup(reach.where("NOT arrived"), onward, ["root"], ["node"]).selectExpr(
+            "node",
+            "coalesce(onward.root, root) AS root",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "coalesce(onward.arrived, true) AS arrived",
         )
         reach, unfinished = materialize_checking(reach.where("arrived").unionByName(advanced), ~F.col("arrived"))
     return reach.drop("arrived")
@@ -40,8 +38,8 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 def _relabel(df: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their roots, where they have one."""
-    lookup = roots.selectExpr(f"node AS {name}", "root AS _root")
-    return df.join(lookup, name, "left").withColumn(name, F.coalesce("_root", name)).drop("_root")
+    found = lookup(df, roots.selectExpr(f"node AS {name}", "root AS _root"), [name], df.columns)
+    return found.withColumn(name, F.coalesce("_root", name)).drop("_root")
 
 
 def with_components(nodes: DataFrame, name: str, edges: DataFrame) -> DataFrame:
