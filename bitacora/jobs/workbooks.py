@@ -145,7 +145,7 @@ def workbook_run_report(
     index_sheet: str = USUAL.index_sheet,
     guess_dates: bool = False,
 ) -> DataFrame:
-    """Write the history and its reports, and close with ``closing_report``: counts, rejected ids and commonest errors."""
+    """Write the history, its reports and a ``closing_report`` of counts, rejected ids and commonest errors."""
     out_dir = storage.output_folder(spark, out_dir)
     workbooks = Workbooks(Tables(spark, data_dir).sheet_rows, Conventions(index_sheet), guess_dates)
     run = process_workbooks(workbooks, out_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bitacora.functions.cells import cell_at, position_of
-from bitacora.functions.text import is_na_text, null_na, or_empty
+from bitacora.functions.text import NA_TEXT, null_na, or_empty
 
 ROWS_PER_BLOCK = 50_000
 COLUMNS_PER_STRIP = 64
@@ -104,7 +104,7 @@ def with_filled_cells(grid: DataFrame) -> DataFrame:
     cells = F.reverse(F.slice("cells", F.col("strip") * COLUMNS_PER_STRIP + 1, COLUMNS_PER_STRIP))
 
     def with_bit(bits: Column, cell: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(is_na_text(cell).eqNullSafe(False).cast("long"))
+        return F.shiftleft(bits, 1).bitwiseOR(cell.isin(*NA_TEXT).eqNullSafe(False).cast("long"))
 
     strips = grid.withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
     return strips.withColumn("filled", F.aggregate(cells, F.lit(0).cast("long"), with_bit))

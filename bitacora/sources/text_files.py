@@ -95,14 +95,11 @@ def _stored_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFr
     return spark.read.schema(schema).text(path, wholetext=True)
 
 
-def _empty_shrunken_outputs(blocks: DataFrame, path: str, keys: Sequence[str]) -> None:
+def _empty_shrunken_outputs(stored: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> None:
     """Overwrite with nothing the outputs that are about to be written with fewer blocks than they have.
 
     Spark replaces only the blocks that it writes. Few outputs are large enough to have a second one.
     """
-    stored = _stored_files(blocks.sparkSession, path, keys)
-    if stored is None:
-        return
     coming = _in_folders(blocks, keys)
     file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     present = stored.select(*keys, "block", F.regexp_replace(file, r"(/[^/]+){2}\z", "").alias("output"))
@@ -120,8 +117,12 @@ def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequenc
     """
     headers = per_block(sheets).select(*keys, "block", csv_line("header").alias("line"))
     records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
-    _empty_shrunken_outputs(headers.drop("line"), path, keys)
-    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, "dynamic")
+    stored = _stored_files(sheets.sparkSession, path, keys)
+    if stored is not None:
+        _empty_shrunken_outputs(stored, headers.drop("line"), keys)
+    # Replacing folder by folder costs a rename for each, which a first run can do without.
+    overwrite = "static" if stored is None else "dynamic"
+    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, overwrite)
 
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
