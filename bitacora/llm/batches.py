@@ -1,7 +1,7 @@
 """Working on batches of texts with NumPy and Arrow inside tasks.
 
-Texts reach Python as UTF-8 bytes, null as the empty text. Spark's batches are cut again into slices of a few
-megabytes, so a task's memory depends on the slice size and on the longest text, not on the partition.
+Texts reach Python as UTF-8 bytes, null as the empty text. Spark's batches are cut again into slices of about a
+megabyte, so a task's memory depends on the slice size and on the longest text, not on the partition.
 """
 
 import string
@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora.functions.base import ColumnOrName
 from bitacora.llm.frames import WHITE_SPACE, or_empty
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 SPACE = ord(" ")
 # 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
 GOLDEN, MIX_1, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -28,7 +29,14 @@ _LOWER_AND_SPACES = bytes.maketrans(
 
 
 def text_bytes(text: ColumnOrName) -> Column:
-    """The text as tasks receive it."""
+    """The text as tasks receive it.
+
+    Spark's batches of 64 MB are held several times outside the heap, so a session that has not chosen a size for
+    them is given a smaller one. No result depends on it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return or_empty(text).cast("binary")
 
 
@@ -39,13 +47,21 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
     return (texts[start:stop] for start, stop in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay as large as it got."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], returns: str, text: ColumnOrName, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that a function computes, slice by slice, from the texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([function(part) for part in slices(texts, slice_bytes)])
+        _release_memory()
+        return results
 
     # The results are repeatable. The mark only keeps Spark from running the function again for a later filter.
     return F.arrow_udf(apply, returns).asNondeterministic()(text_bytes(text))
@@ -56,6 +72,7 @@ def labelled_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> It
     for label in batch["label"].unique():
         for part in slices(batch["text"].filter(pc.equal(batch["label"], label)), slice_bytes):
             yield label.as_py(), part
+    _release_memory()
 
 
 def count_features(

@@ -63,7 +63,7 @@ _BUCKETS = 1 << BUCKET_BITS
 # 2**32 divided by the golden ratio, for multiplicative hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
 # Bytes of text times languages that are scored at once.
-_SCORED_AT_ONCE = 16 << 20
+_SCORED_AT_ONCE = 8 << 20
 
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64(), "lang": pa.string()})
 _RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})

@@ -81,6 +81,11 @@ class PieceModel:
             raise ValueError("user-defined or unused pieces, and spaces not marked as a prefix, are not supported")
         return model
 
+    @property
+    def encodes_words_apart(self) -> bool:
+        """Whether cutting a text at a space between two words, and dropping the space, leaves its ids the same."""
+        return self.adds_prefix and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+
     def _normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.trims_spaces:

@@ -1,6 +1,7 @@
 """Encoding texts as SentencePiece ids with the ``tokenizers`` library, and decoding them again. Nothing is shuffled."""
 
 import os
+import re
 import zlib
 from pathlib import Path
 
@@ -10,18 +11,39 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bitacora.functions.base import ColumnOrName, as_column
-from bitacora.llm.batches import map_texts, struct_of
+from bitacora.llm.batches import bounds_of, map_texts, struct_of
 from bitacora.llm.frames import with_fields
 from bitacora.llm.piece_models import MARKER, PieceModel
 
 _IDS = pa.list_(pa.int32())
-_SLICE_BYTES = 1 << 20
+# The tokenizer needs over a hundred bytes per character, so it is given a long text a few passages at a time.
+_PASSAGE_CHARACTERS, _PASSAGES_AT_ONCE = 2000, 64
+_WORD_GAP = re.compile("(?<=[!-~]) (?=[!-~])")
 # Texts on which rebuilt tokenizers tend to go wrong: runs of spaces, special pieces as text, and rare characters.
 _PROBES = ["", " ", "Two  spaces ", f"a{' ' * 37}b", "\tline\r\nbreak\n", "<s>x</s> <unk>", "naïve 日本語 🦜\U000e0041"]
 
 
+def _passages(text: str) -> list[str]:
+    """The text cut at single spaces between ASCII characters, which no normalizer changes, without those spaces."""
+    passages, start = [], 0
+    while gap := _WORD_GAP.search(text, start + _PASSAGE_CHARACTERS):
+        passages.append(text[start : gap.start()])
+        start = gap.end()
+    return [*passages, text[start:]]
+
+
+def _encode(tokenizer: Tokenizer, texts: list[list[str]]) -> pa.ListArray:
+    """The ids of each text, which is given as its passages."""
+    passages = [passage for text in texts for passage in text]
+    batches = (passages[start : start + _PASSAGES_AT_ONCE] for start in range(0, len(passages), _PASSAGES_AT_ONCE))
+    encoded = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
+    ids = pa.concat_arrays([pa.array([encoding.ids for encoding in batch], _IDS) for batch in encoded])
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds_of([len(text) for text in texts])), ids.values)
+
+
 def _decode(ids: pa.ListArray, surfaces: pa.Array, openings: pa.Array) -> list[str | None]:
     """Join the ids' bytes. The first piece that shows is taken from ``openings``, without the marker added to it."""
     flat, bounds = ids.flatten(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
@@ -52,6 +74,7 @@ class PieceCodec:
             surface[1:] if drops_marker and piece.text.startswith(MARKER) else surface
             for piece, surface in zip(model.pieces, surfaces)
         ]
+        self._cuts_texts = model.encodes_words_apart
         self._encoders = spark.sparkContext.broadcast((tokenizer, original))
         self._surfaces = spark.sparkContext.broadcast((pa.array(surfaces), pa.array(openings)))
 
@@ -67,18 +90,17 @@ class PieceCodec:
         """
         if min(threads, parity_every) < 1:
             raise ValueError("threads and parity_every must be at least 1")
-        encoders, surfaces = self._encoders, self._surfaces
+        encoders, surfaces, cuts_texts = self._encoders, self._surfaces, self._cuts_texts
 
         def encode_slice(raw: pa.Array) -> pa.Array:
             os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
             (tokenizer, original), contents = encoders.value, raw.to_pylist()
             texts = [content.decode(errors="replace") for content in contents]
-            rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = _encode(tokenizer, [_passages(text) if cuts_texts else [text] for text in texts])
             parity = [
-                None if zlib.crc32(content) % parity_every else original.encode(text) == row
-                for content, text, row in zip(contents, texts, rows)
+                None if zlib.crc32(content) % parity_every else np.array_equal(original.encode(text), row.values)
+                for content, text, row in zip(contents, texts, ids)
             ]
-            ids = pa.array(rows, _IDS)
             return struct_of(
                 token_ids=ids,
                 n_tokens=pc.list_value_length(ids).cast(pa.int64()),
@@ -87,7 +109,7 @@ class PieceCodec:
             )
 
         returns = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-        return map_texts(encode_slice, returns, text, _SLICE_BYTES)
+        return map_texts(encode_slice, returns, text)
 
     def decode(self, token_ids: ColumnOrName) -> Column:
         """The text that an array of ids stands for.

@@ -48,9 +48,9 @@ def simhash(text: ColumnOrName, shingle_words: int = 4) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         words = Words(texts)
         firsts, stops, owners = words.shingles(shingle_words)
-        spans = zip(words.offsets[firsts].tolist(), (words.offsets[stops] - 1).tolist())
+        spans = zip(words.offsets[firsts].data, (words.offsets[stops] - 1).data)
         digest, spaced = xxhash.xxh64_intdigest, words.spaced
-        hashes = np.array([digest(spaced[start:stop], HASH_SEED) for start, stop in spans], "<u8")
+        hashes = np.fromiter((digest(spaced[start:stop], HASH_SEED) for start, stop in spans), "<u8", len(firsts))
 
         # Votes are counted per value of each byte, and only then spread over that value's bits.
         value_bits = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)

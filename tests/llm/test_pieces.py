@@ -89,6 +89,7 @@ def test_other_models_and_normalizers_agree_too(spark, tmp_path, kind, options):
     codec = PieceCodec(spark, tmp_path / "model")
     original = sentencepiece.SentencePieceProcessor(str(tmp_path / "model"))
     texts = ["".join(random.Random(seed).choices(BITS, k=seed % 14)) for seed in range(500)]
+    texts.append(" ".join(texts) if kind == BPE else "ab  a " * 1000)
     found = records(with_pieces(documents(spark, enumerate(texts)), codec))
     assert {row["text"]: row["token_ids"] for row in found} == dict(zip(texts, original.encode(texts)))
     ids = original.encode([text for text in texts if "▁" not in text])
