@@ -88,38 +88,28 @@ def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
 
 
 def _stored_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
-    """Each file's text as ``value``, with the names of its folders; or None if nothing has been written."""
+    """Each file's ``content``, with the names of its folders; or None if nothing has been written."""
     if not (storage.exists(spark, path) and storage.has_subfolders(spark, path)):
         return None
-    schema = ", ".join(f"{name} string" for name in ("value", *keys, "block"))
-    return spark.read.schema(schema).text(path, wholetext=True)
-
-
-def _empty_shrunken_outputs(stored: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> None:
-    """Overwrite with nothing the outputs that are about to be written with fewer blocks than they have.
-
-    Spark replaces only the blocks that it writes. Few outputs are large enough to have a second one.
-    """
-    coming = _in_folders(blocks, keys)
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    present = stored.select(*keys, "block", F.regexp_replace(file, r"(/[^/]+){2}\z", "").alias("output"))
-    left_over = present.join(coming, list(keys), "left_semi").join(coming, [*keys, "block"], "left_anti")
-    nothing = blocks.sparkSession.createDataFrame([], "line string, block string")
-    for (output,) in left_over.select("output").distinct().toLocalIterator():
-        nothing.write.mode("overwrite").options(partitionOverwriteMode="static").partitionBy("block").text(output)
+    folders = ", ".join(f"{name} string" for name in (*keys, "block"))
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {folders}"
+    return spark.read.format("binaryFile").schema(schema).load(path)
 
 
 def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Overwrite the CSV output of each of the sheets, in blocks like :func:`write_text_files`. Other keys keep theirs.
 
     ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and each record's
-    ``line``. Every file starts with its header.
+    ``line``. Every file starts with its header. A block that a sheet no longer fills is overwritten with the
+    header alone, so none of its old records stays.
     """
-    headers = per_block(sheets).select(*keys, "block", csv_line("header").alias("line"))
-    records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
-    stored = _stored_files(sheets.sparkSession, path, keys)
+    blocks, stored = per_block(sheets).select(*keys, "block", "header"), _stored_files(sheets.sparkSession, path, keys)
     if stored is not None:
-        _empty_shrunken_outputs(stored, headers.drop("line"), keys)
+        earlier = storage.materialize(stored.select(F.array(*keys).alias("folders"), F.col("block").cast("long")))
+        rewritten = sheets.join(earlier, F.array(*map(folder_name, keys)) == F.col("folders"))
+        blocks = blocks.union(rewritten.select(*blocks.columns)).distinct()
+    headers = blocks.select(*keys, "block", csv_line("header").alias("line"))
+    records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
     # Replacing folder by folder costs a rename for each, which a first run can do without.
     overwrite = "static" if stored is None else "dynamic"
     _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, overwrite)
@@ -135,4 +125,4 @@ def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> Data
         for key in keys:
             named = files.join(names.withColumnRenamed("folder", key), key, "left")
             files = named.withColumn(key, F.coalesce("key", key)).drop("key")
-    return files.selectExpr(*keys, "bigint(block) AS block", "value AS text")
+    return files.selectExpr(*keys, "bigint(block) AS block", "string(content) AS text")

@@ -122,8 +122,8 @@ def test_a_second_refresh_replaces_only_the_sheets_that_it_lands(spark, data_dir
     events = sites.online_refresh(spark, land(data_dir, online_rows=second), out_dir)
     assert_rows(events.select("site", "serie"), [(shrinking, "NEW"), ("x y=+", "NEW")])
     for folder in (out_dir / "raw", out_dir / "processed"):
-        files = {site.name: (len(part_files(site)), len(read_output(site)[1])) for site in folder.glob("site=*")}
-        assert files.pop("site=b") == files.pop("site=c") == (3, 3) and list(files.values()) == [(1, 1)] * 2
+        sizes = {site.name: len(read_output(site)[1]) for site in folder.glob("site=*")}
+        assert sizes.pop("site=b") == sizes.pop("site=c") == 3 and list(sizes.values()) == [1, 1]
 
 
 def test_an_unreadable_or_absent_upload_leaves_its_earlier_output(spark, data_dir, out_dir):
