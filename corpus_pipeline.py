@@ -7,9 +7,9 @@ included, and an empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitacora import storage
 from bitacora.llm import jobs, languages, line_dedup, mixing, pieces, simhash
-from bitacora.sources.folders import read_table, write_table
+from bitacora.sources.folders import read_table, table_path
+from bitacora.storage import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +58,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again, and return the last.
 
-    With ``out_dir``, each stage overwrites the folder of its name there. Otherwise the tables lie in the shared
-    folder and last as long as the application.
+    With ``out_dir``, each stage is kept there as ``<name>.parquet``, which must not exist yet. Otherwise the tables
+    lie in the shared folder and last as long as the application.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
-        docs = write_table(result, storage.join(out_dir, name)) if out_dir else storage.materialize(result)
+        if out_dir:
+            result.write.parquet(table_path(out_dir, name))
+        docs = read_table(spark, out_dir, name) if out_dir else materialize(result)
     return docs
