@@ -139,7 +139,7 @@ def link_fingerprints(
     """Edges ``(a, b)`` that connect the same values of ``fingerprint`` as all links of ``max_distance`` bits do.
 
     By default there are as many ``parts`` as give each a threshold of 1. Fewer parts shuffle more and compare less:
-    for 4 bits, two parts make 187 copies and a fortieth of the comparisons, which suits billions of documents.
+    for 4 bits, two parts make 188 copies and a hundredth of the comparisons, which suits billions of documents.
     """
     codes = anchor_codes(max_distance, max_distance // 2 + 1 if parts is None else parts)
     partitions = partition_count(fingerprints.sparkSession)
