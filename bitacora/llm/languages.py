@@ -237,11 +237,11 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penalty:
     return with_fields(docs, map_texts(identify, _RESULT_DDL, "text", slice_bytes))
 
 
-def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.65) -> DataFrame:
     """The rows whose language is determined with at least this score, with that language as their ``lang``.
 
-    The default lets a text in two or three languages pass. No other column changes. If no language was learned,
-    there is nothing to judge by: only the texts without letters go, and ``lang`` stays as it is.
+    The default rejects texts that are over a third in other languages, or too short to tell. No other column changes.
+    If no language was learned, there is nothing to judge by: only texts without letters go, and ``lang`` stays.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -72,6 +72,7 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_nothin
 
 def test_rejected_rows_go_and_the_others_get_their_language(spark, profiles):
     rows = [(None, speak("bb", 9), "xx")] * 2 + [(1, None), (2, "123"), (3, "αβγ δεζ"), (4, "ж")]
+    rows.append((5, f"{speak('aa', 50)} {speak('bb', 50)}"))
     table = samples.with_clashing_columns(documents(spark, rows))
     kept = keep_identified(table, profiles)
     assert_rows(kept.select("doc_id", "lang"), [(None, "bb"), (None, "bb"), (4, "cc")])
