@@ -14,6 +14,8 @@ from bitacora.functions.text import or_empty
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
+_CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -21,6 +23,16 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(lines: ColumnOrName) -> Column:
+    """Whether whole lines that begin with a record leave a quoted field open."""
+    return ~as_column(lines).rlike(rf"\A(?:{_CLOSED_RECORD})*+\z")
+
+
+def first_record_length(lines: ColumnOrName) -> Column:
+    """How many characters the first record has with its line end, or zero if its quotes stay open."""
+    return F.length(F.regexp_extract(lines, rf"\A{_CLOSED_RECORD}", 0))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -26,7 +26,8 @@ from bitacora.operators.columns import (
 from bitacora.plans.worksheets import clean, output_headers
 from bitacora.session import run_together
 from bitacora.sources import templates
-from bitacora.sources.csv_tables import UnreadableExportError, read_written_csv, write_csv
+from bitacora.sources.csv_blocks import UnreadableExportError
+from bitacora.sources.csv_tables import read_written_csv, write_csv
 from bitacora.sources.folders import read_raw
 from bitacora.sources.templates import TEMPLATES, Template
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from bitacora.functions.csv_text import csv_fields
 from bitacora.operators.cleaning import null_na_text, with_column_once
-from bitacora.sources.text_files import decode_utf8, open_csv
+from bitacora.sources.csv_blocks import RUN, UnreadableExportError, read_record_blocks
+from bitacora.storage import materialize
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file with line breaks inside quotes cannot be split for reading, so files are kept modest.
@@ -23,10 +24,6 @@ _VERBATIM = {
 }
 
 
-class UnreadableExportError(ValueError):
-    """An export cannot be read as one table of text."""
-
-
 def write_csv(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), timestamp_format: str = TIMESTAMP_FORMAT
 ) -> None:
@@ -53,20 +50,26 @@ def read_csv(spark: SparkSession, path: str, keep_na_text: bool = False) -> Data
     """Read an export, one file or a folder of files, as text under its headers as typed, even if they repeat.
 
     Spark's own reader would replace bytes that are not UTF-8, take one kind of line end for a whole file and
-    change those inside quotes. Here LF and CRLF may be mixed, and every cell stays as typed. A task holds one
-    file at a time, so a very large export should be a folder.
+    change those inside quotes. Here LF and CRLF may be mixed, and every cell stays as typed. A large file is
+    read by many tasks.
 
     Raises:
         UnreadableExportError: if a file is not UTF-8, or the files' headers differ.
     """
-    contents = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).selectExpr("content AS file_bytes")
-    files = open_csv(decode_utf8(contents))
-    readable, headers, other = files.agg(F.bool_and("readable"), F.min("header"), F.max("header")).first()
-    if readable is False or headers != other:
-        raise UnreadableExportError(f"{path} {'has files with different headers' if readable else 'is not UTF-8'}")
+    blocks = materialize(read_record_blocks(spark, path).withColumn("first_line", F.get("lines", 0)))
+    openings = (
+        blocks.where("first_line IS NOT NULL")
+        .groupBy("file")
+        .agg(F.min("place").alias("place"), csv_fields(F.min_by("first_line", "place")).alias("header"))
+    )
+    headers, other = openings.agg(F.min("header"), F.max("header")).first()
+    if headers != other:
+        raise UnreadableExportError(f"{path} has files with different headers")
     if not headers:
         return spark.range(0).select()
-    lines = files.select(F.explode(F.slice("lines", 2, F.array_size("lines"))).alias("line"))
+    headed = blocks.join(openings.select(*RUN, F.lit(1).alias("header_lines")), RUN, "left")
+    records = F.slice("lines", F.zeroifnull("header_lines") + 1, F.array_size("lines"))
+    lines = headed.select(F.explode(records).alias("line"))
     cells = (F.get("cells", position).alias(f"c{position}") for position in range(len(headers)))
     table = with_column_once(lines, "cells", csv_fields("line")).select(*cells)
     return (table if keep_na_text else null_na_text(table, table.columns)).toDF(*headers)

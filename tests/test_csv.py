@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.jobs import ledger, steps
+from bitacora.sources.csv_blocks import UnreadableExportError, read_record_blocks
 from bitacora.sources.csv_tables import read_csv, read_written_csv, write_csv
 from tests.support.frames import applied, assert_rows, frame, read_output, records
 from tests.support.landed import csv_text, land, read_rows
@@ -25,6 +26,21 @@ def awkward_rows():
     return [["".join(dice.choices(AWKWARD, k=dice.randint(0, 3))) for _ in range(3)] for _ in range(2000)]
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Have Spark cut even small files into many parts."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def blocks_by_file(spark, folder, lines_per_run):
+    found = {}
+    for block in records(read_record_blocks(spark, str(folder), lines_per_run).orderBy("place")):
+        found.setdefault(block["file"].rpartition("/")[2], []).append(block["lines"])
+    return found
+
+
 def parsed(text):
     return F.transform(csv_records(text), csv_fields)
 
@@ -66,6 +82,44 @@ def test_an_export_is_read_as_text_under_its_typed_headers(spark, data_dir, star
     assert_rows(table.toDF(*"wxyz"), [("007", None, "x\ny", " 2019.0 "), ('"q"', "na", "C:\\", None), (None,) * 4])
 
 
+@pytest.mark.parametrize("lines_per_run", [1, 7])
+def test_a_file_read_in_parts_has_the_records_of_the_whole(spark, data_dir, small_splits, lines_per_run):
+    # Made-up noise, in which quotes open, close and stray anywhere.
+    signs = ['"', '"', ",", "\n", "\n", "\r\n", "\r", "ñ", "\ufeff"]
+    texts = ["h" + "".join(random.Random(size).choices(signs, k=size)) + "x" for size in (0, 9, 40, 41, 42, 300, 9000)]
+    texts.append('a\n"never closed\nb,""\nc')
+    for name, text in enumerate(texts):
+        (data_dir / str(name)).write_bytes(text.encode())
+    found = blocks_by_file(spark, data_dir, lines_per_run)
+    assert [sum(found[str(name)], []) for name in range(len(texts))] == applied(spark, csv_records, texts)
+
+
+def test_blocks_stay_small_even_if_every_run_starts_inside_quotes(spark, data_dir):
+    (data_dir / "export.csv").write_text("header\n" + '"two\nlines"\n' * 500)
+    sizes = [len(block) for block in blocks_by_file(spark, data_dir, 10)["export.csv"]]
+    assert (sum(sizes), max(sizes)) == (501, 6)
+
+
+def test_a_split_export_loses_only_the_header_of_each_file(spark, data_dir, small_splits, awkward_rows):
+    rows = [*awkward_rows, ["a", "b", "c"]]
+    for name, start in [("first.csv", ""), ("second.csv", "\n" * 4000)]:
+        (data_dir / name).write_bytes((start + csv_text(["a", "b", "c"], *rows)).encode())
+    assert_rows(read_csv(spark, str(data_dir), keep_na_text=True), [tuple(row) for row in rows] * 2)
+
+
+def test_a_bad_byte_far_into_an_export_refuses_it(spark, data_dir, small_splits):
+    (data_dir / "export.csv").write_bytes(b"a,b\n" * 3000 + "ñ,b\n".encode("latin-1"))
+    with pytest.raises(UnreadableExportError, match="not UTF-8"):
+        read_csv(spark, str(data_dir))
+
+
+@pytest.mark.parametrize("content", ["", "\ufeff", "\r\n\n"])
+def test_an_export_without_records_has_no_columns(spark, data_dir, content):
+    (data_dir / "export.csv").write_bytes(content.encode())
+    table = read_csv(spark, str(data_dir / "export.csv"))
+    assert (table.columns, table.count()) == ([], 0)
+
+
 def test_raw_loans_survive_an_export(spark, small_dir):
     expected = [tuple(None if cell == "" else cell for cell in row.values()) for row in read_rows(small_dir, "ap_raw")]
     assert_rows(steps.csv_sink(spark, small_dir), expected)
