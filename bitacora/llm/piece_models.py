@@ -86,6 +86,12 @@ class PieceModel:
         """Whether cutting a text at a space between two words, and dropping the space, leaves its ids the same."""
         return self.adds_prefix and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
+    @property
+    def keeps_every_space(self) -> bool:
+        """Whether each space of a text, and nothing else, shows in its pieces as one marker."""
+        spells_marker = any(piece.text == MARKER for piece in self.pieces)
+        return spells_marker and not self.character_map and not self.trims_spaces
+
     def _normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.trims_spaces:

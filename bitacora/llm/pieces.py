@@ -2,7 +2,9 @@
 
 import os
 import re
-import zlib
+from collections.abc import Callable
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bitacora.functions.base import ColumnOrName, as_column
-from bitacora.llm.batches import bounds_of, map_texts, struct_of
+from bitacora.llm.batches import SPACE, bounds_of, map_texts, struct_of
 from bitacora.llm.frames import with_fields
 from bitacora.llm.piece_models import MARKER, PieceModel
 
 _IDS = pa.list_(pa.int32())
 # The tokenizer needs over a hundred bytes per character, so it is given a long text a few passages at a time.
-_PASSAGE_CHARACTERS, _PASSAGES_AT_ONCE = 2000, 64
+_PASSAGE_CHARACTERS, _PASSAGE_WORDS, _PASSAGES_AT_ONCE = 2000, 200, 64
+# The larger a slice of texts is, the more of its words are repeats.
+_SLICE_BYTES = 4 << 20
 _WORD_GAP = re.compile("(?<=[!-~]) (?=[!-~])")
 # Texts on which rebuilt tokenizers tend to go wrong: runs of spaces, special pieces as text, and rare characters.
 _PROBES = ["", " ", "Two  spaces ", f"a{' ' * 37}b", "\tline\r\nbreak\n", "<s>x</s> <unk>", "naïve 日本語 🦜\U000e0041"]
@@ -35,13 +39,65 @@ def _passages(text: str) -> list[str]:
     return [*passages, text[start:]]
 
 
-def _encode(tokenizer: Tokenizer, texts: list[list[str]]) -> pa.ListArray:
-    """The ids of each text, which is given as its passages."""
-    passages = [passage for text in texts for passage in text]
-    batches = (passages[start : start + _PASSAGES_AT_ONCE] for start in range(0, len(passages), _PASSAGES_AT_ONCE))
+def _encode_whole(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    """The ids of each text, encoded in batches on the tokenizer's threads."""
+    batches = (texts[start : start + _PASSAGES_AT_ONCE] for start in range(0, len(texts), _PASSAGES_AT_ONCE))
     encoded = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-    ids = pa.concat_arrays([pa.array([encoding.ids for encoding in batch], _IDS) for batch in encoded])
-    return pa.ListArray.from_arrays(ids.offsets.take(bounds_of([len(text) for text in texts])), ids.values)
+    ids = [pa.array([encoding.ids for encoding in batch], _IDS) for batch in encoded]
+    return pa.chunked_array(ids, _IDS).combine_chunks()
+
+
+def _joined(ids: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists from each bound to the next as one list."""
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+
+def _encode_passages(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    """The ids of each text, for a model that encodes words apart."""
+    cut = [_passages(text) for text in texts]
+    return _joined(_encode_whole(tokenizer, list(chain.from_iterable(cut))), bounds_of([len(text) for text in cut]))
+
+
+def _spaced_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the spaces before it, and the bounds of the texts among them.
+
+    A text that is not empty gets a space in front, as in the model. A single space at its end stays with the last word.
+    """
+    spaced = [f" {text.replace(MARKER, ' ')}".encode() if text else b"" for text in texts]
+    content, edges = b"".join(spaced), bounds_of([len(text) for text in spaced])
+    is_space = np.frombuffer(content + b" ", np.uint8) == SPACE
+    opens_word = is_space & ~np.roll(is_space, 1)
+    opens_word[edges - 1] = False
+    opens_word[edges] = True
+    offsets = np.flatnonzero(opens_word)
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+    return words, np.searchsorted(offsets, edges)
+
+
+def _encode_words(tokenizer: Tokenizer, markers_by_id: np.ndarray, texts: list[str]) -> pa.ListArray:
+    """The ids of each text, for a model that encodes words apart and keeps every space. No word is encoded twice.
+
+    The different words are strung into passages, whose ids are told apart again by counting markers. A word that ends
+    in a space closes its passage, or that space would merge with the next word's.
+    """
+    words, bounds = _spaced_words(texts)
+    numbered = words.dictionary_encode()
+    distinct = numbered.dictionary
+    cuts = np.union1d(np.arange(0, len(distinct), _PASSAGE_WORDS), np.flatnonzero(pc.ends_with(distinct, " ")) + 1)
+    passages = pa.ListArray.from_arrays(np.union1d(cuts, [len(distinct)]), distinct.cast(pa.string()))
+    ids = _encode_whole(tokenizer, [passage[1:] for passage in pc.binary_join(passages, "").to_pylist()]).flatten()
+    markers_before = bounds_of(pc.count_substring(distinct, " ").to_numpy())
+    starts = np.searchsorted(np.cumsum(markers_by_id[ids.to_numpy()]), markers_before, side="right")
+    return _joined(pa.ListArray.from_arrays(starts, ids).take(numbered.indices), bounds)
+
+
+def batch_encoder(model: PieceModel) -> Callable[[list[str]], pa.ListArray]:
+    """A function from texts to their ids, which cuts the texts as finely as the model allows."""
+    if not model.encodes_words_apart:
+        return partial(_encode_whole, model.tokenizer())
+    if not model.keeps_every_space:
+        return partial(_encode_passages, model.tokenizer())
+    return partial(_encode_words, model.tokenizer(), np.array([piece.text.count(MARKER) for piece in model.pieces]))
 
 
 def _decode(ids: pa.ListArray, surfaces: pa.Array, openings: pa.Array) -> list[str | None]:
@@ -64,9 +120,9 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model_file: str | os.PathLike):
         content = Path(model_file).read_bytes()
         model = PieceModel.parse(content)
-        tokenizer, original = model.tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=content)
-        for probe in _PROBES:
-            if tokenizer.encode(probe).ids != original.encode(probe):
+        rebuilt, original = batch_encoder(model), sentencepiece.SentencePieceProcessor(model_proto=content)
+        for probe, ids in zip(_PROBES, rebuilt(_PROBES).to_pylist()):
+            if ids != original.encode(probe):
                 raise ValueError(f"the tokenizer rebuilt from {model_file} disagrees with SentencePiece on {probe!r}")
 
         surfaces, drops_marker = model.surfaces(), model.adds_prefix or model.trims_spaces
@@ -74,33 +130,29 @@ class PieceCodec:
             surface[1:] if drops_marker and piece.text.startswith(MARKER) else surface
             for piece, surface in zip(model.pieces, surfaces)
         ]
-        self._cuts_texts = model.encodes_words_apart
-        self._encoders = spark.sparkContext.broadcast((tokenizer, original))
+        self._encoders = spark.sparkContext.broadcast((rebuilt, original))
         self._surfaces = spark.sparkContext.broadcast((pa.array(surfaces), pa.array(openings)))
 
-    def encode(self, text: ColumnOrName, threads: int = 2, parity_every: int = 8) -> Column:
+    def encode(self, text: ColumnOrName, threads: int = 2) -> Column:
         """A struct of the whole text's ``token_ids``, their number ``n_tokens``, and two checks.
 
         ``round_trip`` says whether the ids decode to the text; they do not if the model normalizes it, or if it holds
-        the marker ``▁``. ``parity`` says whether SentencePiece itself gives the same ids. As that doubles the work, it
-        is asked about one text in ``parity_every``, chosen by hash, and is null for the others.
+        the marker ``▁``. ``parity`` says whether SentencePiece itself gives the same ids for the uncut text.
 
         Null is encoded as the empty text, to no ids. No start or end id is added, and the name of a special piece is
         ordinary text. Each Python worker encodes with so many ``threads``, fixed when it first encodes.
         """
-        if min(threads, parity_every) < 1:
-            raise ValueError("threads and parity_every must be at least 1")
-        encoders, surfaces, cuts_texts = self._encoders, self._surfaces, self._cuts_texts
+        if threads < 1:
+            raise ValueError("threads must be at least 1")
+        encoders, surfaces = self._encoders, self._surfaces
 
         def encode_slice(raw: pa.Array) -> pa.Array:
             os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
-            (tokenizer, original), contents = encoders.value, raw.to_pylist()
-            texts = [content.decode(errors="replace") for content in contents]
-            ids = _encode(tokenizer, [_passages(text) if cuts_texts else [text] for text in texts])
-            parity = [
-                None if zlib.crc32(content) % parity_every else np.array_equal(original.encode(text), row.values)
-                for content, text, row in zip(contents, texts, ids)
-            ]
+            rebuilt, original = encoders.value
+            texts = [content.decode(errors="replace") for content in raw.to_pylist()]
+            ids = rebuilt(texts)
+            rows = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+            parity = [np.array_equal(original.encode_as_numpy(text), row) for text, row in zip(texts, rows)]
             return struct_of(
                 token_ids=ids,
                 n_tokens=pc.list_value_length(ids).cast(pa.int64()),
@@ -109,7 +161,7 @@ class PieceCodec:
             )
 
         returns = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
-        return map_texts(encode_slice, returns, text)
+        return map_texts(encode_slice, returns, text, _SLICE_BYTES)
 
     def decode(self, token_ids: ColumnOrName) -> Column:
         """The text that an array of ids stands for.
@@ -125,9 +177,9 @@ class PieceCodec:
         return F.arrow_udf(decode_batch, "string")(as_column(token_ids).cast("array<int>"))
 
 
-def with_pieces(docs: DataFrame, codec: PieceCodec, threads: int = 2, parity_every: int = 8) -> DataFrame:
+def with_pieces(docs: DataFrame, codec: PieceCodec, threads: int = 2) -> DataFrame:
     """Add the fields of :meth:`PieceCodec.encode` for ``text``.
 
     They depend on the text alone, so repeated rows agree and ids may be null. An empty table stays empty.
     """
-    return with_fields(docs, codec.encode("text", threads, parity_every))
+    return with_fields(docs, codec.encode("text", threads))

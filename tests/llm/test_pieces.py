@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from bitacora.llm import jobs
 from bitacora.llm.piece_models import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
-from bitacora.llm.pieces import PieceCodec, with_pieces
+from bitacora.llm.pieces import PieceCodec, batch_encoder, with_pieces
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support.frames import assert_rows, bag, frame, records
@@ -60,6 +60,11 @@ def rebuilt(content):
     return PieceModel.parse(content).tokenizer()
 
 
+@pytest.fixture(scope="module")
+def encode_batch(content):
+    return batch_encoder(PieceModel.parse(content))
+
+
 @pytest.fixture(scope="module")
 def codec(spark):
     return jobs.piece_codec(spark)
@@ -75,6 +80,12 @@ def test_the_production_model_gives_the_same_ids_for_any_text(original, rebuilt,
     assert rebuilt.encode(text).ids == original.encode(text)
 
 
+@settings(max_examples=1000, deadline=None, derandomize=True)
+@given(st.lists(st.text() | st.lists(st.sampled_from([*BITS, " ", "the"])).map("".join), min_size=1))
+def test_words_that_texts_share_get_the_ids_that_each_text_gives_alone(original, encode_batch, texts):
+    assert encode_batch(texts).to_pylist() == [original.encode(text) for text in texts]
+
+
 def test_runs_of_spaces_of_any_length_agree(original, rebuilt):
     texts = [f"a{' ' * length}{end}" for length in range(100) for end in ("", "b", "\n")]
     assert [encoding.ids for encoding in rebuilt.encode_batch(texts)] == original.encode(texts)
@@ -82,7 +93,15 @@ def test_runs_of_spaces_of_any_length_agree(original, rebuilt):
 
 @pytest.mark.parametrize("kind", [UNIGRAM, BPE])
 @pytest.mark.parametrize(
-    "options", [{}, {"byte_fallback": False}, {"adds_prefix": False, "trims_spaces": False}, {"rule": "nmt_nfkc"}]
+    "options",
+    [
+        {},
+        {"byte_fallback": False},
+        {"trims_spaces": False},
+        {"trims_spaces": False, "byte_fallback": False},
+        {"trims_spaces": False, "adds_prefix": False},
+        {"rule": "nmt_nfkc"},
+    ],
 )
 def test_other_models_and_normalizers_agree_too(spark, tmp_path, kind, options):
     (tmp_path / "model").write_bytes(small_model(kind, **options))
@@ -106,7 +125,7 @@ def test_damaged_and_unsupported_models_are_refused(content):
 
 def test_odd_and_very_long_texts_survive_the_round_trip(spark, codec, original):
     rows = [(None, text) for text in [*ODD_TEXTS, "  lead", "<s>", prose(0, 150_000), "a▁b"]] * 2
-    encoded = with_pieces(samples.with_clashing_columns(documents(spark, rows)), codec, parity_every=1)
+    encoded = with_pieces(samples.with_clashing_columns(documents(spark, rows)), codec)
     found = records(encoded.withColumn("decoded", codec.decode("token_ids")))
     assert len(found) == len(rows)
     for row in found:
@@ -126,4 +145,4 @@ def test_the_job_encodes_every_document_as_sentencepiece_does(spark, medium_dir,
     result = jobs.token_ids(spark, medium_dir)
     expected = {row["doc_id"]: original.encode(row["text"]) for row in samples.stored_rows(medium_dir)}
     assert {row["doc_id"]: row["token_ids"] for row in records(result)} == expected
-    assert set(bag(result, "round_trip", "parity")) == {(True, True), (True, None)}
+    assert set(bag(result, "round_trip", "parity")) == {(True, True)}

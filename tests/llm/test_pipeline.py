@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 def test_the_sample_corpus_becomes_ids_that_decode_again(spark, small_dir, out_dir):
     found = records(corpus_pipeline.run(spark, small_dir, out_dir))
     assert {path.stem for path in out_dir.iterdir()} == dict(corpus_pipeline.STAGES).keys()
-    assert all(row["round_trip"] and row["parity"] is not False for row in found)
+    assert all(row["round_trip"] and row["parity"] for row in found)
     assert len({row["doc_id"] for row in found}) > len(samples.stored_rows(small_dir)) / 2
 
 
