@@ -1,15 +1,31 @@
 """Each corpus operator applied to a whole table, with the settings used in production.
 
 A job takes a session and a folder that holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
-``embeddings.parquet`` (``vec_id``, ``embedding``) or ``labels.parquet`` (``doc_id``, ``quality``).
+``embeddings.parquet`` (``vec_id``, ``embedding``), ``labels.parquet`` (``doc_id``, ``quality``), ``pages.parquet``
+(``page_id``, ``url``, ``html``) or ``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitacora.llm import importance, languages, licenses, line_dedup, mixing, pieces, range_join, scoring, simhash
+from bitacora.functions.base import constant
+from bitacora.llm import (
+    clustering,
+    conversations,
+    importance,
+    languages,
+    licenses,
+    line_dedup,
+    main_text,
+    mixing,
+    pieces,
+    range_join,
+    scoring,
+    simhash,
+)
 from bitacora.llm.fingerprints import as_hex, with_fingerprints
 from bitacora.sources.folders import read_table
 from bitacora.storage import materialize
@@ -118,3 +134,34 @@ def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None)
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models learned from six sevenths of them. The others are held out."""
     return scoring.score_texts(read_table(spark, data_dir, "documents"), training=~_in_fold(2, 7))
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 40,
+    rounds: int = 5,
+    dimensions: int = 64,
+    scale: int = 256,
+    seed: int = 2,
+) -> DataFrame:
+    """Every usable embedding's cluster and squared distance, with the inertias and a digest of its centroid."""
+    points = clustering.quantized(read_table(spark, data_dir, "embeddings"), dimensions, scale)
+    found = clustering.cluster_points(points, clusters, rounds, seed)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    digest = F.get(constant(digests), "cluster").alias("centroid_sha256")
+    return found.with_inertia().select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest, "compared")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns after the cheapest edits that make user and assistant alternate."""
+    pieces_of_conversations = conversations.repair_conversations(read_table(spark, data_dir, "conversations"))
+    return conversations.repaired_turns(pieces_of_conversations)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's article as plain text, and its length."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus"
+    )

@@ -10,6 +10,7 @@ from tests.llm.samples import stored_rows
 from tests.support.plans import physical_plan, written_plans
 
 JOBS = cli.jobs_in(jobs)
+TABLES = {"doc_id": "documents", "vec_id": "embeddings", "page_id": "pages", "conv_id": "conversations"}
 WITHOUT_PYTHON = ["repeated_lines", "license_report", "source_mix"]
 APPLIED_WITHOUT_SHUFFLE = ["document_fingerprints", "license_report", "language_report", "token_ids"]
 
@@ -19,7 +20,9 @@ def test_a_job_answers_for_every_row_with_the_plan_that_it_should_have(spark, sm
     with written_plans() as stored:
         result = JOBS[name](spark, small_dir)
     plans = "\n".join([*stored, physical_plan(result)])
-    assert result.count() == len(stored_rows(small_dir, "embeddings" if "vec_id" in result.columns else "documents"))
+    key = result.columns[0]
+    answered = result.select(key).distinct() if key == "conv_id" else result
+    assert answered.count() == len({row[key] for row in stored_rows(small_dir, TABLES[key])})
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
     assert bool(re.search("EvalPython|InArrow|InPandas", plans)) == (name not in WITHOUT_PYTHON)
     assert ("Exchange" in plans) == (name not in APPLIED_WITHOUT_SHUFFLE)
