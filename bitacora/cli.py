@@ -38,6 +38,7 @@ _OPTION_KINDS = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     str | None: {},
+    int | None: {"type": int},
     float | None: {"type": float},
     Sequence[str]: {"nargs": "+"},
     Template: {"type": _template, "metavar": "RAW_TABLE"},

@@ -13,22 +13,27 @@ from bitacora.jobs.tables import Tables
 from bitacora.plans import ledger, quality, worksheets
 from bitacora.plans.terms import EVENT_COLUMNS
 from bitacora.plans.workbook_history import date_visits, distinct_visits
+from bitacora.plans.workbook_sheets import USUAL
 from bitacora.sources.csv_tables import read_written_csv, write_csv
 from bitacora.sources.folders import write_table
 from bitacora.sources.templates import EVENT_SHEETS
 
 
-def equipment_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def equipment_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+) -> DataFrame:
     """Overwrite ``ledger`` with deliveries, loans, dispatches, work orders and both histories."""
     path = storage.join(storage.output_folder(spark, out_dir), "ledger")
-    return write_table(Tables(spark, data_dir).ledger(), path)
+    return write_table(Tables(spark, data_dir, index_sheet=index_sheet).ledger(), path)
 
 
-def rescue_undated_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rescue_undated_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index_sheet: str = USUAL.index_sheet
+) -> DataFrame:
     """Overwrite ``ledger`` with unreadable dates guessed, and list the events won back by that and those still lost."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, index_sheet=index_sheet, guess_dates=True)
     visits = storage.materialize(distinct_visits(tables.workbooks.first_listed_visits))
-    completed = ledger.build_ledger(tables.events(guess_dates=True), date_visits(visits, guess_dates=True))
+    completed = ledger.build_ledger(tables.events(), date_visits(visits, guess_dates=True))
     write_table(completed, storage.join(storage.output_folder(spark, out_dir), "ledger"))
     flat_events = worksheets.events_as_typed(tables.raws(*EVENT_SHEETS))
     return quality.rescue_events(ledger.with_visits(flat_events, visits.withColumnRenamed("fecha_text", "date_text")))

@@ -1,5 +1,7 @@
 """One run that brings every site into one ledger, by whichever channel it hands in its data."""
 
+import logging
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -12,11 +14,16 @@ from bitacora.operators.columns import tag_constants, union_by_name
 from bitacora.operators.ordering import keep_last
 from bitacora.plans.ledger import WORKBOOK_SOURCE
 from bitacora.plans.workbook_history import Workbooks
+from bitacora.plans.workbook_sheets import USUAL
+from bitacora.plans.worksheets import clean_events
 from bitacora.session import run_together
+from bitacora.sources import damage
 from bitacora.sources.csv_tables import write_csv
 from bitacora.sources.folders import has_table, write_table
 from bitacora.sources.templates import EVENT_SHEETS
 
+log = logging.getLogger(__name__)
+
 LEDGER_SCHEMA = (
     "channel string, source string, site string, fecha timestamp_ntz, tipo string, reporte string, documento string,"
     " nic string, serie string, id_unico string"
@@ -34,10 +41,10 @@ class _Intake(NamedTuple):
 
 
 def _landed_worksheets(tables: Tables, out_dir: str) -> _Intake:
-    account = worksheets.run_all(tables.spark, tables.data_dir, out_dir)
-    cleaned = {row.source for row in account.where("status = 'ok'").collect()}
-    sheets = [template for template in EVENT_SHEETS if template.table in cleaned]
-    return _Intake(tables.events(*sheets) if sheets else None, account)
+    run = worksheets.CleaningRun(tables.spark, tables.data_dir, out_dir, guess_dates=tables.guess_dates)
+    account = worksheets.as_table(tables.spark, run.process())
+    raws = {template: run.sources[template] for template in EVENT_SHEETS if template in run.sources}
+    return _Intake(clean_events(raws, tables.guess_dates) if raws else None, account)
 
 
 def _workbook_intake(books: Workbooks, chosen: DataFrame, out_dir: str) -> _Intake:
@@ -56,48 +63,75 @@ def _landed_workbooks(tables: Tables, out_dir: str) -> _Intake:
 
 
 def _online_sheets(tables: Tables, out_dir: str) -> _Intake:
-    return _Intake(*sites.process_online(tables.online_rows, out_dir))
+    return _Intake(*sites.process_online(tables, out_dir, tables.guess_dates))
 
 
 def _uploaded_worksheets(tables: Tables, out_dir: str) -> _Intake:
-    return _Intake(*sites.process_uploads(tables.uploads, out_dir))
+    return _Intake(*sites.process_uploads(tables, out_dir, tables.guess_dates))
 
 
 def _uploaded_workbooks(tables: Tables, out_dir: str) -> _Intake:
-    books = Workbooks(workbooks.decode_uploads(tables.uploads))
-    valid = workbooks.judge_uploads(tables.uploads, books).where("status = 'ok'")
+    uploads = tables.workbook_uploads()
+    books = Workbooks(workbooks.decode_uploads(uploads), tables.conventions, tables.guess_dates)
+    valid = workbooks.judge_uploads(uploads, books).where("status = 'ok'")
     newest = keep_last(valid, ["site"], ["modified_at", "workbook"]).select("workbook", "site")
     return _workbook_intake(books, newest, out_dir)
 
 
-# Each intake with its channel, and the table without which it is skipped.
-_INTAKES = (
-    ("tables", _landed_worksheets, None),
-    ("tables", _landed_workbooks, "sheet_rows"),
-    ("online", _online_sheets, "online_rows"),
-    ("files", _uploaded_worksheets, None),
-    ("files", _uploaded_workbooks, None),
+class _Route(NamedTuple):
+    """An intake with its channel, the table that it reads, and whether it is skipped without that table."""
+
+    channel: str
+    intake: Callable[[Tables, str], _Intake]
+    source: str
+    needs_table: bool = False
+
+    def take(self, tables: Tables, out_dir: str) -> _Intake:
+        """Run the intake. If it breaks down, its account is one row that says whether its source is to blame."""
+        status = "missing"
+        try:
+            if not self.needs_table or has_table(tables.spark, tables.data_dir, self.source):
+                return self.intake(tables, storage.join(out_dir, self.channel))
+        except damage.FAILURES as error:
+            log.exception("%s could not be taken in", self.source)
+            status = "missing" if damage.is_read_failure(error) else "failed"
+        row = (self.channel, self.source, None, None, status, 0, 0)
+        return _Intake(None, tables.spark.createDataFrame([row], REPORT_SCHEMA))
+
+
+_ROUTES = (
+    _Route("tables", _landed_worksheets, "worksheets"),
+    _Route("tables", _landed_workbooks, "sheet_rows", needs_table=True),
+    _Route("online", _online_sheets, "online_rows", needs_table=True),
+    _Route("files", _uploaded_worksheets, "source_files"),
+    _Route("files", _uploaded_workbooks, "source_files"),
 )
 
 
-def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the landed tables, the online spreadsheets and the uploaded files, and overwrite one ``ledger`` of all.
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    index_sheet: str = USUAL.index_sheet,
+    guess_dates: bool = False,
+) -> DataFrame:
+    """Clean the landed tables, the online spreadsheets and the uploaded files, and replace one ``ledger`` of all.
 
     The cleaned outputs and error reports of each channel go to the folders ``tables``, ``online`` and ``files``. Of a
     site's uploaded workbooks only the newest valid one reaches the ledger. ``report`` has the status and the rows of
-    every source; one that is missing or unusable stops no other.
+    every source. One that is absent or damaged is ``missing``, even a whole channel's table, and one that cannot be
+    processed has ``failed``. Neither stops another, and the ledger is made of the rest.
     """
-    tables, out_dir = Tables(spark, data_dir), storage.output_folder(spark, out_dir)
-    skipped = [(channel, table) for channel, _, table in _INTAKES if table and not has_table(spark, data_dir, table)]
-    due = [(channel, intake) for channel, intake, table in _INTAKES if (channel, table) not in skipped]
-    results = run_together(spark, (partial(intake, tables, storage.join(out_dir, channel)) for channel, intake in due))
-
-    def combined(first: DataFrame, parts: list[DataFrame | None]) -> DataFrame:
-        present = ((channel, part) for (channel, _), part in zip(due, parts) if part is not None)
-        tagged = (tag_constants(part, {"channel": channel}) for channel, part in present)
-        return union_by_name([first, *tagged]).select(*first.columns)
-
-    missing = spark.createDataFrame([(*source, None, None, "missing", 0, 0) for source in skipped], REPORT_SCHEMA)
-    write_csv(combined(missing, [result.account for result in results]), storage.join(out_dir, "report"))
-    ledger = combined(spark.createDataFrame([], LEDGER_SCHEMA).limit(0), [result.events for result in results])
-    return write_table(ledger, storage.join(out_dir, "ledger"))
+    tables = Tables(spark, data_dir, index_sheet=index_sheet, guess_dates=guess_dates)
+    out_dir = storage.output_folder(spark, out_dir)
+    results = run_together(spark, (partial(route.take, tables, out_dir) for route in _ROUTES))
+
+    def combined(schema: str, parts: list[DataFrame | None]) -> DataFrame:
+        layout = spark.createDataFrame([], schema).limit(0)
+        present = ((route, part) for route, part in zip(_ROUTES, parts) if part is not None)
+        tagged = (tag_constants(part, {"channel": route.channel}) for route, part in present)
+        return union_by_name([layout, *tagged]).select(*layout.columns)
+
+    report = combined(REPORT_SCHEMA, [result.account for result in results])
+    write_csv(report.distinct(), storage.join(out_dir, "report"))
+    return write_table(combined(LEDGER_SCHEMA, [result.events for result in results]), storage.join(out_dir, "ledger"))

@@ -11,9 +11,11 @@ from bitacora.operators import grids
 from bitacora.operators.cleaning import null_na_text
 from bitacora.plans import site_sheets, snapshot
 from bitacora.plans.landing import LandedTables
+from bitacora.plans.last_good import LastGoodOutputs
 from bitacora.plans.site_sheets import SHEET
 from bitacora.plans.terms import EVENT_COLUMNS
 from bitacora.sources import templates, text_files
+from bitacora.sources.arrivals import BATCHES, arrival_periods
 from bitacora.sources.csv_tables import write_csv
 from bitacora.sources.templates import Template
 
@@ -30,36 +32,30 @@ def write_snapshot(online_rows: DataFrame, out_dir: str) -> tuple[DataFrame, Dat
     return sheets, records
 
 
-def write_processed(records: DataFrame, sites: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Overwrite the CSV output in ``processed`` of each good sheet; return the events and an account of all.
-
-    Other sheets keep their earlier outputs. The records are stored by source first, so each of the nine
-    plans reads only its own.
-    """
-    records = storage.materialize(records, partition_by=["source"])
-    sheets = site_sheets.assess_sheets(records)
-    events = site_sheets.clean_events(records)
-    lines = storage.materialize(site_sheets.output_lines(records, events))
-    text_files.write_csv_files(site_sheets.output_headers(sheets), lines, storage.join(out_dir, "processed"), SHEET)
-    return events, site_sheets.account(sites, sheets, lines)
+def write_processed(
+    records: DataFrame, sites: DataFrame, out_dir: str, guess_dates: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the CSV output in ``processed`` of each good sheet; return the events and an account of all."""
+    cleaned = site_sheets.write_cleaned(records, storage.join(out_dir, "processed"), guess_dates)
+    return cleaned.events, site_sheets.account(sites, cleaned.sheets, cleaned.lines)
 
 
-def process_uploads(uploads: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def process_uploads(tables: Tables, out_dir: str, guess_dates: bool) -> tuple[DataFrame, DataFrame]:
     """Clean every ``<site>/<raw table>.csv`` among the uploads; return the events and an account of all sources."""
-    files = site_sheets.sheet_files(uploads).select(*SHEET, "file_bytes")
-    records = site_sheets.read_records(text_files.decode_utf8(files))
-    return write_processed(records, site_sheets.uploading_sites(uploads), out_dir)
+    files = site_sheets.sheet_files(tables.sheet_uploads).drop("modified_at")
+    records = site_sheets.read_records(text_files.open_uploads(files))
+    return write_processed(records, tables.uploading_sites, out_dir, guess_dates)
 
 
-def process_online(online_rows: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def process_online(tables: Tables, out_dir: str, guess_dates: bool) -> tuple[DataFrame, DataFrame]:
     """Write a snapshot and clean the files that it wrote; return the events and an account of all sources.
 
     A CSV file has no room for spreadsheet row numbers, so these are joined to its records again.
     """
-    sheets, written = write_snapshot(online_rows, out_dir)
-    files = text_files.read_text_files(online_rows.sparkSession, storage.join(out_dir, "raw"), SHEET)
+    sheets, written = write_snapshot(tables.online_rows, out_dir)
+    files = text_files.read_outputs_of(storage.join(out_dir, "raw"), sheets.where("status = 'landed'"), SHEET)
     records = snapshot.read_snapshot_records(files, snapshot.row_numbers(written))
-    events, account = write_processed(records, sheets, out_dir)
+    events, account = write_processed(records, sheets, out_dir, guess_dates)
     skipped = sheets.where("status != 'landed'").selectExpr(*SHEET, "status AS skipped")
     explained = account.join(skipped, SHEET, "left").withColumn("status", F.coalesce("skipped", "status"))
     return events, explained.drop("skipped")
@@ -71,34 +67,59 @@ def sheet_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sheets.selectExpr("site", "sheet", "source AS raw_table", "status", "records", "header_cells")
 
 
-def online_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def online_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Land the exported worksheets, clean all nine from that snapshot, and return the events.
 
     ``report`` says which sheets were missing, empty or without a required column.
     """
     out_dir = storage.output_folder(spark, out_dir)
-    events, account = process_online(Tables(spark, data_dir).online_rows, out_dir)
+    events, account = process_online(Tables(spark, data_dir), out_dir, guess_dates)
     write_csv(account, storage.join(out_dir, "report"))
     return events.select(*SHEET, "row_no", *EVENT_COLUMNS)
 
 
-def run_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_site_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, guess_dates: bool = False
+) -> DataFrame:
     """Clean every site's uploaded CSV files, surviving absent, unreadable and reshaped ones."""
-    _, account = process_uploads(Tables(spark, data_dir).uploads, storage.output_folder(spark, out_dir))
+    _, account = process_uploads(Tables(spark, data_dir), storage.output_folder(spark, out_dir), guess_dates)
     return account
 
 
+def keep_last_good_outputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = BATCHES, guess_dates: bool = False
+) -> DataFrame:
+    """Keep each site's nine cleaned outputs at their last good upload, and say how current each one is.
+
+    The first uploads and those in ``later_uploads`` are applied in so many runs, in order of arrival. A broken upload
+    replaces nothing and is listed in ``refused_uploads``.
+    """
+    tables, out_dir = Tables(spark, data_dir), storage.output_folder(spark, out_dir)
+    outputs, uploads = LastGoodOutputs(spark, out_dir, guess_dates), tables.upload_history
+    for period in arrival_periods([uploads], runs, "modified_at"):
+        outputs.apply(period.rows_of(uploads, "modified_at"))
+    write_csv(outputs.refused(), storage.join(out_dir, "refused_uploads"))
+    return outputs.state(tables.uploading_sites.union(site_sheets.uploading_sites(uploads)))
+
+
 def land_site_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add what is new in the sites' uploaded CSV files to the nine raw tables that the reports and streams read."""
-    return LandedTables(spark, storage.output_folder(spark, out_dir)).land(Tables(spark, data_dir).uploads)
+    tables = Tables(spark, data_dir)
+    return LandedTables(spark, storage.output_folder(spark, out_dir)).land(tables.sheet_uploads, tables.uploading_sites)
 
 
 def csv_scan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, template: Template = templates.WORK_ORDERS
 ) -> DataFrame:
-    """Read all sites' CSV files of one worksheet as one text table; ``unreadable_files`` lists the rest."""
-    uploads = Tables(spark, data_dir).uploads.where(F.col("file_path").endswith(f"/{template.table}.csv"))
-    files = text_files.decode_utf8(uploads).withColumn("source", F.lit(template.table))
+    """Read all sites' CSV files of one worksheet as one text table; ``unreadable_files`` lists the rest.
+
+    In a real folder no other file is opened, and a large one is read by many tasks.
+    """
+    name = f"{template.table}.csv"
+    uploads = Tables(spark, data_dir).uploads(name).where(F.col("file_path").endswith(f"/{name}"))
+    files = text_files.open_uploads(uploads).withColumn("source", F.lit(template.table))
     records = storage.materialize(site_sheets.read_records(files, ["file_path"]))
     unreadable = records.where("NOT readable").select("file_path", "modified_at")
     write_csv(unreadable, storage.join(storage.output_folder(spark, out_dir), "unreadable_files"))
@@ -110,7 +131,7 @@ def grid_to_table(
     spark: SparkSession, data_dir: str, template: Template = templates.LOANS, header_row: int = 1
 ) -> DataFrame:
     """Turn one worksheet of every site's exported spreadsheet into a table, without cleaning anything."""
-    grid = Tables(spark, data_dir).online_rows.where(F.col("sheet") == template.sheet)
+    grid = Tables(spark, data_dir).online_sheets(template.sheet).where(F.col("sheet") == template.sheet)
     return grids.grid_to_table(grid, ["site"], template.headers, header_row)
 
 
@@ -121,7 +142,7 @@ def own_header_sheets(
 
     ``sheets_read`` has the records of each site and sheet, and says which are missing or empty.
     """
-    grid, keys = Tables(spark, data_dir).online_rows, ["site", "sheet"]
+    grid, keys = Tables(spark, data_dir).online_sheets(*sheets), ["site", "sheet"]
     chosen = grid.where(F.col("sheet").isin(*sheets)) if sheets else grid
     found = storage.materialize(grids.sheet_headers(chosen, keys, header_row))
     report = snapshot.account_for_sheets(grid, found, sheets)

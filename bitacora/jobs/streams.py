@@ -13,8 +13,9 @@ from bitacora import storage
 from bitacora.jobs.tables import Tables
 from bitacora.session import run_together
 from bitacora.sources import templates
-from bitacora.sources.folders import UPLOADS_SCHEMA, table_path
+from bitacora.sources.folders import table_path
 from bitacora.sources.templates import Template
+from bitacora.sources.uploads import UPLOADS_SCHEMA
 from bitacora.streaming import boards, events, intake
 from bitacora.streaming.flow import Streams
 from bitacora.streaming.landing import read_table_stream
@@ -58,11 +59,13 @@ def stream_asset_status(spark: SparkSession, data_dir: str, out_dir: str | None
     return boards.track_asset_status(streams, out_dir).catch_up()
 
 
-def stream_open_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_open_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_buckets: int | None = None
+) -> DataFrame:
     """Keep each unit's count of open work orders as orders open, close and are corrected."""
     out_dir = storage.output_folder(spark, out_dir)
     streams = _sheet_streams(spark, data_dir, out_dir, templates.WORK_ORDERS)
-    return boards.count_open_orders(streams, out_dir).catch_up()
+    return boards.count_open_orders(streams, out_dir, state_buckets).catch_up()
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

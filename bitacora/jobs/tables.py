@@ -1,17 +1,22 @@
 """The inputs in one folder, and the datasets that several jobs start from."""
 
+from collections.abc import Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bitacora.plans import current, worksheets
+from bitacora.operators.columns import union_by_name
+from bitacora.plans import current, site_sheets, worksheets
 from bitacora.plans.ledger import WORKBOOK_SOURCE, build_ledger
 from bitacora.plans.workbook_history import Workbooks
+from bitacora.plans.workbook_sheets import USUAL, Conventions
 from bitacora.session import run_together
 from bitacora.sources import templates, xlsx
-from bitacora.sources.folders import has_table, read_raw, read_table, read_uploads
+from bitacora.sources.folders import has_table, read_raw, read_table, table_path
+from bitacora.sources.sheet_tables import read_sheet_table
 from bitacora.sources.templates import Template
+from bitacora.sources.uploads import UPLOAD_COLUMNS, list_uploads, read_uploads
 from bitacora.storage import materialize
 
 
@@ -20,13 +25,23 @@ class Tables:
 
     An input is a landed Parquet table, ``<name>.parquet``. Where the folder has no such table, the files
     from which it would be landed stand in for it. ``stored_ledger`` names a ledger that an earlier job wrote,
-    to be read instead of cleaning all its sources again.
+    to be read instead of cleaning all its sources again. ``index_sheet`` and ``guess_dates`` say how the
+    workbooks and the events are read.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, stored_ledger: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        stored_ledger: str | None = None,
+        index_sheet: str = USUAL.index_sheet,
+        guess_dates: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.stored_ledger = stored_ledger
+        self.conventions = Conventions(index_sheet)
+        self.guess_dates = guess_dates
 
     def raw(self, template: Template) -> DataFrame:
         """One worksheet's cells as they landed."""
@@ -41,9 +56,9 @@ class Tables:
         """One worksheet, cleaned."""
         return worksheets.clean(read_raw(self.spark, self.data_dir, template), template).drop("absent")
 
-    def events(self, *sheets: Template, guess_dates: bool = False) -> DataFrame:
+    def events(self, *sheets: Template) -> DataFrame:
         """The events of the given sheets, by default of all five event sheets."""
-        return worksheets.clean_events(self.raws(*(sheets or templates.EVENT_SHEETS)), guess_dates).drop("absent")
+        return worksheets.clean_events(self.raws(*(sheets or templates.EVENT_SHEETS)), self.guess_dates).drop("absent")
 
     def ledger(self, *sheets: Template) -> DataFrame:
         """Those events together with the workbooks' history."""
@@ -55,34 +70,66 @@ class Tables:
     def _landed(self, name: str) -> DataFrame | None:
         return read_table(self.spark, self.data_dir, name) if has_table(self.spark, self.data_dir, name) else None
 
-    def _decoded_files(self, instead_of: str) -> DataFrame:
-        files = xlsx.workbook_files(read_uploads(self.spark, self.data_dir))
+    def uploads(self, names: str, whole_bytes: int | None = None, depth: int | None = None) -> DataFrame:
+        """The table ``source_files``, or else the folder's files that :func:`read_uploads` finds with these terms."""
+        landed = self._landed("source_files")
+        if landed is None:
+            return read_uploads(self.spark, self.data_dir, names, whole_bytes, depth)
+        return landed.select(*UPLOAD_COLUMNS)
+
+    @cached_property
+    def sheet_uploads(self) -> DataFrame:
+        """Uploads among which are all that are named ``<site>/<raw table>.csv``."""
+        return self.uploads("{" + ",".join(template.table for template in templates.TEMPLATES) + "}.csv", depth=2)
+
+    def workbook_uploads(self, max_bytes: int = xlsx.MAX_WORKBOOK_BYTES) -> DataFrame:
+        """The uploaded ``.xlsx`` files. In a real folder, those of more than so many bytes are left unread."""
+        return xlsx.workbook_files(self.uploads("*.xlsx", max_bytes)).select(*UPLOAD_COLUMNS)
+
+    @cached_property
+    def uploading_sites(self) -> DataFrame:
+        """The ``site`` of every uploaded file of any kind, from the paths alone."""
+        landed = self._landed("source_files")
+        return site_sheets.uploading_sites(list_uploads(self.spark, self.data_dir) if landed is None else landed)
+
+    @cached_property
+    def upload_history(self) -> DataFrame:
+        """:attr:`sheet_uploads`, which have no ``upload_id``, and the table ``later_uploads`` if there is one."""
+        first = self.sheet_uploads.withColumn("upload_id", F.lit(None).cast("long"))
+        later = self._landed("later_uploads")
+        return first if later is None else union_by_name([first, later.select(*UPLOAD_COLUMNS, "upload_id")])
+
+    def _decoded_files(self, instead_of: str, sheets: Sequence[str]) -> DataFrame:
+        files = read_uploads(self.spark, self.data_dir, "*.xlsx", xlsx.MAX_WORKBOOK_BYTES)
         if files.isEmpty():
             raise FileNotFoundError(f"{self.data_dir} holds neither {instead_of}.parquet nor .xlsx files")
-        return materialize(xlsx.read_workbooks(files))
+        return materialize(xlsx.read_workbooks(files, sheets))
+
+    def workbook_sheets(self, *sheets: str) -> DataFrame:
+        """:attr:`sheet_rows` for a job that needs only the named sheets: of files, no others are decoded."""
+        if has_table(self.spark, self.data_dir, "sheet_rows"):
+            return read_sheet_table(self.spark, table_path(self.data_dir, "sheet_rows"))
+        return self._decoded_files("sheet_rows", sheets)
 
     @cached_property
     def sheet_rows(self) -> DataFrame:
         """The decoded maintenance workbooks, one per site."""
-        landed = self._landed("sheet_rows")
-        return self._decoded_files("sheet_rows") if landed is None else landed
+        return self.workbook_sheets()
 
-    @cached_property
-    def online_rows(self) -> DataFrame:
-        """Online spreadsheets that were exported but have not landed yet, one per site."""
+    def online_sheets(self, *sheets: str) -> DataFrame:
+        """Exported online spreadsheets, one per site. Of files, only the named sheets are decoded, or else all."""
         landed = self._landed("online_rows")
-        return xlsx.as_online_rows(self._decoded_files("online_rows")) if landed is None else landed
+        return xlsx.as_online_rows(self._decoded_files("online_rows", sheets)) if landed is None else landed
 
     @cached_property
-    def uploads(self) -> DataFrame:
-        """The files in the sites' upload folders."""
-        landed = self._landed("source_files")
-        return read_uploads(self.spark, self.data_dir) if landed is None else landed
+    def online_rows(self) -> DataFrame:
+        """:meth:`online_sheets` for the nine worksheets."""
+        return self.online_sheets(*(template.sheet for template in templates.TEMPLATES))
 
     @cached_property
     def workbooks(self) -> Workbooks:
         """The steps that read ``sheet_rows``."""
-        return Workbooks(self.sheet_rows)
+        return Workbooks(self.sheet_rows, self.conventions, self.guess_dates)
 
     @cached_property
     def inventory(self) -> DataFrame:

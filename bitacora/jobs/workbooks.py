@@ -1,6 +1,7 @@
 """Turning one-sheet-per-device workbooks into a maintenance history, and reporting what was left out."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -20,8 +21,10 @@ from bitacora.sources import xlsx
 from bitacora.sources.arrivals import arrival_periods
 from bitacora.sources.batch_tables import AppendTable, MergeTable
 from bitacora.sources.csv_tables import write_csv
-from bitacora.sources.folders import site_of, write_table
+from bitacora.sources.folders import table_path, write_table
+from bitacora.sources.sheet_tables import write_sheet_table
 from bitacora.sources.text_files import write_text_files
+from bitacora.sources.uploads import site_of
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +93,8 @@ class SiteHistories:
     run lists its uploads as applied, by path and time, so that no later run decodes them again.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, conventions: Conventions = USUAL, guess_dates: bool = False):
+        self._open = partial(Workbooks, conventions=conventions, guess_dates=guess_dates)
         self._newest = partial(keep_last, keys=["site"], order=["modified_at", "workbook", "run_no"])
         self._rows = AppendTable(spark, storage.join(path, "history"))
         self._current = MergeTable(spark, storage.join(path, "current_uploads"), self._newest)
@@ -104,14 +108,15 @@ class SiteHistories:
             uploads = uploads.join(known, ["file_path", "modified_at"], "left_anti")
             if xlsx.workbook_files(uploads).isEmpty():
                 return
-        workbooks = Workbooks(decode_uploads(uploads))
-        judged = storage.materialize(judge_uploads(uploads, workbooks))
-        valid = judged.where("status = 'ok'").select("site", "workbook", "modified_at", F.lit(run_no).alias("run_no"))
-        best = self._newest(valid)
+        with storage.scratch_scope(uploads.sparkSession):
+            workbooks = self._open(decode_uploads(uploads))
+            judged = storage.materialize(judge_uploads(uploads, workbooks))
+            valid = judged.where("status = 'ok'").select("site", "workbook", "modified_at")
+            best = self._newest(valid.withColumn("run_no", F.lit(run_no)))
 
-        self._rows.append(workbooks.history.join(best.drop("modified_at"), "workbook"), run_no)
-        self._current.upsert(best)
-        self._applied.append(judged, applied_runs)
+            self._rows.append(workbooks.history.join(best.drop("modified_at"), "workbook"), run_no)
+            self._current.upsert(best)
+            self._applied.append(judged, applied_runs)
 
     def read(self) -> DataFrame:
         """Every site's current history. Only the runs that some site points to are read."""
@@ -160,32 +165,51 @@ def workbook_file_history(
     guess_dates: bool = False,
 ) -> DataFrame:
     """Go from uploaded ``.xlsx`` files to the written history and its reports."""
-    workbooks = Workbooks(decode_uploads(Tables(spark, data_dir).uploads), Conventions(index_sheet), guess_dates)
+    decoded = decode_uploads(Tables(spark, data_dir).workbook_uploads())
+    workbooks = Workbooks(decoded, Conventions(index_sheet), guess_dates)
     return process_workbooks(workbooks, storage.output_folder(spark, out_dir)).history
 
 
 def workbook_changes(spark: SparkSession, data_dir: str, index_sheet: str = USUAL.index_sheet) -> DataFrame:
     """Show which visits each valid upload added, removed or changed, so that lost history is noticed."""
-    uploads = Tables(spark, data_dir).uploads
+    uploads = Tables(spark, data_dir).workbook_uploads()
     workbooks = Workbooks(decode_uploads(uploads), Conventions(index_sheet))
     return histories.compare_uploads(judge_uploads(uploads, workbooks).where("status = 'ok'"), workbooks.history)
 
 
-def workbook_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, runs: int = 2) -> DataFrame:
+def workbook_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    runs: int = 2,
+    index_sheet: str = USUAL.index_sheet,
+    guess_dates: bool = False,
+) -> DataFrame:
     """Replace each site's stored history by that of its newest valid upload, in order of arrival."""
     out_dir = storage.output_folder(spark, out_dir)
-    stored = SiteHistories(spark, out_dir)
-    uploads = xlsx.workbook_files(Tables(spark, data_dir).uploads)
+    stored = SiteHistories(spark, out_dir, Conventions(index_sheet), guess_dates)
+    uploads = Tables(spark, data_dir).workbook_uploads()
     for period in arrival_periods([uploads], runs, "modified_at"):
         stored.apply(period.rows_of(uploads, "modified_at"))
     write_csv(stored.refused(), storage.join(out_dir, "refused_uploads"))
     return stored.read()
 
 
-def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the uploaded ``.xlsx`` files into ``sheet_rows.parquet`` and list their cells."""
-    path = storage.join(storage.output_folder(spark, out_dir), "sheet_rows.parquet")
-    return xlsx.list_cells(write_table(xlsx.read_workbooks(Tables(spark, data_dir).uploads), path))
+def workbook_scan(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    only_sheets: Sequence[str] = (),
+    max_file_bytes: int = xlsx.MAX_WORKBOOK_BYTES,
+) -> DataFrame:
+    """Decode the uploaded ``.xlsx`` files, or some of their sheets, into ``sheet_rows.parquet`` and list their cells.
+
+    The table is bucketed and keyed for the other workbook jobs. In a real folder no other file is opened, and a
+    workbook of more than ``max_file_bytes`` is reported as ``unreadable``.
+    """
+    path = table_path(storage.output_folder(spark, out_dir), "sheet_rows")
+    decoded = xlsx.read_workbooks(Tables(spark, data_dir).workbook_uploads(max_file_bytes), only_sheets)
+    return xlsx.list_cells(write_sheet_table(decoded, path))
 
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +222,9 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.validate_workbooks(sheets.profile_sheets(Tables(spark, data_dir).sheet_rows))
 
 
-def asset_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_index(spark: SparkSession, data_dir: str, index_sheet: str = USUAL.index_sheet) -> DataFrame:
     """Read the devices that each workbook lists, with their standardized codes and validity."""
-    return histories.list_devices(Tables(spark, data_dir).sheet_rows)
+    return histories.list_devices(Tables(spark, data_dir).workbook_sheets(index_sheet), Conventions(index_sheet))
 
 
 def detect_header_row(spark: SparkSession, data_dir: str) -> DataFrame:

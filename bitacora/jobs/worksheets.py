@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +23,13 @@ from bitacora.operators.columns import (
 )
 from bitacora.plans.worksheets import clean, output_headers
 from bitacora.session import run_together
-from bitacora.sources import templates
-from bitacora.sources.csv_blocks import UnreadableExportError
+from bitacora.sources import damage, templates
 from bitacora.sources.csv_tables import read_written_csv, write_csv
 from bitacora.sources.folders import read_raw
 from bitacora.sources.templates import TEMPLATES, Template
 
 log = logging.getLogger(__name__)
 
-_SPARK_FAILURES = (PySparkException, Py4JJavaError)
 # What landing noted about a row, and a cleaned output does not show.
 _LANDING_NOTES = ("loaded_at", "absent")
 
@@ -48,7 +44,7 @@ class SourceReport:
     rows_out: int = 0
 
 
-def _as_table(spark: SparkSession, reports: Sequence[SourceReport]) -> DataFrame:
+def as_table(spark: SparkSession, reports: Sequence[SourceReport]) -> DataFrame:
     layout = "array<struct<source: string, status: string, rows_in: bigint, rows_out: bigint>>"
     return spark.range(1, numPartitions=1).select(F.inline(constant([asdict(r) for r in reports], layout)))
 
@@ -59,7 +55,7 @@ def _load(spark: SparkSession, raw_dir: str, template: Template) -> tuple[DataFr
         raw = read_raw(spark, raw_dir, template)
         if not raw.isEmpty():
             return raw, "ok"
-    except (FileNotFoundError, UnreadableExportError, *_SPARK_FAILURES) as error:
+    except damage.FAILURES as error:
         log.warning("%s cannot be read: %s", template.table, error)
         return None, "missing"
     log.warning("%s is empty", template.table)
@@ -67,10 +63,10 @@ def _load(spark: SparkSession, raw_dir: str, template: Template) -> tuple[DataFr
 
 
 def _counted(raw: DataFrame, template: Template, status: str) -> SourceReport:
-    """The report on a source with its number of rows, or ``missing`` if it cannot be read to its end."""
+    """The report on a source with its number of rows, or ``missing`` if any of its cells cannot be read."""
     try:
-        return SourceReport(template.table, status, raw.count())
-    except _SPARK_FAILURES as error:
+        return SourceReport(template.table, status, damage.count_readable_rows(raw))
+    except damage.FAILURES as error:
         log.warning("%s cannot be read: %s", template.table, error)
         return SourceReport(template.table, "missing")
 
@@ -78,16 +74,16 @@ def _counted(raw: DataFrame, template: Template, status: str) -> SourceReport:
 def write_cleaned(
     raw: DataFrame, template: Template, out_dir: str, guess_dates: bool = False, **facts: object
 ) -> SourceReport:
-    """Clean one source, overwrite its CSV output and mark that as finished, with the given facts.
+    """Clean one source, replace its CSV output and mark that as finished, with the given facts.
 
-    Rows are counted as they pass through the one stage that does all of this, so counting costs no scan.
+    Rows are validated and counted as they pass through the one stage that does all of this, so neither costs a scan.
+    If the source turns out to be damaged, or the write fails, the earlier output stays.
     """
     read, written = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    cleaned = clean(raw.observe(read, rows), template, guess_dates).drop(*_LANDING_NOTES)
+    cleaned = clean(raw.observe(read, *damage.decoding_count(raw)), template, guess_dates).drop(*_LANDING_NOTES)
     headed = rename_columns(cleaned, output_headers(template))
     folder = storage.join(out_dir, template.output)
-    write_csv(headed.observe(written, rows), folder)
+    write_csv(headed.observe(written, F.count("*").alias("rows")), folder)
     report = SourceReport(template.table, "ok", read.get["rows"], written.get["rows"])
     storage.mark_finished(raw.sparkSession, folder, report=asdict(report), schema=headed.schema.toDDL(), **facts)
     log.info("%s: %d rows read, %d written to %s", template.table, report.rows_in, report.rows_out, folder)
@@ -99,12 +95,14 @@ class CleaningRun:
 
     An output counts as finished only once it carries the record of this run. A resumed run is a new
     attempt of the same run: it keeps those outputs and redoes the rest, partly written ones included.
+    ``sources`` has the raw rows of those that this attempt has cleaned, for a caller that needs them again.
     """
 
     def __init__(
         self, spark: SparkSession, raw_dir: str, out_dir: str, resume: bool = False, guess_dates: bool = False
     ):
         self.spark, self.raw_dir, self.out_dir, self.guess_dates = spark, raw_dir, out_dir, guess_dates
+        self.sources: dict[Template, DataFrame] = {}
         journal = storage.join(out_dir, "_RUN")
         earlier = storage.read_record(spark, journal) if resume else None
         self.run = earlier["run"] if earlier else uuid.uuid4().hex
@@ -123,11 +121,17 @@ class CleaningRun:
         if raw is None:
             return SourceReport(template.table, status)
         try:
-            return write_cleaned(raw, template, self.out_dir, self.guess_dates, run=self.run, attempt=self.attempt)
+            report = write_cleaned(raw, template, self.out_dir, self.guess_dates, run=self.run, attempt=self.attempt)
         except MissingColumnsError as error:
             log.error("%s", error)
-        except _SPARK_FAILURES:
+        except damage.FAILURES as error:
+            if damage.is_read_failure(error):
+                log.warning("%s is damaged, so its earlier output stays: %s", template.table, error)
+                return SourceReport(template.table, "missing")
             log.exception("%s could not be written", template.table)
+        else:
+            self.sources[template] = raw
+            return report
         return _counted(raw, template, "failed")
 
     def process(self, sheets: Sequence[Template] = TEMPLATES) -> list[SourceReport]:
@@ -163,7 +167,7 @@ def run_all(
 ) -> DataFrame:
     """Clean all nine worksheets, from landed tables or CSV exports, and account for each one's rows."""
     run = CleaningRun(spark, data_dir, storage.output_folder(spark, out_dir), resume, guess_dates)
-    return _as_table(spark, run.process())
+    return as_table(spark, run.process())
 
 
 def finish_run(spark: SparkSession, data_dir: str, out_dir: str, guess_dates: bool = False) -> DataFrame:
@@ -181,7 +185,7 @@ def tolerant_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return SourceReport(template.table, status) if raw is None else _counted(raw, template, status)
 
     reports = run_together(spark, (partial(inspect, template) for template in TEMPLATES))
-    return _as_table(spark, reports).drop("rows_out")
+    return as_table(spark, reports).drop("rows_out")
 
 
 def _clean_one(

@@ -14,7 +14,9 @@ from bitacora.functions.cells import cell_at, position_of
 from bitacora.functions.text import NA_TEXT, null_na, or_empty
 
 ROWS_PER_BLOCK = 50_000
-COLUMNS_PER_STRIP = 64
+COLUMNS_PER_STRIP = 10
+# The column in which a stored grid may keep each row's block, so that its buckets fit the join.
+STORED_BLOCK = "row_block"
 
 
 def row_block(row_number: str = "row_no") -> Column:
@@ -22,6 +24,11 @@ def row_block(row_number: str = "row_no") -> Column:
     return F.expr(f"{row_number} div {ROWS_PER_BLOCK}")
 
 
+def block_of(grid: DataFrame) -> Column:
+    """The block of each of the grid's rows, as it is stored or else from the row's number."""
+    return F.col(STORED_BLOCK) if STORED_BLOCK in grid.columns else row_block()
+
+
 def used_blocks() -> Column:
     """The aggregate ``blocks``: the blocks in which a sheet has rows."""
     return F.collect_set(row_block()).alias("blocks")
@@ -34,7 +41,7 @@ def per_block(sheets: DataFrame) -> DataFrame:
 
 def join_sheets(grid: DataFrame, sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the given sheets, each with its sheet's columns. ``sheets`` must have ``blocks``."""
-    return grid.withColumn("block", row_block()).join(per_block(sheets), [*keys, "block"])
+    return grid.withColumn("block", block_of(grid)).join(per_block(sheets), [*keys, "block"])
 
 
 def sheet_headers(grid: DataFrame, keys: Sequence[str], header_row: int = 1) -> DataFrame:
@@ -99,15 +106,16 @@ def sheet_as_table(sheet: DataFrame, header_row: int = 1) -> DataFrame:
 
 
 def with_filled_cells(grid: DataFrame) -> DataFrame:
-    """Add ``filled``, with a bit for each cell that has a value. A wide row is repeated per ``strip`` of 64 cells."""
-    last_strip = F.floor(F.greatest(F.array_size("cells") - 1, F.lit(0)) / COLUMNS_PER_STRIP).cast("int")
-    cells = F.reverse(F.slice("cells", F.col("strip") * COLUMNS_PER_STRIP + 1, COLUMNS_PER_STRIP))
+    """Add ``filled``, with a bit for each cell that has a value. A wide row is repeated per ``strip`` of ten cells.
 
-    def with_bit(bits: Column, cell: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(cell.isin(*NA_TEXT).eqNullSafe(False).cast("long"))
-
-    strips = grid.withColumn("strip", F.explode(F.sequence(F.lit(0), last_strip)))
-    return strips.withColumn("filled", F.aggregate(cells, F.lit(0).cast("long"), with_bit))
+    The ten tests are spelled out, because a lambda over the cells would keep the whole stage from being compiled.
+    """
+    longest, markers = max(map(len, NA_TEXT)), ", ".join(f"'{text}'" for text in NA_TEXT)
+    cells = (f"get(cells, strip * {COLUMNS_PER_STRIP} + {offset})" for offset in range(COLUMNS_PER_STRIP))
+    tests = (f"octet_length({cell}) > {longest} OR {cell} NOT IN ({markers})" for cell in cells)
+    bits = " + ".join(f"if({test}, {1 << offset}, 0)" for offset, test in enumerate(tests))
+    strips = f"explode(sequence(0, int(greatest(array_size(cells) - 1, 0) div {COLUMNS_PER_STRIP})))"
+    return grid.withColumn("strip", F.expr(strips)).withColumn("filled", F.expr(bits))
 
 
 def fills_column(strip: Column, filled: Column, position: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bitacora import storage
-from bitacora.functions.cells import cell_at
+from bitacora.functions.cells import value_at
 from bitacora.functions.text import or_empty
+from bitacora.operators.grids import row_block
 from bitacora.operators.ordering import in_sequence, keep_last
 from bitacora.plans import site_sheets
 from bitacora.plans.site_sheets import SHEET
@@ -15,17 +16,33 @@ from bitacora.session import run_together
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.folders import table_path
 from bitacora.sources.templates import TEMPLATES, Template
-from bitacora.sources.text_files import decode_utf8
+from bitacora.sources.text_files import open_uploads
+from bitacora.sources.uploads import content_digest
 
 _FILES_SCHEMA = "site string, source string, status string, rows_in bigint, digest string, file_no bigint, run_no int"
+_RECORD = [*SHEET, "content"]
+
+
+def _beyond_landed(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """Keep ``is_new`` only on the copies of a record that go beyond the number that has ``landed``.
+
+    Copies are numbered block by block, so a file that repeats one record throughout is still shared out.
+    """
+    blocked, in_block = records.withColumn("block", F.zeroifnull(row_block())), [*_RECORD, "block"]
+    so_far = F.sum("count").over(Window.partitionBy(*_RECORD).orderBy("block"))
+    spare = (so_far - F.col("count") - F.zeroifnull("landed")).alias("spare")
+    blocks = blocked.groupBy(*in_block).count().join(landed, _RECORD, "left").select(*in_block, spare)
+    is_beyond = F.row_number().over(Window.partitionBy(*in_block).orderBy("row_no")) + F.col("spare") > 0
+    return blocked.join(blocks, in_block).withColumn("is_new", F.col("is_new") & is_beyond).select(*records.columns)
 
 
 class LandedTables:
     """Nine raw tables that only grow, so that streams can follow them, and the record of what has landed in them.
 
-    A file lands unless it equals the last one that its site landed under that name, and of a changed file only the
-    records land that the last one did not hold. A record arrives when its file was modified. Its ``row_id`` is made
-    of the file's number, which is never given again, and its own. ``absent`` names the columns that its file lacked.
+    A table holds each record of a site as often as any one upload held it, whatever came between: a file that is cut
+    short and then sent whole again adds nothing twice. An empty cell that is retyped as ``N/A`` changes no record.
+    A record arrives when its file was modified. Its ``row_id`` is made of the file's number, which is never given
+    again, and its own. ``absent`` names the columns that its file lacked.
 
     A run first stores the records of its files, then appends to the tables, and last lists the files as landed. The
     next run completes one that was stopped in between.
@@ -44,38 +61,24 @@ class LandedTables:
     def _changed_files(self, uploads: DataFrame) -> DataFrame:
         """The ``digest`` and the new ``file_no`` of each file that differs from the last one landed."""
         last = self._last_files()
-        digest = F.sha2("file_bytes", 256).alias("digest")
-        present = site_sheets.sheet_files(uploads).select(*SHEET, "modified_at", digest)
+        present = site_sheets.sheet_files(uploads).select(*SHEET, "modified_at", content_digest().alias("digest"))
         changed = storage.materialize(present.join(last, [*SHEET, "digest"], "left_anti"))
         file_no = F.col("position") + (last.agg(F.max("file_no")).first()[0] or 0)
         in_order = in_sequence(changed, ["source"], ["modified_at", "site"])
         return in_order.select(*SHEET, "digest", file_no.alias("file_no"))
 
-    def _held_before(self, changed: DataFrame) -> DataFrame | None:
-        """The ``content`` of the records in the last good version of each of these files, if any has one."""
-        if not self._files.batch_count():
-            return None
-        versions = self._files.read().where("status = 'ok'").join(changed, SHEET, "left_semi")
-        replaced = keep_last(versions, SHEET, ["file_no"])
-        runs = [row.run_no for row in replaced.select("run_no").distinct().collect()]
-        if not runs:
-            return None
-        held = self._records.read(runs).join(replaced, [*SHEET, "file_no"], "left_semi")
-        return held.selectExpr(*SHEET, "content", "true AS held").distinct()
-
     def _new_records(self, uploads: DataFrame) -> DataFrame:
         """The records of the changed files. ``is_new`` marks those that belong in the tables."""
         changed = self._changed_files(uploads)
-        files = decode_utf8(site_sheets.sheet_files(uploads).join(changed, SHEET))
-        cells = F.transform("positions", lambda position: or_empty(cell_at("cells", position)))
+        files = open_uploads(site_sheets.sheet_files(uploads).join(changed, SHEET))
+        cells = F.transform("positions", lambda position: or_empty(value_at("cells", position)))
         records = site_sheets.read_records(files).withColumns(
             {"content": F.md5(F.to_json(cells)), "is_new": F.col("complete") & F.isnotnull("row_no")}
         )
-        held = self._held_before(changed)
-        if held is None:
+        if not self._records.batch_count():
             return records
-        marked = records.join(held, [*SHEET, "content"], "left")
-        return marked.withColumn("is_new", F.col("is_new") & F.isnull("held")).select(*records.columns)
+        earlier = self._records.read().where("is_new").join(changed, SHEET, "left_semi")
+        return _beyond_landed(storage.materialize(records), earlier.groupBy(*_RECORD).agg(F.count("*").alias("landed")))
 
     def _append(self, records: DataFrame, first_file: int, template: Template) -> None:
         rows = site_sheets.raw_table(records.where("is_new"), template).selectExpr(
@@ -98,10 +101,10 @@ class LandedTables:
             files = site_sheets.assess_sheets(records, ["digest", "file_no"]).drop("absent", "blocks")
             self._files.append(files.withColumn("run_no", F.lit(run_no)), run_no)
 
-    def land(self, uploads: DataFrame) -> DataFrame:
+    def land(self, uploads: DataFrame, sites: DataFrame) -> DataFrame:
         """Land what is new, and account for each site's nine files. ``rows_out`` counts the rows just added."""
         self._complete_run()
         records = self._records.append(self._new_records(uploads), self._files.batch_count())
         self._complete_run()
         present = self._last_files().join(site_sheets.sheet_files(uploads), SHEET, "left_semi")
-        return site_sheets.account(site_sheets.uploading_sites(uploads), present, records.where("is_new"))
+        return site_sheets.account(sites, present, records.where("is_new"))

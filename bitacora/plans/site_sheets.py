@@ -5,6 +5,7 @@ shaped sheets go through one plan per template rather than one per file.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from bitacora.operators.columns import union_by_name
 from bitacora.operators.grids import used_blocks
 from bitacora.plans import worksheets
 from bitacora.plans.terms import EVENT_COLUMNS
-from bitacora.sources.folders import site_of
 from bitacora.sources.templates import EVENT_SHEETS, TEMPLATES, Template
-from bitacora.sources.text_files import explode_records, open_csv
+from bitacora.sources.text_files import explode_records, write_csv_files
+from bitacora.sources.uploads import site_of
+from bitacora.storage import materialize
 
 SHEET = ["site", "source"]
 
@@ -58,12 +60,8 @@ def uploading_sites(uploads: DataFrame) -> DataFrame:
 def sheet_files(uploads: DataFrame) -> DataFrame:
     """The uploads named ``<site>/<raw table>.csv``, with their ``site`` and ``source`` in place of the path."""
     pattern = rf"\A[^/]*/({'|'.join(template.table for template in TEMPLATES)})\.csv\z"
-    return uploads.where(F.col("file_path").rlike(pattern)).select(
-        site_of("file_path").alias("site"),
-        F.regexp_extract("file_path", pattern, 1).alias("source"),
-        "modified_at",
-        "file_bytes",
-    )
+    names = {"site": site_of("file_path"), "source": F.regexp_extract("file_path", pattern, 1)}
+    return uploads.where(F.col("file_path").rlike(pattern)).withColumns(names).drop("file_path")
 
 
 def check_headers(online_rows: DataFrame) -> DataFrame:
@@ -93,26 +91,25 @@ def check_headers(online_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, keys: Sequence[str] = tuple(SHEET)) -> DataFrame:
-    """Cut CSV files, given by their keys, ``source`` and ``text``, into records that know their columns.
-
-    ``positions`` follows the order of the template's fields, ``absent`` names the columns that the file
-    lacks and ``complete`` says that none of them is required. These are worked out once per file, before
-    its records are exploded.
-    """
-
+def _locate_columns(opened: DataFrame) -> DataFrame:
     def position(field: Column) -> Column:
         any_case = position_of(F.transform("header", F.upper), F.upper(field["header"]))
         return F.when(field["any_case"], any_case).otherwise(position_of("header", field["header"]))
 
     fields = template_fields(F.col("source"))
     lacking = F.filter(fields, lambda _, index: F.get("positions", index) == 0)
-    located = (
-        open_csv(files)
-        .withColumn("positions", F.transform(fields, position))
-        .withColumns({"absent": lacking["name"], "complete": ~F.array_contains(lacking["required"], True)})
-    )
-    return explode_records(located, keys)
+    located = opened.withColumn("positions", F.transform(fields, position))
+    return located.withColumns({"absent": lacking["name"], "complete": ~F.array_contains(lacking["required"], True)})
+
+
+def read_records(opened: DataFrame, keys: Sequence[str] = tuple(SHEET)) -> DataFrame:
+    """Cut opened CSV files, with their keys and ``source``, into records that know their columns.
+
+    ``positions`` follows the order of the template's fields, ``absent`` names the columns that the file
+    lacks and ``complete`` says that none of them is required. These are worked out once per file, before
+    its records are exploded.
+    """
+    return explode_records(_locate_columns(opened), keys)
 
 
 def raw_table(records: DataFrame, template: Template) -> DataFrame:
@@ -122,23 +119,32 @@ def raw_table(records: DataFrame, template: Template) -> DataFrame:
     return own.withColumns(cells).drop("cells", "positions")
 
 
-def clean_events(records: DataFrame) -> DataFrame:
+def clean_events(records: DataFrame, guess_dates: bool = False) -> DataFrame:
     """The events of the five event sheets, from the sheets that have all their required columns."""
     complete = records.where("complete")
-    return worksheets.clean_events({template: raw_table(complete, template) for template in EVENT_SHEETS})
+    return worksheets.clean_events({template: raw_table(complete, template) for template in EVENT_SHEETS}, guess_dates)
 
 
-def assess_sheets(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Per file: ``status`` (``unreadable``, ``empty``, ``failed`` or ``ok``), ``rows_in``, its layout and ``carry``."""
+def _verdict(records: Column) -> list[Column]:
+    """The aggregates ``status`` (``unreadable``, ``empty``, ``failed`` or ``ok``) and ``rows_in`` of one file."""
     status = (
         F.when(~F.bool_and("readable"), "unreadable")
-        .when(F.count("row_no") == 0, "empty")
+        .when(records == 0, "empty")
         .when(~F.bool_and("complete"), "failed")
         .otherwise("ok")
     )
-    return records.groupBy(*SHEET, *carry).agg(
-        status.alias("status"), F.count("row_no").alias("rows_in"), F.first("absent").alias("absent"), used_blocks()
-    )
+    return [status.alias("status"), records.alias("rows_in")]
+
+
+def assess_files(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per opened file: ``status`` and ``rows_in``. No record is cut into cells or shuffled for that."""
+    return _locate_columns(opened).groupBy(*keys).agg(*_verdict(F.zeroifnull(F.sum(F.array_size("lines")))))
+
+
+def assess_sheets(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per file, from its records: ``status``, ``rows_in``, its layout and ``carry``."""
+    layout = [F.first("absent").alias("absent"), used_blocks()]
+    return records.groupBy(*SHEET, *carry).agg(*_verdict(F.count("row_no")), *layout)
 
 
 def _available(values: Column | str) -> Column:
@@ -158,7 +164,7 @@ def output_headers(sheets: DataFrame) -> DataFrame:
     return sheets.where("status = 'ok'").select(*SHEET, "blocks", _available(header).alias("header"))
 
 
-def output_lines(records: DataFrame, events: DataFrame) -> DataFrame:
+def output_lines(records: DataFrame, events: DataFrame, guess_dates: bool = False) -> DataFrame:
     """Every cleaned row as a ``line`` under :func:`output_headers`: the events, and the other sheets' rows."""
 
     def as_cells(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -167,7 +173,7 @@ def output_lines(records: DataFrame, events: DataFrame) -> DataFrame:
 
     complete = records.where("complete")
     others = (
-        as_cells(worksheets.clean(raw_table(complete, template), template), names)
+        as_cells(worksheets.clean(raw_table(complete, template), template, guess_dates), names)
         for template, names in worksheets.OUTPUT_COLUMNS.items()
         if template not in EVENT_SHEETS
     )
@@ -175,6 +181,26 @@ def output_lines(records: DataFrame, events: DataFrame) -> DataFrame:
     return rows.select(*SHEET, "row_no", csv_line(_available("cells")).alias("line"))
 
 
+class Cleaned(NamedTuple):
+    """The events of the good sheets, what :func:`assess_sheets` says of all, and a row per record written."""
+
+    events: DataFrame
+    sheets: DataFrame
+    lines: DataFrame
+
+
+def write_cleaned(records: DataFrame, path: str, guess_dates: bool = False) -> Cleaned:
+    """Replace the CSV output of each good sheet. Other sheets keep their earlier outputs.
+
+    The records are stored by source first, so each of the nine plans reads only its own.
+    """
+    records = materialize(records, partition_by=["source"])
+    sheets, events = assess_sheets(records), clean_events(records, guess_dates)
+    lines = materialize(output_lines(records, events, guess_dates))
+    write_csv_files(output_headers(sheets), lines, path, SHEET)
+    return Cleaned(events, sheets, lines)
+
+
 def account(sites: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Per site and raw table: the ``status`` of its sheet, ``missing`` included, and rows in and out."""
     written = rows.groupBy(*SHEET).agg(F.count("*").alias("rows_out"))

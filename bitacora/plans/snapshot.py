@@ -10,6 +10,7 @@ from bitacora.functions.csv_text import csv_line
 from bitacora.operators.grids import join_sheets, sheet_as_table, sheet_headers
 from bitacora.plans import site_sheets
 from bitacora.plans.site_sheets import SHEET
+from bitacora.sources.text_files import open_csv
 
 
 def assess_online_sheets(online_rows: DataFrame) -> DataFrame:
@@ -62,4 +63,4 @@ def row_numbers(records: DataFrame) -> DataFrame:
 
 def read_snapshot_records(files: DataFrame, numbers: DataFrame) -> DataFrame:
     """The records of the snapshot files that ``numbers`` lists, numbered again by their spreadsheet rows."""
-    return site_sheets.read_records(files.join(numbers, [*SHEET, "block"]).drop("block"))
+    return site_sheets.read_records(open_csv(files.join(numbers, [*SHEET, "block"]).drop("block")))

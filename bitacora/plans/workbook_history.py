@@ -15,6 +15,7 @@ from bitacora.operators.columns import union_by_name
 from bitacora.operators.ordering import category_rank, in_sequence, keep_first, top_per_group
 from bitacora.plans import terms, workbook_sheets
 from bitacora.plans.workbook_sheets import SHEET, USUAL, Conventions
+from bitacora.sources.sheet_tables import SHEET_KEY
 from bitacora.storage import materialize, materialize_checking
 
 LISTED = ["workbook", "nic_key"]
@@ -216,7 +217,12 @@ def _read_indexes(sheet_rows: DataFrame, stored: _StoredSheets, conventions: Con
 
 
 def list_devices(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
-    """:attr:`Workbooks.index` on its own, without the cost of finding the device sheets' layouts."""
+    """:attr:`Workbooks.index` on its own, without the cost of finding the device sheets' layouts.
+
+    In a table that the scan has stored, all rows of a sheet bear its key, so no other sheet is read at all.
+    """
+    if SHEET_KEY in sheet_rows.columns:
+        sheet_rows = workbook_sheets.named_like_index(sheet_rows, conventions)
     stored = _store_by_name(workbook_sheets.profile_sheets(sheet_rows, conventions).where("is_index"))
     return _read_indexes(sheet_rows, stored, conventions)
 

@@ -14,8 +14,10 @@ from bitacora.functions.base import constant
 from bitacora.functions.cells import normalized_cells, position_of, resolve_column, value_at
 from bitacora.functions.text import standardized
 from bitacora.operators import cleaning
-from bitacora.operators.grids import fills_column, join_sheets, row_block, with_filled_cells
+from bitacora.operators.columns import select_present
+from bitacora.operators.grids import STORED_BLOCK, block_of, fills_column, join_sheets, with_filled_cells
 from bitacora.plans import terms
+from bitacora.sources.sheet_tables import SHEET_KEY
 
 SHEET = ["workbook", "sheet_idx"]
 
@@ -99,7 +101,7 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
         & F.upper(F.array_join("cells", " ")).rlike(marks)
     )
     apart = [
-        row_block().alias("block"),
+        block_of(sheet_rows).alias("block"),
         F.when(is_candidate, F.struct("row_no", "cells")).alias("candidate"),
         F.when(row_no == conventions.index_header_row, F.col("cells")).alias("index_header"),
     ]
@@ -215,8 +217,9 @@ def usable_indexes(named_sheets: DataFrame) -> DataFrame:
 
 
 def named_like_index(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
-    """The rows that bear the index sheet's name, a small share of all."""
-    return sheet_rows.where(standardized("sheet") == standardized(F.lit(conventions.index_sheet)))
+    """The rows that bear the index sheet's name, a small share of all. A stored key lets the scan skip the rest."""
+    key = F.col(SHEET_KEY) if SHEET_KEY in sheet_rows.columns else standardized("sheet")
+    return sheet_rows.where(key == standardized(F.lit(conventions.index_sheet)))
 
 
 def read_index(sheet_rows: DataFrame, indexes: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
@@ -237,7 +240,7 @@ def visit_cells(sheet_rows: DataFrame, layouts: DataFrame, carry: Sequence[str]
     columns of ``layouts`` named in ``carry`` are stamped on the rows.
     """
     headed = layouts.where("read_error IS NULL AND header_row IS NOT NULL")
-    rows = join_sheets(sheet_rows.select(*SHEET, "row_no", "cells"), headed, SHEET)
+    rows = join_sheets(select_present(sheet_rows, [*SHEET, "row_no", "cells", STORED_BLOCK]), headed, SHEET)
     cells = (value_at("cells", F.col(f"positions.{name}")).alias(name) for name in [*VISIT_HEADERS, "documento"])
     return (
         rows.where("row_no > header_row")

@@ -5,30 +5,29 @@ ways, and only a few flags per run are followed through the file to learn which
 earlier record then move to that record's block.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.csv_text import csv_records, ends_in_quotes, first_record_length
-from bitacora.storage import materialize_checking
+from bitacora.functions.csv_text import csv_fields, csv_records, ends_in_quotes, first_record_length
+from bitacora.sources.damage import UnreadableExportError
+from bitacora.storage import literal, materialize, materialize_checking
 
 LINES_PER_RUN = 1024
 RUN = ["file", "place"]
 
 
-class UnreadableExportError(ValueError):
-    """An export cannot be read as one table of text."""
-
-
 def _in_order(pieces: DataFrame) -> DataFrame:
     """The ``text`` of each file and place, put together by ``order``."""
     ordered = F.sort_array(F.collect_list(F.struct("order", "text")))
     return pieces.groupBy(*RUN).agg(F.array_join(ordered["text"], "").alias("text"))
 
 
-def _read_runs(spark: SparkSession, path: str, lines_per_run: int) -> DataFrame:
-    """The runs of lines, stored, with how each ends if it starts outside quotes and if it starts inside them."""
+def _read_runs(spark: SparkSession, paths: list[str], lines_per_run: int) -> tuple[DataFrame, bool]:
+    """The stored runs of lines, with how each ends if it starts outside quotes or inside; and if any is not UTF-8."""
     number = F.col("order")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
@@ -41,10 +40,7 @@ def _read_runs(spark: SparkSession, path: str, lines_per_run: int) -> DataFrame:
         "open_from_inside": ends_in_quotes(reopened),
         "overhang": F.nullif(first_record_length(reopened), F.lit(0)) - 1,
     }
-    stored, garbled = materialize_checking(runs.withColumns(readings), ~F.is_valid_utf8("text"))
-    if garbled:
-        raise UnreadableExportError(f"{path} is not UTF-8")
-    return stored
+    return materialize_checking(runs.withColumns(readings | {"garbled": ~F.is_valid_utf8("text")}), F.col("garbled"))
 
 
 def _seams(runs: DataFrame) -> DataFrame:
@@ -68,6 +64,18 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
 
 
+def _record_blocks(runs: DataFrame) -> DataFrame:
+    cut = F.when(F.isnull("home"), 0).otherwise(F.coalesce("overhang", F.length("text")))
+    parts = F.array(
+        F.struct(F.col("home").alias("place"), F.left("text", cut).alias("text")),
+        F.struct("place", F.substr("text", cut + 1).alias("text")),
+    )
+    pieces = runs.join(_seams(runs), RUN, "left").select("file", F.col("place").alias("order"), F.inline(parts))
+    # The line reader has taken the file's byte-order mark. An empty line shields a block's first cell from that fate.
+    shielded = F.concat(F.lit("\n"), "text")
+    return _in_order(pieces.where("text != ''")).select(*RUN, csv_records(shielded).alias("lines"))
+
+
 def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINES_PER_RUN) -> DataFrame:
     """``(file, place, lines)``: the records of one file or a folder of files, in blocks that ``place`` puts in order.
 
@@ -77,13 +85,35 @@ def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINE
     Raises:
         UnreadableExportError: if a file is not UTF-8.
     """
-    runs = _read_runs(spark, path, lines_per_run)
-    cut = F.when(F.isnull("home"), 0).otherwise(F.coalesce("overhang", F.length("text")))
-    parts = F.array(
-        F.struct(F.col("home").alias("place"), F.left("text", cut).alias("text")),
-        F.struct("place", F.substr("text", cut + 1).alias("text")),
+    runs, garbled = _read_runs(spark, [str(path)], lines_per_run)
+    if garbled:
+        raise UnreadableExportError(f"{path} is not UTF-8")
+    return _record_blocks(runs)
+
+
+def read_headed_blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """``(file, readable, header, lines, first_row)``: blocks of the records after each file's own header.
+
+    The header is row 1. A file that is not UTF-8 is one row without records, and stops no other.
+    """
+    runs, _ = _read_runs(spark, list(map(literal, files)), LINES_PER_RUN)
+    garbled = materialize(runs.where("garbled").select("file").distinct())
+    sizes = {"size": F.array_size("lines"), "first_line": F.get("lines", 0)}
+    blocks = materialize(_record_blocks(runs.join(garbled, "file", "left_anti")).withColumns(sizes))
+
+    so_far = Window.partitionBy("file").orderBy("place")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = blocks.select(
+        *RUN,
+        (F.sum("size").over(so_far) - F.col("size")).alias("before"),
+        F.first("first_line", ignorenulls=True).over(whole_file).alias("header_line"),
     )
-    pieces = runs.join(_seams(runs), RUN, "left").select("file", F.col("place").alias("order"), F.inline(parts))
-    # The line reader has taken the file's byte-order mark. An empty line shields a block's first cell from that fate.
-    shielded = F.concat(F.lit("\n"), "text")
-    return _in_order(pieces.where("text != ''")).select(*RUN, csv_records(shielded).alias("lines"))
+    header_lines = (F.col("before") == 0).cast("int")
+    headed = blocks.join(places, RUN).select(
+        "file",
+        F.lit(True).alias("readable"),
+        csv_fields("header_line").alias("header"),
+        F.slice("lines", header_lines + 1, F.col("size")).alias("lines"),
+        (F.col("before") + header_lines + 1).alias("first_row"),
+    )
+    return headed.unionByName(garbled.withColumn("readable", F.lit(False)), allowMissingColumns=True)

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from bitacora.functions.csv_text import csv_fields
 from bitacora.operators.cleaning import null_na_text, with_column_once
-from bitacora.sources.csv_blocks import RUN, UnreadableExportError, read_record_blocks
-from bitacora.storage import materialize
+from bitacora.sources.csv_blocks import RUN, read_record_blocks
+from bitacora.sources.damage import UnreadableExportError
+from bitacora.storage import materialize, staged
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file with line breaks inside quotes cannot be split for reading, so files are kept modest.
@@ -27,15 +28,17 @@ _VERBATIM = {
 def write_csv(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), timestamp_format: str = TIMESTAMP_FORMAT
 ) -> None:
-    """Overwrite a folder of headed UTF-8 CSV files. Null and empty text are both an empty field."""
-    df.write.mode("overwrite").partitionBy(*partition_by).options(
+    """Replace a folder of headed UTF-8 CSV files, once all are written. Null and empty text are both an empty field."""
+    writer = df.write.partitionBy(*partition_by).options(
         header=True,
         lineSep="\n",
         emptyValue="",
         timestampNTZFormat=timestamp_format,
         maxRecordsPerFile=RECORDS_PER_FILE,
         **_VERBATIM,
-    ).csv(path)
+    )
+    with staged(df.sparkSession, path) as folder:
+        writer.csv(folder)
 
 
 def read_written_csv(

@@ -1,18 +1,16 @@
-"""Tables and uploaded files in folders."""
+"""Tables in folders."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bitacora import storage
 from bitacora.functions.base import quoted
 from bitacora.operators.columns import drop_duplicate_columns, pick_columns, rename_columns
 from bitacora.sources.csv_tables import read_csv
+from bitacora.sources.damage import STRICT_READING
 from bitacora.sources.templates import Template
 
-UPLOADS_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the Parquet table of that name, be it one file or a folder of files."""
@@ -30,8 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Replace a Parquet table, once the new one is complete, and return it as stored."""
+    with storage.staged(df.sparkSession, path) as folder:
+        df.write.partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 
@@ -49,30 +48,10 @@ def read_raw(spark: SparkSession, folder: str, template: Template) -> DataFrame:
     An export's typed headers become the raw table's column names; columns it lacks stay absent.
     """
     if has_table(spark, folder, template.table):
-        return _with_usual_case(read_table(spark, folder, template.table), template)
+        landed = spark.read.options(**STRICT_READING).parquet(table_path(folder, template.table))
+        return _with_usual_case(landed, template)
     export_path = storage.join(folder, f"{template.table}.csv")
     if not storage.exists(spark, export_path):
         raise FileNotFoundError(f"{folder} holds neither {template.table}.parquet nor {template.table}.csv")
     export = read_csv(spark, export_path, keep_na_text=True)
     return pick_columns(export, template.locate(export.columns))
-
-
-def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below a folder, with ``file_path`` relative to it. A single file gives its name."""
-    prefix = storage.join(storage.qualified(spark, path), "")
-    location = F.col("path")
-    relative = F.when(location.startswith(prefix), F.substr(location, F.lit(len(prefix) + 1)))
-    return (
-        spark.read.format("binaryFile")
-        .load(str(path), recursiveFileLookup=True)
-        .select(
-            relative.otherwise(F.substring_index(location, "/", -1)).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
-
-
-def site_of(path: str) -> Column:
-    """The site that uploaded a file: its path up to the first slash."""
-    return F.substring_index(path, "/", 1)

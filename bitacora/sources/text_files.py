@@ -1,6 +1,7 @@
 """Many small text outputs, and many CSV files with headers of their own, each in one Spark job."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.functions.text import folded
 from bitacora.operators.grids import per_block, row_block
 from bitacora.operators.salting import spread
+from bitacora.sources.csv_blocks import read_headed_blocks
 
 # On a mounted file system Hadoop writes a checksum file beside every file, which adds half to the time.
 _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+# The printable characters that Spark writes as %XX in the name of a partition's folder.
+_FOLDER_ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "\"#%'*/:=?[\\]^{"}
 
 
 def decode_utf8(files: DataFrame) -> DataFrame:
@@ -24,9 +28,23 @@ def decode_utf8(files: DataFrame) -> DataFrame:
 
 
 def open_csv(files: DataFrame) -> DataFrame:
-    """Replace each file's ``text`` by ``readable``, its ``header`` fields and all its ``lines``."""
-    opened = files.withColumns({"readable": F.isnotnull("text"), "lines": csv_records("text")})
-    return opened.drop("text").withColumn("header", csv_fields(F.get("lines", 0)))
+    """Replace each file's ``text`` by ``readable``, its ``header`` fields and the ``lines`` from ``first_row`` on."""
+    opened = files.withColumns({"readable": F.isnotnull("text"), "lines": csv_records("text")}).drop("text")
+    header, body = csv_fields(F.get("lines", 0)), F.slice("lines", 2, F.array_size("lines"))
+    return opened.withColumns({"header": header, "lines": body, "first_row": F.lit(2).cast("long")})
+
+
+def open_uploads(uploads: DataFrame) -> DataFrame:
+    """:func:`open_csv` for ``file_bytes``. A file that has a ``location`` instead is read by many tasks, in blocks."""
+    if "location" not in uploads.columns:
+        return open_csv(decode_utf8(uploads))
+    whole = open_csv(decode_utf8(uploads.where("location IS NULL").drop("location")))
+    large = storage.materialize(uploads.where("location IS NOT NULL").drop("file_bytes"))
+    paths = [unquote(row.location) for row in large.select("location").distinct().collect()]
+    if not paths:
+        return whole
+    blocks = read_headed_blocks(uploads.sparkSession, paths).withColumnRenamed("file", "location")
+    return whole.unionByName(blocks.join(large, "location").drop("location"))
 
 
 def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,9 +54,9 @@ def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
     keeps one row, in which both columns are null, so that it can be reported. The task that holds a file
     only finds where its records end; they are dealt out in blocks before they are cut into cells.
     """
-    lines = opened.select("*", F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("offset", "line"))
-    row_no = F.get("row_numbers", "offset") if "row_numbers" in opened.columns else F.col("offset").cast("long") + 2
-    numbered = lines.withColumn("row_no", row_no).drop("header", "lines", "offset", "row_numbers")
+    lines = opened.select("*", F.posexplode_outer("lines").alias("offset", "line"))
+    row_no = F.get("row_numbers", "offset") if "row_numbers" in opened.columns else F.col("first_row") + F.col("offset")
+    numbered = lines.withColumn("row_no", row_no).drop("header", "lines", "first_row", "offset", "row_numbers")
     return spread(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
 
 
@@ -59,70 +77,121 @@ def _in_folders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns({key: folder_name(key) for key in keys} | {"block": F.format_string("%05d", "block")})
 
 
+def _folders(keys: Sequence[str]) -> Column:
+    return F.array(*map(folder_name, keys)).alias("folders")
+
+
 def _folder_table(path: str) -> str:
     """Where the keys behind an output's shortened folder names are kept."""
     return f"{path}_folder_names"
 
 
-def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str], overwrite: str) -> None:
-    """Write a file per key and block. If a key had to be shortened, also record what its folder stands for."""
+def _block_table(path: str) -> str:
+    """Where the list of an output's blocks is kept."""
+    return f"{path}_blocks"
+
+
+def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str], replace_all: bool) -> None:
+    """Write a file per key and block. If a key had to be shortened, also record what its folder stands for.
+
+    No earlier file gives way before all new ones are written. Either the whole output does then, or just those blocks.
+    """
     shortened = F.filter(F.array(*keys), lambda key: ~_is_plain(key))
     folders, seen = [*keys, "block"], Observation()
     all_plain = (F.bool_and(_is_plain(F.col(key))).alias(key) for key in keys)
     dealt = spread(lines, keys[0], "block").observe(seen, *all_plain)
     ordered = _in_folders(dealt, keys).sortWithinPartitions(*folders, "row_no").select(*folders, "line")
-    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode=overwrite, **_WITHOUT_CHECKSUM_FILES)
-    writer.partitionBy(*folders).text(path, lineSep="\n")
+    writer = ordered.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders)
+    if replace_all:
+        with storage.staged(lines.sparkSession, path) as folder:
+            writer.text(folder, lineSep="\n")
+    else:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path, lineSep="\n")
     if False in seen.get.values():
         names = lines.select(F.explode(shortened).alias("key")).distinct().withColumn("folder", folder_name("key"))
         names.write.mode("append").parquet(_folder_table(path))
 
 
 def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Overwrite ``path`` as a whole with a folder per key that holds each ``line`` in the order of ``row_no``.
+    """Replace ``path`` as a whole with a folder per key that holds each ``line`` in the order of ``row_no``.
 
     Every block of row numbers is a file of its own, ``<key>=.../block=00000/part-*``, so that a huge
     output is written by many tasks. Ordinary outputs have just that one.
     """
-    _write_blocks(lines.select(*keys, row_block().alias("block"), "row_no", "line"), path, keys, "static")
+    _write_blocks(lines.select(*keys, row_block().alias("block"), "row_no", "line"), path, keys, replace_all=True)
+
 
+def _has_outputs(spark: SparkSession, path: str) -> bool:
+    return storage.exists(spark, path) and storage.has_subfolders(spark, path)
 
-def _stored_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
-    """Each file's ``content``, with the names of its folders; or None if nothing has been written."""
-    if not (storage.exists(spark, path) and storage.has_subfolders(spark, path)):
+
+def _stored_files(spark: SparkSession, path: str, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """The ``text``, ``block`` and the names of the ``folders`` of each file within some folders of an output."""
+    names = ", ".join(f"{name} string" for name in (*keys, "block"))
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {names}"
+    reader = spark.read.format("binaryFile").schema(schema).option("basePath", path)
+    files = reader.load(list(map(storage.literal, within))) if within else spark.createDataFrame([], schema)
+    return files.select(F.array(*keys).alias("folders"), F.col("block").cast("long"), F.expr("string(content) AS text"))
+
+
+def _earlier_blocks(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """The stored list of the output's blocks, or None if it has none. A list that is lost is made from the files."""
+    listed = storage.exists(spark, _block_table(path))
+    if not (storage.exists(spark, path) if listed else _has_outputs(spark, path)):
         return None
-    folders = ", ".join(f"{name} string" for name in (*keys, "block"))
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {folders}"
-    return spark.read.format("binaryFile").schema(schema).load(path)
+    if not listed:
+        with storage.staged(spark, _block_table(path)) as folder:
+            _stored_files(spark, path, keys, [path]).drop("text").distinct().write.parquet(folder)
+    return spark.read.schema("folders array<string>, block bigint").parquet(_block_table(path))
 
 
 def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Overwrite the CSV output of each of the sheets, in blocks like :func:`write_text_files`. Other keys keep theirs.
+    """Replace the CSV output of each of the sheets, in blocks like :func:`write_text_files`. Other keys keep theirs.
 
     ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and each record's
     ``line``. Every file starts with its header. A block that a sheet no longer fills is overwritten with the
-    header alone, so none of its old records stays.
+    header alone, so none of its old records stays. Those blocks are known from the table ``<path>_blocks``, in which
+    each is entered before it is first written, so no folder has to be listed.
     """
-    blocks, stored = per_block(sheets).select(*keys, "block", "header"), _stored_files(sheets.sparkSession, path, keys)
-    if stored is not None:
-        earlier = storage.materialize(stored.select(F.array(*keys).alias("folders"), F.col("block").cast("long")))
-        rewritten = sheets.join(earlier, F.array(*map(folder_name, keys)) == F.col("folders"))
-        blocks = blocks.union(rewritten.select(*blocks.columns)).distinct()
+    blocks = per_block(sheets).select(*keys, _folders(keys), "block", "header")
+    unlisted, earlier = blocks, _earlier_blocks(sheets.sparkSession, path, keys)
+    if earlier is not None:
+        rewritten = sheets.select("*", _folders(keys)).join(earlier, "folders")
+        blocks = storage.materialize(blocks.union(rewritten.select(*blocks.columns)).distinct())
+        unlisted = blocks.join(earlier, ["folders", "block"], "left_anti")
+    if earlier is None or not unlisted.isEmpty():
+        unlisted.select("folders", "block").write.mode("append").parquet(_block_table(path))
     headers = blocks.select(*keys, "block", csv_line("header").alias("line"))
     records = rows.select(*keys, row_block().alias("block"), "row_no", "line")
     # Replacing folder by folder costs a rename for each, which a first run can do without.
-    overwrite = "static" if stored is None else "dynamic"
-    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, overwrite)
+    _write_blocks(records.unionByName(headers, allowMissingColumns=True), path, keys, replace_all=earlier is None)
+
+
+def read_outputs_of(path: str, sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys, ``block`` and ``text`` of the files that were written for these sheets.
+
+    Only the folders of their first keys are listed. Spark's driver holds the names of all files that it reads, and here
+    it is told those folders' names too.
+    """
+    wanted = sheets.select(*keys, _folders(keys))
+    names = (row[0] for row in wanted.select(F.get("folders", 0)).distinct().collect())
+    within = [storage.join(path, f"{keys[0]}={name.translate(_FOLDER_ESCAPES)}") for name in names]
+    return _stored_files(sheets.sparkSession, path, keys, within).join(wanted, "folders").drop("folders")
+
+
+def count_records(path: str, sheets: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """How many records the stored CSV output of each of these sheets holds."""
+    after_header = F.array_size(csv_records("text")) - 1
+    return read_outputs_of(path, sheets, keys).groupBy(*keys).agg(F.sum(after_header).alias(out))
 
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """One row per file that the two writers made: its keys as they were given, its ``block`` and its ``text``."""
-    files = _stored_files(spark, path, keys)
-    if files is None:
-        return spark.createDataFrame([], ", ".join([*(f"{key} string" for key in keys), "block bigint, text string"]))
+    stored = _stored_files(spark, path, keys, [path] if _has_outputs(spark, path) else [])
+    files = stored.withColumns({key: F.get("folders", place) for place, key in enumerate(keys)})
     if storage.exists(spark, _folder_table(path)):
         names = spark.read.parquet(_folder_table(path)).distinct()
         for key in keys:
             named = files.join(names.withColumnRenamed("folder", key), key, "left")
             files = named.withColumn(key, F.coalesce("key", key)).drop("key")
-    return files.selectExpr(*keys, "bigint(block) AS block", "string(content) AS text")
+    return files.select(*keys, "block", "text")

@@ -1,5 +1,6 @@
 """A distributed scan of ``.xlsx`` workbooks."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -13,6 +14,8 @@ SHEET_ROWS_SCHEMA = (
     "workbook string, sheet_idx bigint, sheet string, row_no bigint, cells array<string>, read_error string"
 )
 BYTES_PER_SHARE = 2 << 20
+# One task must hold a workbook while it shares out the tabs.
+MAX_WORKBOOK_BYTES = 256 << 20
 _SHARES_SCHEMA = "file_path string, pieces map<bigint, binary>, share int, shares int"
 
 # The decoder travels with the tasks, so workers need not have the package installed.
@@ -24,19 +27,23 @@ def workbook_files(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("file_path").endswith(".xlsx"))
 
 
-def read_workbooks(uploads: DataFrame, bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
+def read_workbooks(uploads: DataFrame, sheets: Sequence[str] = (), bytes_per_share: int = BYTES_PER_SHARE) -> DataFrame:
     """Decode every uploaded workbook into one row per spreadsheet row that holds a value.
 
     Dates read ``yyyy-MM-dd HH:mm:ss``, numbers have no ``.0`` and formulas give their stored result.
     An empty or damaged sheet is one marker row with ``row_no`` 0; a damaged file's marker also has
     ``sheet_idx`` 0. ``read_error`` says what is wrong, and the other sheets and files are unaffected.
+    A file without ``file_bytes`` was too large to read, and is marked like a damaged one.
+
+    If ``sheets`` are named, whatever their case and spaces, no other tab is decoded. A file that has none of them is
+    one marker row without an error.
 
     The tabs of a large file are shared out among several tasks, each of which is sent only the bytes that it
     needs. Decoding is the costly part, so store the result if more than one step reads it.
     """
     files = workbook_files(uploads).select("file_path", "file_bytes")
-    work = files.mapInArrow(partial(xlsx_parts.share_batches, bytes_per_share), _SHARES_SCHEMA)
-    return spread(work, "file_path", "share").mapInArrow(xlsx_parts.decode_batches, SHEET_ROWS_SCHEMA)
+    work = files.mapInArrow(partial(xlsx_parts.share_batches, bytes_per_share, sheets), _SHARES_SCHEMA)
+    return spread(work, "file_path", "share").mapInArrow(partial(xlsx_parts.decode_batches, sheets), SHEET_ROWS_SCHEMA)
 
 
 def as_online_rows(sheet_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice, pairwise
@@ -80,14 +80,22 @@ def _moment_text(start: datetime, seconds: float) -> str:
     return (start + timedelta(seconds=seconds + 0.5)).isoformat(" ", "seconds")
 
 
+def _sheet_key(name: str) -> str:
+    return name.strip().replace(" ", "").upper()
+
+
 class _Workbook:
-    """An opened file: its tabs, and the tables that their cells point into."""
+    """An opened file: the tabs of the given names, or all, by number, and the tables that their cells point into."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, sheets: Collection[str]):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")
         book = fromstring(self._archive.read(main_part))
-        self.tabs = book.findall("{*}sheets/{*}sheet")
+        tabs, wanted = book.findall("{*}sheets/{*}sheet"), set(map(_sheet_key, sheets))
+        if not tabs:
+            raise ValueError("the workbook has no sheets")
+        self.tabs = {n: tab for n, tab in enumerate(tabs, 1) if not wanted or _sheet_key(tab.get("name", "")) in wanted}
+        self._unwanted = [tab for number, tab in enumerate(tabs, 1) if number not in self.tabs]
         self._counts_from_1904 = any(
             settings.get("date1904") in ("1", "true") for settings in book.findall("{*}workbookPr")
         )
@@ -167,14 +175,19 @@ class _Workbook:
         link_id = {key.rpartition("}")[2]: value for key, value in tab.attrib.items()}.get("id")
         return self._links[link_id][1] if link_id in self._links else None
 
-    def layout(self) -> dict[int, list[int]]:
-        """Where each member and the closing directory start in the file, and which tabs, if any, a member holds."""
+    def layout(self) -> dict[int, list[int] | None]:
+        """Where each member and the closing directory start in the file, and which of the wanted tabs a member holds.
+
+        That is none for what all tabs need, and None for an unwanted tab.
+        """
         members = self._archive.NameToInfo
         starts = [0, self._archive.start_dir, *(member.header_offset for member in members.values())]
         held = {start: [] for start in sorted(starts)}
-        for number, tab in enumerate(self.tabs):
+        for number, tab in enumerate(self.tabs.values()):
             if (part := self._part_of(tab)) in members:
                 held[members[part].header_offset].append(number)
+        for part in members.keys() & set(map(self._part_of, self._unwanted)):
+            held[members[part].header_offset] = held[members[part].header_offset] or None
         return {start: tabs for start, tabs in held.items() if 0 <= start <= self._archive.start_dir}
 
     def rows(self, tab: Element) -> dict[int, list[str | None]]:
@@ -201,20 +214,25 @@ def _reason(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
-def file_rows(path: str, content: bytes, share: int = 0, shares: int = 1) -> Iterator[tuple]:
-    """The rows of every ``shares``-th tab, starting with tab ``share`` (from 0).
+def file_rows(
+    path: str, content: bytes | None, share: int = 0, shares: int = 1, sheets: Collection[str] = ()
+) -> Iterator[tuple]:
+    """The rows of every ``shares``-th of the wanted tabs, starting with tab ``share`` (from 0).
 
-    An empty or damaged sheet gives one marker row, numbered 0, and so does a damaged file.
+    An empty or damaged sheet gives one marker row, numbered 0. So does a file that is damaged, was too large to be
+    read, or has none of the ``sheets``.
     """
     try:
-        workbook = _Workbook(content)
-        if not workbook.tabs:
-            raise ValueError("the workbook has no sheets")
+        if content is None:
+            raise ValueError("the file is too large")
+        workbook = _Workbook(content, sheets)
     except _DAMAGE as error:
         if share == 0:
             yield path, 0, None, 0, None, _reason(error)
         return
-    for sheet_idx, tab in islice(enumerate(workbook.tabs, 1), share, None, shares):
+    if not workbook.tabs:
+        yield path, 0, None, 0, None, None
+    for sheet_idx, tab in islice(workbook.tabs.items(), share, None, shares):
         try:
             rows, problem = workbook.rows(tab), None
         except _DAMAGE as error:
@@ -223,28 +241,34 @@ def file_rows(path: str, content: bytes, share: int = 0, shares: int = 1) -> Ite
             yield path, sheet_idx, tab.get("name"), row_no, cells, problem
 
 
-def file_shares(content: bytes, bytes_per_share: int) -> list[dict[int, bytes]]:
-    """For each share of a file's tabs, the pieces of the file that decoding them needs, by their place in it.
+def file_shares(content: bytes | None, bytes_per_share: int, sheets: Collection[str] = ()) -> list[dict | None]:
+    """For each share of a file's wanted tabs, the pieces of the file that decoding them needs, by their place in it.
 
     Every share needs the parts that all tabs use, such as the shared strings. There are so few shares that the
     copies of those add at most half to the file's size.
     """
+    if content is None:
+        return [None]
     try:
-        layout = _Workbook(content).layout() if len(content) > bytes_per_share else {0: []}
+        layout = _Workbook(content, sheets).layout() if len(content) > bytes_per_share else {0: []}
     except _DAMAGE:
         layout = {0: []}
-    pieces = {start: content[start:stop] for start, stop in pairwise([*layout, len(content)])}
-    common = sum(len(pieces[start]) for start, tabs in layout.items() if not tabs)
-    shares = min(len(content) // max(bytes_per_share, 2 * common) + 1, sum(map(len, layout.values())) or 1)
-    needed_by = {start: {tab % shares for tab in tabs} or range(shares) for start, tabs in layout.items()}
-    return [{start: pieces[start] for start in layout if share in needed_by[start]} for share in range(shares)]
-
-
-def share_batches(bytes_per_share: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cuts = pairwise([*layout, len(content)])
+    pieces = {start: content[start:stop] for start, stop in cuts if layout[start] is not None}
+    common = sum(len(piece) for start, piece in pieces.items() if not layout[start])
+    size, tabs = sum(map(len, pieces.values())), sum(len(layout[start]) for start in pieces)
+    shares = min(size // max(bytes_per_share, 2 * common) + 1, tabs or 1)
+    needed_by = {start: {tab % shares for tab in layout[start]} or range(shares) for start in pieces}
+    return [{start: pieces[start] for start in pieces if share in needed_by[start]} for share in range(shares)]
+
+
+def share_batches(
+    bytes_per_share: int, sheets: Collection[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: batches of paths and contents in, batches of their :func:`file_shares` out."""
     for batch in batches:
         uploads = zip(*(column.to_pylist() for column in batch.columns))
-        files = ((path, file_shares(content or b"", bytes_per_share)) for path, content in uploads)
+        files = ((path, file_shares(content, bytes_per_share, sheets)) for path, content in uploads)
         rows = [(path, pieces, share, len(shares)) for path, shares in files for share, pieces in enumerate(shares)]
         yield pa.record_batch(list(zip(*rows)), schema=SHARE_SCHEMA)
 
@@ -258,9 +282,10 @@ def _reassembled(pieces: list[tuple[int, bytes]]) -> bytes:
     return content.getvalue()
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_batches(sheets: Collection[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: batches of shares in, batches of rows out."""
     work = ([value.as_py() for value in share] for batch in batches for share in zip(*batch.columns))
-    rows = (row for path, pieces, *which in work for row in file_rows(path, _reassembled(pieces), *which))
+    files = ((path, pieces and _reassembled(pieces), *which) for path, pieces, *which in work)
+    rows = (row for file in files for row in file_rows(*file, sheets))
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=ROW_SCHEMA)

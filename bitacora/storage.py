@@ -1,16 +1,22 @@
 """Folders on the storage that the whole cluster shares, reached through Hadoop's file system API."""
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_RECORD = "_FINISHED"
+SUPERSEDED_FOLDER = "_superseded"
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def join(folder: str, *names: str) -> str:
@@ -18,6 +24,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The path as Spark's readers must be given it, lest they take parts of it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -48,6 +59,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When the file was last changed, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The size of everything in the folder."""
     file_system, location = _locate(spark, folder)
@@ -75,15 +92,68 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else _new_folder(spark, "output")
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+@contextmanager
+def staged(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder beside ``path`` to write an output into, which takes the place of ``path`` once it is complete.
+
+    Until then readers see the earlier output, and if anything fails it stays. An earlier output is never deleted: it
+    is kept as ``_superseded/<name>/<time>`` beside the new one. Publishing is two renames, and a process that is killed
+    between them leaves the earlier output there. One job at a time may write to a path.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    folder = join(parent, f"_staged-{uuid.uuid4().hex}")
+    try:
+        yield folder
+        earlier = join(parent, SUPERSEDED_FOLDER, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        try:
+            if exists(spark, path):
+                _rename(spark, path, earlier)
+            _rename(spark, folder, path)
+        except BaseException:
+            if exists(spark, earlier) and not exists(spark, path):
+                _rename(spark, earlier, path)
+            raise
+    except BaseException:
+        file_system, unfinished = _locate(spark, folder)
+        file_system.delete(unfinished, True)
+        raise
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on the shared storage that is removed when the application ends."""
-    path = _new_folder(spark, "scratch")
+    """A new folder on the shared storage. It is removed when its :func:`scratch_scope` or the application ends."""
+    scope = _scope_folder.get()
+    path = join(scope, uuid.uuid4().hex) if scope else _new_folder(spark, "scratch")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if not scope:
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that were made in it.
+
+    Work that is repeated without end, as a stream's batches are, must store its results elsewhere and run in a scope.
+    """
+    folder = scratch_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        file_system, location = _locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame once, into a scratch table, and return that table.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora import storage
@@ -11,8 +11,8 @@ from bitacora.functions.base import constant
 from bitacora.operators.ordering import category_rank, keep_last
 from bitacora.plans import current, terms, worksheets
 from bitacora.plans.terms import DEVICE
+from bitacora.session import partition_count
 from bitacora.sources.batch_tables import MergeTable
-from bitacora.sources.folders import write_table
 from bitacora.sources.templates import WORK_ORDERS
 from bitacora.streaming.flow import Flow, Streams
 from bitacora.streaming.latest import changes_of_latest
@@ -20,6 +20,7 @@ from bitacora.streaming.latest import changes_of_latest
 # Where each kind of movement leaves a device. At the same moment, a later entry overrides an earlier one.
 STATUS_AFTER = {terms.DISPATCH: "at_service", terms.LOAN: "on_loan", terms.DELIVERY: "delivered"}
 UNIT = ["site", "servicio"]
+BUCKETS_PER_PARTITION = 16
 
 
 def _updating(totals: DataFrame, keys: Sequence[str], counter: str, out_dir: str) -> Flow:
@@ -63,7 +64,15 @@ def track_asset_status(streams: Streams, out_dir: str) -> Flow:
     return _updating(totals, DEVICE, "movements", out_dir)
 
 
-def _order_moves(updates: DataFrame) -> DataFrame:
+def _state_buckets(spark: SparkSession, out_dir: str, wanted: int | None) -> int:
+    """The number of buckets with which the flow first started."""
+    path = storage.join(out_dir, "_STATE_BUCKETS")
+    if storage.read_record(spark, path) is None:
+        storage.write_record(spark, path, {"buckets": wanted or BUCKETS_PER_PARTITION * partition_count(spark)})
+    return storage.read_record(spark, path)["buckets"]
+
+
+def _order_moves(updates: DataFrame, buckets: int) -> DataFrame:
     """What arriving rows change: an order's newest version is counted, and the one that it replaces is withdrawn."""
     tally = (
         "struct(site, coalesce(servicio, '') AS servicio, closed IS NULL AS is_open,"
@@ -73,7 +82,7 @@ def _order_moves(updates: DataFrame) -> DataFrame:
         "to_json(array(site, ot)) AS key", "string(loaded_at) AS arrival", "row_id", f"to_json({tally}) AS value"
     )
     parsed = F.from_json("value", "site string, servicio string, is_open boolean, open_since date")
-    return changes_of_latest(versions).withColumn("tally", parsed).selectExpr("tally.*", "step AS orders")
+    return changes_of_latest(versions, buckets).withColumn("tally", parsed).selectExpr("tally.*", "step AS orders")
 
 
 def _unit_rows(moves: DataFrame) -> DataFrame:
@@ -87,19 +96,21 @@ def _unit_rows(moves: DataFrame) -> DataFrame:
     )
 
 
-def count_open_orders(streams: Streams, out_dir: str) -> Flow:
+def count_open_orders(streams: Streams, out_dir: str, state_buckets: int | None = None) -> Flow:
     """Open and closed work orders per site and unit, each order counting only in its current state.
 
     Each order's current version is kept in the query's state, and a batch revises only the units of the orders
     that it changes. A minimum cannot be taken back by arithmetic, so the oldest open order comes from a tally
     per opening day. A unit that has lost all its orders stays stored with zeros, but is not read.
+    ``state_buckets`` counts at the first start only; choose about one for every thousand orders to come.
     """
     spark = streams[WORK_ORDERS].sparkSession
     board = MergeTable(spark, storage.join(out_dir, "board"), partial(keep_last, keys=UNIT, order=["batch_no"]))
 
+    @storage.scratch_scope(spark)
     def store(batch: DataFrame, batch_no: int) -> None:
         # Even a batch that the board already holds must run once, to bring the state up to date.
-        moves = write_table(batch, storage.join(out_dir, "last_moves"))
+        moves = storage.materialize(batch)
         if board.batch_count() > batch_no:
             return
         if batch_no > 0:
@@ -110,5 +121,5 @@ def count_open_orders(streams: Streams, out_dir: str) -> Flow:
     def read() -> DataFrame:
         return board.read().where("open_orders + closed_orders > 0").drop("tallies", "batch_no")
 
-    moves = _order_moves(current.order_updates(streams[WORK_ORDERS]))
+    moves = _order_moves(current.order_updates(streams[WORK_ORDERS]), _state_buckets(spark, out_dir, state_buckets))
     return Flow(spark, out_dir, {"board": moves.writeStream.foreachBatch(store)}, read)

@@ -16,11 +16,12 @@ def take_in_workbooks(uploads: DataFrame, out_dir: str) -> Flow:
     """Append each workbook's visits to ``history``, its messages to ``errors`` and one row to ``log``.
 
     The log is written last, so a logged workbook is always complete in the other two tables. A damaged
-    file is logged as ``unreadable`` like any other outcome.
+    file is logged as ``unreadable`` like any other outcome. A batch leaves no scratch table behind.
     """
     spark = uploads.sparkSession
     history, errors, log = (AppendTable(spark, storage.join(out_dir, name)) for name in ("history", "errors", "log"))
 
+    @storage.scratch_scope(spark)
     def store(files: DataFrame, batch_no: int) -> None:
         workbooks = Workbooks(storage.materialize(read_workbooks(files)))
         writes = [(history, workbooks.history), (errors, errors_of(workbooks.outcomes))]

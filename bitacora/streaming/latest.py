@@ -7,8 +7,10 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,27 +22,30 @@ def _newest_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     return (batch.sort_values(_VERSION).drop_duplicates("key", keep="last") for batch in batches)
 
 
-def _replace_version(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(version for batch in batches for version in zip(*(batch[name].tolist() for name in _VERSION)))
-    held = state.getOption
-    if held is None or newest > held:
-        state.update(newest)
-        withdrawn = [] if held is None else [(held[-1], -1)]
-        yield pd.DataFrame([(newest[-1], 1), *withdrawn], columns=["value", "step"])
+def _replace_versions(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge what has arrived for one bucket of keys with the versions that it holds, all keys at once."""
+    held = [pa.ipc.deserialize_pandas(bytes(state.get[0])).assign(held=1)] if state.exists else []
+    arrived = (batch.drop(columns="bucket").assign(held=0) for batch in batches)
+    versions = pd.concat([*held, *arrived], ignore_index=True).sort_values([*_VERSION, "held"])
+    is_latest = ~versions.duplicated("key", keep="last")
+    steps = versions.assign(step=is_latest.astype("int64") - versions["held"])
+    moves = steps.loc[steps["step"] != 0, ["value", "step"]]
+    if len(moves):
+        latest = versions[is_latest].drop(columns="held")
+        state.update((bytearray(pa.ipc.serialize_pandas(latest, preserve_index=False)),))
+        yield moves
 
 
-def changes_of_latest(versions: DataFrame) -> DataFrame:
+def changes_of_latest(versions: DataFrame, buckets: int) -> DataFrame:
     """``(value, step)``: 1 when a value becomes its key's latest, and -1 when a later one replaces it.
 
     ``versions`` has the texts ``key``, ``arrival`` and ``value``, and ``row_id``; later means greater in ``arrival``
-    and then in ``row_id``. The state holds one version per key, and a batch touches only its own keys. Each task first
+    and then in ``row_id``. The state holds one version per key, in so many hash ``buckets``, a number that must never
+    change for a query. A batch loads only the buckets of its own keys, and calls Python once for each. Each task first
     reduces its rows, so a key with very many versions sends few into the shuffle.
     """
     reduced = versions.mapInPandas(_newest_of_each_batch, versions.schema)
-    return reduced.groupBy("key").applyInPandasWithState(
-        _replace_version,
-        "value string, step long",
-        "arrival string, row_id long, value string",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    dealt = reduced.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInPandasWithState(
+        _replace_versions, "value string, step long", "versions binary", "append", GroupStateTimeout.NoTimeout
     )

@@ -86,3 +86,27 @@ def roughen(source, folder, seed=0):
             for row_id, row in zip(dice.sample(range(-99, len(rows)), len(rows)), rows)
         ]
     return land(folder, source_files=read_rows(source, "source_files"), **tables)
+
+
+def spoil_page(path, column):
+    """Write a table again in row groups of two, and garble the last page of one column. The footer stays sound."""
+    pq.write_table(pq.read_table(path), path, row_group_size=2, use_dictionary=False)
+    metadata = pq.read_metadata(path)
+    group = metadata.row_group(metadata.num_row_groups - 1)
+    chunk = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema.split(".")[0] == column)
+    with open(path, "r+b") as file:
+        file.seek(chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+
+def put_files(folder, files):
+    """Write files below a folder. A number stands for a file of that many bytes that takes no room on the disk."""
+    for name, content in files.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("wb") as file:
+            if isinstance(content, int):
+                file.truncate(content)
+            else:
+                file.write(content.encode() if isinstance(content, str) else content)
+    return str(folder)

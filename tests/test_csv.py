@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.jobs import ledger, steps
-from bitacora.sources.csv_blocks import UnreadableExportError, read_record_blocks
+from bitacora.sources.csv_blocks import read_record_blocks
 from bitacora.sources.csv_tables import read_csv, read_written_csv, write_csv
+from bitacora.sources.damage import UnreadableExportError
 from tests.support.frames import applied, assert_rows, frame, read_output, records
 from tests.support.landed import csv_text, land, read_rows
 

@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
+import pytest
+
 from bitacora.jobs import ledger, quality, refresh, sites, workbooks
 from bitacora.plans.ledger import LEDGER_COLUMNS
 from bitacora.plans.terms import EVENT_COLUMNS, UNTYPED
 from bitacora.sources.templates import EVENT_SHEETS
 from tests.support.frames import assert_rows, bag, part_files, read_output
-from tests.support.landed import csv_text, land, upload
+from tests.support.landed import csv_text, land, spoil_page, upload
 from tests.support.workbooks import HEADER, device_sheet, index_sheet, sheet_rows, xlsx_file
 
 MARCH_5 = datetime(2024, 3, 5)
@@ -75,3 +77,53 @@ def test_only_events_that_lack_nothing_but_a_readable_date_are_listed(spark, dat
     ]
     report = ledger.rescue_undated_events(spark, data_dir)
     assert_rows(report.select("row_id", "index_row", "row_no", "date_text", "fecha", "rescued", "id_unico"), expected)
+
+
+def land_every_channel(data_dir, day, index_name):
+    """One event for each of the five ways in."""
+    header, index = ["N°", "FECHA", "SERIE"], index_sheet("eq")[1]
+    book = [(index_name, index), ("eq", {8: HEADER, 9: [day]})]
+    sheet = {1: header, 2: ["1", day, "b"]}
+    online = [{"site": "h1", "sheet": "AE", "row_no": row_no, "cells": cells} for row_no, cells in sheet.items()]
+    files = [upload("h1/ae_raw.csv", csv_text(header, ["1", day, "c"])), upload("h1/1.xlsx", xlsx_file(*book))]
+    tables = {"ae_raw": [{"fecha": day, "serie": "a"}], "sheet_rows": sheet_rows("h1", *book)}
+    land(data_dir, online_rows=online, source_files=files, **tables)
+
+
+WAYS_IN = {
+    "ae_raw": [("tables", "ae_raw")],
+    "sheet_rows": [("tables", "sheet_rows")],
+    "online_rows": [("online", "ae_raw")],
+    "source_files": [("files", "ae_raw"), ("files", "sheet_rows")],
+}
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        {"online_rows": None, "source_files": "file_bytes"},
+        {"sheet_rows": "cells", "source_files": None, "ae_raw": "fecha"},
+    ],
+    ids=" and ".join,
+)
+def test_damaged_tables_are_reported_and_the_others_reach_the_ledger(spark, data_dir, out_dir, damaged):
+    land_every_channel(data_dir, "5/3/2024", "Equipos Criticos 2019")
+    # The damage is made up for the test: one page of a column, or the whole file.
+    for table, column in damaged.items():
+        if column:
+            spoil_page(data_dir / f"{table}.parquet", column)
+        else:
+            (data_dir / f"{table}.parquet").write_bytes(b"this is no table")
+    stored = refresh.full_refresh(spark, data_dir, out_dir)
+    assert_rows(stored.select("channel", "source"), [way for name in WAYS_IN.keys() - damaged for way in WAYS_IN[name]])
+    whole_sources = (row for row in read_output(out_dir / "report")[1] if row[2:4] == ["", ""])
+    report = [(row[1], row[4]) for row in whole_sources if row[1] in damaged]
+    assert sorted(report) == sorted((table, "missing") for table in damaged)
+
+
+def test_guessed_dates_and_another_index_reach_every_channel(spark, data_dir):
+    land_every_channel(data_dir, "5 mar 2024", "Lista")
+    options = {"index_sheet": "lista", "guess_dates": True}
+    stored = refresh.full_refresh(spark, data_dir, **options).select("channel", "source", "fecha")
+    assert_rows(stored, [(*way, MARCH_5) for ways in WAYS_IN.values() for way in ways])
+    assert_rows(workbooks.workbook_refresh(spark, data_dir, runs=1, **options).select("fecha"), [(MARCH_5,)])

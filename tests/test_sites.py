@@ -1,8 +1,5 @@
 """Sites that export online spreadsheets or upload CSV files, each with a template of its own."""
 
-import csv
-import io
-from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -12,24 +9,13 @@ from bitacora.jobs import quality, sites, streams, worksheets
 from bitacora.operators import grids
 from bitacora.plans import snapshot
 from bitacora.sources.batch_tables import AppendTable
-from bitacora.sources.templates import RISKS, TEMPLATES, WORK_ORDERS
+from bitacora.sources.templates import TEMPLATES, WORK_ORDERS
 from tests.support.frames import assert_rows, bag, part_files, read_output, records
-from tests.support.landed import csv_text, land, read_rows, upload
-from tests.support.stated import Stated
+from tests.support.landed import csv_text, land, put_files, read_rows, upload
+from tests.support.uploads import plain_account, raw_rows, read_plainly
 from tests.support.workbooks import xlsx_file
 
 DELIVERY_HEADER = ["N°", "FECHA", "SERIE"]
-CLEANED_AS = {
-    "pmp2025_raw": "maintenance_plan",
-    "pmp_im_raw": "high_index_plan",
-    "ae_raw": "delivery_events",
-    "ap_raw": "loan_events",
-    "cs_raw": "service_dispatch_events",
-    "catastro_raw": "asset_inventory",
-    "ot2025_raw": "work_order_events",
-    "hdv_im_raw": "high_index_history",
-    "amfe_raw": "risk_register",
-}
 
 
 def online(site, sheet, rows):
@@ -40,42 +26,10 @@ def outputs(folder):
     return sorted(str(path.relative_to(folder)) for path in folder.glob("site=*/source=*"))
 
 
-def read_plainly(content):
-    """A file's header and records by Python's own reader, or None if it is not UTF-8."""
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return None
-    header, *body = [row for row in csv.reader(io.StringIO(text, newline="")) if row] or [[]]
-    return header, body
-
-
-def raw_rows(template, header, body):
-    found = {name: header.index(typed) for name, typed in template.headers.items() if typed in header}
-    return [{name: row[at] for name, at in found.items() if at < len(row)} for row in body]
-
-
 @pytest.fixture(scope="module")
 def expected_account(medium_dir, tmp_path_factory):
-    """What becomes of every uploaded file, by Python's reader and the SQL statements of the cleaning."""
     files = {row["file_path"]: row["file_bytes"] for row in read_rows(medium_dir, "source_files")}
-    account, tables, rows_out = [], {template.table: [] for template in TEMPLATES}, Counter()
-    for site in {path.split("/")[0] for path in files if "/" in path}:
-        for template in TEMPLATES:
-            content = files.get(f"{site}/{template.table}.csv")
-            if content is None or not read_plainly(content):
-                account.append((site, template.table, "missing" if content is None else "unreadable", 0))
-                continue
-            header, body = read_plainly(content)
-            complete = all(field.header in header for field in template.fields if field.required)
-            account.append((site, template.table, ("ok" if complete else "failed") if body else "empty", len(body)))
-            if template == RISKS and "Fecha" not in header:
-                rows_out[site, template.table] = len(body)
-            elif complete:
-                tables[template.table] += [row | {"site": site} for row in raw_rows(template, header, body)]
-    stated = Stated(land(tmp_path_factory.mktemp("landed"), **tables))
-    rows_out.update((row["site"], table) for table, name in CLEANED_AS.items() for row in stated.records(name))
-    return [(*entry, rows_out[entry[:2]]) for entry in account]
+    return plain_account(files, tmp_path_factory.mktemp("landed"))
 
 
 @pytest.mark.parametrize("rows_per_block", [2, 50_000])
@@ -97,7 +51,7 @@ def test_a_snapshot_holds_the_records_as_typed_and_in_order(spark, data_dir, out
 
 def test_a_refresh_keeps_site_names_and_row_numbers_and_reports_skipped_sheets(spark, data_dir, out_dir, monkeypatch):
     monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 4)
-    names = ["007", "7", "", " a/b=c%20:*", "_Ñuñoa", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
+    names = ["007", "7", "", " a/b=c%20:*", "_Ñuñoa", "x" * 300, "{[\"#'?\\^]}", "__HIVE_DEFAULT_PARTITION__"]
     sheet = {1: DELIVERY_HEADER, 3: ["1", "5/3/2024", "a"], 8: [], 9: ["2", "5/3/2024", "b\nc"]}
     good = [row for name in names for row in online(name, "AE", sheet)]
     land(data_dir, online_rows=[*good, *online("7", "CS", sheet), *online("7", "AP", {0: None})])
@@ -126,6 +80,27 @@ def test_a_second_refresh_replaces_only_the_sheets_that_it_lands(spark, data_dir
         assert sizes.pop("site=b") == sizes.pop("site=c") == 3 and list(sizes.values()) == [1, 1]
 
 
+def test_refreshing_one_site_lists_no_other_sites_files(spark, data_dir, out_dir):
+    sheet = {1: DELIVERY_HEADER, 2: ["1", "5/3/2024", "a"]}
+    discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+
+    def files_listed_for(names):
+        land(data_dir, online_rows=[row for name in names for row in online(name, "AE", sheet)])
+        before = discovered.getCount()
+        assert sites.online_refresh(spark, data_dir, out_dir).count() == len(names)
+        return discovered.getCount() - before
+
+    assert files_listed_for([f"site {number}" for number in range(120)]) > 120
+    assert files_listed_for(["site 7"]) < 60
+
+
+def test_outputs_whose_list_of_blocks_is_lost_still_shrink(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 4)
+    put_files(out_dir, {f"raw/site=a/source=ae_raw/block=0000{block}/part-0.txt": "x\nold\n" for block in range(3)})
+    sites.sheet_snapshot(spark, land(data_dir, online_rows=online("a", "AE", {1: ["x"], 2: ["new"]})), out_dir)
+    assert read_output(out_dir / "raw") == (["x"], [["new"]])
+
+
 def test_an_unreadable_or_absent_upload_leaves_its_earlier_output(spark, data_dir, out_dir):
     first = [upload(f"{site}/pmp_im_raw.csv", "SERIE\nold\n") for site in "abc"]
     # The file that is not UTF-8 is made up for the test.
@@ -227,6 +202,19 @@ def test_landing_and_streaming_again_gives_each_event_once_under_its_first_id(sp
     assert sorted(row[:2] for row in second.elements()) == [("a", "X"), ("a", "X"), ("a", "Y"), ("b", "Z"), ("c", "W")]
 
 
+def test_a_record_lands_as_often_as_any_one_upload_held_it(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 3)
+    histories = {"cut": ["abc", "a", "abc"], "pasted": ["a", "aaa", "baaaa"]}
+    notes = ["", "N/A", "nan"]
+    for month, note in enumerate(notes):
+        files = [deliveries_of(site, serials[month], month + 1) for site, serials in histories.items()]
+        retyped = upload("retyped/ae_raw.csv", csv_text([*DELIVERY_HEADER, "OBSERVACIÓN"], ["1", "5/3/24", "a", note]))
+        sites.land_site_folders(spark, land(data_dir, source_files=[*files, retyped]), out_dir)
+    landed = sorted((row["site"], row["serie"]) for row in read_rows(out_dir, "ae_raw"))
+    expected = {"cut": "abc", "pasted": "aaaab", "retyped": "a"}
+    assert landed == [(site, serial) for site, serials in expected.items() for serial in serials]
+
+
 def test_a_stopped_landing_is_completed_by_the_next(spark, data_dir, out_dir, monkeypatch):
     append = AppendTable.append
 

@@ -6,16 +6,19 @@ from operator import itemgetter
 
 import pytest
 
+from bitacora import storage
 from bitacora.jobs import streams, workbooks
 from bitacora.sources import batch_tables
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import DELIVERIES, PLANS, WORK_ORDERS
-from bitacora.streaming import boards
+from bitacora.sources.uploads import UPLOADS_SCHEMA
+from bitacora.streaming import boards, intake
 from bitacora.streaming.flow import STATE_SETTINGS
 from bitacora.streaming.landing import read_landing, read_table_stream
 from tests.support.frames import assert_rows, assert_same_tables, bag
-from tests.support.landed import COLUMNS, land, read_rows, write_rows
+from tests.support.landed import COLUMNS, land, read_rows, upload, write_rows
 from tests.support.stated import STATEMENTS, Stated
+from tests.support.workbooks import device_sheet, index_sheet, xlsx_file
 
 JOBS = [name for name in vars(streams) if name.startswith("stream_")]
 
@@ -124,6 +127,30 @@ def test_a_running_board_follows_orders_that_close_move_and_reopen(spark, data_d
         query.stop()
 
 
+def test_orders_are_kept_in_buckets_of_which_a_small_batch_touches_only_its_own(spark, data_dir, out_dir):
+    def state_after(orders, buckets):
+        write_rows(data_dir / f"{buckets}.parquet", WORK_ORDERS.table, orders)
+        arriving = {WORK_ORDERS: read_landing(spark, data_dir, WORK_ORDERS.schema)}
+        flow = boards.count_open_orders(arriving, out_dir, buckets)
+        [query] = flow.start(availableNow=True)
+        query.awaitTermination()
+        [state] = query.recentProgress[0].stateOperators
+        return state.numRowsTotal, state.numRowsUpdated, *bag(flow.read(), "open_orders", "closed_orders")
+
+    assert state_after([{"ot": str(number)} for number in range(900)], buckets=8) == (8, 8, (900, 0))
+    assert state_after([{"ot": "7", "row_id": 999, "fecha_cierre": "9/1/2025"}], buckets=5) == (8, 1, (899, 1))
+
+
+def test_batches_of_workbooks_leave_no_scratch_tables(spark, data_dir, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    content = xlsx_file(index_sheet("eq"), device_sheet("eq", "visit"))
+    for number in range(3):
+        write_rows(data_dir / f"{number}.parquet", "source_files", [upload(f"h1/{number}.xlsx", content)])
+    log = intake.take_in_workbooks(read_landing(spark, data_dir, UPLOADS_SCHEMA, bytes_per_batch=1), out_dir).catch_up()
+    assert_rows(log.select("status", "history_rows"), [("ok", 1)] * 3)
+    assert len(list(out_dir.glob("log/*"))) == 3 and not list((tmp_path / "shared").iterdir())
+
+
 def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark, data_dir, out_dir):
     delivery = {"fecha": "5/3/2024", "serie": "a"}
     counts = streams.stream_daily_activity(spark, land(data_dir, ae_raw=[delivery] * 9), out_dir)

@@ -12,7 +12,7 @@ from bitacora.plans.terms import CORRECTIVE, PREVENTIVE, UNTYPED
 from bitacora.plans.workbook_history import Workbooks
 from bitacora.plans.workbook_sheets import Conventions
 from bitacora.sources.batch_tables import MergeTable
-from bitacora.sources.folders import UPLOADS_SCHEMA
+from bitacora.sources.uploads import UPLOADS_SCHEMA
 from tests.support.frames import assert_rows, assert_same_tables, frame, part_files, read_output
 from tests.support.landed import land, read_rows, upload
 from tests.support.plans import written_plans
