@@ -69,6 +69,14 @@ def overdue_preventive(
     return preventive.find_overdue(tables.plan, _preventive_visits(tables), as_of)
 
 
+def preventive_calendar(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = REPORT_YEAR + 1
+) -> DataFrame:
+    """Draft a year's preventive visits from both plans, with who must do them, into ``calendar_<year>``."""
+    path = storage.join(storage.output_folder(spark, out_dir), f"calendar_{year}")
+    return write_table(preventive.draft_calendar(Tables(spark, data_dir).plan, year), path)
+
+
 def failures_after_preventive(
     spark: SparkSession, data_dir: str, within_days: int = 30, stored_ledger: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bitacora.functions.base import constant
@@ -12,8 +12,18 @@ from bitacora.plans.terms import DEVICE, LAST_DAY, PREVENTIVE, REPORT_YEAR
 
 # Months between preventive visits, by the plan's word for the frequency.
 INTERVAL_MONTHS = {"MENSUAL": 1, "TRIMESTRAL": 3, "CUATRIMESTRAL": 4, "SEMESTRAL": 6, "ANUAL": 12}
-# The state of a plan entry that is reported as done.
+# The months as a plan names them.
+MONTHS = (
+    "ENERO", "FEBRERO", "MARZO", "ABRIL", "MAYO", "JUNIO", "JULIO", "AGOSTO", "SEPTIEMBRE", "OCTUBRE", "NOVIEMBRE",
+    "DICIEMBRE",
+)
+# The states of a plan entry that is reported as done, and of a device that is retired.
 DONE = "REALIZADO"
+RETIRED = "DE BAJA"
+
+
+def _interval_months() -> Column:
+    return F.try_element_at(constant(INTERVAL_MONTHS, "map<string,int>"), F.col("frecuencia")).alias("interval_months")
 
 
 def preventive_visits(histories: DataFrame) -> DataFrame:
@@ -44,7 +54,6 @@ def find_overdue(plan: DataFrame, visits: DataFrame, as_of: date = LAST_DAY) ->
     last_visits = (
         with_day(visits).where(F.col("day") <= as_of).groupBy(*DEVICE).agg(F.max("day").alias("last_preventive"))
     )
-    interval = F.try_element_at(constant(INTERVAL_MONTHS, "map<string,int>"), F.col("frecuencia"))
     days_late = F.datediff(F.lit(as_of), "due_on")
     status = (
         F.when(F.isnull("interval_months"), "unknown_frequency")
@@ -53,7 +62,7 @@ def find_overdue(plan: DataFrame, visits: DataFrame, as_of: date = LAST_DAY) ->
         .otherwise("on_time")
     )
     return (
-        plan.select(*DEVICE, interval.alias("interval_months"))
+        plan.select(*DEVICE, _interval_months())
         .join(last_visits, DEVICE, "left")
         .withColumn("due_on", F.add_months("last_preventive", "interval_months"))
         .withColumns({"status": status, "days_overdue": F.when(days_late <= 0, 0).otherwise(days_late)})
@@ -85,3 +94,27 @@ def rate_providers(plan: DataFrame, visits: DataFrame, repairs: DataFrame, withi
             F.try_divide(F.sum("failed"), F.sum("visits")).alias("failure_rate"),
         )
     )
+
+
+def draft_calendar(plan: DataFrame, year: int) -> DataFrame:
+    """A row per device in use and month of the year that is a whole number of intervals from its planned month.
+
+    A monthly visit needs no planned month. A device with an ``unknown_frequency`` or an ``unknown_month`` has one row,
+    with ``visit_no`` 0, so that it is not forgotten.
+    """
+    interval = F.col("interval_months")
+    planned = F.when(interval == 1, 1).otherwise(F.nullifzero(F.array_position(constant(MONTHS), F.col("fp"))))
+    months = F.sequence(((planned - 1) % interval + 1).cast("int"), F.lit(12), interval)
+    status = F.when(F.isnull(interval), "unknown_frequency").when(F.isnull("month"), "unknown_month")
+    in_use = plan.where(~F.col("estado").eqNullSafe(RETIRED)).select("*", _interval_months())
+    return in_use.select("*", F.posexplode_outer(months).alias("earlier_visits", "month")).select(
+        *DEVICE,
+        F.zeroifnull(F.col("earlier_visits") + 1).alias("visit_no"),
+        F.make_date(F.lit(year), "month", F.lit(1)).alias("visit_month"),
+        status.otherwise("scheduled").alias("status"),
+        "interval_months",
+        "categoria",
+        "servicio",
+        "mantenimiento",
+        "proveedor",
+    )
