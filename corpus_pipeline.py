@@ -1,13 +1,15 @@
 """From raw documents to the token ids of a training mix, in five stages that are each stored before the next.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns that they were given, extra ones
-included, and an empty table passes through all of them.
+included, and an empty table passes through all of them. Every stage reads a text whole, however long it is; one text
+must fit in a task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora.llm import jobs, languages, line_dedup, mixing, pieces, simhash
+from bitacora.llm.frames import WORD
 from bitacora.sources.folders import read_table, table_path
 from bitacora.storage import materialize
 
@@ -23,22 +25,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of three lines or fifty words that occur earlier, and count ``n_chars`` anew.
 
-    Every row stays. A whole copy is left empty, for the next stage to drop, and a null text has null ``n_chars``.
+    Every row stays. A whole copy is left empty, for later stages to drop, and a null text has null ``n_chars``.
     """
     return line_dedup.drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, parts: int | None = None) -> DataFrame:
     """Keep the row with the least id of each group of SimHashes that are four bits apart at most.
 
-    Repeated rows are a group too, and so are all null and empty texts.
+    Repeated rows are a group too, and so are all null and empty texts. No result depends on ``parts``.
     """
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4, parts=parts)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target weights. Null is a source like any other."""
-    return mixing.mix_sources(docs, mixing.cycled_weights(jobs.SOURCE_WEIGHTS), jobs.MIX_SHARE, jobs.MAX_REPEATS)
+    """Drop and repeat documents until the sources have their target weights.
+
+    Null is a source like any other. A text without words adds nothing to its source, so it goes.
+    """
+    mix = mixing.mix_sources(docs, mixing.cycled_weights(jobs.SOURCE_WEIGHTS), jobs.MIX_SHARE, jobs.MAX_REPEATS)
+    return mix.where(F.col("text").rlike(WORD))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +61,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, simhash_parts: int | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again, and return the last.
 
     With ``out_dir``, each stage is kept there as ``<name>.parquet``, which must not exist yet. Otherwise the tables
-    lie in the shared folder and last as long as the application.
+    lie in the shared folder and last as long as the application. For billions of documents set ``simhash_parts``
+    to 2.
     """
     docs = read_table(spark, sf_dir, "documents")
+    options = {"simhash_dedup": {"parts": simhash_parts}}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
+        result = stage(spark, docs, sf_dir, **options.get(name, {}))
         if out_dir:
             result.write.parquet(table_path(out_dir, name))
         docs = read_table(spark, out_dir, name) if out_dir else materialize(result)
