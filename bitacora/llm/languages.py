@@ -7,23 +7,27 @@ a penalty, so that one odd word does not start a span but a foreign sentence doe
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.base import as_column, constant
-from bitacora.llm.batches import SPACE, Words, count_features, map_texts, run_sums
+from bitacora.functions.base import as_column
+from bitacora.llm.batches import SPACE, Words, bounds_of, labelled_slices, map_texts, ranges, run_sums, text_bytes
 from bitacora.llm.frames import with_fields
+from bitacora.storage import materialize
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 BUCKET_BITS = 16
-MAX_LANGUAGES = 256
+# The n-gram probabilities that a model may hold over all its languages, at eight bytes each.
+MODEL_ENTRIES = 1 << 23
 MIN_SCRIPT_SHARE = 0.01
 SWITCH_PENALTY = 12.0
 
@@ -64,6 +68,10 @@ _BUCKETS = 1 << BUCKET_BITS
 _GOLDEN = np.uint32(0x9E3779B1)
 # Bytes of text times languages that are scored at once.
 _SCORED_AT_ONCE = 8 << 20
+# A task passes its counts on when it has them for so many languages.
+_COUNTED_AT_ONCE = 64
+# Every language gives the same small chance to what it has not shown, so that a rare one is not favoured for it.
+_UNSEEN_SHARE = 0.01
 
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64(), "lang": pa.string()})
 _RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -103,22 +111,28 @@ class _Spelling:
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """What is known of each language: a column of n-gram log probabilities, and of the scripts foreign to it."""
+    """What is known of the languages: a column each of the scripts foreign to it, and the n-grams that they have shown.
+
+    The entries ``starts[b]:starts[b + 1]`` say which languages have shown bucket ``b``, and with what log probability.
+    """
 
     languages: list[str]
-    log_probabilities: np.ndarray
     foreign_scripts: np.ndarray
+    starts: np.ndarray
+    shown_by: np.ndarray
+    log_probabilities: np.ndarray
 
+    def look_up(self, buckets: np.ndarray) -> np.ndarray:
+        """A row per bucket, with its log probability in every language."""
+        used = np.bincount(buckets, minlength=_BUCKETS) > 0
+        entries, rows = ranges(self.starts[:-1][used], np.diff(self.starts)[used])
+        table = np.full((used.sum(), len(self.languages)), np.log(_UNSEEN_SHARE / _BUCKETS), np.float32)
+        table[rows, self.shown_by[entries]] = self.log_probabilities[entries]
+        return table.take((np.cumsum(used) - 1).take(buckets), axis=0)
 
-def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageProfiles:
-    """Count the n-grams and scripts in ``text`` for each ``lang``, over all rows whose ``lang`` is not null.
 
-    A profile takes 256 KB. More than ``max_languages`` different labels are an error, which bounds the whole model.
-    """
-    labelled = docs.select("text", F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
-    if len(languages) > max_languages:
-        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
+def _count_features(docs: DataFrame) -> DataFrame:
+    """``(lang, feature, n)`` for what occurs. Features are the n-grams' buckets and then the character classes."""
     character_classes = _character_classes()
 
     def tally(texts: pa.Array) -> np.ndarray:
@@ -128,14 +142,51 @@ def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> Lang
         grams = sum(np.bincount(buckets, uses, _BUCKETS) for buckets in spelling.gram_buckets())
         return np.concatenate([grams, np.bincount(spelling.classes, uses, _CLASSES)]).astype(np.int64)
 
-    label = F.array_position(constant(languages), F.col("lang")) - 1
-    counts = count_features(labelled, label, tally, (len(languages), _BUCKETS + _CLASSES))
-    grams, scripts = np.split(counts.T, [_BUCKETS])
-    foreign = scripts <= MIN_SCRIPT_SHARE * scripts[_OTHER_SCRIPT:].sum(axis=0)
+    def pass_on(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while counts:
+            lang, totals = counts.popitem()
+            features = np.concatenate([np.flatnonzero(totals[:_BUCKETS]), _BUCKETS + np.arange(_CLASSES)])
+            yield pa.record_batch({"lang": pa.repeat(lang, len(features)), "feature": features, "n": totals[features]})
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = defaultdict(int)
+        for lang, texts in (labelled for batch in batches for labelled in labelled_slices(batch)):
+            counts[lang] += tally(texts)
+            if len(counts) >= _COUNTED_AT_ONCE:
+                yield from pass_on(counts)
+        yield from pass_on(counts)
+
+    labelled = docs.select(text_bytes("text").alias("text"), F.col("lang").cast("string").alias("label"))
+    partial_counts = labelled.dropna(subset="label").mapInArrow(sum_up, "lang string, feature long, n long")
+    return materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
+
+
+def learn_languages(docs: DataFrame, model_entries: int = MODEL_ENTRIES) -> LanguageProfiles:
+    """Count the n-grams and scripts in ``text`` for each ``lang``, over all rows whose ``lang`` is not null.
+
+    There may be any number of labels, and all are learned. Only if they have shown more than ``model_entries`` n-grams
+    together, which takes over 128 languages, does each forget those too rare for its equal share of that room.
+    """
+    counts = _count_features(docs)
+    scripts = counts.where(F.col("feature") >= _BUCKETS).toArrow().sort_by("lang").sort_by("feature")
+    characters = scripts["n"].to_numpy().reshape(_CLASSES, len(scripts) // _CLASSES)
+    languages = scripts["lang"][: characters.shape[1]].combine_chunks()
+    foreign = characters <= MIN_SCRIPT_SHARE * characters[_OTHER_SCRIPT:].sum(axis=0)
     foreign[:_OTHER_SCRIPT] = False
-    # Every language gives the same small chance to what it has not shown, so that a rare one is not favoured for it.
-    probabilities = 0.99 * grams / np.maximum(grams.sum(axis=0), 1) + 0.01 / _BUCKETS
-    return LanguageProfiles(languages, np.log(probabilities).astype(np.float32, "C"), foreign.astype(np.int32, "C"))
+
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    grams = counts.where(F.col("feature") < _BUCKETS).select("lang", F.col("feature").cast("int"), share.alias("share"))
+    if len(languages) * _BUCKETS > model_entries and grams.count() > model_entries:
+        grams = grams.where(F.col("share") >= len(languages) / model_entries)
+    entries = grams.toArrow().sort_by("feature")
+    probabilities = (1 - _UNSEEN_SHARE) * entries["share"].to_numpy() + _UNSEEN_SHARE / _BUCKETS
+    return LanguageProfiles(
+        languages.to_pylist(),
+        foreign.astype(np.int32, "C"),
+        bounds_of(np.bincount(entries["feature"].to_numpy(), minlength=_BUCKETS)),
+        pc.index_in(entries["lang"], value_set=languages).to_numpy(),
+        np.log(probabilities).astype(np.float32),
+    )
 
 
 def _score_words(
@@ -146,7 +197,7 @@ def _score_words(
     A language that is no candidate scores minus infinity. A word without known letters favours no language.
     """
     spelling = _Spelling(words, character_classes)
-    per_character = sum(profiles.log_probabilities.take(buckets, axis=0) for buckets in spelling.gram_buckets())
+    per_character = sum(map(profiles.look_up, spelling.gram_buckets()))
     scores = run_sums(per_character, spelling.bounds) / LONGEST_GRAM
     foreign = run_sums(profiles.foreign_scripts.take(spelling.classes, axis=0), spelling.bounds)
     unknown = foreign.min(axis=1)
@@ -156,31 +207,34 @@ def _score_words(
     return scores - scores.max(axis=1, keepdims=True), letters, letters - unknown
 
 
-def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> Iterator[list[tuple[int, int, int]]]:
+def best_spans(
+    scores: np.ndarray, bounds: np.ndarray, penalty: float, which: np.ndarray | None = None
+) -> Iterator[list[tuple[int, int, int]]]:
     """For each text, the spans ``(first word, word after, language)`` with the best total score less penalties.
 
-    ``scores`` has a row per word, and text ``t`` has the rows ``bounds[t]:bounds[t + 1]``. All texts advance through
-    the trellis together, longest first. It keeps only how far each language lags behind the leader.
+    Text ``t`` has the words ``bounds[t]:bounds[t + 1]``, and each word has its own row of ``scores`` or else the one
+    that ``which`` names. All texts advance through the trellis together, longest first. Only the current step is held
+    in full; of earlier ones it is enough to know the leading language, and at which word its span began.
     """
-    lengths = np.diff(bounds)
-    starts = bounds[np.argsort(-lengths)]
+    which, lengths = np.arange(len(scores)) if which is None else which, np.diff(bounds)
+    starts, everyone = bounds[np.argsort(-lengths)], np.arange(len(lengths))
     unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    lags, current = np.empty_like(scores), np.zeros((scores.shape[1], len(starts)), scores.dtype)
+    lags, since = np.zeros((scores.shape[1], len(starts)), scores.dtype), np.tile(starts, (scores.shape[1], 1))
+    leaders, span_starts = np.empty((2, len(which)), np.int64)
     for step, texts in enumerate(unfinished.tolist()):
-        rows = starts[:texts] + step
-        current = np.maximum(current[:, :texts], -penalty)
-        current += scores.take(rows, axis=0).T
-        current -= current.max(axis=0)
-        lags[rows] = current.T
+        words, lags = starts[:texts] + step, lags[:, :texts]
+        since = np.where(lags < -penalty, words, since[:, :texts])
+        lags = np.maximum(lags, -penalty)
+        lags += scores.take(which[words], axis=0).T
+        leaders[words] = leader = lags.argmax(axis=0)
+        span_starts[words] = since[leader, everyone[:texts]]
+        lags -= lags.max(axis=0)
 
-    overtaken = [column.tobytes() for column in (lags < -penalty).T]
     for first, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         spans = []
         while stop > first:
-            language = int(lags[stop - 1].argmax())
-            start = max(first, overtaken[language].rfind(True, first, stop - 1) + 1)
-            spans.append((start, stop, language))
-            stop = start
+            spans.append((int(span_starts[stop - 1]), stop, int(leaders[stop - 1])))
+            stop = spans[-1][0]
         yield spans[::-1]
 
 
@@ -195,22 +249,29 @@ def _placed(words: Words, text: int, spans: list[tuple[int, int, int]], language
     return placed
 
 
+def _slice_bytes(profiles: LanguageProfiles) -> int:
+    return _SCORED_AT_ONCE // max(len(profiles.languages), 4) + 1
+
+
 def _identify(texts: pa.Array, profiles: LanguageProfiles, character_classes: np.ndarray, penalty: float) -> pa.Array:
     results = [(UNDETERMINED, 0.0, [])] * len(texts)
     if not profiles.languages:
         return pa.array(results, _RESULT)
     words = Words(texts)
     distinct, which = words.distinct()
-    scores, letters, known = (each.take(which, axis=0) for each in _score_words(distinct, profiles, character_classes))
-    text_letters = run_sums(letters, words.bounds)
+    at_once = _slice_bytes(profiles) // 8 + 1
+    lots = (distinct[first : first + at_once] for first in range(0, len(distinct) + 1, at_once))
+    scores, letters, known = map(np.concatenate, zip(*(_score_words(lot, profiles, character_classes) for lot in lots)))
+    text_letters, known = run_sums(letters.take(which), words.bounds), known.take(which)
 
-    for text, spans in enumerate(best_spans(scores, words.bounds, penalty)):
+    for text, spans in enumerate(best_spans(scores, words.bounds, penalty, which)):
         if text_letters[text]:
             covered = dict.fromkeys(sorted(language for _, _, language in spans), 0)
             for start, stop, language in spans:
                 covered[language] += known[start:stop].sum()
             main = max(covered, key=covered.get)
-            evidence = sum(scores[start:stop].sum(axis=0) for start, stop, language in spans if language == main)
+            own = np.concatenate([which[start:stop] for start, stop, language in spans if language == main])
+            evidence = sum(scores.take(own[n : n + at_once], axis=0).sum(axis=0) for n in range(0, len(own), at_once))
             odds = np.exp((evidence - evidence.max()).astype(float))
             score = covered[main] / text_letters[text] * odds[main] / odds.sum()
             results[text] = profiles.languages[main], score, _placed(words, text, spans, profiles.languages)
@@ -225,7 +286,8 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penalty:
     of the language given those spans; letters in scripts that no language uses count against it.
 
     A text that is null or has no letter is ``und`` with score 0 and no spans, and so is every text if no language
-    was learned. Repeated rows agree, and an empty table stays empty. The penalty is in nats.
+    was learned. Repeated rows agree, and an empty table stays empty. The penalty is in nats. A task needs four bytes
+    per language for each distinct word of its longest text.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vars(profiles), _character_classes()))
 
@@ -233,8 +295,7 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, switch_penalty:
         fields, character_classes = shared.value
         return _identify(texts, LanguageProfiles(**fields), character_classes, switch_penalty)
 
-    slice_bytes = _SCORED_AT_ONCE // max(len(profiles.languages), 4)
-    return with_fields(docs, map_texts(identify, _RESULT_DDL, "text", slice_bytes))
+    return with_fields(docs, map_texts(identify, _RESULT_DDL, "text", _slice_bytes(profiles)))
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.65) -> DataFrame:
@@ -248,3 +309,15 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_score: floa
     packed = docs.select("text", F.struct(*map(as_column, docs.columns)).alias("row"))
     known = with_languages(packed, profiles).where((F.size("spans") > 0) & (F.col("score") >= min_score))
     return known.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+
+
+def cut_foreign_spans(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Every row with only those spans of its ``text`` that are in its main language, which saves a mixed text.
+
+    A text in one language or in none, null included, stays as it is, and so does every other column.
+    """
+    packed = docs.select("text", F.struct(*map(as_column, docs.columns)).alias("row"))
+    own_spans = F.filter("spans", lambda span: span["lang"] == F.col("lang_pred"))
+    parts = F.transform(own_spans, lambda span: F.substr("text", span["start"] + 1, span["stop"] - span["start"]))
+    text = F.when(F.size("spans") > 1, F.array_join(parts, "")).otherwise(F.col("text"))
+    return with_languages(packed, profiles).select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -1,13 +1,17 @@
 """Language identification: held-out accuracy, spans of mixed texts, and Viterbi against trying all paths."""
 
+import math
+import re
+import unicodedata
 import zlib
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from bitacora.llm import jobs
-from bitacora.llm.languages import best_spans, keep_identified, learn_languages, with_languages
+from bitacora.llm.languages import best_spans, cut_foreign_spans, keep_identified, learn_languages, with_languages
 from bitacora.sources.folders import read_table
 from tests.llm import samples
 from tests.llm.samples import documents, prose
@@ -86,8 +90,64 @@ def test_without_labels_nothing_is_determined(spark, profiles):
     assert_rows(with_languages(docs, learn_languages(docs)).select("lang_pred"), [("und",)] * 2)
     assert_rows(keep_identified(docs, learn_languages(docs)).select("doc_id", "lang"), [(1, None)])
     assert_rows(with_languages(documents(spark, []), profiles), [])
-    with pytest.raises(ValueError):
-        learn_languages(documents(spark, [(n, "a", str(n)) for n in range(3)]), max_languages=2)
+
+
+def test_a_thousand_labels_are_all_learned_even_by_a_model_with_little_room(spark):
+    docs = documents(spark, [(n, f"{prose(n, 3)} " * 99 + prose(f"rare {n}", 9), f"x-{n}") for n in range(1, 1001)])
+    whole, small = learn_languages(docs), learn_languages(docs, model_entries=100_000)
+    assert len(small.shown_by) <= 100_000 < len(whole.shown_by)
+    unseen = documents(spark, [(n, prose(n, 3), f"x-{n}") for n in range(1, 1001)])
+    assert [with_languages(unseen, model).where("lang_pred = lang").count() for model in (whole, small)] == [1000] * 2
+
+
+def test_foreign_spans_can_be_cut_instead_of_rejecting_the_text(spark, profiles):
+    before, after = speak("aa", 30, "before"), speak("aa", 30, "after")
+    docs = documents(spark, enumerate([f"{before} {speak('cc', 50)} {after}", before, None, "12"]))
+    cut = cut_foreign_spans(samples.with_clashing_columns(docs), profiles)
+    assert_rows(cut.select("doc_id", "text"), enumerate([f"{before} {after}", before, None, "12"]))
+    assert [len(bag(keep_identified(rows, profiles))) for rows in (docs, cut)] == [1, 2]
+    samples.assert_extras_kept(records(cut)[0])
+
+
+def plain_buckets(word):
+    """The bucket of each gram of one to four characters that ends in the word's letters or in the space after them."""
+    for letters in re.findall(r"[^\W\d_]+", word.lower()):
+        for stop, length in product(range(1, len(letters) + 2), range(1, 5)):
+            value = max(length - stop, 0)
+            for character in f"{letters} "[max(stop - length, 0) : stop]:
+                value = (value * 0x9E3779B1 + ord(character)) * 0x9E3779B1 % 2**32
+            yield value >> 16
+
+
+def plain_prediction(text, grams):
+    """The language and the score, by scoring word after word and trying every sequence of languages."""
+    scripts = {lang: unicodedata.name(letters[0]).split()[0] for lang, letters in LETTERS.items()}
+
+    def judged(word):
+        own = [unicodedata.name(character).split()[0] for character in word if character.isalpha()]
+        known = max(map(own.count, scripts.values()))
+        shares = {lang: [seen[b] / seen.total() for b in plain_buckets(word) if known] for lang, seen in grams.items()}
+        scores = {lang: sum(math.log(0.99 * x + 0.01 / 2**16) for x in shares[lang]) / 4 for lang in grams}
+        return {lang: scores[lang] if own.count(scripts[lang]) == known else -math.inf for lang in grams}, known
+
+    def total(path):
+        return sum(scores[lang] for (scores, _), lang in zip(words, path)) - 12 * sum(a != b for a, b in pairwise(path))
+
+    words = list(map(judged, text.split()))
+    path = max(product(grams, repeat=len(words)), key=total)
+    covered = {lang: sum(known for (_, known), own in zip(words, path) if own == lang) for lang in sorted(set(path))}
+    main = max(covered, key=covered.get)
+    odds = {lang: math.exp(sum(scores[lang] for (scores, _), own in zip(words, path) if own == main)) for lang in grams}
+    return main, covered[main] / sum(map(str.isalpha, text)) * odds[main] / sum(odds.values())
+
+
+def test_languages_and_scores_equal_a_plain_version(spark, profiles):
+    grams = {lang: Counter(plain_buckets(" ".join(speak(lang, 300, n) for n in range(5)))) for lang in LETTERS}
+    texts = [f"{speak(a, 2, a + b)} {speak(b, 3, b + a)}" for a, b in product(LETTERS, repeat=2)]
+    texts += ["eio", "Oe, ie!", "cab-rust", "abc αβγ 12 dec", "baбвг"]
+    for text, row in zip(texts, identify(spark, profiles, texts)):
+        lang, score = plain_prediction(text, grams)
+        assert (row["lang_pred"], row["score"]) == (lang, pytest.approx(score, abs=1e-4))
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, medium_dir, data_dir):
