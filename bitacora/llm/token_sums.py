@@ -4,6 +4,7 @@ The values of a fixed number of the commonest tokens are broadcast and summed wh
 tokens are shuffled, to be joined with their values. None of those can be a hot key, being rarer than all the first.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,8 +18,8 @@ from bitacora.llm.batches import labelled_slices, map_texts, run_sums, struct_of
 from bitacora.storage import materialize
 
 COMMON_TOKENS = 250_000
-# Longer tokens are never broadcast, so that the bound on their number also bounds their bytes.
-LONGEST_COMMON_TOKEN = 128
+# A longer token goes by its digest, so that the bound on the number of broadcast tokens also bounds their bytes.
+LONGEST_TOKEN = 128
 
 
 class Tokenization(NamedTuple):
@@ -27,6 +28,15 @@ class Tokenization(NamedTuple):
     cut: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
     token_type: str
 
+    def tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What ``cut`` gives, with digests for long tokens. They are a byte longer than any other, so equal none."""
+        tokens, bounds = self.cut(texts)
+        if not pa.types.is_binary(tokens.type):
+            return tokens, bounds
+        is_long = pc.greater(pc.binary_length(tokens), LONGEST_TOKEN)
+        digests = [hashlib.sha256(token).digest().ljust(LONGEST_TOKEN + 1) for token in tokens.filter(is_long).tolist()]
+        return pc.replace_with_mask(tokens, is_long, pa.array(digests)) if digests else tokens, bounds
+
 
 class TokenValues(NamedTuple):
     """A stored table of ``token``, ``count``, ``occurrences`` and ``value``, and how to find its tokens in a text."""
@@ -37,7 +47,7 @@ class TokenValues(NamedTuple):
 
 def count_tokens(docs: DataFrame, tokenization: Tokenization, training: Column) -> DataFrame:
     """A stored table of every ``token``, its ``count`` in the training rows and its ``occurrences`` in all rows."""
-    cut = tokenization.cut
+    cut = tokenization.tokens
 
     def tally(is_training: int, texts: pa.Array) -> pa.Table:
         tokens, counts = pc.value_counts(cut(texts)[0]).flatten()
@@ -56,15 +66,15 @@ def count_tokens(docs: DataFrame, tokenization: Tokenization, training: Column)
 
 def _commonest(table: DataFrame, limit: int) -> pa.Table:
     """The tokens that occur most, ``limit`` at most. A histogram of the logarithm of the counts gives the cut."""
-    short, level = table.where(F.octet_length("token") <= LONGEST_COMMON_TOKEN), F.floor(8 * F.log2("occurrences"))
-    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    level = F.floor(8 * F.log2("occurrences"))
+    histogram = sorted(table.groupBy(level).count().collect(), reverse=True)
     fitting = [row[0] for row, total in zip(histogram, np.cumsum([row[1] for row in histogram])) if total <= limit]
-    return short.where(level.isin(fitting)).select("token", "value", (F.col("count") > 0).alias("known")).toArrow()
+    return table.where(level.isin(fitting)).select("token", "value", (F.col("count") > 0).alias("known")).toArrow()
 
 
 def _common_sums(values: TokenValues, limit: int) -> Column:
     """For ``text``: the number of tokens, the sums over its common tokens, and its ``rare`` tokens."""
-    cut, token_type = values.tokenization
+    cut, token_type = values.tokenization.tokens, values.tokenization.token_type
     shared = values.table.sparkSession.sparkContext.broadcast(_commonest(values.table, limit).combine_chunks())
 
     def add_up(texts: pa.Array) -> pa.Array:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bitacora.llm import jobs
-from bitacora.llm.scoring import score_texts
+from bitacora.llm import jobs, token_sums
+from bitacora.llm.scoring import learn_unigrams, score_texts
 from tests.llm import samples
 from tests.llm.samples import ODD_TEXTS, documents, prose
 from tests.support.frames import assert_rows, records
@@ -90,3 +90,11 @@ def test_the_job_holds_out_a_seventh_and_predicts_it_about_as_well_as_the_rest(s
     bits = np.array([row["bits_per_byte"] for row in found])
     seen, unseen = np.median(bits[~np.array(held_out)]), np.median(bits[held_out])
     assert seen < unseen < 1.1 * seen < 2.7
+
+
+def test_a_long_token_that_every_text_has_is_never_shuffled(spark):
+    address = "x" * 200
+    docs = documents(spark, [(number, f"{address} {address}{number}") for number in range(50)])
+    sums = [row for (row,) in docs.select(token_sums._common_sums(learn_unigrams(docs, F.lit(True)), 10)).collect()]
+    assert len({bytes(token) for row in sums for token in row.rare}) == 50 == sum(len(row.rare) for row in sums)
+    assert [row.total for row in sums] == pytest.approx([2 * math.log10(51 / (150 + 52 + 1))] * 50)
