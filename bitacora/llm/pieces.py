@@ -137,7 +137,8 @@ class PieceCodec:
         """A struct of the whole text's ``token_ids``, their number ``n_tokens``, and two checks.
 
         ``round_trip`` says whether the ids decode to the text; they do not if the model normalizes it, or if it holds
-        the marker ``▁``. ``parity`` says whether SentencePiece itself gives the same ids for the uncut text.
+        the marker ``▁``. ``parity`` says whether SentencePiece itself gives the same ids for the uncut text. Where
+        it does not, its own ids are returned, so wrong ones never reach the training data.
 
         Null is encoded as the empty text, to no ids. No start or end id is added, and the name of a special piece is
         ordinary text. Each Python worker encodes with so many ``threads``, fixed when it first encodes.
@@ -149,16 +150,20 @@ class PieceCodec:
         def encode_slice(raw: pa.Array) -> pa.Array:
             os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
             rebuilt, original = encoders.value
-            texts = [content.decode(errors="replace") for content in raw.to_pylist()]
+            distinct = raw.dictionary_encode()
+            texts = [content.decode(errors="replace") for content in distinct.dictionary.to_pylist()]
             ids = rebuilt(texts)
             rows = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
-            parity = [np.array_equal(original.encode_as_numpy(text), row) for text, row in zip(texts, rows)]
+            own_rows = [original.encode_as_numpy(text) for text in texts]
+            parity = list(map(np.array_equal, own_rows, rows))
+            if not all(parity):
+                ids = pa.array([row.tolist() for row in own_rows], ids.type)
             return struct_of(
                 token_ids=ids,
                 n_tokens=pc.list_value_length(ids).cast(pa.int64()),
                 round_trip=pa.array([decoded == text for decoded, text in zip(_decode(ids, *surfaces.value), texts)]),
                 parity=pa.array(parity, pa.bool_()),
-            )
+            ).take(distinct.indices)
 
         returns = "token_ids array<int>, n_tokens long, round_trip boolean, parity boolean"
         return map_texts(encode_slice, returns, text, _SLICE_BYTES)

@@ -4,6 +4,7 @@ import os
 import random
 import struct
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 import sentencepiece
@@ -146,3 +147,18 @@ def test_the_job_encodes_every_document_as_sentencepiece_does(spark, medium_dir,
     expected = {row["doc_id"]: original.encode(row["text"]) for row in samples.stored_rows(medium_dir)}
     assert {row["doc_id"]: row["token_ids"] for row in records(result)} == expected
     assert set(bag(result, "round_trip", "parity")) == {(True, True)}
+
+
+def test_ids_that_fail_parity_are_replaced_and_repeats_are_encoded_once(spark):
+    codec, texts = jobs.piece_codec(spark), ["one text", "another", "one text"]
+    rebuilt, original = codec._encoders.value
+
+    def faulty(distinct):
+        if len(set(distinct)) < len(distinct):
+            raise ValueError("a text came twice")
+        return rebuilt([text.replace("another", "wrong") for text in distinct])
+
+    codec._encoders = SimpleNamespace(value=(faulty, original))
+    found = spark.createDataFrame(zip(texts), "text string").coalesce(1).select(codec.encode("text")).collect()
+    expected = [(original.encode(text), True, text != "another") for text in texts]
+    assert [(row.token_ids, row.round_trip, row.parity) for (row,) in found] == expected
