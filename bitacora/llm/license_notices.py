@@ -10,32 +10,50 @@ class Notice(NamedTuple):
     wording: str
 
 
+# The SPDX identifiers of each licence, without their closing "-only" or "-or-later", and its usual short names.
+SPDX_IDENTIFIERS = {
+    "agpl-3": "AGPL-3.0",
+    "apache-2": "Apache-2.0",
+    "bsd": "BSD",
+    "bsl-1": "BSL-1.0",
+    "epl-2": "EPL-2.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+}
+SHORT_NAMES = {"AGPLv3": "agpl-3", "GPLv2": "gpl-2", "GPLv3": "gpl-3", "LGPLv2": "lgpl", "LGPLv3": "lgpl"}
+CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
 # The standard notices and opening sentences of common licences, as their stewards publish them.
 NOTICES = (
+    *(Notice(label, f"[SPDX-License-Identifier: {identifier}]") for label, identifier in SPDX_IDENTIFIERS.items()),
+    *(Notice(label, f"Licensed under the GNU [{name}]") for name, label in SHORT_NAMES.items()),
     Notice("agpl-3", "under the terms of the [GNU Affero General Public License] [version 3]"),
     Notice("all-rights-reserved", "[All rights reserved]"),
     Notice("apache-2", "Licensed under the [Apache License, Version 2].0"),
-    Notice("apache-2", "[SPDX-License-Identifier: Apache-2.0]"),
     Notice("apache-2", "You may obtain a copy of the License at www.[apache.org/licenses/LICENSE-2.0]"),
     Notice(
         "bsd",
         "[Redistribution and use in source and binary forms], with or without modification, [are permitted provided]"
         " that the following conditions are met",
     ),
-    Notice("bsd", "[SPDX-License-Identifier: BSD]"),
     Notice("bsl-1", "Distributed under the [Boost Software License], Version 1.0"),
-    Notice("cc-by", "Licensed under [CC BY 4.0]"),
-    Notice("cc-by", "Licensed under a [Creative Commons Attribution 4.0] International License"),
+    *(Notice("cc-by", f"Licensed under [CC BY {version}]") for version in CC_VERSIONS),
+    *(Notice("cc-by", f"Licensed under a [Creative Commons Attribution {version}] License") for version in CC_VERSIONS),
     Notice("cc-by-nc", "Licensed under [CC BY-NC] 4.0"),
     Notice("cc-by-nc", "Licensed under a [Creative Commons Attribution-NonCommercial] 4.0 International License"),
+    Notice("cc-by-nd", "Licensed under [CC BY-ND] 4.0"),
+    Notice("cc-by-nd", "Licensed under a [Creative Commons Attribution-NoDerivatives] 4.0 International License"),
     Notice("cc-by-sa", "Licensed under [CC BY-SA] 4.0"),
     Notice("cc-by-sa", "Licensed under a [Creative Commons Attribution-ShareAlike] 4.0 International License"),
     Notice("cc0", "[CC0 1.0] Universal Public Domain Dedication"),
     Notice("epl-2", "made available under the terms of the [Eclipse Public License] [2.0]"),
     Notice("gpl-2", "under the terms of the [GNU General Public License] [version 2]"),
-    Notice("gpl-2", "[SPDX-License-Identifier: GPL-2.0]"),
     Notice("gpl-3", "under the terms of the [GNU General Public License] [version 3]"),
-    Notice("gpl-3", "[SPDX-License-Identifier: GPL-3.0]"),
     Notice(
         "isc",
         "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"
@@ -43,7 +61,6 @@ NOTICES = (
     ),
     Notice("lgpl", "under the terms of the [GNU Lesser General Public License]"),
     Notice("mit", "Released [under the MIT License]"),
-    Notice("mit", "[SPDX-License-Identifier: MIT]"),
     Notice(
         "mit",
         "[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and associated"

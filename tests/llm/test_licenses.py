@@ -1,7 +1,10 @@
 """The licence scan against a search at every word."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -74,3 +77,34 @@ def test_repeated_rows_extra_columns_and_empty_tables(spark):
     assert first == second and [match["label"] for match in first["matches"]] == ["cc-by-nc"]
     samples.assert_extras_kept(first)
     assert_rows(with_licenses(documents(spark, [])), [])
+
+
+def test_tags_and_short_names_get_their_labels(spark):
+    tags = {"AGPL-3.0-only": "agpl-3", "LGPL-2.1": "lgpl", "MPL-2.0": "mpl-2", "ISC": "isc"}
+    labels = {f"SPDX-License-Identifier: {tag}": label for tag, label in tags.items()}
+    labels |= {"CC BY-ND 4.0": "cc-by-nd", "CC BY 3.0": "cc-by", "It is GPLv3.": "gpl-3"}
+    assert [match["label"] for [match] in matches(spark, labels)] == list(labels.values())
+
+
+def test_all_labels_and_scores_equal_trying_every_notice_at_every_word(spark):
+    def cut(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    chance = random.Random(8)
+    wordings = [[word for word in cut(notice.wording) if chance.random() < 0.93] for notice in NOTICES * 3]
+    texts = [" ".join([*wording, prose(n, n % 30), *chance.choice(wordings)]) for n, wording in enumerate(wordings)]
+    uses = Counter(word for text in texts for word in set(cut(text)))
+    rarity = {word: math.log((len(texts) + 2) / (uses[word] + 1)) for word in cut(str(NOTICES))}
+
+    def plain_matches(words):
+        for start, (label, wording) in product(range(len(words)), NOTICES):
+            lead, *others = map(cut, re.findall(r"\[(.*?)]", wording))
+            if words[start : start + len(lead)] == lead:
+                own, opening = cut(wording), start - len(cut(wording.partition("[")[0]))
+                nearby = words[max(opening - 12, 0) : opening + len(own) + 12]
+                if all(f" {' '.join(phrase)} " in f" {' '.join(nearby)} " for phrase in others):
+                    yield label, start, sum(map(rarity.get, {*own} & {*nearby})) / sum(map(rarity.get, {*own}))
+
+    for text, found in zip(texts, matches(spark, texts)):
+        expected = [(label, start, pytest.approx(score)) for label, start, score in plain_matches(cut(text))]
+        assert [(match["label"], match["word"], match["score"]) for match in found] == expected
