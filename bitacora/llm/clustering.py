@@ -50,7 +50,7 @@ class Simplex:
 
     @classmethod
     def spanning(cls, candidates: np.ndarray, size: int) -> "Simplex":
-        """A simplex of at most so many candidates. Each stands highest above the earlier ones, until none stands out."""
+        """A simplex of at most so many candidates. Each stands highest above those before, until none stands out."""
         simplex = cls(candidates[:1], np.zeros((0, 0)))
         while len(simplex.pivots) < size:
             apexes = simplex.apexes(candidates)
@@ -190,7 +190,7 @@ class Clustering(NamedTuple):
     members: DataFrame
 
     def with_inertia(self) -> DataFrame:
-        """The members with ``cluster_inertia`` and ``inertia``: the distances summed over their cluster and over all."""
+        """The members with ``cluster_inertia`` and ``inertia``: the distances summed per cluster and over all."""
         total = F.when(F.count("distance") == F.count("*"), F.sum(F.col("distance").cast("decimal(28,0)")))
         sums = dict(self.members.groupBy("cluster").agg(total).collect())
         inertias = [sums.get(cluster, 0) for cluster in range(len(self.centroids))]

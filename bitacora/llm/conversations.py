@@ -162,7 +162,7 @@ def _repaired(pieces: DataFrame, costs: Costs) -> DataFrame:
 
 
 def repair_conversations(turns: DataFrame, costs: Costs | None = None, piece_turns: int = PIECE_TURNS) -> DataFrame:
-    """Repair rows of ``conv_id``, ``turn``, ``role`` and ``text`` into an optional system turn and then whole exchanges.
+    """Repair rows of ``conv_id``, ``turn``, ``role`` and ``text`` into an optional system turn and whole exchanges.
 
     Returns a stored row per ``conv_id`` and ``piece``, from 0 up to the one that ``is_last``:
 

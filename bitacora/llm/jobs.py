@@ -58,15 +58,24 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
     return range_join.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
 
 
-def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of three lines or fifty words that occur earlier, and the lines that went."""
-    cut = line_dedup.with_removed_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+def repeated_lines(spark: SparkSession, data_dir: str, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Every document without the runs of so many lines or words that occur earlier, and the lines that went.
+
+    With ``min_lines`` at 1, boilerplate of a single line goes too.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = line_dedup.with_removed_lines(docs, line_dedup.LongRun(min_lines, min_words))
     return cut.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
-def simhash_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Every document's SimHash in hex, and the least id among its near copies and theirs."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance)
+def simhash_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4, parts: int | None = None
+) -> DataFrame:
+    """Every document's SimHash in hex, and the least id among its near copies and theirs.
+
+    For billions of documents set ``parts`` to 2, which shuffles more and compares far fewer pairs for the same result.
+    """
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance, parts)
     return groups.withColumn("fingerprint", as_hex(F.array("fingerprint")))
 
 
@@ -150,7 +159,8 @@ def embedding_clusters(
     found = clustering.cluster_points(points, clusters, rounds, seed)
     digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
     digest = F.get(constant(digests), "cluster").alias("centroid_sha256")
-    return found.with_inertia().select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest, "compared")
+    members = found.with_inertia()
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest, "compared")
 
 
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

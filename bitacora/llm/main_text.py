@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from bitacora.functions.base import as_column, let
+from bitacora.functions.base import ColumnOrName, as_column, let
 from bitacora.llm.batches import map_texts
 from bitacora.llm.page_outlines import outline
 from bitacora.operators.salting import lookup
@@ -28,7 +28,7 @@ _OUTLINE = (
 )
 
 
-def host_of(url: Column) -> Column:
+def host_of(url: ColumnOrName) -> Column:
     """The host that an address names, in lower case and without its port; or null if it names none."""
     authority = r"\A\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
     return F.nullif(F.lower(F.regexp_extract(url, authority, 1)), F.lit(""))
@@ -43,7 +43,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
     page = F.struct(*(as_column(name) for name in pages.columns if name.lower() != "html"))
     parsed = pages.select(
-        page.alias("page"), host_of(F.col("url")).alias("host"), map_texts(outlines, _OUTLINE, "html").alias("outline")
+        page.alias("page"), host_of("url").alias("host"), map_texts(outlines, _OUTLINE, "html").alias("outline")
     )
     return parsed.select("page", "host", "outline.*")
 

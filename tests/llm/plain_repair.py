@@ -41,7 +41,7 @@ def cheapest_repair(turns):
         extra, edits = 3 * (fault == "truncated"), [(4, "D", [])]
         if fault not in ("blank", "duplicate"):
             edits += [(extra, "K", [(role, text)]), *((3 + extra, "R", [(new, text)]) for new in ("user", "assistant"))]
-        repairs = with_inserts([(c + cost, a + letter, r + rows) for c, a, r in repairs for cost, letter, rows in edits])
+        repairs = with_inserts([(c + cost, a + edit, r + rows) for c, a, r in repairs for cost, edit, rows in edits])
     return min(repair for repair in repairs if re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in repair[2])))
 
 

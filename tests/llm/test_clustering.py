@@ -57,8 +57,8 @@ def test_the_job_equals_brute_force(spark, small_dir):
     expected, centroids = plain_clustering(rows, 64, 40, 5)
     result = jobs.embedding_clusters(spark, small_dir)
     assert bag(result, *COLUMNS) == expected
-    digests = {(k, hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest()) for k, centre in enumerate(centroids)}
-    assert set(bag(result, "cluster", "centroid_sha256")) <= digests
+    digests = [hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest() for centre in centroids]
+    assert set(bag(result, "cluster", "centroid_sha256")) <= set(enumerate(digests))
     assert [field.dataType.simpleString() for field in result.schema][1:5] == ["int", "bigint", "bigint", "bigint"]
 
 

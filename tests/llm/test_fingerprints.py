@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 
 from bitacora.llm.fingerprints import MinHasher, as_hex, lending_turns, with_fingerprints
 from tests.llm.samples import ODD_TEXTS, assert_extras_kept, documents, prose, shingles, with_clashing_columns
@@ -59,3 +60,36 @@ def test_a_fingerprint_packs_its_bits(spark):
     assert len(bytes.fromhex(digits)) == 32 and digits == digits.lower()
     with pytest.raises(ValueError):
         MinHasher(bins=100, bits=3)
+
+
+def plain_fingerprint(text, width, bins, bits):
+    """Shingle by shingle and bin by bin, on Python's integers."""
+    golden, minima = 0x9E3779B97F4A7C15, {}
+
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * factor
+        return value
+
+    for shingle in shingles(text, width):
+        words = shingle.split(" ")
+        value = len(words)
+        for word in (words + words[-1:] * width)[:width]:
+            value = value * golden + xxhash.xxh64_intdigest(f"{word} ".encode())
+        own_bin = (mixed(value) >> 32) * bins >> 32
+        minima[own_bin] = min(mixed(value), minima.get(own_bin, 2**64))
+
+    def kept_bits(borrower):
+        lender = min(minima, key=lambda n: (n != borrower, mixed((n * bins + borrower + 1) * golden)), default=None)
+        return mixed(minima.get(lender, 2**64 - 1) + borrower * golden) % 2**bits
+
+    packed = sum(kept_bits(number) << number * bits for number in range(bins))
+    return np.frombuffer(packed.to_bytes(bins * bits // 8, "little"), "<i8").tolist()
+
+
+@pytest.mark.parametrize("settings", [(5, 256, 4), (2, 64, 1), (1, 6, 32)])
+def test_fingerprints_equal_a_plain_version_bit_for_bit(spark, settings):
+    texts = [*ODD_TEXTS, *(prose(length, length) for length in (3, 5, 40, 300, 3000))]
+    expected = [plain_fingerprint(text, *settings) for text in texts]
+    assert applied(spark, MinHasher(*settings).fingerprint, texts) == expected

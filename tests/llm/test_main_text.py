@@ -90,7 +90,7 @@ def test_a_page_that_misleads_alone_is_set_right_only_by_its_own_host(spark):
         ("<article><p><a href=x>A whole link</a></p><p>b</p></article>", "A whole link b"),
         ("<article><h2 id=related-work>R</h2><pre><span class=comment># c</span></pre></article>", "R # c"),
         ("<article><p class=notice>no<p>yes<ul><li class=ad>no<li>too</ul></article>", "yes too"),
-        ("<nav>never closed<article><p>The article is far longer than that.</article>", "The article is far longer than that."),
+        ("<nav>never closed<article><p>The article is longer.</article>", "The article is longer."),
         ("<nav>menu</nav><form>Name <input></form><div class=ad>buy</div><footer>bye</footer>", ""),
         ("<p>cut <a href='x", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
@@ -108,7 +108,7 @@ def test_hostile_markup_takes_linear_time(piece):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<td>", "<a href>", "</a>", "<nav>", "<", "w ", "&"])))
+@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<td>|<a href>|</a>|<nav>|<|w |&".split("|"))))
 def test_any_markup_gives_trimmed_blocks_and_a_body_that_holds_them(pieces):
     blocks, containers = outline("".join(pieces))
     assert all(block == " ".join(block.split()) != "" for block in blocks)
@@ -116,8 +116,8 @@ def test_any_markup_gives_trimmed_blocks_and_a_body_that_holds_them(pieces):
 
 
 def test_hosts_are_read_from_any_address(spark):
-    urls = ["HTTPS://u:p@A.example:8/x?y", "a.example/x", "//a.example#z", "a.example:80", "http://[::1]/", "/x", "", None]
-    hosts = applied(spark, lambda name: main_text.host_of(main_text.F.col(name)), urls)
+    urls = ["HTTPS://u:p@A.example:8/x?y", "a.example/x", "//a.example#z", "a.example:80", "http://[::1]/"]
+    hosts = applied(spark, main_text.host_of, [*urls, "/x", "", None])
     assert hosts == [*["a.example"] * 4, "[::1]", None, None, None]
 
 
@@ -126,7 +126,8 @@ def test_odd_rows_all_stay_with_their_other_columns(spark):
     rows = [(1, "http://a.example/", text) for text in ODD_TEXTS] * 2 + [(None, None, f"<p>{long_text}")]
     pages = with_clashing_columns(frame(spark, PAGES, rows)).selectExpr("*", "'kept' AS host", "1 AS Text", "2 AS page")
     found = records(main_text.extract_main_text(pages))
-    assert sorted(row["text"] for row in found) == sorted([" ".join((t or "").split()) for t in ODD_TEXTS] * 2 + [long_text])
+    spaced = [" ".join((text or "").split()) for text in ODD_TEXTS]
+    assert sorted(row["text"] for row in found) == sorted([*spaced, *spaced, long_text])
     assert_extras_kept(found[0])
     assert (found[0]["host"], found[0]["page"]) == ("kept", 2)
     assert records(main_text.extract_main_text(pages.limit(0))) == []

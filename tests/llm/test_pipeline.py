@@ -45,3 +45,12 @@ def test_the_sample_corpus_becomes_ids_that_decode_again(spark, small_dir, out_d
 def test_an_empty_corpus_passes_through(spark, data_dir):
     table(spark, []).write.parquet(str(data_dir / "documents.parquet"))
     assert_rows(corpus_pipeline.run(spark, data_dir), [])
+
+
+def test_a_very_long_text_passes_whole_and_emptied_copies_do_not(spark, data_dir):
+    long_text, passage = "\n".join(prose(line, 300) for line in range(500)), prose("passage", 60)
+    rows = [(1, long_text, "aa", "a"), *((n, passage, "aa", "a") for n in range(2, 9))]
+    table(spark, rows).write.parquet(str(data_dir / "documents.parquet"))
+    encoded = corpus_pipeline.run(spark, data_dir, simhash_parts=2)
+    decoded = encoded.select("doc_id", jobs.piece_codec(spark).decode("token_ids"))
+    assert set(bag(decoded)) == {(1, long_text), (2, passage)}
