@@ -105,23 +105,28 @@ def sheet_as_table(sheet: DataFrame, header_row: int = 1) -> DataFrame:
     return sheet.where(F.col("row_no") > header_row).select("row_no", *cells)
 
 
-def with_filled_cells(grid: DataFrame) -> DataFrame:
-    """Add ``filled``, with a bit for each cell that has a value. A wide row is repeated per ``strip`` of ten cells.
+def in_strips(grid: DataFrame) -> DataFrame:
+    """Add ``strip``, the number of a run of ten columns. A row is repeated for each that it reaches into."""
+    last_strip = f"int(greatest(array_size(cells) - 1, 0) div {COLUMNS_PER_STRIP})"
+    return grid.withColumn("strip", F.expr(f"explode(sequence(0, {last_strip}))"))
+
+
+def last_filled_rows() -> Column:
+    """The aggregate ``last_filled``: for each column of a strip, the last row in which it has a value.
 
     The ten tests are spelled out, because a lambda over the cells would keep the whole stage from being compiled.
     """
     longest, markers = max(map(len, NA_TEXT)), ", ".join(f"'{text}'" for text in NA_TEXT)
     cells = (f"get(cells, strip * {COLUMNS_PER_STRIP} + {offset})" for offset in range(COLUMNS_PER_STRIP))
-    tests = (f"octet_length({cell}) > {longest} OR {cell} NOT IN ({markers})" for cell in cells)
-    bits = " + ".join(f"if({test}, {1 << offset}, 0)" for offset, test in enumerate(tests))
-    strips = f"explode(sequence(0, int(greatest(array_size(cells) - 1, 0) div {COLUMNS_PER_STRIP})))"
-    return grid.withColumn("strip", F.expr(strips)).withColumn("filled", F.expr(bits))
+    rows = (f"max(if(octet_length({cell}) > {longest} OR {cell} NOT IN ({markers}), row_no, NULL))" for cell in cells)
+    return F.expr(f"array({', '.join(rows)}) AS last_filled")
 
 
-def fills_column(strip: Column, filled: Column, position: Column) -> Column:
-    """Whether the bits of :func:`with_filled_cells` show a value in the column at this position, from 1."""
-    in_strip = F.floor((position - 1) / COLUMNS_PER_STRIP) == strip
-    return in_strip & (F.bit_get(filled, F.pmod(position - 1, F.lit(COLUMNS_PER_STRIP))) == 1)
+def has_value_below(strips: str, row_no: Column, position: Column) -> Column:
+    """Whether a sheet's list of ``(strip, last_filled)`` shows a value below the row, in this column from 1."""
+    strip, offset = F.floor((position - 1) / COLUMNS_PER_STRIP), (position - 1) % COLUMNS_PER_STRIP
+    found = F.exists(strips, lambda each: (each["strip"] == strip) & (F.get(each["last_filled"], offset) > row_no))
+    return found.eqNullSafe(True)
 
 
 def drop_empty_lead_column(grid: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,9 +40,12 @@ def _keyed_like_index(named_sheets: DataFrame) -> DataFrame:
 
 
 def match_visits(sheet_rows: DataFrame, index: DataFrame, named_sheets: DataFrame) -> DataFrame:
-    """The visits on the sheet of each valid index row, with that row's ``nic``, ``serie`` and ``index_row``."""
+    """The visits on the sheet of each valid index row, with that row's ``nic``, ``serie`` and ``index_row``.
+
+    The listed sheets are stored first. Not knowing how few they are, Spark would send the cells to them instead.
+    """
     listed = index.where("nic_valid").join(_keyed_like_index(named_sheets), LISTED).withColumn("nic", F.col("nic_key"))
-    return workbook_sheets.read_visits(sheet_rows, listed, carry=["index_row", "nic", "serie"])
+    return workbook_sheets.read_visits(sheet_rows, materialize(listed), carry=["index_row", "nic", "serie"])
 
 
 def distinct_visits(visits: DataFrame) -> DataFrame:

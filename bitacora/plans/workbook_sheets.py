@@ -15,7 +15,7 @@ from bitacora.functions.cells import normalized_cells, position_of, resolve_colu
 from bitacora.functions.text import standardized
 from bitacora.operators import cleaning
 from bitacora.operators.columns import select_present
-from bitacora.operators.grids import STORED_BLOCK, block_of, fills_column, join_sheets, with_filled_cells
+from bitacora.operators.grids import STORED_BLOCK, block_of, has_value_below, in_strips, join_sheets, last_filled_rows
 from bitacora.plans import terms
 from bitacora.sources.sheet_tables import SHEET_KEY
 
@@ -91,7 +91,7 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
     ``candidates`` are the rows in the range for headers that have a cell that is exactly ``FECHA`` and one
     that contains ``MC`` or ``MP``. ``index_header`` is set on index sheets. ``renamed`` says that not all
     rows of the sheet bear the same name. With ``columns``, which costs a look at every cell in the same pass,
-    ``bands`` says which columns have values in row 1, in each row in the range for headers, and above and below it.
+    ``strips`` says in which row each column has its last value.
     """
     row_no = F.col("row_no")
     marks = "|".join(VISIT_HEADERS[name] for name in MARKED_KINDS)
@@ -113,11 +113,8 @@ def profile_sheets(sheet_rows: DataFrame, conventions: Conventions = USUAL, colu
         "min(sheet) != max(sheet) OR count(sheet) != count(first_row) AS renamed",
     ]
     if columns:
-        above, below = F.lit(conventions.first_header_row), F.lit(conventions.last_header_row + 1)
-        band = F.when(row_no > 1, F.least(F.greatest(row_no, above), below)).alias("band")
-        filled = F.bit_or("filled").alias("filled")
-        facts = _count_rows(with_filled_cells(sheet_rows), [*apart, band, "strip"], [filled])
-        details.append("collect_list(struct(last_row, strip, filled)) AS bands")
+        facts = _count_rows(in_strips(sheet_rows), [*apart, "strip"], [last_filled_rows()])
+        details.append("collect_list(struct(strip, last_filled)) AS strips")
     else:
         facts = _count_rows(sheet_rows, apart)
     is_index = F.col("sheet_key") == standardized(F.lit(conventions.index_sheet))
@@ -135,17 +132,13 @@ def detect_layouts(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> D
     header gives its second used column for that, whatever it holds.
     """
 
-    def has_value_below(row_no: Column, column: Column) -> Column:
-        lower_bands = F.filter("bands", lambda band: band["last_row"] > row_no)
-        return F.exists(lower_bands, lambda band: fills_column(band["strip"], band["filled"], column))
-
     def has_visits(candidate: Column) -> Column:
-        return has_value_below(candidate["row_no"], position_of(candidate["cells"], DATE_HEADER))
+        return has_value_below("strips", candidate["row_no"], position_of(candidate["cells"], DATE_HEADER))
 
     headed = profile_sheets(sheet_rows, conventions, columns=True).withColumns(
         {
             "header": F.array_min(F.filter("candidates", has_visits)),
-            "lead_dropped": ~has_value_below(F.lit(1), F.lit(1)).eqNullSafe(True),
+            "lead_dropped": ~has_value_below("strips", F.lit(1), F.lit(1)),
         }
     )
     located = headed.withColumns(
@@ -160,7 +153,7 @@ def detect_layouts(sheet_rows: DataFrame, conventions: Conventions = USUAL) -> D
         *(position_of("names", header).alias(name) for name, header in VISIT_HEADERS.items()),
         resolve_column("names", DOCUMENT_KEYWORDS, second_used).alias("documento"),
     )
-    return located.withColumn("positions", positions).drop("candidates", "bands", "header", "names")
+    return located.withColumn("positions", positions).drop("candidates", "strips", "header", "names")
 
 
 def sheets_by_name(sheets: DataFrame) -> DataFrame:

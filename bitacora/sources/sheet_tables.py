@@ -44,8 +44,9 @@ def write_sheet_table(sheet_rows: DataFrame, path: str) -> DataFrame:
 
 def read_sheet_table(spark: SparkSession, path: str) -> DataFrame:
     """Any Parquet table of decoded sheets. Buckets and keys are used if it is still as it was written here."""
-    plain, record = spark.read.parquet(path), storage.finished_record(spark, path) or {}
-    if record.get("rows_per_block") != grids.ROWS_PER_BLOCK or record["files"] != len(plain.inputFiles()):
+    plain = spark.read.parquet(path)
+    record = SHEET_KEY in plain.columns and storage.finished_record(spark, path)
+    if not record or (record["rows_per_block"], record["files"]) != (grids.ROWS_PER_BLOCK, len(plain.inputFiles())):
         return plain.drop(SHEET_KEY, grids.STORED_BLOCK)
     location = storage.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
