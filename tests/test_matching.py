@@ -36,7 +36,8 @@ def test_every_pair_one_edit_apart_is_found_once(spark):
     assert_rows(pairs, [("h1", text, other) for text in texts for other in edits(text) & texts])
 
 
-def test_nearest_sets_are_true_matches_and_nearly_always_the_best(spark):
+@pytest.mark.parametrize(("tiers", "settled"), [(0, 1), (1, 0.7), (2, 0.55)])
+def test_nearest_sets_are_true_matches_and_nearly_always_the_best(spark, tiers, settled):
     dice = random.Random(6)
 
     def random_sets(count):
@@ -44,13 +45,13 @@ def test_nearest_sets_are_true_matches_and_nearly_always_the_best(spark):
 
     queries, targets = random_sets(400), random_sets(300)
     tables = (frame(spark, "site int, items array<string>", [(1, s) for s in sets]) for sets in (queries, targets))
-    found = records(nearest_sets.nearest_sets(*tables, ["site"], 0.5))
+    found = records(nearest_sets.nearest_sets(*tables, ["site"], 0.5, nearest_sets.TIERS[:tiers]))
     best = {query: max(plain.jaccard(query, target) for target in targets) for query in queries}
 
     assert sorted(tuple(row["items"]) for row in found) == sorted(query for query in queries if best[query] >= 0.5)
     assert all(row["similarity"] == plain.jaccard(row["items"], row["match"]) for row in found)
     beaten = [row for row in found if row["similarity"] < best[tuple(row["items"])]]
-    assert all(row["similarity"] >= nearest_sets.SETTLED for row in beaten)
+    assert all(row["similarity"] >= settled for row in beaten)
     assert len(beaten) <= 0.02 * len(found)
 
 
