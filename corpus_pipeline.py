@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bitacora.llm import jobs, languages, line_dedup, mixing, pieces, simhash
 from bitacora.llm.frames import WORD
 from bitacora.sources.folders import read_table, table_path
-from bitacora.storage import materialize
+from bitacora.storage import scratch_folder, scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,14 +65,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, simhash_pa
     """Apply the stages to the folder's documents, each written as Parquet and read again, and return the last.
 
     With ``out_dir``, each stage is kept there as ``<name>.parquet``, which must not exist yet. Otherwise the tables
-    lie in the shared folder and last as long as the application. For billions of documents set ``simhash_parts``
-    to 2.
+    lie in the shared folder and last as long as the application. A stage's working tables go when it has ended.
+    For billions of documents set ``simhash_parts`` to 2.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), out_dir or scratch_folder(spark)
     options = {"simhash_dedup": {"parts": simhash_parts}}
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir, **options.get(name, {}))
-        if out_dir:
-            result.write.parquet(table_path(out_dir, name))
-        docs = read_table(spark, out_dir, name) if out_dir else materialize(result)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir, **options.get(name, {})).write.parquet(table_path(folder, name))
+        docs = read_table(spark, folder, name)
     return docs
