@@ -23,8 +23,8 @@ INLINE = set(
 )
 CONTAINERS = set("article body center div form main section td".split())
 FURNITURE_TAGS = set("aside audio button canvas dialog footer form header menu nav select svg template video".split())
-# The words in a class, id or role that mark furniture, readers' comments and an article, and the first words of
-# classes that describe an element rather than name it.
+# The words in a class, id or role that mark furniture, readers' comments and an article, and those that show
+# a class to describe an element rather than name it.
 FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu menubar "
@@ -38,6 +38,9 @@ DESCRIBING_WORDS = set("category has is no tag with without".split())
 ENDED_BY = {"a": ("a",), "li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",)}
 ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th"))
 SCOPES = ("dl", "menu", "ol", "table", "ul")
+ENDS_PARAGRAPH = CONTAINERS.union(
+    SCOPES, "address aside blockquote details dialog fieldset figure footer h1 h2 h3 h4 h5 h6 header nav p pre".split()
+)
 
 # The share of its score that a container passes to the one around it, and the share of link text that makes a menu.
 INHERITED_SHARE = 0.5
@@ -114,7 +117,7 @@ def _element(tag: str, markup: str, in_code: bool) -> _Element:
     attributes = defaultdict(str, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)})
     own_id = [] if re.fullmatch("h[1-6]", tag) else attributes["id"].split()
     spelled = {name: [word.lower() for word in _WORD.findall(name)] for name in attributes["class"].split() + own_id}
-    names = {name: words for name, words in spelled.items() if len(words) < 2 or words[0] not in DESCRIBING_WORDS}
+    names = {name: words for name, words in spelled.items() if DESCRIBING_WORDS.isdisjoint(words[:-1])}
     words = {attributes["role"].lower(), attributes["itemprop"].lower()}.union(*(() if in_code else names.values()))
     hidden = "hidden" in attributes or attributes["aria-hidden"] == "true" or _INVISIBLE.search(attributes["style"])
     banned = bool(hidden or words & COMMENT_WORDS)
@@ -144,7 +147,7 @@ def _parse(html: str) -> list[_Element]:
             close(innermost((tag,)) if tag not in INLINE or stack[-1].tag in INLINE else 0)
         elif tag in ENDED_BY and innermost(ENDED_BY[tag]) > innermost(SCOPES):
             close(innermost(ENDED_BY[tag]))
-        elif tag == "p" or tag in CONTAINERS or tag in SCOPES:
+        elif tag in ENDS_PARAGRAPH:
             close(innermost(("p",)))
         if token["closing"] or tag in VOID or (tag not in CONTAINERS and token["attributes"].endswith((" /", '"/'))):
             stack[-1].children.append("" if tag in INLINE else " ")
@@ -176,7 +179,8 @@ def _weigh(elements: list[_Element]) -> None:
         for place, child in enumerate(element.children):
             if isinstance(child, str):
                 continue
-            wraps = child.holds_landmark and not child.is_banned and 2 * child.all_prose > elements[0].all_prose
+            has_article = (child.holds_landmark or child.tag == "article") and not child.is_banned
+            wraps = has_article and 2 * child.all_prose > elements[0].all_prose
             if (child.is_furniture and not wraps) or _is_menu(child):
                 element.children[place] = " "
                 continue
