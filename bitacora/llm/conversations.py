@@ -6,6 +6,7 @@ shuffled once. A long one is many pieces on many tasks, which agree on the state
 """
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import groupby
@@ -34,7 +35,6 @@ _ORDER = ["turn", "role", "text"]
 _STEP = "array<struct<source: int, target: int, cost: bigint, digits: int>>"
 _ENDS = "array<struct<source: int, target: int>>"
 _REPAIR = "struct<cost: bigint, edits: array<struct<letter: string, place: int, role: string>>>"
-_WHOLE = {"source": START, "target": END}
 
 
 def _per_row(function: Callable[..., object], returns: str, *inputs: Column | str) -> Column:
@@ -52,7 +52,7 @@ def _per_row(function: Callable[..., object], returns: str, *inputs: Column | st
 
 
 def _from_start_to_end(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(state) for name, state in _WHOLE.items()})
+    return rows.withColumns({"source": F.lit(START), "target": F.lit(END)})
 
 
 def _ordered_short(turns: DataFrame) -> DataFrame:
@@ -176,8 +176,10 @@ def repair_conversations(turns: DataFrame, costs: Costs | None = None, piece_tur
 
     Turns go by number, null first, then by role and text. A null role or text is one space, and rows with a null
     ``conv_id`` are one conversation. A repeated row is a duplicate. Other columns are ignored, an empty table gives no
-    rows, and one text must fit in a task. Only the cut into pieces depends on ``piece_turns``, which is 2 at least.
+    rows, and one text must fit in a task. Only the cut into pieces depends on ``piece_turns``.
     """
+    if piece_turns < 2:
+        raise ValueError("a piece must have room for two turns")
     costs = costs or Costs()
     read = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -205,7 +207,7 @@ def _folded(pieces: Iterator[dict]) -> dict:
     digest, audits, totals, separator = hashlib.sha256(), [], dict.fromkeys(COUNTS, 0), ""
     for piece in pieces:
         audits.append(piece["audit"])
-        totals = {name: total + (1 << 63 if piece[name] is None else piece[name]) for name, total in totals.items()}
+        totals = {name: total + (math.inf if piece[name] is None else piece[name]) for name, total in totals.items()}
         if piece["lines"]:
             digest.update((separator + piece["lines"]).encode())
             separator = "\n"
