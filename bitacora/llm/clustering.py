@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from bitacora.functions.base import constant
 from bitacora.storage import materialize
 
-PIVOTS = 24
+# Enough to prune among vectors that are spread evenly over 64 dimensions. Clustered ones need far fewer.
+PIVOTS = 48
 # With a base this well conditioned, rounding moves an apex by far less than SLACK times its length.
 MAX_CONDITION, SLACK = 1e3, 1e-3
 # Up to this magnitude the arithmetic fits in 64 bits. Beyond it Python's integers take over.
@@ -214,10 +215,10 @@ def cluster_points(points: DataFrame, clusters: int, rounds: int, seed: int = 0,
     """
     id_type = points.schema["vec_id"].dataType.simpleString()
     schema = f"vec_id {id_type}, cluster int, distance long, compared int"
-    centroids = hashed_seeds(points, clusters, seed)
-    if not centroids.size:
+    drawn = hashed_seeds(points, max(clusters, pivots), seed)
+    if not drawn.size:
         return Clustering([], points.sparkSession.createDataFrame([], schema))
-    simplex = Simplex.spanning(centroids, pivots)
+    centroids, simplex = drawn[:clusters], Simplex.spanning(drawn, pivots)
 
     @F.arrow_udf("array<double>")
     def apex_of(vectors: pa.Array) -> pa.Array:
