@@ -187,7 +187,8 @@ def _weigh(elements: list[_Element]) -> None:
             element.prose += child.prose
             element.link_text += child.link_text
             element.links += child.links
-            element.score += child.score * (INHERITED_SHARE if child.tag in CONTAINERS else 1)
+            is_mere_part = element.is_landmark and not (child.names or child.is_landmark)
+            element.score += child.score * (INHERITED_SHARE if child.tag in CONTAINERS and not is_mere_part else 1)
             element.holds_landmark |= child.is_landmark or child.holds_landmark
             element.holds_paragraph |= child.tag == "p"
         if element.is_link and not element.holds_paragraph:
@@ -231,7 +232,7 @@ def outline(html: str) -> tuple[list[str], list[Container]]:
                 end_block()
             if element.tag in CONTAINERS:
                 named = bool(element.names) or element.tag in ("article", "section")
-                alike = build >> 2 << 1 | element.holds_paragraph
+                alike = build >> 2 << 1 | (element.holds_paragraph and not named)
                 containers.append(Container(_score(element), path, alike, named, first, len(blocks)))
         elif child.tag in INLINE:
             walk.append((child, iter(child.children), path, build, first))

@@ -92,6 +92,7 @@ def test_a_page_that_misleads_alone_is_set_right_only_by_its_own_host(spark):
         ("<article><p class=notice>no<p>yes<ul><li class=ad>no<li>too</ul></article>", "yes too"),
         ("<article><p><b>open<aside><p>no</aside><p>too<nav><ul><li>no</ul></nav></article>", "open too"),
         ("<div class=page-with-sidebar><article class=sponsored>All there is.</article></div>", "All there is."),
+        ("<main><h1>T</h1><section><p>a long part</section><section><li>b</section></main>", "T a long part b"),
         ("<nav>never closed<article><p>The article is longer.</article>", "The article is longer."),
         ("<nav>menu</nav><form>Name <input></form><div class=ad>buy</div><footer>bye</footer>", ""),
         ("<p>cut <a href='x", "cut"),
