@@ -37,8 +37,11 @@ def write_sheet_table(sheet_rows: DataFrame, path: str) -> DataFrame:
     writer = keyed.repartition(buckets, *BUCKET_COLUMNS).write.bucketBy(buckets, *BUCKET_COLUMNS)
     with storage.staged(spark, path) as folder, _catalog_entry(spark) as name:
         writer.sortBy(SHEET_KEY, "workbook", "sheet_idx", "row_no").saveAsTable(name, "parquet", path=folder)
-        files = len(spark.table(name).inputFiles())
-        storage.mark_finished(spark, folder, buckets=buckets, files=files, rows_per_block=grids.ROWS_PER_BLOCK)
+        if files := len(spark.table(name).inputFiles()):
+            storage.mark_finished(spark, folder, buckets=buckets, files=files, rows_per_block=grids.ROWS_PER_BLOCK)
+        else:
+            # Empty buckets get no file, and a table without any would have no schema.
+            keyed.limit(0).write.mode("append").parquet(folder)
     return read_sheet_table(spark, path)
 
 

@@ -120,3 +120,8 @@ def test_a_scanned_table_may_be_copied_and_added_to(spark, data_dir, out_dir, tm
     assert bag(workbooks.asset_index(spark, copy), "workbook") == {("a.xlsx",): 2}
     write_rows(copy / "sheet_rows.parquet/part-added.parquet", "sheet_rows", sheet_rows("b", *BOOK))
     assert bag(workbooks.asset_index(spark, copy), "workbook") == {("a.xlsx",): 2, ("b",): 2}
+
+
+def test_a_folder_without_workbooks_gives_an_empty_table_that_can_be_read(spark, data_dir, out_dir):
+    assert_rows(workbooks.workbook_scan(spark, put_files(data_dir, {"a/notes.txt": "x"}), out_dir), [])
+    assert_rows(workbooks.asset_index(spark, out_dir), [])
