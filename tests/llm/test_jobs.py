@@ -12,7 +12,9 @@ from tests.support.plans import physical_plan, written_plans
 JOBS = cli.jobs_in(jobs)
 TABLES = {"doc_id": "documents", "vec_id": "embeddings", "page_id": "pages", "conv_id": "conversations"}
 WITHOUT_PYTHON = ["repeated_lines", "license_report", "source_mix"]
-APPLIED_WITHOUT_SHUFFLE = ["document_fingerprints", "license_report", "language_report", "token_ids"]
+APPLIED_WITHOUT_SHUFFLE = [
+    "document_fingerprints", "license_report", "language_report", "token_ids", "embedding_clusters",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -25,6 +27,9 @@ def test_a_job_answers_for_every_row_with_the_plan_that_it_should_have(spark, sm
     assert answered.count() == len({row[key] for row in stored_rows(small_dir, TABLES[key])})
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
     assert bool(re.search("EvalPython|InArrow|InPandas", plans)) == (name not in WITHOUT_PYTHON)
+    if name == "language_report":
+        [learning], plans = stored, physical_plan(result)
+        assert re.findall(r"Exchange\nInput \[3]: \[(lang)#\d+, (feature)#", learning) == [("lang", "feature")]
     assert ("Exchange" in plans) == (name not in APPLIED_WITHOUT_SHUFFLE)
 
 
