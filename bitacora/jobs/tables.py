@@ -13,11 +13,11 @@ from bitacora.plans.workbook_history import Workbooks
 from bitacora.plans.workbook_sheets import USUAL, Conventions
 from bitacora.session import run_together
 from bitacora.sources import templates, xlsx
-from bitacora.sources.folders import has_table, read_raw, read_table, table_path
+from bitacora.sources.folders import find_table, has_table, read_raw, read_table
 from bitacora.sources.sheet_tables import read_sheet_table
 from bitacora.sources.templates import Template
 from bitacora.sources.uploads import UPLOAD_COLUMNS, list_uploads, read_uploads
-from bitacora.storage import materialize
+from bitacora.storage import materialize, readable_path
 
 
 class Tables:
@@ -64,7 +64,8 @@ class Tables:
         """Those events together with the workbooks' history."""
         if self.stored_ledger:
             sources = [WORKBOOK_SOURCE, *(template.table for template in sheets or templates.EVENT_SHEETS)]
-            return self.spark.read.parquet(str(self.stored_ledger)).where(F.col("source").isin(sources))
+            stored = self.spark.read.parquet(readable_path(self.spark, self.stored_ledger))
+            return stored.where(F.col("source").isin(sources))
         return build_ledger(*run_together(self.spark, [partial(self.events, *sheets), lambda: self.workbooks.history]))
 
     def _landed(self, name: str) -> DataFrame | None:
@@ -108,7 +109,7 @@ class Tables:
     def workbook_sheets(self, *sheets: str) -> DataFrame:
         """:attr:`sheet_rows` for a job that needs only the named sheets: of files, no others are decoded."""
         if has_table(self.spark, self.data_dir, "sheet_rows"):
-            return read_sheet_table(self.spark, table_path(self.data_dir, "sheet_rows"))
+            return read_sheet_table(self.spark, find_table(self.spark, self.data_dir, "sheet_rows"))
         return self._decoded_files("sheet_rows", sheets)
 
     @cached_property

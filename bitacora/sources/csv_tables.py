@@ -10,7 +10,7 @@ from bitacora.functions.csv_text import csv_fields
 from bitacora.operators.cleaning import null_na_text, with_column_once
 from bitacora.sources.csv_blocks import RUN, read_record_blocks
 from bitacora.sources.damage import UnreadableExportError
-from bitacora.storage import materialize, staged
+from bitacora.storage import materialize, readable_path, staged
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A file with line breaks inside quotes cannot be split for reading, so files are kept modest.
@@ -46,7 +46,7 @@ def read_written_csv(
 ) -> DataFrame:
     """Read what :func:`write_csv` wrote. Every value comes back as it was, but empty text is null."""
     options = {"header": True, "multiLine": True, "lineSep": "\n", "timestampNTZFormat": timestamp_format}
-    return spark.read.schema(schema).options(mode="FAILFAST", **options, **_VERBATIM).csv(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", **options, **_VERBATIM).csv(readable_path(spark, path))
 
 
 def read_csv(spark: SparkSession, path: str, keep_na_text: bool = False) -> DataFrame:

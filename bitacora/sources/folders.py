@@ -17,14 +17,19 @@ def table_path(folder: str, name: str) -> str:
     return storage.join(folder, f"{name}.parquet")
 
 
+def find_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Where that table is to be read, even if its writer was killed while publishing it."""
+    return storage.readable_path(spark, table_path(folder, name))
+
+
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the folder has the Parquet table of that name."""
-    return storage.exists(spark, table_path(folder, name))
+    return storage.exists(spark, find_table(spark, folder, name))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The folder's Parquet table of that name."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(find_table(spark, folder, name))
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +53,7 @@ def read_raw(spark: SparkSession, folder: str, template: Template) -> DataFrame:
     An export's typed headers become the raw table's column names; columns it lacks stay absent.
     """
     if has_table(spark, folder, template.table):
-        landed = spark.read.options(**STRICT_READING).parquet(table_path(folder, template.table))
+        landed = spark.read.options(**STRICT_READING).parquet(find_table(spark, folder, template.table))
         return _with_usual_case(landed, template)
     export_path = storage.join(folder, f"{template.table}.csv")
     if not storage.exists(spark, export_path):

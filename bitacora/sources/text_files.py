@@ -153,6 +153,7 @@ def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequenc
     header alone, so none of its old records stays. Those blocks are known from the table ``<path>_blocks``, in which
     each is entered before it is first written, so no folder has to be listed.
     """
+    storage.publish_waiting(sheets.sparkSession, path)
     blocks = per_block(sheets).select(*keys, _folders(keys), "block", "header")
     unlisted, earlier = blocks, _earlier_blocks(sheets.sparkSession, path, keys)
     if earlier is not None:
@@ -187,7 +188,8 @@ def count_records(path: str, sheets: DataFrame, keys: Sequence[str], out: str) -
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """One row per file that the two writers made: its keys as they were given, its ``block`` and its ``text``."""
-    stored = _stored_files(spark, path, keys, [path] if _has_outputs(spark, path) else [])
+    folder = storage.readable_path(spark, path)
+    stored = _stored_files(spark, folder, keys, [folder] if _has_outputs(spark, folder) else [])
     files = stored.withColumns({key: F.get("folders", place) for place, key in enumerate(keys)})
     if storage.exists(spark, _folder_table(path)):
         names = spark.read.parquet(_folder_table(path)).distinct()

@@ -99,30 +99,59 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be renamed to {target}")
 
 
+def _waiting_place(spark: SparkSession, path: str) -> str:
+    """Where a complete output waits while the earlier one makes way for it."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return join(parent, f"_complete-{name}")
+
+
+def publish_waiting(spark: SparkSession, path: str) -> None:
+    """Put in place the complete output that waits for ``path``, if any does. Only the path's writer may call this."""
+    waiting = _waiting_place(spark, path)
+    if not exists(spark, waiting):
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    earlier = join(parent, SUPERSEDED_FOLDER, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    try:
+        if exists(spark, path):
+            _rename(spark, path, earlier)
+        _rename(spark, waiting, path)
+    except BaseException:
+        if exists(spark, earlier) and not exists(spark, path):
+            _rename(spark, earlier, path)
+        raise
+
+
+def readable_path(spark: SparkSession, path: str) -> str:
+    """Where to read an output: at its path or, if its writer was killed just before putting it there, where it waits."""
+    if not exists(spark, path) and exists(spark, waiting := _waiting_place(spark, path)):
+        return waiting
+    return str(path)
+
+
 @contextmanager
 def staged(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder beside ``path`` to write an output into, which takes the place of ``path`` once it is complete.
 
     Until then readers see the earlier output, and if anything fails it stays. An earlier output is never deleted: it
-    is kept as ``_superseded/<name>/<time>`` beside the new one. Publishing is two renames, and a process that is killed
-    between them leaves the earlier output there. One job at a time may write to a path.
+    is kept as ``_superseded/<name>/<time>`` beside the new one. One job at a time may write to a path.
+
+    The complete folder is named ``_complete-<name>`` before the earlier output moves. So wherever the process is
+    killed, :func:`readable_path` leads to a whole output, and the next write finishes what was begun.
     """
-    parent, _, name = qualified(spark, path).rpartition("/")
-    folder = join(parent, f"_staged-{uuid.uuid4().hex}")
+    publish_waiting(spark, path)
+    waiting = _waiting_place(spark, path)
+    folder = join(waiting.rpartition("/")[0], f"_staged-{uuid.uuid4().hex}")
     try:
         yield folder
-        earlier = join(parent, SUPERSEDED_FOLDER, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-        try:
-            if exists(spark, path):
-                _rename(spark, path, earlier)
-            _rename(spark, folder, path)
-        except BaseException:
-            if exists(spark, earlier) and not exists(spark, path):
-                _rename(spark, earlier, path)
-            raise
+        _rename(spark, folder, waiting)
+        folder = waiting
+        publish_waiting(spark, path)
     except BaseException:
-        file_system, unfinished = _locate(spark, folder)
-        file_system.delete(unfinished, True)
+        # A complete output stays if there is no other to read.
+        if folder != waiting or exists(spark, path):
+            file_system, unpublished = _locate(spark, folder)
+            file_system.delete(unpublished, True)
         raise
 
 

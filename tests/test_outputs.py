@@ -1,5 +1,6 @@
 """A good output is never lost: not to a failed write, a damaged source or a broken upload. All damage is made up."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -9,8 +10,8 @@ from bitacora import storage
 from bitacora.jobs import sites, worksheets
 from bitacora.session import run_together
 from bitacora.sources import damage, text_files
-from bitacora.sources.csv_tables import write_csv
-from bitacora.sources.folders import write_table
+from bitacora.sources.csv_tables import read_written_csv, write_csv
+from bitacora.sources.folders import read_table, write_table
 from bitacora.sources.templates import TEMPLATES
 from tests.support.frames import assert_rows, bag, frame, part_files, read_output
 from tests.support.landed import land, read_rows, spoil_page, upload
@@ -21,6 +22,13 @@ WRITERS = {
     "parquet": write_table,
     "text": lambda rows, path: text_files.write_text_files(rows, path, ["site"]),
 }
+READERS = {
+    "csv": lambda spark, path: read_written_csv(spark, str(path), "site string, row_no long, line string"),
+    "parquet": lambda spark, path: read_table(spark, path.parent, path.stem),
+    "text": lambda spark, path: text_files.read_text_files(spark, str(path), ["site"]).selectExpr(
+        "explode(regexp_extract_all(text, '.+', 0)) AS line"
+    ),
+}
 
 
 def lines(spark, text, failing_at=-1):
@@ -46,12 +54,13 @@ def test_an_output_is_replaced_only_by_a_complete_one(spark, out_dir, write):
     assert contents(path).keys().isdisjoint(first) and contents(out_dir / "_superseded/result") == first
 
 
-def test_the_earlier_output_returns_if_the_new_one_cannot_be_put_in_place(spark, out_dir, monkeypatch):
+@pytest.mark.parametrize("refused", ["/_staged-", "/_complete-"])
+def test_the_earlier_output_returns_if_the_new_one_cannot_be_put_in_place(spark, out_dir, monkeypatch, refused):
     write_csv(lines(spark, "first"), str(out_dir / "result"))
     first, rename = contents(out_dir / "result"), storage._rename
 
     def refuse_staged(session, source, target):
-        if "_staged" in source:
+        if refused in source:
             raise OSError("no permission")
         rename(session, source, target)
 
@@ -61,6 +70,42 @@ def test_the_earlier_output_returns_if_the_new_one_cannot_be_put_in_place(spark,
     assert contents(out_dir) == contents(out_dir / "result") == first
 
 
+@pytest.mark.parametrize("kind", WRITERS)
+def test_a_writer_killed_at_any_step_of_publishing_leaves_a_whole_output(spark, out_dir, tmp_path, monkeypatch, kind):
+    write, read, rename, left_behind = WRITERS[kind], READERS[kind], storage._rename, []
+    write(lines(spark, "first"), str(out_dir / "result.parquet"))
+
+    def rename_and_copy_what_a_kill_would_leave(session, source, target):
+        rename(session, source, target)
+        left_behind.append(shutil.copytree(out_dir, tmp_path / f"killed{len(left_behind)}") / "result.parquet")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "_rename", rename_and_copy_what_a_kill_would_leave)
+        write(lines(spark, "second"), str(out_dir / "result.parquet"))
+
+    for path, version in zip(left_behind, ["first", "second", "second"], strict=True):
+        assert bag(read(spark, path), "line") == {(version,): 400}
+        with pytest.raises(damage.FAILURES):
+            write(lines(spark, "third", failing_at=399), str(path))
+        assert contents(path) == contents(out_dir / "result.parquet")
+        assert sorted(child.name for child in path.parent.iterdir()) == ["_superseded", "result.parquet"]
+
+
+def test_the_new_output_stays_readable_if_the_earlier_one_cannot_return_either(spark, out_dir, monkeypatch):
+    path, rename = str(out_dir / "result.parquet"), storage._rename
+    write_table(lines(spark, "first"), path)
+
+    def refuse_the_path(session, source, target):
+        if target == path:
+            raise OSError("no permission")
+        rename(session, source, target)
+
+    monkeypatch.setattr(storage, "_rename", refuse_the_path)
+    with pytest.raises(OSError):
+        write_table(lines(spark, "second"), path)
+    assert bag(read_table(spark, out_dir, "result"), "line") == {("second",): 400}
+
+
 def test_a_table_may_be_replaced_by_a_result_that_reads_it(spark, out_dir):
     first = write_table(spark.range(3), str(out_dir / "numbers"))
     assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(out_dir / "numbers")), [(1,), (2,), (3,)])
