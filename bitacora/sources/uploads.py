@@ -20,7 +20,7 @@ def site_of(path: str) -> Column:
 
 
 def content_digest() -> Column:
-    """What tells the versions of a file apart: a hash of its bytes or, if it is too large to hold, its time."""
+    """What tells the versions of a file apart: a hash of its bytes or, if they were not read, its time."""
     return F.coalesce(F.sha2("file_bytes", 256), F.col("modified_at").cast("string"))
 
 
@@ -29,8 +29,9 @@ def _without_scheme(address: Column) -> Column:
 
 
 def _find(spark: SparkSession, path: str, names: str) -> DataFrame:
-    options = {"recursiveFileLookup": True, "pathGlobFilter": names, "ignoreMissingFiles": True}
-    return spark.read.format("binaryFile").load(str(path), **options)
+    """The files below a path. A scan of their ``content`` leaves out those that the file system fails to deliver."""
+    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    return reader.load(str(path), recursiveFileLookup=True, pathGlobFilter=names)
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
@@ -63,6 +64,9 @@ def read_uploads(
 
     ``file_path`` is relative to the folder, and has so many parts if a ``depth`` is given. A file of more than
     ``whole_bytes`` is not opened either: its ``file_bytes`` are null, and its ``location`` says where it is.
+
+    The others are opened once, and their bytes stored. So all steps of a job see the same version of a file, even if it
+    is uploaded again meanwhile. One that fails to be read, as when its checksum is wrong, has neither bytes nor location.
     """
     files, limit = _find(spark, path, names), whole_bytes or WHOLE_FILE_BYTES
     empty = _empty_files(files).withColumn("content", F.lit(b""))
@@ -73,9 +77,11 @@ def read_uploads(
         above, own = (F.regexp_count(_without_scheme(place), F.lit("/")) for place in (folder, file))
         return F.lit(True) if depth is None else own - above + 1 == depth
 
-    whole = files.where(lies_at_depth(address) & (length <= limit))
-    large = files.where(lies_at_depth(address) & (length > limit)).withColumn("location", address).drop("content")
-    return union_by_name([whole, large, empty.where(lies_at_depth(F.col("path")))]).select(
+    wanted = files.where(lies_at_depth(address))
+    whole = storage.materialize(wanted.where(length <= limit))
+    listed = wanted.select("path", "modificationTime", F.when(length > limit, address).alias("location"))
+    unopened = [listed.join(whole.select("path"), "path", "left_anti"), empty.where(lies_at_depth(F.col("path")))]
+    return union_by_name([whole, storage.materialize(union_by_name(unopened))]).select(
         _relative_path(spark, path),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),

@@ -219,12 +219,12 @@ def file_rows(
 ) -> Iterator[tuple]:
     """The rows of every ``shares``-th of the wanted tabs, starting with tab ``share`` (from 0).
 
-    An empty or damaged sheet gives one marker row, numbered 0. So does a file that is damaged, was too large to be
+    An empty or damaged sheet gives one marker row, numbered 0. So does a file that is damaged, could not be
     read, or has none of the ``sheets``.
     """
     try:
         if content is None:
-            raise ValueError("the file is too large")
+            raise ValueError("the file is too large or could not be read")
         workbook = _Workbook(content, sheets)
     except _DAMAGE as error:
         if share == 0:
