@@ -23,6 +23,11 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(_RECORD), 0)
 
 
+def first_csv_record(text: ColumnOrName) -> Column:
+    """The first record of a text without a byte-order mark, or null if it has none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def ends_in_quotes(lines: ColumnOrName) -> Column:
     """Whether whole lines that begin with a record leave a quoted field open."""
     return ~as_column(lines).rlike(rf"\A(?:{_CLOSED_RECORD})*+\z")

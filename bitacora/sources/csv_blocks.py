@@ -1,39 +1,60 @@
 """Cutting CSV files of any size into blocks of whole records, although quoted fields may hold line breaks.
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. So every run of lines is read both
-ways, and only a few flags per run are followed through the file to learn which reading is true. Lines that finish an
-earlier record then move to that record's block.
+ways, and only a few flags per run are followed through the file to learn which reading is true. Runs are stored by the
+task that read them. Only the lines that finish an earlier record are shuffled, to that record's block.
+
+What is learned about the runs is stored before it is joined to them. So Spark knows its size, and shuffles the text
+only if that is too large to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import compress
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.csv_text import csv_fields, csv_records, ends_in_quotes, first_record_length
-from bitacora.sources.damage import UnreadableExportError
+from bitacora.functions.csv_text import csv_fields, csv_records, ends_in_quotes, first_csv_record, first_record_length
+from bitacora.session import run_together
+from bitacora.sources.damage import FAILURES, UnreadableExportError, is_read_failure
 from bitacora.storage import literal, materialize, materialize_checking
 
 LINES_PER_RUN = 1024
 RUN = ["file", "place"]
 
 
-def _in_order(pieces: DataFrame) -> DataFrame:
-    """The ``text`` of each file and place, put together by ``order``."""
-    ordered = F.sort_array(F.collect_list(F.struct("order", "text")))
-    return pieces.groupBy(*RUN).agg(F.array_join(ordered["text"], "").alias("text"))
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.option("ignoreCorruptFiles", False).text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
-def _read_runs(spark: SparkSession, paths: list[str], lines_per_run: int) -> tuple[DataFrame, bool]:
-    """The stored runs of lines, with how each ends if it starts outside quotes or inside; and if any is not UTF-8."""
-    number = F.col("order")
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+def _as_runs(lines: DataFrame, lines_per_run: int) -> DataFrame:
+    """``(file, place, text)``: neighbouring lines, joined where they were read. An aggregate would shuffle them."""
+
+    def join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file", "split")))
+            starts = np.union1d(np.arange(0, len(batch), lines_per_run), np.flatnonzero(changes) + 1)
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["text"])
+            yield batch.drop_columns("text").take(starts).append_column("text", pc.binary_join(runs, b"\n"))
+
+    placed = lines.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("order"),
-        F.concat("value", F.lit("\n")).alias("text"),
+        F.col("value").cast("binary").alias("text"),
     )
-    runs = _in_order(lines.withColumn("place", F.array("split", number - number % lines_per_run)))
+    runs = placed.mapInArrow(join_neighbours, "file string, split bigint, order bigint, text binary")
+    text = F.concat(F.col("text").cast("string"), F.lit("\n"))
+    return runs.select("file", F.array("split", "order").alias("place"), text.alias("text"))
+
+
+def _read_runs(spark: SparkSession, paths: list[str], lines_per_run: int) -> tuple[DataFrame, bool]:
+    """The stored runs of lines, with how each ends if it starts outside quotes or inside; and if any is not UTF-8."""
+    runs = _as_runs(_read_lines(spark, paths), lines_per_run)
     reopened = F.concat(F.lit('"'), "text")
     readings = {
         "open_from_outside": ends_in_quotes("text"),
@@ -64,23 +85,32 @@ def _seams(runs: DataFrame) -> DataFrame:
     )
 
 
+def _mended(runs: DataFrame) -> DataFrame:
+    """The runs, each without the lines that finish an earlier record and with those that finish its own last one."""
+    seams, any_seam = materialize_checking(_seams(runs), F.lit(True))
+    if not any_seam:
+        return runs
+    cut = F.coalesce("overhang", F.length("text"))
+    overhangs = runs.select(*RUN, F.left("text", cut).alias("text")).join(seams, RUN)
+    ending = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("ending")
+    endings = overhangs.groupBy("file", "home").agg(ending).withColumnRenamed("home", "place")
+    mends = materialize(endings.join(seams, RUN, "full"))
+    own = F.when(F.isnull("home"), F.col("text")).otherwise(F.substr("text", cut + 1))
+    return runs.join(mends, RUN, "left").withColumn("text", F.concat_ws("", own, "ending"))
+
+
 def _record_blocks(runs: DataFrame) -> DataFrame:
-    cut = F.when(F.isnull("home"), 0).otherwise(F.coalesce("overhang", F.length("text")))
-    parts = F.array(
-        F.struct(F.col("home").alias("place"), F.left("text", cut).alias("text")),
-        F.struct("place", F.substr("text", cut + 1).alias("text")),
-    )
-    pieces = runs.join(_seams(runs), RUN, "left").select("file", F.col("place").alias("order"), F.inline(parts))
     # The line reader has taken the file's byte-order mark. An empty line shields a block's first cell from that fate.
     shielded = F.concat(F.lit("\n"), "text")
-    return _in_order(pieces.where("text != ''")).select(*RUN, csv_records(shielded).alias("lines"))
+    return _mended(runs).select(*RUN, csv_records(shielded).alias("lines"), first_csv_record(shielded).alias("opening"))
 
 
 def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINES_PER_RUN) -> DataFrame:
-    """``(file, place, lines)``: the records of one file or a folder of files, in blocks that ``place`` puts in order.
+    """``(file, place, lines, opening)``: the records of a file or a folder, in blocks that ``place`` puts in order.
 
     The records do not depend on ``lines_per_run``. A block has about so many lines, and the rest of its last record. A
-    quote that is never closed is an ordinary character, but keeps the rest of its file in one block.
+    quote that is never closed is an ordinary character, but keeps the rest of its file in one block. ``opening`` is the
+    block's first record, found without cutting the others, or null if it has none.
 
     Raises:
         UnreadableExportError: if a file is not UTF-8.
@@ -91,29 +121,48 @@ def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINE
     return _record_blocks(runs)
 
 
+def _can_be_read(spark: SparkSession, path: str) -> bool:
+    try:
+        _read_lines(spark, [path]).count()
+    except FAILURES as error:
+        if not is_read_failure(error):
+            raise
+        return False
+    return True
+
+
+def _runs_of_readable_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The runs of the files that are UTF-8 and can be read to their end. Only a failure has each file tried alone."""
+    try:
+        runs, garbled = _read_runs(spark, paths, LINES_PER_RUN)
+    except FAILURES as error:
+        if not is_read_failure(error):
+            raise
+        sound = run_together(spark, (partial(_can_be_read, spark, path) for path in paths))
+        runs, garbled = _read_runs(spark, list(compress(paths, sound)), LINES_PER_RUN)
+    if not garbled:
+        return runs
+    return runs.join(materialize(runs.where("garbled").select("file").distinct()), "file", "left_anti")
+
+
 def read_headed_blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """``(file, readable, header, lines, first_row)``: blocks of the records after each file's own header.
+    """``(file, header, lines, first_row)``: blocks of the records after each file's own header, which is row 1.
 
-    The header is row 1. A file that is not UTF-8 is one row without records, and stops no other.
+    A file that is not UTF-8, or that the file system fails to deliver, has no block and stops no other.
     """
-    runs, _ = _read_runs(spark, list(map(literal, files)), LINES_PER_RUN)
-    garbled = materialize(runs.where("garbled").select("file").distinct())
-    sizes = {"size": F.array_size("lines"), "first_line": F.get("lines", 0)}
-    blocks = materialize(_record_blocks(runs.join(garbled, "file", "left_anti")).withColumns(sizes))
-
+    blocks = _record_blocks(_runs_of_readable_files(spark, list(map(literal, files))))
     so_far = Window.partitionBy("file").orderBy("place")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = blocks.select(
+    places = blocks.select(*RUN, "opening", F.array_size("lines").alias("size")).select(
         *RUN,
+        "size",
         (F.sum("size").over(so_far) - F.col("size")).alias("before"),
-        F.first("first_line", ignorenulls=True).over(whole_file).alias("header_line"),
+        F.first("opening", ignorenulls=True).over(whole_file).alias("header_line"),
     )
     header_lines = (F.col("before") == 0).cast("int")
-    headed = blocks.join(places, RUN).select(
+    return blocks.join(materialize(places), RUN).select(
         "file",
-        F.lit(True).alias("readable"),
         csv_fields("header_line").alias("header"),
         F.slice("lines", header_lines + 1, F.col("size")).alias("lines"),
         (F.col("before") + header_lines + 1).alias("first_row"),
     )
-    return headed.unionByName(garbled.withColumn("readable", F.lit(False)), allowMissingColumns=True)

@@ -59,11 +59,11 @@ def read_csv(spark: SparkSession, path: str, keep_na_text: bool = False) -> Data
     Raises:
         UnreadableExportError: if a file is not UTF-8, or the files' headers differ.
     """
-    blocks = materialize(read_record_blocks(spark, path).withColumn("first_line", F.get("lines", 0)))
-    openings = (
-        blocks.where("first_line IS NOT NULL")
+    blocks = read_record_blocks(spark, path)
+    openings = materialize(
+        blocks.where("opening IS NOT NULL")
         .groupBy("file")
-        .agg(F.min("place").alias("place"), csv_fields(F.min_by("first_line", "place")).alias("header"))
+        .agg(F.min("place").alias("place"), csv_fields(F.min_by("opening", "place")).alias("header"))
     )
     headers, other = openings.agg(F.min("header"), F.max("header")).first()
     if headers != other:

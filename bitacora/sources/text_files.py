@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bitacora import storage
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.functions.text import folded
+from bitacora.operators.columns import union_by_name
 from bitacora.operators.grids import per_block, row_block
 from bitacora.operators.salting import spread
 from bitacora.sources.csv_blocks import read_headed_blocks
@@ -44,7 +45,9 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     if not paths:
         return whole
     blocks = read_headed_blocks(uploads.sparkSession, paths).withColumnRenamed("file", "location")
-    return whole.unionByName(blocks.join(large, "location").drop("location"))
+    opened = blocks.join(large, "location").withColumn("readable", F.lit(True))
+    refused = large.join(blocks.select("location").distinct(), "location", "left_anti")
+    return union_by_name([whole, opened, refused.withColumn("readable", F.lit(False))]).drop("location")
 
 
 def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:

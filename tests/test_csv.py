@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from bitacora.sources.csv_tables import read_csv, read_written_csv, write_csv
 from bitacora.sources.damage import UnreadableExportError
 from tests.support.frames import applied, assert_rows, frame, read_output, records
 from tests.support.landed import csv_text, land, read_rows
+from tests.support.plans import physical_plan, written_plans
 
 AWKWARD = ["a", "ñ", ",", '"', "\\", "\n", "\r\n", "\r", " ", "\t", "#", "NA", "\ufeff", "\u2028", "\x00", "\U0001f50b"]
 
@@ -108,6 +110,16 @@ def test_a_split_export_loses_only_the_header_of_each_file(spark, data_dir, smal
     assert_rows(read_csv(spark, str(data_dir), keep_na_text=True), [tuple(row) for row in rows] * 2)
 
 
+@pytest.mark.parametrize("note", ["one line", "two\nlines"])
+def test_an_export_is_read_without_shuffling_its_text(spark, data_dir, note):
+    rows = [(str(number), note) for number in range(30_000)]
+    (data_dir / "export.csv").write_bytes(csv_text(["n", "note"], *rows).encode())
+    with written_plans() as plans:
+        table = read_csv(spark, str(data_dir))
+    assert_rows(table, rows)
+    assert not re.search(r"\bExchange", plans[0] + physical_plan(table))
+
+
 def test_a_bad_byte_far_into_an_export_refuses_it(spark, data_dir, small_splits):
     (data_dir / "export.csv").write_bytes(b"a,b\n" * 3000 + "ñ,b\n".encode("latin-1"))
     with pytest.raises(UnreadableExportError, match="not UTF-8"):

@@ -5,6 +5,7 @@ The huge and the damaged files are made up for the tests.
 
 import re
 import shutil
+import zlib
 
 import pytest
 
@@ -26,6 +27,14 @@ def orders(count):
     return csv_text(ORDER_HEADER, *([n, f"s{n}", 'it says "no",\nthen\r\nstops', "NA", "5/3/24"] for n in range(count)))
 
 
+def spoil_last_checksum(path):
+    """Give the file the checksums that Hadoop keeps for every 512 bytes, with a wrong one at the end."""
+    content = path.read_bytes()
+    sums = [zlib.crc32(content[start : start + 512]) for start in range(0, len(content), 512)]
+    numbers = [512, *sums[:-1], sums[-1] ^ 1]
+    path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + b"".join(number.to_bytes(4) for number in numbers))
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -75,6 +84,28 @@ def test_an_oversized_or_empty_workbook_is_one_unreadable_row(spark, data_dir):
     assert_rows(workbooks.workbook_scan(spark, data_dir), [*expected, ("a/good.xlsx", 1, 1, 1, "Tab", "cell", "x")])
 
 
+@pytest.mark.parametrize("whole_bytes", [1, 1000, 10**6], ids=["both split", "bad one split", "both whole"])
+def test_a_sheet_that_the_file_system_refuses_stops_no_other(spark, data_dir, monkeypatch, whole_bytes):
+    put_files(data_dir, {"good/ot2025_raw.csv": orders(2), "bad/ot2025_raw.csv": orders(5000)})
+    spoil_last_checksum(data_dir / "bad/ot2025_raw.csv")
+    monkeypatch.setattr(uploads, "WHOLE_FILE_BYTES", whole_bytes)
+    expected = [("good", "ot2025_raw", "ok", 2, 2), ("bad", "ot2025_raw", "unreadable", 0, 0)]
+    assert_rows(sites.run_site_folders(spark, data_dir).where("source = 'ot2025_raw'"), expected)
+
+
+def test_a_workbook_that_the_file_system_refuses_is_one_unreadable_row(spark, data_dir):
+    put_files(data_dir, dict.fromkeys(["good.xlsx", "bad.xlsx"], xlsx_file(("Tab", {1: ["x"]}))))
+    spoil_last_checksum(data_dir / "bad.xlsx")
+    expected = [("good.xlsx", 1, 1, 1, "Tab", "cell", "x"), ("bad.xlsx", 0, 0, 0, None, "unreadable", None)]
+    assert_rows(workbooks.workbook_scan(spark, data_dir), expected)
+
+
+def test_a_job_keeps_the_version_of_a_file_that_it_first_read(spark, data_dir):
+    files = uploads.read_uploads(spark, put_files(data_dir, {"a/ae_raw.csv": "first"}))
+    put_files(data_dir, {"a/ae_raw.csv": "uploaded again"})
+    assert_rows(files.selectExpr("file_path", "string(file_bytes)"), [("a/ae_raw.csv", "first")])
+
+
 def test_only_the_wanted_sheets_are_decoded(spark, data_dir):
     tabs = [("Notes", "<not xml"), (" a E", {1: ["x"]}), ("AP", {1: ["y"]})]
     put_files(data_dir, {"a.xlsx": xlsx_file(*tabs), "b.xlsx": xlsx_file(tabs[0])})
