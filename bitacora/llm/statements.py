@@ -45,3 +45,34 @@ WITH lines AS (
 SELECT doc_id, cut.text, coalesce(removed_lines, []) AS removed_lines, coalesce(len(removed_lines), 0) AS n_removed
 FROM documents LEFT JOIN cut USING (doc_id)
 """
+
+_ASSIGN = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, point, cluster,
+           list_sum(list_transform(point, lambda x, i: (x - centre[i]) * (x - centre[i])))::BIGINT AS distance
+    FROM points, centroids_{0} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+_MOVE = """
+sums_{0} AS (
+    SELECT cluster, i, sum(point[i]) AS total, count(*) AS members FROM assigned_{0}, range(1, 65) places(i) GROUP BY ALL
+), means_{0} AS (
+    SELECT cluster, list(floor(total / members)::BIGINT ORDER BY i) AS mean FROM sums_{0} GROUP BY cluster
+), centroids_{1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centre) AS centre FROM centroids_{0} LEFT JOIN means_{0} USING (cluster)
+)"""
+
+_FIVE_ROUNDS = ",".join(step.format(done, done + 1) for done in range(5) for step in (_ASSIGN, _MOVE))
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)::BIGINT) AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY sha256('2:' || vec_id))::INTEGER - 1 AS cluster, point AS centre
+    FROM points QUALIFY cluster < 40
+), {_FIVE_ROUNDS}, {_ASSIGN.format(5)}
+SELECT vec_id, cluster, distance, sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+       sum(distance) OVER ()::BIGINT AS inertia, sha256(array_to_string(centre, ',')) AS centroid_sha256
+FROM assigned_5 JOIN centroids_5 USING (cluster)
+"""

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from bitacora.llm import clustering, jobs
-from tests.llm.samples import stored_rows, with_clashing_columns
-from tests.support.frames import bag, frame, records
+from bitacora.llm import clustering, jobs, statements
+from tests.llm.samples import stated, stored_rows, with_clashing_columns
+from tests.support.frames import assert_same_tables, bag, frame, records
 
 COLUMNS = ["vec_id", "cluster", "distance", "cluster_inertia", "inertia"]
 
@@ -62,6 +62,11 @@ def test_the_job_equals_brute_force(spark, small_dir):
     assert [field.dataType.simpleString() for field in result.schema][1:5] == ["int", "bigint", "bigint", "bigint"]
 
 
+def test_the_job_equals_its_statement(spark, medium_dir):
+    found = jobs.embedding_clusters(spark, medium_dir).drop("compared")
+    assert_same_tables(found.toArrow(), stated(medium_dir, "embeddings", statements.EMBEDDING_CLUSTERS))
+
+
 UNUSABLE = [(90, None), (91, []), (92, [1.0]), (93, [None, 1.0]), (94, [math.nan, 0.0]), (95, [0.0, -math.inf])]
 GRID = [(x * 5 + y, [x - 2.0, y - 2.0]) for x in range(5) for y in range(5)]
 CASES = {
