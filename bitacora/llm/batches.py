@@ -28,15 +28,17 @@ _LOWER_AND_SPACES = bytes.maketrans(
 )
 
 
-def text_bytes(text: ColumnOrName) -> Column:
-    """The text as tasks receive it.
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has not chosen a size for Arrow batches a small one. Jobs on texts begin with this.
 
-    Spark's batches of 64 MB are held several times outside the heap, so a session that has not chosen a size for
-    them is given a smaller one. No result depends on it.
+    Spark's batches of 64 MB are held several times outside the heap. No result depends on their size.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def text_bytes(text: ColumnOrName) -> Column:
+    """The text as tasks receive it."""
     return or_empty(text).cast("binary")
 
 

@@ -26,6 +26,7 @@ from bitacora.llm import (
     scoring,
     simhash,
 )
+from bitacora.llm.batches import use_small_batches
 from bitacora.llm.fingerprints import as_hex, with_fingerprints
 from bitacora.sources.folders import read_table
 from bitacora.storage import materialize
@@ -50,6 +51,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's packed MinHash fingerprint."""
+    use_small_batches(spark)
     return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprint")
 
 
@@ -75,6 +77,7 @@ def simhash_duplicates(
 
     For billions of documents set ``parts`` to 2, which shuffles more and compares far fewer pairs for the same result.
     """
+    use_small_batches(spark)
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, max_distance, parts)
     return groups.withColumn("fingerprint", as_hex(F.array("fingerprint")))
 
@@ -106,6 +109,7 @@ def quality_selection(
     ``share`` of the documents are kept: by default the share of good labels, or all if there are no labels. The
     target is learned from ``max_examples`` good documents at most, picked by hash, so that their ids can be broadcast.
     """
+    use_small_batches(spark)
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     is_good = F.col("quality") == 1
     examples = labels.where(is_good).select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(max_examples)
@@ -129,6 +133,7 @@ def source_mix(
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and number of spans, learned from two thirds of them. The others are held out."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(1, 3))
     identified = languages.with_languages(docs, languages.learn_languages(docs.where(~F.col("held_out"))))
     return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))
@@ -136,12 +141,14 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, with whether they decode to its text and agree with SentencePiece."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.with_pieces(docs, piece_codec(spark, model_file)).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under models learned from six sevenths of them. The others are held out."""
+    use_small_batches(spark)
     return scoring.score_texts(read_table(spark, data_dir, "documents"), training=~_in_fold(2, 7))
 
 
@@ -171,6 +178,7 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's article as plain text, and its length."""
+    use_small_batches(spark)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus"

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from bitacora import cli
-from bitacora.llm import jobs
-from tests.llm.samples import stored_rows
+from bitacora.llm import batches, fingerprints, jobs
+from tests.llm.samples import documents, stored_rows
 from tests.support.plans import physical_plan, written_plans
 
 JOBS = cli.jobs_in(jobs)
 TABLES = {"doc_id": "documents", "vec_id": "embeddings", "page_id": "pages", "conv_id": "conversations"}
 WITHOUT_PYTHON = ["repeated_lines", "license_report", "source_mix"]
+WITHOUT_TEXT_BATCHES = [*WITHOUT_PYTHON, "embedding_duplicates", "embedding_clusters", "repaired_conversations"]
 APPLIED_WITHOUT_SHUFFLE = [
     "document_fingerprints", "license_report", "language_report", "token_ids", "embedding_clusters",
 ]
@@ -19,8 +20,10 @@ APPLIED_WITHOUT_SHUFFLE = [
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_answers_for_every_row_with_the_plan_that_it_should_have(spark, small_dir, name):
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
     with written_plans() as stored:
         result = JOBS[name](spark, small_dir)
+    assert (spark.conf.get(batches.BATCH_BYTES_SETTING, None) is None) == (name in WITHOUT_TEXT_BATCHES)
     plans = "\n".join([*stored, physical_plan(result)])
     key = result.columns[0]
     answered = result.select(key).distinct() if key == "conv_id" else result
@@ -33,6 +36,15 @@ def test_a_job_answers_for_every_row_with_the_plan_that_it_should_have(spark, sm
     assert ("Exchange" in plans) == (name not in APPLIED_WITHOUT_SHUFFLE)
 
 
+def test_an_operator_changes_no_setting_and_a_job_keeps_a_chosen_one(spark, small_dir):
+    spark.conf.set(batches.BATCH_BYTES_SETTING, "1m")
+    jobs.document_fingerprints(spark, small_dir)
+    chosen = spark.conf.get(batches.BATCH_BYTES_SETTING)
+    spark.conf.unset(batches.BATCH_BYTES_SETTING)
+    fingerprints.with_fingerprints(documents(spark, [(1, "a text")]))
+    assert (chosen, spark.conf.get(batches.BATCH_BYTES_SETTING, None)) == ("1m", None)
+
+
 def test_the_command_line_saves_a_nested_result_as_parquet(spark, small_dir, out_dir, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda master: spark)
     cli.main(["document_fingerprints", small_dir, "--save", str(out_dir / "prints.parquet")], JOBS)
