@@ -9,17 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bitacora.llm import jobs, languages, line_dedup, mixing, pieces, simhash
+from bitacora.llm.batches import use_small_batches
 from bitacora.llm.frames import WORD
 from bitacora.sources.folders import read_table, table_path
 from bitacora.storage import scratch_folder, scratch_scope
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, cut_foreign: bool = False) -> DataFrame:
     """Learn the languages from the labelled documents, set every ``lang``, and drop those that have none.
 
-    Null texts and texts without letters go. So do texts in no learned language, unless no document is labelled.
+    Null texts and texts without letters go. So do texts in no learned language, unless no document is labelled, and
+    texts that are over a third in other languages. With ``cut_foreign`` a mixed text loses those spans instead, and
+    ``n_chars`` is counted anew.
     """
-    return languages.keep_identified(docs, languages.learn_languages(docs))
+    use_small_batches(spark)
+    profiles = languages.learn_languages(docs)
+    if cut_foreign:
+        docs = _recounted(languages.cut_foreign_spans(docs, profiles))
+    return languages.keep_identified(docs, profiles)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +38,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Every row stays. A whole copy is left empty, for later stages to drop, and a null text has null ``n_chars``.
     """
-    return line_dedup.drop_repeated_runs(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return _recounted(line_dedup.drop_repeated_runs(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, parts: int | None = None) -> DataFrame:
@@ -35,6 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str, parts: i
 
     Repeated rows are a group too, and so are all null and empty texts. No result depends on ``parts``.
     """
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4, parts=parts)
 
 
@@ -49,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ids, and say whether they decode to it again. Null and empty texts have no ids."""
+    use_small_batches(spark)
     return pieces.with_pieces(docs, jobs.piece_codec(spark)).drop("text")
 
 
@@ -61,15 +74,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, simhash_parts: int | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    out_dir: str | None = None,
+    simhash_parts: int | None = None,
+    cut_foreign: bool = False,
+) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read again, and return the last.
 
     With ``out_dir``, each stage is kept there as ``<name>.parquet``, which must not exist yet. Otherwise the tables
     lie in the shared folder and last as long as the application. A stage's working tables go when it has ended.
-    For billions of documents set ``simhash_parts`` to 2.
+    For billions of documents set ``simhash_parts`` to 2. ``cut_foreign`` keeps the main language of mixed texts.
     """
     docs, folder = read_table(spark, sf_dir, "documents"), out_dir or scratch_folder(spark)
-    options = {"simhash_dedup": {"parts": simhash_parts}}
+    options = {"language_id": {"cut_foreign": cut_foreign}, "simhash_dedup": {"parts": simhash_parts}}
     for name, stage in STAGES:
         with scratch_scope(spark):
             stage(spark, docs, sf_dir, **options.get(name, {})).write.parquet(table_path(folder, name))
