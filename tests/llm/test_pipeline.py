@@ -54,3 +54,12 @@ def test_a_very_long_text_passes_whole_and_emptied_copies_do_not(spark, data_dir
     encoded = corpus_pipeline.run(spark, data_dir, simhash_parts=2)
     decoded = encoded.select("doc_id", jobs.piece_codec(spark).decode("token_ids"))
     assert set(bag(decoded)) == {(1, long_text), (2, passage)}
+
+
+def test_a_mixed_text_is_dropped_or_else_cut_to_its_main_language(spark, data_dir):
+    own, foreign = prose("own", 60), prose("foreign", 50, "абвгдежзик")
+    rows = [(1, own, "aa", "a"), (2, foreign, "bb", "a"), (3, f"{foreign} {own}", None, "a"), (4, None, None, "a")]
+    docs = table(spark, rows)
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, data_dir).select("doc_id"), [(1,), (2,)])
+    cut = corpus_pipeline.identify_languages(spark, docs, data_dir, cut_foreign=True)
+    assert_rows(cut, [(*row, len(row[1])) for row in [*rows[:2], (3, own, "aa", "a")]])
