@@ -20,6 +20,12 @@ from tests.support.frames import bag, frame, records
 TEXTS = st.lists(st.text(" \t\n\x0b\x1caBÉ\xa0", max_size=12), min_size=1, max_size=6)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def started_arrow():
+    """Arrow finishes its imports at the first array, which must not count against an example's deadline."""
+    pa.array([b""])
+
+
 @given(TEXTS, st.integers(1, 4))
 def test_words_and_shingles_are_those_of_each_text_alone(texts, width):
     words = Words(pa.array([text.encode() for text in texts]))
