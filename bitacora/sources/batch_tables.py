@@ -39,7 +39,8 @@ class _BatchFolders:
 
     def _write(self, df: DataFrame, name: str) -> None:
         folder = storage.join(self.path, name)
-        df.write.mode("overwrite").parquet(folder)
+        storage.set_aside(self.spark, folder)
+        df.write.parquet(folder)
         storage.mark_finished(self.spark, folder, schema=df.schema.toDDL())
 
     def _read(self, names: Sequence[str]) -> DataFrame:

@@ -97,22 +97,18 @@ def _block_table(path: str) -> str:
 def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str], replace_all: bool) -> None:
     """Write a file per key and block. If a key had to be shortened, also record what its folder stands for.
 
-    No earlier file gives way before all new ones are written. Either the whole output does then, or just those blocks.
+    No earlier file gives way before all new ones are written. Either the whole output does then, or just these keys'.
     """
     shortened = F.filter(F.array(*keys), lambda key: ~_is_plain(key))
-    folders, seen = [*keys, "block"], Observation()
+    spark, folders, seen = lines.sparkSession, [*keys, "block"], Observation()
     all_plain = (F.bool_and(_is_plain(F.col(key))).alias(key) for key in keys)
     dealt = spread(lines, keys[0], "block").observe(seen, *all_plain)
     ordered = _in_folders(dealt, keys).sortWithinPartitions(*folders, "row_no").select(*folders, "line")
-    writer = ordered.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders)
-    if replace_all:
-        with storage.staged(lines.sparkSession, path) as folder:
-            writer.text(folder, lineSep="\n")
-    else:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(path, lineSep="\n")
-    if False in seen.get.values():
-        names = lines.select(F.explode(shortened).alias("key")).distinct().withColumn("folder", folder_name("key"))
-        names.write.mode("append").parquet(_folder_table(path))
+    with storage.staged(spark, path) if replace_all else storage.staged_parts(spark, path, len(keys)) as folder:
+        ordered.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(folder, lineSep="\n")
+        if False in seen.get.values():
+            names = lines.select(F.explode(shortened).alias("key")).distinct().withColumn("folder", folder_name("key"))
+            names.write.mode("append").parquet(_folder_table(path))
 
 
 def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -124,10 +120,6 @@ def write_text_files(lines: DataFrame, path: str, keys: Sequence[str]) -> None:
     _write_blocks(lines.select(*keys, row_block().alias("block"), "row_no", "line"), path, keys, replace_all=True)
 
 
-def _has_outputs(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, path) and storage.has_subfolders(spark, path)
-
-
 def _stored_files(spark: SparkSession, path: str, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
     """The ``text``, ``block`` and the names of the ``folders`` of each file within some folders of an output."""
     names = ", ".join(f"{name} string" for name in (*keys, "block"))
@@ -140,7 +132,7 @@ def _stored_files(spark: SparkSession, path: str, keys: Sequence[str], within: S
 def _earlier_blocks(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
     """The stored list of the output's blocks, or None if it has none. A list that is lost is made from the files."""
     listed = storage.exists(spark, _block_table(path))
-    if not (storage.exists(spark, path) if listed else _has_outputs(spark, path)):
+    if not (storage.exists(spark, path) if listed else storage.has_data_files(spark, path)):
         return None
     if not listed:
         with storage.staged(spark, _block_table(path)) as folder:
@@ -152,9 +144,10 @@ def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequenc
     """Replace the CSV output of each of the sheets, in blocks like :func:`write_text_files`. Other keys keep theirs.
 
     ``sheets`` has each output's ``header`` and ``blocks``; ``rows`` has ``row_no`` and each record's
-    ``line``. Every file starts with its header. A block that a sheet no longer fills is overwritten with the
-    header alone, so none of its old records stays. Those blocks are known from the table ``<path>_blocks``, in which
-    each is entered before it is first written, so no folder has to be listed.
+    ``line``. Every file starts with its header, and all of a sheet's files are replaced in one step. A block that a
+    sheet no longer fills gets the header alone, so a tool that loads block by block also drops its old records. Those
+    blocks are known from the table ``<path>_blocks``, in which each is entered before it is first written, so no folder
+    has to be listed.
     """
     storage.publish_waiting(sheets.sparkSession, path)
     blocks = per_block(sheets).select(*keys, _folders(keys), "block", "header")
@@ -190,9 +183,15 @@ def count_records(path: str, sheets: DataFrame, keys: Sequence[str], out: str) -
 
 
 def read_text_files(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """One row per file that the two writers made: its keys as they were given, its ``block`` and its ``text``."""
-    folder = storage.readable_path(spark, path)
-    stored = _stored_files(spark, folder, keys, [folder] if _has_outputs(spark, folder) else [])
+    """One row per file that the two writers made: its keys as they were given, its ``block`` and its ``text``.
+
+    If the last writer was killed while publishing, its write is read as if it had finished.
+    """
+    folder, waiting = storage.readable_path(spark, path), storage.waiting_parts(spark, path)
+    stored = _stored_files(spark, folder, keys, [folder] if storage.has_data_files(spark, folder) else [])
+    if storage.has_data_files(spark, waiting):
+        newer = _stored_files(spark, waiting, keys, [waiting])
+        stored = stored.join(newer.select("folders"), "folders", "left_anti").unionByName(newer)
     files = stored.withColumns({key: F.get("folders", place) for place, key in enumerate(keys)})
     if storage.exists(spark, _folder_table(path)):
         names = spark.read.parquet(_folder_table(path)).distinct()

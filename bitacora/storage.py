@@ -5,6 +5,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FINISHED_RECORD = "_FINISHED"
 SUPERSEDED_FOLDER = "_superseded"
+NEW_PARTS_FOLDER = "_new"
+RENAMES_AT_ONCE = 8
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -31,7 +34,7 @@ def literal(path: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,10 +50,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
-def has_subfolders(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds any other folder."""
+def has_data_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a file that is not a mere marker lies anywhere below the folder. The search ends at the first."""
     file_system, location = _locate(spark, folder)
-    return any(status.isDirectory() for status in file_system.listStatus(location))
+    if not file_system.exists(location):
+        return False
+    files = file_system.listFiles(location, True)
+    while files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -105,13 +114,53 @@ def _waiting_place(spark: SparkSession, path: str) -> str:
     return join(parent, f"_complete-{name}")
 
 
-def publish_waiting(spark: SparkSession, path: str) -> None:
-    """Put in place the complete output that waits for ``path``, if any does. Only the path's writer may call this."""
+def _exchange_place(spark: SparkSession, path: str) -> str:
+    """Where an output's new parts wait, and where those that have made way for them gather."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return join(parent, f"_exchange-{name}")
+
+
+def _superseded_place(spark: SparkSession, path: str) -> str:
+    """Where to keep what is being replaced at the path now."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return join(parent, SUPERSEDED_FOLDER, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+
+def _staging_place(spark: SparkSession, path: str) -> str:
+    return join(qualified(spark, path).rpartition("/")[0], f"_staged-{uuid.uuid4().hex}")
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free the path for a new write. Whatever a stopped job has left there is kept like a replaced output."""
+    if exists(spark, path):
+        _rename(spark, path, _superseded_place(spark, path))
+
+
+def _publish_parts(spark: SparkSession, path: str) -> None:
+    exchange = _exchange_place(spark, path)
+    record = finished_record(spark, exchange)
+    if record is None:
+        return
+    new, depth = join(exchange, NEW_PARTS_FOLDER), record["depth"]
+    file_system, pattern = _locate(spark, join(literal(new), *["*"] * depth))
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern) if status.isDirectory())
+    parts = [address.split("/")[-depth:] for address in found]
+
+    def swap(part: list[str]) -> None:
+        if exists(spark, join(path, *part)):
+            _rename(spark, join(path, *part), join(exchange, *part))
+        _rename(spark, join(new, *part), join(path, *part))
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(swap, parts))
+    _rename(spark, exchange, _superseded_place(spark, path))
+
+
+def _publish_whole(spark: SparkSession, path: str) -> None:
     waiting = _waiting_place(spark, path)
     if not exists(spark, waiting):
         return
-    parent, _, name = qualified(spark, path).rpartition("/")
-    earlier = join(parent, SUPERSEDED_FOLDER, name, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    earlier = _superseded_place(spark, path)
     try:
         if exists(spark, path):
             _rename(spark, path, earlier)
@@ -122,6 +171,17 @@ def publish_waiting(spark: SparkSession, path: str) -> None:
         raise
 
 
+def publish_waiting(spark: SparkSession, path: str) -> None:
+    """Put in place the complete output or parts that wait for ``path``. Only the path's writer may call this."""
+    _publish_whole(spark, path)
+    _publish_parts(spark, path)
+
+
+def waiting_parts(spark: SparkSession, path: str) -> str:
+    """The folder of the new parts that a killed writer did not get to put in place. Usually there is none."""
+    return join(_exchange_place(spark, path), NEW_PARTS_FOLDER)
+
+
 def readable_path(spark: SparkSession, path: str) -> str:
     """Where to read an output: at its path or, if its writer was killed just before putting it there, where it waits."""
     if not exists(spark, path) and exists(spark, waiting := _waiting_place(spark, path)):
@@ -140,13 +200,12 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
     killed, :func:`readable_path` leads to a whole output, and the next write finishes what was begun.
     """
     publish_waiting(spark, path)
-    waiting = _waiting_place(spark, path)
-    folder = join(waiting.rpartition("/")[0], f"_staged-{uuid.uuid4().hex}")
+    waiting, folder = _waiting_place(spark, path), _staging_place(spark, path)
     try:
         yield folder
         _rename(spark, folder, waiting)
         folder = waiting
-        publish_waiting(spark, path)
+        _publish_whole(spark, path)
     except BaseException:
         # A complete output stays if there is no other to read.
         if folder != waiting or exists(spark, path):
@@ -155,6 +214,27 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def staged_parts(spark: SparkSession, path: str, depth: int) -> Iterator[str]:
+    """Like :func:`staged`, but only the parts that are written, the folders so many levels down, replace their like.
+
+    No other part of the output is touched or listed. One rename, to ``_exchange-<name>``, decides for all parts: a
+    write that stops before it changes nothing, and one that stops after it is finished by the next. Meanwhile each part
+    is whole, and its new version is either in place or among the :func:`waiting_parts`. The earlier parts are kept.
+    """
+    publish_waiting(spark, path)
+    folder = _staging_place(spark, path)
+    try:
+        yield join(folder, NEW_PARTS_FOLDER)
+        mark_finished(spark, folder, depth=depth)
+        _rename(spark, folder, _exchange_place(spark, path))
+    except BaseException:
+        file_system, unpublished = _locate(spark, folder)
+        file_system.delete(unpublished, True)
+        raise
+    _publish_parts(spark, path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder on the shared storage. It is removed when its :func:`scratch_scope` or the application ends."""
     scope = _scope_folder.get()
@@ -224,7 +304,7 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
 def mark_finished(spark: SparkSession, folder: str, **facts: object) -> None:
     """Record, inside a folder that has just been written in full, that it is finished.
 
-    The record appears whole or not at all, and it dies with the data: overwriting the folder withdraws it.
+    The record appears whole or not at all, and it goes with the data: replacing the folder withdraws it.
     """
     draft, record = join(folder, f"{FINISHED_RECORD}.draft"), join(folder, FINISHED_RECORD)
     write_record(spark, draft, facts)

@@ -26,7 +26,8 @@ def _cut_into_pieces(spark: SparkSession, file: str, schema: str, folder: str, b
     if earlier is None:
         table = spark.read.schema(schema).parquet(file)
         rows_per_piece = min(math.ceil(table.count() / batches), MAX_ROWS_PER_PIECE)
-        table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_piece).parquet(folder)
+        storage.set_aside(spark, folder)
+        table.write.option("maxRecordsPerFile", rows_per_piece).parquet(folder)
         storage.mark_finished(spark, folder, size=size)
     elif earlier["size"] != size:
         raise ValueError(f"{file} has changed since it was streamed; a table that grows must be a folder of files")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.jobs import sites, worksheets
+from bitacora.operators import grids
 from bitacora.session import run_together
 from bitacora.sources import damage, text_files
 from bitacora.sources.csv_tables import read_written_csv, write_csv
@@ -106,6 +107,58 @@ def test_the_new_output_stays_readable_if_the_earlier_one_cannot_return_either(s
     assert bag(read_table(spark, out_dir, "result"), "line") == {("second",): 400}
 
 
+def write_sheets(spark, path, names, text, failing_at=-1):
+    """Give each of the sites an output of four blocks, all of whose records are the text."""
+    rows = lines(spark, text, failing_at).withColumn("site", F.explode(F.lit(names))).withColumn("source", F.lit("ae"))
+    sheets = rows.groupBy("site", "source").agg(F.lit(["version"]).alias("header"), grids.used_blocks())
+    text_files.write_csv_files(sheets, rows, str(path), ["site", "source"])
+
+
+def sheet_versions(spark, path):
+    files = text_files.read_text_files(spark, str(path), ["site", "source"])
+    return bag(files.selectExpr("site", "explode(regexp_extract_all(text, 'first|second|third', 0))"))
+
+
+def test_a_sites_replaced_output_is_kept_and_the_others_are_not_touched(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 100)
+    path = out_dir / "sheets"
+    write_sheets(spark, path, ["a", "b"], "first")
+    first_a, first_b = contents(path / "site=a"), part_files(path / "site=b")
+    with pytest.raises(damage.FAILURES):
+        write_sheets(spark, path, ["a"], "second", failing_at=399)
+    assert contents(path / "site=a") == first_a
+    assert sorted(child.name for child in out_dir.iterdir()) == ["sheets", "sheets_blocks"]
+
+    write_sheets(spark, path, ["a"], "third")
+    assert sheet_versions(spark, path) == {("a", "third"): 400, ("b", "first"): 400}
+    assert contents(out_dir / "_superseded/sheets") == first_a and part_files(path / "site=b") == first_b
+
+
+def test_a_refresh_killed_at_any_step_of_publishing_takes_effect_for_all_sites(spark, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 100)
+    rename, left_behind, refreshed = storage._rename, [], ["a [1]: 100%*", "Ñuñoa"]
+    write_sheets(spark, out_dir / "sheets", [refreshed[0], "b"], "first")
+
+    def rename_and_copy_what_a_kill_would_leave(session, source, target):
+        rename(session, source, target)
+        left_behind.append(shutil.copytree(out_dir, tmp_path / f"killed{len(left_behind)}") / "sheets")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "RENAMES_AT_ONCE", 1)
+        patch.setattr(storage, "_rename", rename_and_copy_what_a_kill_would_leave)
+        write_sheets(spark, out_dir / "sheets", refreshed, "second")
+
+    assert len(left_behind) == 5
+    second = {(name, "second"): 400 for name in refreshed}
+    for path in left_behind:
+        assert sheet_versions(spark, path) == second | {("b", "first"): 400}
+        assert all(read_output(sheet)[1] in ([["first"]] * 400, [["second"]] * 400) for sheet in path.glob("*/source=*"))
+        write_sheets(spark, path, ["b"], "third")
+        assert sorted(read_output(path)[1]) == [["second"]] * 800 + [["third"]] * 400
+        assert read_output(path.parent / "_superseded")[1] == [["first"]] * 800
+        assert [child.name for child in path.parent.glob("_*")] == ["_superseded"]
+
+
 def test_a_table_may_be_replaced_by_a_result_that_reads_it(spark, out_dir):
     first = write_table(spark.range(3), str(out_dir / "numbers"))
     assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(out_dir / "numbers")), [(1,), (2,), (3,)])

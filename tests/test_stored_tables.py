@@ -50,6 +50,8 @@ def test_a_batch_is_appended_once_and_never_in_part(spark, out_dir, monkeypatch)
     table.append(frame(spark, SCHEMA, [("b", 1)]), 1)
     assert_rows(table.append(frame(spark, SCHEMA, [("again", 1)]), 1), [("b", 1)])
     assert_rows(table.read(), [("a", 0), ("b", 1)])
+    [unfinished] = out_dir.glob("_superseded/*/*")
+    assert_rows(spark.read.parquet(str(unfinished)), [("half", 1)])
 
 
 @pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["with change sets", "always rewritten"])
