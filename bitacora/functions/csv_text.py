@@ -33,6 +33,11 @@ def ends_in_quotes(lines: ColumnOrName) -> Column:
     return ~as_column(lines).rlike(rf"\A(?:{_CLOSED_RECORD})*+\z")
 
 
+def closes_quote(lines: ColumnOrName) -> Column:
+    """Whether whole lines that begin inside a quoted field hold the quote that ends it."""
+    return as_column(lines).rlike(r'\A(?:[^"]++|"")*+"')
+
+
 def first_record_length(lines: ColumnOrName) -> Column:
     """How many characters the first record has with its line end, or zero if its quotes stay open."""
     return F.length(F.regexp_extract(lines, rf"\A{_CLOSED_RECORD}", 0))

@@ -18,12 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bitacora.functions.csv_text import csv_fields, csv_records, ends_in_quotes, first_csv_record, first_record_length
+from bitacora.functions.csv_text import (
+    closes_quote,
+    csv_fields,
+    csv_records,
+    ends_in_quotes,
+    first_csv_record,
+    first_record_length,
+)
 from bitacora.session import run_together
 from bitacora.sources.damage import FAILURES, UnreadableExportError, is_read_failure
 from bitacora.storage import literal, materialize, materialize_checking
 
 LINES_PER_RUN = 1024
+# One task must hold a record. Only stray quotes, far apart, make one of more characters than this.
+MAX_RECORD_LENGTH = 128 << 20
 RUN = ["file", "place"]
 
 
@@ -60,6 +69,8 @@ def _read_runs(spark: SparkSession, paths: list[str], lines_per_run: int) -> tup
         "open_from_outside": ends_in_quotes("text"),
         "open_from_inside": ends_in_quotes(reopened),
         "overhang": F.nullif(first_record_length(reopened), F.lit(0)) - 1,
+        "closes_quote": closes_quote("text"),
+        "length": F.length("text"),
     }
     return materialize_checking(runs.withColumns(readings | {"garbled": ~F.is_valid_utf8("text")}), F.col("garbled"))
 
@@ -69,28 +80,31 @@ def _seams(runs: DataFrame) -> DataFrame:
 
     A run either settles the state whatever it was, or keeps it, or turns it. So the state after a run is the last
     settled one, turned as often as runs have turned it since.
+
+    A quote that is never closed is an ordinary character. All quotes after it come in pairs, so no later record has a
+    line break, and the runs after it stay as they are. ``overlong`` marks the runs of a record that no task could hold.
     """
     so_far = Window.partitionBy("file").orderBy("place")
     before = so_far.rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside, turned = F.col("open_from_outside"), F.col("open_from_inside"), F.col("turned")
     settled = F.last(F.when(from_outside == from_inside, from_outside != turned), ignorenulls=True).over(so_far)
     begins_record = ~F.col("starts_open") | F.isnotnull("overhang")
+    last_closing = F.max(F.when(F.col("closes_quote"), F.col("place"))).over(Window.partitionBy("file"))
+    record_length = F.sum(F.coalesce("overhang", "length")).over(Window.partitionBy("file", "home"))
     return (
         runs.withColumn("turned", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
         .withColumn("ends_open", settled.eqNullSafe(True) != turned)
         .withColumn("starts_open", F.lag("ends_open", default=False).over(so_far))
         .withColumn("home", F.max(F.when(begins_record, F.col("place"))).over(before))
-        .where("starts_open")
-        .select(*RUN, "home")
+        .withColumn("last_closing", last_closing)
+        .where("starts_open AND place <= last_closing")
+        .select(*RUN, "home", (record_length > MAX_RECORD_LENGTH).alias("overlong"))
     )
 
 
-def _mended(runs: DataFrame) -> DataFrame:
+def _mended(runs: DataFrame, seams: DataFrame) -> DataFrame:
     """The runs, each without the lines that finish an earlier record and with those that finish its own last one."""
-    seams, any_seam = materialize_checking(_seams(runs), F.lit(True))
-    if not any_seam:
-        return runs
-    cut = F.coalesce("overhang", F.length("text"))
+    cut = F.coalesce("overhang", "length")
     overhangs = runs.select(*RUN, F.left("text", cut).alias("text")).join(seams, RUN)
     ending = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "").alias("ending")
     endings = overhangs.groupBy("file", "home").agg(ending).withColumnRenamed("home", "place")
@@ -99,26 +113,41 @@ def _mended(runs: DataFrame) -> DataFrame:
     return runs.join(mends, RUN, "left").withColumn("text", F.concat_ws("", own, "ending"))
 
 
-def _record_blocks(runs: DataFrame) -> DataFrame:
+def _without_files(runs: DataFrame, faulty_runs: DataFrame) -> DataFrame:
+    return runs.join(materialize(faulty_runs.select("file").distinct()), "file", "left_anti")
+
+
+def _record_blocks(runs: DataFrame) -> tuple[DataFrame, bool]:
+    """The blocks of the files that have no overlong record, and whether any has one. Such a record is never gathered."""
+    seams, any_seam = materialize_checking(_seams(runs), F.lit(True))
+    overlong = any_seam and not seams.where("overlong").isEmpty()
+    if overlong:
+        runs = _without_files(runs, seams.where("overlong"))
+    if any_seam:
+        runs = _mended(runs, seams)
     # The line reader has taken the file's byte-order mark. An empty line shields a block's first cell from that fate.
     shielded = F.concat(F.lit("\n"), "text")
-    return _mended(runs).select(*RUN, csv_records(shielded).alias("lines"), first_csv_record(shielded).alias("opening"))
+    blocks = runs.select(*RUN, csv_records(shielded).alias("lines"), first_csv_record(shielded).alias("opening"))
+    return blocks, overlong
 
 
 def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINES_PER_RUN) -> DataFrame:
     """``(file, place, lines, opening)``: the records of a file or a folder, in blocks that ``place`` puts in order.
 
     The records do not depend on ``lines_per_run``. A block has about so many lines, and the rest of its last record. A
-    quote that is never closed is an ordinary character, but keeps the rest of its file in one block. ``opening`` is the
-    block's first record, found without cutting the others, or null if it has none.
+    quote that is never closed is an ordinary character. ``opening`` is the block's first record, found without cutting
+    the others, or null if it has none.
 
     Raises:
-        UnreadableExportError: if a file is not UTF-8.
+        UnreadableExportError: if a file is not UTF-8, or has a record that runs on for ``MAX_RECORD_LENGTH``.
     """
     runs, garbled = _read_runs(spark, [str(path)], lines_per_run)
     if garbled:
         raise UnreadableExportError(f"{path} is not UTF-8")
-    return _record_blocks(runs)
+    blocks, overlong = _record_blocks(runs)
+    if overlong:
+        raise UnreadableExportError(f"{path} has a record of over {MAX_RECORD_LENGTH} characters; a quote may be astray")
+    return blocks
 
 
 def _can_be_read(spark: SparkSession, path: str) -> bool:
@@ -140,17 +169,15 @@ def _runs_of_readable_files(spark: SparkSession, paths: list[str]) -> DataFrame:
             raise
         sound = run_together(spark, (partial(_can_be_read, spark, path) for path in paths))
         runs, garbled = _read_runs(spark, list(compress(paths, sound)), LINES_PER_RUN)
-    if not garbled:
-        return runs
-    return runs.join(materialize(runs.where("garbled").select("file").distinct()), "file", "left_anti")
+    return _without_files(runs, runs.where("garbled")) if garbled else runs
 
 
 def read_headed_blocks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """``(file, header, lines, first_row)``: blocks of the records after each file's own header, which is row 1.
 
-    A file that is not UTF-8, or that the file system fails to deliver, has no block and stops no other.
+    A file that is not UTF-8, has an overlong record or fails to be delivered has no block, and stops no other.
     """
-    blocks = _record_blocks(_runs_of_readable_files(spark, list(map(literal, files))))
+    blocks, _ = _record_blocks(_runs_of_readable_files(spark, list(map(literal, files))))
     so_far = Window.partitionBy("file").orderBy("place")
     whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     places = blocks.select(*RUN, "opening", F.array_size("lines").alias("size")).select(

@@ -57,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, keep_na_text: bool = False) -> Data
     read by many tasks.
 
     Raises:
-        UnreadableExportError: if a file is not UTF-8, or the files' headers differ.
+        UnreadableExportError: if a file is not UTF-8 or has an overlong record, or the files' headers differ.
     """
     blocks = read_record_blocks(spark, path)
     openings = materialize(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.csv_text import csv_fields, csv_line, csv_records
 from bitacora.jobs import ledger, steps
+from bitacora.sources import csv_blocks
 from bitacora.sources.csv_blocks import read_record_blocks
 from bitacora.sources.csv_tables import read_csv, read_written_csv, write_csv
 from bitacora.sources.damage import UnreadableExportError
@@ -103,6 +104,26 @@ def test_blocks_stay_small_even_if_every_run_starts_inside_quotes(spark, data_di
     assert (sum(sizes), max(sizes)) == (501, 6)
 
 
+def test_blocks_stay_small_after_a_quote_that_is_never_closed(spark, data_dir, small_splits):
+    # Made-up slips: a quote is left open in the header, in a record, and after a cell of many lines.
+    starts = ['"header\n', 'header\n1,"open\n', 'header\n"' + "line\n" * 25 + '","open\n']
+    texts = [start + '2,"",5"" disk,""""\n' * 2000 for start in starts]
+    for name, text in enumerate(texts):
+        (data_dir / str(name)).write_text(text)
+    found = blocks_by_file(spark, data_dir, 10)
+    assert [sum(found[str(name)], []) for name in range(len(texts))] == applied(spark, csv_records, texts)
+    assert max(len(block) for blocks in found.values() for block in blocks) == 10
+
+
+def test_a_record_that_no_task_could_hold_refuses_its_export(spark, data_dir, monkeypatch):
+    # Two made-up stray quotes turn all lines between them into one cell.
+    (data_dir / "export.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 5000 + '3,"again\n4,y\n')
+    assert_rows(read_csv(spark, str(data_dir)).select("a"), [("1",), ("4",)])
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LENGTH", 10_000)
+    with pytest.raises(UnreadableExportError, match="a quote may be astray"):
+        read_csv(spark, str(data_dir))
+
+
 def test_a_split_export_loses_only_the_header_of_each_file(spark, data_dir, small_splits, awkward_rows):
     rows = [*awkward_rows, ["a", "b", "c"]]
     for name, start in [("first.csv", ""), ("second.csv", "\n" * 4000)]:

@@ -93,6 +93,15 @@ def test_a_sheet_that_the_file_system_refuses_stops_no_other(spark, data_dir, mo
     assert_rows(sites.run_site_folders(spark, data_dir).where("source = 'ot2025_raw'"), expected)
 
 
+def test_a_sheet_with_an_overlong_record_stops_no_other(spark, data_dir, monkeypatch):
+    astray = orders(1) + '1,"open\n' + "2,x\n" * 3000 + '3,"again\n'
+    put_files(data_dir, {"good/ot2025_raw.csv": orders(2000), "bad/ot2025_raw.csv": astray})
+    monkeypatch.setattr(uploads, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LENGTH", 1000)
+    expected = [("good", "ot2025_raw", "ok", 2000, 2000), ("bad", "ot2025_raw", "unreadable", 0, 0)]
+    assert_rows(sites.run_site_folders(spark, data_dir).where("source = 'ot2025_raw'"), expected)
+
+
 def test_a_workbook_that_the_file_system_refuses_is_one_unreadable_row(spark, data_dir):
     put_files(data_dir, dict.fromkeys(["good.xlsx", "bad.xlsx"], xlsx_file(("Tab", {1: ["x"]}))))
     spoil_last_checksum(data_dir / "bad.xlsx")
