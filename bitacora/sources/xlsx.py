@@ -33,7 +33,8 @@ def read_workbooks(uploads: DataFrame, sheets: Sequence[str] = (), bytes_per_sha
     Dates read ``yyyy-MM-dd HH:mm:ss``, numbers have no ``.0`` and formulas give their stored result.
     An empty or damaged sheet is one marker row with ``row_no`` 0; a damaged file's marker also has
     ``sheet_idx`` 0. ``read_error`` says what is wrong, and the other sheets and files are unaffected.
-    A file without ``file_bytes`` was too large or failed to be read, and is marked like a damaged one.
+    A file without ``file_bytes`` was too large or failed to be read, and is marked like a damaged one. So is a file
+    whose shared strings unpack to more than a task can hold. A sheet may unpack to any size.
 
     If ``sheets`` are named, whatever their case and spaces, no other tab is decoded. A file that has none of them is
     one marker row without an error.

@@ -8,7 +8,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice, pairwise
@@ -31,7 +31,11 @@ SHARE_SCHEMA = pa.schema(
 )
 ROWS_PER_BATCH = 10_000
 MAX_COLUMNS = 16_384
+# Unpacked sizes: of a part that is parsed at one go, of a sheet whose rows are held until all are known to be sound, and
+# of any other part, such as the shared strings, which a task has to hold in any case.
 SMALL_PART_BYTES = 1 << 20
+HELD_SHEET_BYTES = 32 << 20
+MAX_HELD_PART_BYTES = 512 << 20
 
 # Built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -39,6 +43,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 # Control characters, and the underscore that would look like one, are stored as _xHHHH_.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_MARKER_ROWS = ((0, None),)
 # What a truncated, encrypted or otherwise malformed file raises.
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, ParseError,
@@ -90,7 +95,7 @@ class _Workbook:
     def __init__(self, content: bytes, sheets: Collection[str]):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         main_part = dict(self._relations("").values()).get("officeDocument", "xl/workbook.xml")
-        book = fromstring(self._archive.read(main_part))
+        book = fromstring(self._archive.read(self._fitting(main_part)))
         tabs, wanted = book.findall("{*}sheets/{*}sheet"), set(map(_sheet_key, sheets))
         if not tabs:
             raise ValueError("the workbook has no sheets")
@@ -101,8 +106,14 @@ class _Workbook:
         )
         self._links = self._relations(main_part)
         parts = dict(self._links.values())
-        self._strings = [_rich_text(item) for item in self._elements(parts.get("sharedStrings"), "si")]
-        self._date_styles = self._find_date_styles(parts.get("styles"))
+        self._strings = [_rich_text(item) for item in self._elements(self._fitting(parts.get("sharedStrings")), "si")]
+        self._date_styles = self._find_date_styles(self._fitting(parts.get("styles")))
+
+    def _fitting(self, part: str | None) -> str | None:
+        """The name of a part that is to be held whole. A small file may unpack to more than a task has room for."""
+        if part in self._archive.NameToInfo and self._archive.getinfo(part).file_size > MAX_HELD_PART_BYTES:
+            raise ValueError(f"{part} is too large when unpacked")
+        return part
 
     def _elements(self, part: str | None, tag: str) -> Iterator[Element]:
         """The elements of one kind in an optional part. Those of a large part are freed one by one."""
@@ -190,10 +201,8 @@ class _Workbook:
             held[members[part].header_offset] = held[members[part].header_offset] or None
         return {start: tabs for start, tabs in held.items() if 0 <= start <= self._archive.start_dir}
 
-    def rows(self, tab: Element) -> dict[int, list[str | None]]:
-        """The tab's rows that hold a value, by row number, each from column A to its last value."""
-        part = self._archive.getinfo(self._part_of(tab)).filename
-        rows, row_no = {}, 0
+    def _stored_rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
+        row_no = 0
         for row in self._elements(part, "row"):
             namespace = row.tag.removesuffix("row")
             row_no = int(row.get("r", row_no + 1))
@@ -206,8 +215,24 @@ class _Workbook:
                 if text := self._cell_text(cell, namespace):
                     values[column] = text
             if values:
-                rows[row_no] = [values.get(number) for number in range(1, max(values) + 1)]
-        return rows
+                yield row_no, [values.get(number) for number in range(1, max(values) + 1)]
+
+    def rows(self, tab: Element) -> Iterable[tuple[int, list[str | None] | None]]:
+        """The number and the cells, from column A, of each row that holds a value, or else the marker row.
+
+        Of rows with one number the last counts. Any damage is raised before a row is given, so a sheet that is too large
+        to hold is read twice.
+        """
+        part = self._archive.getinfo(self._part_of(tab))
+        if part.file_size <= HELD_SHEET_BYTES:
+            return dict(self._stored_rows(part.filename)).items() or _MARKER_ROWS
+        highest, last_place = 0, {}
+        for place, (row_no, _) in enumerate(self._stored_rows(part.filename)):
+            if row_no <= highest:
+                last_place[row_no] = place
+            highest = max(highest, row_no)
+        again = enumerate(self._stored_rows(part.filename))
+        return (row for place, row in again if last_place.get(row[0], place) == place) if highest else _MARKER_ROWS
 
 
 def _reason(error: Exception) -> str:
@@ -236,8 +261,8 @@ def file_rows(
         try:
             rows, problem = workbook.rows(tab), None
         except _DAMAGE as error:
-            rows, problem = {}, _reason(error)
-        for row_no, cells in (rows or {0: None}).items():
+            rows, problem = _MARKER_ROWS, _reason(error)
+        for row_no, cells in rows:
             yield path, sheet_idx, tab.get("name"), row_no, cells, problem
 
 
