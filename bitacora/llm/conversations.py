@@ -70,7 +70,8 @@ def _ordered_short(turns: DataFrame) -> DataFrame:
 
 def _ordered_long(turns: DataFrame) -> DataFrame:
     """The same for conversations of any length, even of one turn repeated throughout, without gathering them."""
-    told_apart = turns.withColumn("copy", F.monotonically_increasing_id())
+    # Stored, because a task that is run again could number its rows otherwise and send some to another slice.
+    told_apart = materialize(turns.withColumn("copy", F.monotonically_increasing_id()))
     placed = in_sequence(told_apart, ["conversation"], [*_ORDER, "copy"], previous=["turn", "role"])
     keyed = materialize(placed.withColumn("said", F.struct("conversation", "role", F.sha2("text", 256).alias("hash"))))
     firsts = with_group_value(keyed, "said", "first_position", F.min, F.col("position"), ["position"])

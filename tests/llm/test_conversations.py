@@ -9,6 +9,7 @@ from bitacora.llm import conversations, turn_edits
 from tests.llm.plain_repair import REPORT, cheapest_repair, plain_report
 from tests.llm.samples import ODD_TEXTS, stored_rows, with_clashing_columns
 from tests.support.frames import assert_rows, frame, records
+from tests.support.plans import written_plans
 
 TURNS = "conv_id long, turn long, role string, text string"
 ROLES = ["user", "user", "assistant", "assistant", "system", "tool", "agent", "User", "", None]
@@ -76,6 +77,13 @@ def test_huge_conversations_and_texts_are_repaired_in_bounded_pieces(spark):
     assert_rows(conversations.repair_report(pieces), plain_report(rows))
 
 
+def test_no_turn_is_routed_by_a_number_that_a_retried_task_could_change(spark):
+    with written_plans() as plans:
+        repaired(spark, [(7, 1, "user", "Again.")] * 5, piece_turns=3)
+    [slicing] = [plan for plan in plans if "rangepartitioning" in plan]
+    assert "monotonically_increasing_id" not in slicing
+
+
 def test_the_sample_table_equals_brute_force(spark, small_dir):
     rows = [tuple(row.values()) for row in stored_rows(small_dir, "conversations")]
     assert_rows(conversations.repair_report(repaired(spark, rows)), plain_report(rows))
