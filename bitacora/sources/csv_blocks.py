@@ -118,7 +118,7 @@ def _without_files(runs: DataFrame, faulty_runs: DataFrame) -> DataFrame:
 
 
 def _record_blocks(runs: DataFrame) -> tuple[DataFrame, bool]:
-    """The blocks of the files that have no overlong record, and whether any has one. Such a record is never gathered."""
+    """The blocks of the files without an overlong record, and whether any has one. Such a record is never gathered."""
     seams, any_seam = materialize_checking(_seams(runs), F.lit(True))
     overlong = any_seam and not seams.where("overlong").isEmpty()
     if overlong:
@@ -146,7 +146,7 @@ def read_record_blocks(spark: SparkSession, path: str, lines_per_run: int = LINE
         raise UnreadableExportError(f"{path} is not UTF-8")
     blocks, overlong = _record_blocks(runs)
     if overlong:
-        raise UnreadableExportError(f"{path} has a record of over {MAX_RECORD_LENGTH} characters; a quote may be astray")
+        raise UnreadableExportError(f"{path} has a record over {MAX_RECORD_LENGTH} characters; a quote may be astray")
     return blocks
 
 

@@ -31,8 +31,8 @@ SHARE_SCHEMA = pa.schema(
 )
 ROWS_PER_BATCH = 10_000
 MAX_COLUMNS = 16_384
-# Unpacked sizes: of a part that is parsed at one go, of a sheet whose rows are held until all are known to be sound, and
-# of any other part, such as the shared strings, which a task has to hold in any case.
+# Unpacked sizes: of a part that is parsed at one go, of a sheet whose rows are held until all are known to be sound,
+# and of any other part, such as the shared strings, which a task has to hold in any case.
 SMALL_PART_BYTES = 1 << 20
 HELD_SHEET_BYTES = 32 << 20
 MAX_HELD_PART_BYTES = 512 << 20
@@ -220,8 +220,8 @@ class _Workbook:
     def rows(self, tab: Element) -> Iterable[tuple[int, list[str | None] | None]]:
         """The number and the cells, from column A, of each row that holds a value, or else the marker row.
 
-        Of rows with one number the last counts. Any damage is raised before a row is given, so a sheet that is too large
-        to hold is read twice.
+        Of rows with one number the last counts. Any damage is raised before a row is given, so a sheet that is too
+        large to hold is read twice.
         """
         part = self._archive.getinfo(self._part_of(tab))
         if part.file_size <= HELD_SHEET_BYTES:

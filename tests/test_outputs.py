@@ -152,7 +152,8 @@ def test_a_refresh_killed_at_any_step_of_publishing_takes_effect_for_all_sites(s
     second = {(name, "second"): 400 for name in refreshed}
     for path in left_behind:
         assert sheet_versions(spark, path) == second | {("b", "first"): 400}
-        assert all(read_output(sheet)[1] in ([["first"]] * 400, [["second"]] * 400) for sheet in path.glob("*/source=*"))
+        for sheet in path.glob("*/source=*"):
+            assert read_output(sheet)[1] in ([["first"]] * 400, [["second"]] * 400)
         write_sheets(spark, path, ["b"], "third")
         assert sorted(read_output(path)[1]) == [["second"]] * 800 + [["third"]] * 400
         assert read_output(path.parent / "_superseded")[1] == [["first"]] * 800
