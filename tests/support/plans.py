@@ -1,5 +1,6 @@
 """Watching the plans that a job runs on its way, not only the one that it returns."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -11,6 +12,12 @@ def physical_plan(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def broadcast_keys(*plans):
+    """The columns on which the plans join a side that is sent through Spark's driver to every task."""
+    joins = (keys for plan in plans for keys in re.findall(r"BroadcastHashJoin.*\nLeft keys (.*)", plan))
+    return {name for keys in joins for name in re.findall(r"(\w+)#", keys)}
+
+
 @contextmanager
 def written_plans():
     """A list that fills with the plan of every frame that is written meanwhile."""

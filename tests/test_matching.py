@@ -15,6 +15,7 @@ from bitacora.sources.templates import DELIVERIES
 from tests.support import plain
 from tests.support.frames import assert_rows, frame, records
 from tests.support.landed import land
+from tests.support.plans import broadcast_keys, physical_plan, written_plans
 from tests.support.stated import Stated
 
 LETTERS = "aé\U0001f50b"
@@ -74,6 +75,15 @@ def test_open_orders_get_the_fix_of_the_most_similar_closed_one(spark, medium_di
     assert sum(row["similarity"] >= best[row["site"], row["ot"]] - 0.05 for row in found) >= 0.98 * len(found)
 
 
+def test_complaints_are_never_broadcast_however_small_their_files(spark, data_dir):
+    closed = {"ot": "1", "obs_clinica": "no carga la bateria", "obs_eemm": "cambio", "fecha_cierre": "5/3/2024"}
+    land(data_dir, ot2025_raw=[closed, {"ot": "2", "obs_clinica": "no carga"}])
+    with written_plans() as plans:
+        found = similar_repairs(spark, data_dir)
+    assert broadcast_keys(*plans, physical_plan(found)) == {"site", "item"}
+    assert_rows(found, [("h1", "2", "1", "cambio", 0.5)])
+
+
 @pytest.mark.parametrize("short_list", [0, 3, 100])
 def test_kits_do_not_depend_on_which_lists_count_as_long(spark, data_dir, short_list):
     dice = random.Random(7)
