@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bitacora.operators.salting import shuffled
+
 MAX_GAPS = 32
 
 
@@ -33,5 +35,5 @@ def one_edit_apart(left: DataFrame, right: DataFrame, keys: Sequence[str], typed
     size = F.length(typed)
     probes = _with_gap_keys(left, typed, F.explode(F.sequence(size - 1, size + 1)))
     targets = _with_gap_keys(right, known, F.length(known))
-    pairs = probes.join(targets, [*keys, "_gap_key"]).where(F.levenshtein(typed, known, 1) == 1)
+    pairs = probes.join(shuffled(targets), ["_gap_key", *keys]).where(F.levenshtein(typed, known, 1) == 1)
     return pairs.drop("_gap_key").distinct()

@@ -14,7 +14,7 @@ from bitacora.functions.text import has_digits, standardized
 from bitacora.operators.columns import union_with_source
 from bitacora.operators.matching import one_edit_apart
 from bitacora.operators.ordering import category_rank, keep_first
-from bitacora.operators.salting import lookup
+from bitacora.operators.salting import lookup, shuffled
 from bitacora.plans.terms import DEVICE
 from bitacora.storage import materialize
 
@@ -27,7 +27,7 @@ SERIAL_DIGITS = 3
 
 def _by_code(plan: DataFrame, known: DataFrame) -> DataFrame:
     coded = plan.select(*DEVICE, standardized("nic").alias("clue")).where(is_valid_nic("clue"))
-    return coded.withColumnRenamed("serie", "candidate").join(known, ["site", "candidate"], "left_semi")
+    return coded.withColumnRenamed("serie", "candidate").join(shuffled(known), ["site", "candidate"], "left_semi")
 
 
 def _by_slip(serials: DataFrame, known: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def _by_slip(serials: DataFrame, known: DataFrame) -> DataFrame:
     def in_series(name: str) -> Column:
         return F.regexp_replace(name, r"[0-9]\z", "0")
 
-    unknown = serials.join(known.withColumnRenamed("candidate", "clue"), ["site", "clue"], "left_anti")
+    unknown = serials.join(shuffled(known.withColumnRenamed("candidate", "clue")), ["site", "clue"], "left_anti")
     near = one_edit_apart(unknown, known, ["site"], "clue", "candidate")
     return near.where(in_series("clue") != in_series("candidate"))
 
@@ -72,7 +72,7 @@ def link_events(events: DataFrame, inventory: DataFrame, plan: DataFrame) -> Lin
         F.count("*").alias("candidates"), F.when(F.count("*") == 1, F.min("candidate")).alias("device_serie")
     )
     clues = (F.struct(F.lit(basis).alias("basis"), F.col(name).alias("clue")) for basis, name in RULES.items())
-    answered = signatures.select(signature, "site", F.inline(F.array(*clues))).join(tally, CLUE).drop("site")
+    answered = signatures.select(signature, "site", F.inline(F.array(*clues))).join(shuffled(tally), CLUE).drop("site")
     first = keep_first(answered, ["signature"], [category_rank("basis", list(RULES))])
-    linked = lookup(events.select("*", signature), first, ["signature"], ["fecha", "id_unico"])
+    linked = lookup(shuffled(events.select("*", signature)), first, ["signature"], ["fecha", "id_unico"])
     return Links(linked.drop("signature").fillna({"basis": "none", "candidates": 0}), candidates)

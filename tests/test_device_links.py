@@ -5,6 +5,7 @@ from datetime import date
 from bitacora.jobs import links, reports
 from tests.support.frames import assert_rows, bag, read_output
 from tests.support.landed import land
+from tests.support.plans import broadcast_keys, written_plans
 from tests.support.workbooks import device_sheet, index_sheet, sheet_rows
 
 
@@ -32,6 +33,14 @@ def test_the_first_rule_that_finds_candidates_decides(spark, data_dir, out_dir):
     assert choices == ["A10X A100", "A10X A101", "D200 B200", "D200 C200", "TWO B200", "TWO C200"]
 
 
+def test_serials_and_their_variants_are_never_broadcast_however_small_their_files(spark, data_dir):
+    land(data_dir, catastro_raw=[{"serie": "a100"}], ae_raw=[{"serie": "b100", "fecha": "5/3/2024"}])
+    with written_plans() as plans:
+        linked = links.link_ledger_devices(spark, data_dir)
+    assert not broadcast_keys(*plans) & {"_gap_key", "candidate", "clue", "signature"}
+    assert_rows(linked.select("serie", "basis", "device_serie"), [("B100", "typo", "A100")])
+
+
 def test_visits_fall_on_both_sides_of_the_planned_month_and_each_year_is_kept(spark, data_dir, out_dir):
     entries = [("cuatrimestral", "septiembre"), ("mensual", "cuando sea"), ("anual", "setiembre"), ("a veces", "enero")]
     plan = [{"serie": str(n), "frecuencia": frequency, "fp": month} for n, (frequency, month) in enumerate(entries)]
