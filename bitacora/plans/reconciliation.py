@@ -10,7 +10,7 @@ from bitacora.functions.text import normalized, or_empty
 from bitacora.operators.cleaning import drop_blank_keys, explode_distinct_serials, standardize_keys
 from bitacora.operators.columns import select_present, union_by_name, union_with_source
 from bitacora.operators.matching import one_edit_apart
-from bitacora.operators.salting import lookup
+from bitacora.operators.salting import lookup, shuffled
 from bitacora.plans.current import ORDER
 from bitacora.plans.terms import DEVICE
 from bitacora.storage import materialize
@@ -29,7 +29,7 @@ def find_orphans(flat_events: DataFrame, devices: DataFrame) -> DataFrame:
         F.min("fecha").alias("first_seen"),
         F.max("fecha").alias("last_seen"),
     )
-    return seen.join(devices, DEVICE, "left_anti")
+    return seen.join(shuffled(devices), DEVICE, "left_anti")
 
 
 def with_other_sites(orphans: DataFrame, devices: DataFrame) -> DataFrame:
