@@ -12,6 +12,7 @@ from bitacora.functions.text import folded
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.grids import per_block, row_block
 from bitacora.operators.salting import spread
+from bitacora.sources import mounted_files
 from bitacora.sources.csv_blocks import read_headed_blocks
 
 # On a mounted file system Hadoop writes a checksum file beside every file, which adds half to the time.
@@ -19,8 +20,6 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
-# The printable characters that Spark writes as %XX in the name of a partition's folder.
-_FOLDER_ESCAPES = {ord(character): f"%{ord(character):02X}" for character in "\"#%'*/:=?[\\]^{"}
 
 
 def decode_utf8(files: DataFrame) -> DataFrame:
@@ -105,7 +104,10 @@ def _write_blocks(lines: DataFrame, path: str, keys: Sequence[str], replace_all:
     dealt = spread(lines, keys[0], "block").observe(seen, *all_plain)
     ordered = _in_folders(dealt, keys).sortWithinPartitions(*folders, "row_no").select(*folders, "line")
     with storage.staged(spark, path) if replace_all else storage.staged_parts(spark, path, len(keys)) as folder:
-        ordered.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(folder, lineSep="\n")
+        if mounted := storage.mounted_path(folder):
+            mounted_files.write_lines(ordered, mounted, folders)
+        else:
+            ordered.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(*folders).text(folder, lineSep="\n")
         if False in seen.get.values():
             names = lines.select(F.explode(shortened).alias("key")).distinct().withColumn("folder", folder_name("key"))
             names.write.mode("append").parquet(_folder_table(path))
@@ -167,12 +169,14 @@ def write_csv_files(sheets: DataFrame, rows: DataFrame, path: str, keys: Sequenc
 def read_outputs_of(path: str, sheets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, ``block`` and ``text`` of the files that were written for these sheets.
 
-    Only the folders of their first keys are listed. Spark's driver holds the names of all files that it reads, and here
-    it is told those folders' names too.
+    On a mounted file system each task looks for its own sheets' files. Elsewhere the folders of their first keys are
+    listed: Spark's driver holds the names of all files that it reads, and here it is told those folders' names too.
     """
     wanted = sheets.select(*keys, _folders(keys))
+    if mounted := storage.mounted_path(storage.qualified(sheets.sparkSession, path)):
+        return mounted_files.read_blocks(wanted, mounted, keys)
     names = (row[0] for row in wanted.select(F.get("folders", 0)).distinct().collect())
-    within = [storage.join(path, f"{keys[0]}={name.translate(_FOLDER_ESCAPES)}") for name in names]
+    within = [storage.join(path, mounted_files.partition_folder(keys[0], name)) for name in names]
     return _stored_files(sheets.sparkSession, path, keys, within).join(wanted, "folders").drop("folders")
 
 

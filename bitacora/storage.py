@@ -1,6 +1,8 @@
-"""Folders on the storage that the whole cluster shares, reached through Hadoop's file system API."""
+"""Folders on the storage that the whole cluster shares, reached through Hadoop's file system API unless it is mounted."""
 
+import glob
 import json
+import os
 import re
 import tempfile
 import uuid
@@ -38,8 +40,20 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def mounted_path(path: str) -> str | None:
+    """The operating system's name for a :func:`qualified` path on a mounted file system, and None for any other.
+
+    A system call takes a fraction of the time of asking Hadoop for it. Beyond ASCII, Python and the JVM may spell a
+    name differently, so such paths are left to Hadoop too.
+    """
+    found = re.fullmatch(r"file:(?://)?(/(?!/)[ -~]*)", str(path))
+    return found[1] if found and os.name == "posix" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
+    if mounted := mounted_path(path):
+        return os.path.exists(mounted)
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -102,6 +116,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
+    old, new = mounted_path(source), mounted_path(target)
+    # A single file is left to Hadoop, which moves its checksum file with it.
+    if old and new and os.path.isdir(old) and not os.path.exists(new):
+        os.makedirs(os.path.dirname(new), exist_ok=True)
+        os.rename(old, new)
+        return
     file_system, location = _locate(spark, target)
     file_system.mkdirs(location.getParent())
     if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
@@ -136,23 +156,31 @@ def set_aside(spark: SparkSession, path: str) -> None:
         _rename(spark, path, _superseded_place(spark, path))
 
 
+def _folders_below(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The relative paths of the folders so many levels down."""
+    if mounted := mounted_path(folder):
+        return [name.rstrip("/") for name in glob.iglob("*/" * depth, root_dir=mounted, include_hidden=True)]
+    file_system, pattern = _locate(spark, join(literal(folder), *["*"] * depth))
+    found = (status.getPath().toString() for status in file_system.globStatus(pattern) if status.isDirectory())
+    return ["/".join(address.split("/")[-depth:]) for address in found]
+
+
 def _publish_parts(spark: SparkSession, path: str) -> None:
     exchange = _exchange_place(spark, path)
     record = finished_record(spark, exchange)
     if record is None:
         return
-    new, depth = join(exchange, NEW_PARTS_FOLDER), record["depth"]
-    file_system, pattern = _locate(spark, join(literal(new), *["*"] * depth))
-    found = (status.getPath().toString() for status in file_system.globStatus(pattern) if status.isDirectory())
-    parts = [address.split("/")[-depth:] for address in found]
+    output, new = qualified(spark, path), join(exchange, NEW_PARTS_FOLDER)
+    parts = _folders_below(spark, new, record["depth"])
 
-    def swap(part: list[str]) -> None:
-        if exists(spark, join(path, *part)):
-            _rename(spark, join(path, *part), join(exchange, *part))
-        _rename(spark, join(new, *part), join(path, *part))
+    def swap_share(first: int) -> None:
+        for part in parts[first::RENAMES_AT_ONCE]:
+            if exists(spark, join(output, part)):
+                _rename(spark, join(output, part), join(exchange, part))
+            _rename(spark, join(new, part), join(output, part))
 
     with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
-        list(pool.map(swap, parts))
+        list(pool.map(swap_share, range(RENAMES_AT_ONCE)))
     _rename(spark, exchange, _superseded_place(spark, path))
 
 

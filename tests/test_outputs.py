@@ -1,6 +1,7 @@
 """A good output is never lost: not to a failed write, a damaged source or a broken upload. All damage is made up."""
 
 import shutil
+import string
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,7 @@ from bitacora import storage
 from bitacora.jobs import sites, worksheets
 from bitacora.operators import grids
 from bitacora.session import run_together
-from bitacora.sources import damage, text_files
+from bitacora.sources import damage, mounted_files, text_files
 from bitacora.sources.csv_tables import read_written_csv, write_csv
 from bitacora.sources.folders import read_table, write_table
 from bitacora.sources.templates import TEMPLATES
@@ -160,6 +161,41 @@ def test_a_refresh_killed_at_any_step_of_publishing_takes_effect_for_all_sites(s
         assert [child.name for child in path.parent.glob("_*")] == ["_superseded"]
 
 
+def test_more_sites_cost_no_more_calls_to_hadoop_and_no_listing_by_spark(spark, tmp_path, monkeypatch):
+    locate, calls = storage._locate, []
+    monkeypatch.setattr(storage, "_locate", lambda session, path: calls.append(path) or locate(session, path))
+
+    def calls_to_refresh(count):
+        path, names = tmp_path / f"sheets{count}", [f"s{number}" for number in range(count)]
+        write_sheets(spark, path, names, "first")
+        calls.clear()
+        write_sheets(spark, path, names, "second")
+        sheets = frame(spark, "site string, source string", [(name, "ae") for name in names])
+        counted = text_files.count_records(str(path), sheets, ["site", "source"], "records")
+        assert_rows(counted, [(name, "ae", 400) for name in names])
+        return len(calls), len(counted.inputFiles())
+
+    assert calls_to_refresh(30) == calls_to_refresh(2)
+
+
+def test_outputs_are_the_same_on_a_mounted_file_system_as_on_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grids, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(mounted_files, "BYTES_PER_BATCH", 3000)
+    names = ["a", "", "../b", "Ñuñoa", string.punctuation.replace("~", " ")]
+    sheets = frame(spark, "site string, source string", [(name, "ae") for name in names])
+
+    def refreshed(path):
+        write_sheets(spark, path, [*names[:-1], "other"], "first")
+        write_sheets(spark, path, names[1:], '"señal\r\nperdida"')
+        files = [(file.parent.relative_to(path), file.read_bytes()) for file in part_files(path)]
+        read = bag(text_files.read_outputs_of(str(path), sheets, ["site", "source"]), "site", "source", "block", "text")
+        return files, read, sorted(child.name for child in path.iterdir())
+
+    mounted = refreshed(tmp_path / "mounted")
+    monkeypatch.setattr(storage, "mounted_path", lambda path: None)
+    assert mounted == refreshed(tmp_path / "remote") and (len(mounted[0]), len(mounted[1])) == (12, 10)
+
+
 def test_a_table_may_be_replaced_by_a_result_that_reads_it(spark, out_dir):
     first = write_table(spark.range(3), str(out_dir / "numbers"))
     assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(out_dir / "numbers")), [(1,), (2,), (3,)])
