@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bitacora import storage
 from bitacora.functions.text import normalized, or_empty
-from bitacora.operators.salting import SALT, with_every_salt, with_salt
+from bitacora.operators.salting import SALT, shuffled, with_every_salt, with_salt
 from bitacora.plans import quality, worksheets
 from bitacora.plans.terms import CRITICAL, DEVICE
 from bitacora.sources.templates import DELIVERIES, DISPATCHES, Template
@@ -55,7 +55,7 @@ def pass_unique_events(streams: Streams, out_dir: str) -> Flow:
 def alert_on_critical(streams: Streams, out_dir: str, plan: DataFrame) -> Flow:
     """Append to ``alerts`` one row per distinct dispatch of a device that the plan marks as critical."""
     critical = plan.where(F.col("categoria") == CRITICAL).select(*DEVICE, "servicio", "proveedor")
-    lookup = storage.materialize(with_every_salt(critical, SALTS))
+    lookup = shuffled(with_every_salt(storage.materialize(critical), SALTS))
     sent = with_salt(worksheets.clean(streams[DISPATCHES], DISPATCHES), ["row_id"], SALTS)
     alerts = _once_per_key(sent.join(lookup, [*DEVICE, SALT]).drop("reporte"), [*DEVICE, "id_unico"]).select(
         *DEVICE,

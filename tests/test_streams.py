@@ -8,11 +8,13 @@ import pytest
 
 from bitacora import storage
 from bitacora.jobs import streams, workbooks
+from bitacora.jobs.tables import Tables
 from bitacora.sources import batch_tables
 from bitacora.sources.batch_tables import AppendTable
-from bitacora.sources.templates import DELIVERIES, PLANS, WORK_ORDERS
+from bitacora.sources.templates import DELIVERIES, DISPATCHES, PLANS, WORK_ORDERS
 from bitacora.sources.uploads import UPLOADS_SCHEMA
 from bitacora.streaming import boards, intake
+from bitacora.streaming.events import alert_on_critical
 from bitacora.streaming.flow import STATE_SETTINGS
 from bitacora.streaming.landing import read_landing, read_table_stream
 from tests.support.frames import assert_rows, assert_same_tables, bag
@@ -162,3 +164,15 @@ def test_a_single_file_is_streamed_in_several_batches_and_must_not_change(spark,
     land(data_dir, ae_raw=[delivery] * 99)
     with pytest.raises(ValueError, match="has changed"):
         read_table_stream(spark, str(data_dir / "ae_raw.parquet"), DELIVERIES.schema, str(out_dir / "pieces/ae_raw"))
+
+
+def test_no_task_holds_all_critical_devices(spark, data_dir, out_dir):
+    plan = [{"serie": "a100", "categoria": "EC"}, {"serie": "b200", "categoria": "ER"}]
+    land(data_dir, pmp2025_raw=plan, cs_raw=[{"serie": "a100 b200", "fecha": "5/3/2024"}] * 40)
+    dispatches = {DISPATCHES: read_landing(spark, data_dir / "cs_raw*", DISPATCHES.schema)}
+    flow = alert_on_critical(dispatches, str(out_dir), Tables(spark, data_dir).plan)
+    (query,) = flow.start(availableNow=True)
+    query.awaitTermination()
+    ran = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in ran and "Broadcast" not in ran
+    assert_rows(flow.read().select("serie", "sent_on"), [("A100", date(2024, 3, 5))])
