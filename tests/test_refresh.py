@@ -3,10 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bitacora.jobs import ledger, quality, refresh, sites, workbooks
 from bitacora.plans.ledger import LEDGER_COLUMNS
 from bitacora.plans.terms import EVENT_COLUMNS, UNTYPED
+from bitacora.sources import text_files
 from bitacora.sources.templates import EVENT_SHEETS
 from tests.support.frames import assert_rows, bag, part_files, read_output
 from tests.support.landed import csv_text, land, spoil_page, upload
@@ -55,6 +57,20 @@ def test_a_site_may_use_every_channel_and_bad_sources_stop_nothing(spark, data_d
     assert all(part_files(out_dir / name) for name in written)
 
 
+def test_no_channel_has_spark_commit_or_list_its_files_per_site(spark, data_dir, out_dir, monkeypatch):
+    rows = [["N°", "FECHA", "SERIE"], ["1", "5/3/2024", "a100"]]
+    online = [{"sheet": "AE", "row_no": number, "cells": cells} for number, cells in enumerate(rows, 1)]
+    files, book = [upload("h1/ae_raw.csv", csv_text(*rows))], sheet_rows("h1", index_sheet("absent"))
+    land(data_dir, online_rows=online, source_files=files, sheet_rows=book)
+    monkeypatch.setattr(DataFrameWriter, "text", lambda *_, **__: pytest.fail("files are committed one by one"))
+    monkeypatch.setattr(text_files, "_stored_files", lambda *_: pytest.fail("files are listed one by one"))
+
+    stored = refresh.full_refresh(spark, data_dir, out_dir)
+    assert_rows(stored.select("channel", "serie"), [("online", "A100"), ("files", "A100")])
+    written = ["online/raw", "online/processed", "files/processed", "tables/error_reports"]
+    assert [len(part_files(out_dir / name)) for name in written] == [1] * 4
+
+
 def test_guessing_adds_exactly_the_rescued_events_to_the_ledger(spark, medium_dir, out_dir):
     report = ledger.rescue_undated_events(spark, medium_dir, out_dir)
     rescued = bag(report.where("rescued"), "source", "site", *EVENT_COLUMNS)

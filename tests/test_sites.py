@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from bitacora import storage
 from bitacora.functions.text import NA_TEXT
 from bitacora.jobs import quality, sites, streams, worksheets
 from bitacora.operators import grids
@@ -80,7 +81,7 @@ def test_a_second_refresh_replaces_only_the_sheets_that_it_lands(spark, data_dir
         assert sizes.pop("site=b") == sizes.pop("site=c") == 3 and list(sizes.values()) == [1, 1]
 
 
-def test_refreshing_one_site_lists_no_other_sites_files(spark, data_dir, out_dir):
+def test_refreshing_one_site_lists_no_other_sites_files(spark, data_dir, out_dir, monkeypatch):
     sheet = {1: DELIVERY_HEADER, 2: ["1", "5/3/2024", "a"]}
     discovered = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
 
@@ -90,6 +91,12 @@ def test_refreshing_one_site_lists_no_other_sites_files(spark, data_dir, out_dir
         assert sites.online_refresh(spark, data_dir, out_dir).count() == len(names)
         return discovered.getCount() - before
 
+    assert files_listed_for([f"site {number}" for number in range(120)]) < 60
+    # A task that looked among this other site's files would fail to read this one.
+    (out_dir / "raw/site=site 8/source=ae_raw/block=00000/part-unreadable").mkdir()
+    assert files_listed_for(["site 7"]) < 60
+
+    monkeypatch.setattr(storage, "mounted_path", lambda path: None)
     assert files_listed_for([f"site {number}" for number in range(120)]) > 120
     assert files_listed_for(["site 7"]) < 60
 
