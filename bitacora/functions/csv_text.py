@@ -4,6 +4,9 @@ Spark's CSV source and sink apply one schema to all files. Sites reshape their s
 files are read and written as arrays of fields, each under a header of its own.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 _CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\n"
+_NEED_QUOTES = ',"\n\r\ufeff'
 
 
 def csv_records(text: ColumnOrName) -> Column:
@@ -55,11 +59,12 @@ def csv_fields(record: ColumnOrName) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def _quote(field: Column) -> Column:
-    enclosed = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(field.rlike(r'[",\r\n\uFEFF]'), enclosed).otherwise(or_empty(field))
+def csv_field(text: Column) -> Column:
+    """A text as one field of a record: quoted if it has to be, and empty for null."""
+    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(reduce(or_, map(text.contains, _NEED_QUOTES)), enclosed).otherwise(or_empty(text))
 
 
 def csv_line(fields: ColumnOrName) -> Column:
     """Fields as one record, null as empty. A lone empty field is quoted, lest it pass for an empty line."""
-    return F.regexp_replace(F.array_join(F.transform(fields, _quote), ","), r"\A\z", '""')
+    return F.regexp_replace(F.array_join(F.transform(fields, csv_field), ","), r"\A\z", '""')

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bitacora.functions.base import constant
 from bitacora.session import partition_count
 
 SALT = "_salt"
@@ -18,6 +19,17 @@ def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(partition_count(df.sparkSession), *keys)
 
 
+def spread_by_kind(df: DataFrame, *keys: Column | str, kind: str, kinds: Sequence[str]) -> DataFrame:
+    """:func:`spread` for rows that will be stored by ``kind``, for which a task makes a file per kind that it holds.
+
+    Each kind keeps to its own range of the partitions. The ranges overlap only as far as each needs to use every core.
+    """
+    partitions = partition_count(df.sparkSession)
+    width = max(partitions // len(kinds), df.sparkSession.sparkContext.defaultParallelism)
+    start = F.zeroifnull(F.array_position(constant(list(kinds)), F.col(kind))) * width
+    return df.repartitionById(partitions, ((start + F.pmod(F.hash(*keys), F.lit(width))) % partitions).cast("int"))
+
+
 def shuffled(df: DataFrame) -> DataFrame:
     """The same rows, for a join of which neither side may be broadcast. Both are sorted instead, which can spill.
 

@@ -5,6 +5,7 @@ shaped sheets go through one plan per template rather than one per file.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from bitacora.functions.base import constant
 from bitacora.functions.cells import cell_at, normalized_cells, position_of
-from bitacora.functions.csv_text import csv_line
+from bitacora.functions.csv_text import csv_field
 from bitacora.functions.text import normalized
 from bitacora.operators.columns import union_by_name
 from bitacora.operators.grids import used_blocks
+from bitacora.operators.salting import spread, spread_by_kind
 from bitacora.plans import worksheets
 from bitacora.plans.terms import EVENT_COLUMNS
 from bitacora.sources.templates import EVENT_SHEETS, TEMPLATES, Template
@@ -107,9 +109,10 @@ def read_records(opened: DataFrame, keys: Sequence[str] = tuple(SHEET)) -> DataF
 
     ``positions`` follows the order of the template's fields, ``absent`` names the columns that the file
     lacks and ``complete`` says that none of them is required. These are worked out once per file, before
-    its records are exploded.
+    its records are exploded. If ``source`` is a key, each task gets few sources, so storing by it makes few files.
     """
-    return explode_records(_locate_columns(opened), keys)
+    by_source = partial(spread_by_kind, kind="source", kinds=[template.table for template in TEMPLATES])
+    return explode_records(_locate_columns(opened), keys, by_source if "source" in keys else spread)
 
 
 def raw_table(records: DataFrame, template: Template) -> DataFrame:
@@ -164,21 +167,33 @@ def output_headers(sheets: DataFrame) -> DataFrame:
     return sheets.where("status = 'ok'").select(*SHEET, "blocks", _available(header).alias("header"))
 
 
-def output_lines(records: DataFrame, events: DataFrame, guess_dates: bool = False) -> DataFrame:
-    """Every cleaned row as a ``line`` under :func:`output_headers`: the events, and the other sheets' rows."""
+def _as_lines(cleaned: DataFrame, templates: Sequence[Template], names: Sequence[str]) -> DataFrame:
+    """Cleaned rows of these templates, each as a ``line`` of those named columns that its own sheet can fill.
+
+    The fields are joined column by column, which stays in generated code. Lambdas over an array of them would not.
+    """
+    optional = {template.table: worksheets.optional_inputs(template) for template in templates}
 
-    def as_cells(cleaned: DataFrame, names: Sequence[str]) -> DataFrame:
-        texts = ", ".join(f"string({name})" for name in names)
-        return cleaned.selectExpr(*SHEET, "row_no", "absent", f"array({texts}) AS cells")
+    def field(name: str) -> Column:
+        fillable = F.lit(True)
+        for table, inputs in optional.items():
+            if name in inputs:
+                fillable &= (F.col("source") != table) | ~F.array_contains("absent", inputs[name])
+        return F.when(fillable, csv_field(F.col(name)))
 
+    texts = cleaned.selectExpr(*SHEET, "row_no", "absent", *(f"string({name}) AS {name}" for name in names))
+    return texts.select(*SHEET, "row_no", F.concat_ws(",", *map(field, names)).alias("line"))
+
+
+def output_lines(records: DataFrame, events: DataFrame, guess_dates: bool = False) -> DataFrame:
+    """Every cleaned row as a ``line`` under :func:`output_headers`: the events, and the other sheets' rows."""
     complete = records.where("complete")
     others = (
-        as_cells(worksheets.clean(raw_table(complete, template), template, guess_dates), names)
+        _as_lines(worksheets.clean(raw_table(complete, template), template, guess_dates), [template], names)
         for template, names in worksheets.OUTPUT_COLUMNS.items()
         if template not in EVENT_SHEETS
     )
-    rows = union_by_name([as_cells(events, EVENT_COLUMNS), *others])
-    return rows.select(*SHEET, "row_no", csv_line(_available("cells")).alias("line"))
+    return union_by_name([_as_lines(events, EVENT_SHEETS, EVENT_COLUMNS), *others])
 
 
 class Cleaned(NamedTuple):
@@ -192,10 +207,11 @@ class Cleaned(NamedTuple):
 def write_cleaned(records: DataFrame, path: str, guess_dates: bool = False) -> Cleaned:
     """Replace the CSV output of each good sheet. Other sheets keep their earlier outputs.
 
-    The records are stored by source first, so each of the nine plans reads only its own.
+    The records are stored by source first, so each of the nine plans reads only its own. What is found of each sheet
+    is stored too, or every step that needs it would read all records again.
     """
     records = materialize(records, partition_by=["source"])
-    sheets, events = assess_sheets(records), clean_events(records, guess_dates)
+    sheets, events = materialize(assess_sheets(records)), clean_events(records, guess_dates)
     lines = materialize(output_lines(records, events, guess_dates))
     write_csv_files(output_headers(sheets), lines, path, SHEET)
     return Cleaned(events, sheets, lines)

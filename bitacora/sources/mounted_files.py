@@ -14,7 +14,9 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,20 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}={value.translate(_FOLDER_ESCAPES) or '__HIVE_DEFAULT_PARTITION__'}"
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """Each run of rows that agree in all columns but the last: those values, and the last column's bytes joined."""
+    if not batch.num_rows:
+        return
+    *keys, lines = batch.columns
+    opens_run = np.arange(batch.num_rows) == 0
+    for key in keys:
+        opens_run[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(opens_run)
+    runs = pa.LargeListArray.from_arrays(np.append(starts, batch.num_rows), lines)
+    texts = pc.binary_join(runs, pa.scalar(b"", lines.type))
+    yield from zip(zip(*(key.take(starts).to_pylist() for key in keys)), (text.as_buffer() for text in texts))
+
+
 def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
     """Make ``folder``, with a file of each ``line`` per partition. A partition's rows must be adjacent in one task.
 
@@ -44,10 +60,10 @@ def write_lines(lines: DataFrame, folder: str, partition_by: Sequence[str]) -> N
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         draft = Path(drafts, str(task.taskAttemptId()))
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for values, own in groupby(rows, lambda row: row[:-1]):
+        runs = (run for batch in batches for run in _runs(batch))
+        for values, own in groupby(runs, lambda run: run[0]):
             with draft.open("wb") as file:
-                file.writelines(row[-1] for row in own)
+                file.writelines(text for _, text in own)
             place = Path(folder)
             # Level by level, lest a task that outlives a failed write bring its folder back.
             for name in map(partition_folder, partition_by, values):

@@ -1,6 +1,6 @@
 """Many small text outputs, and many CSV files with headers of their own, each in one Spark job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -49,17 +49,17 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     return union_by_name([whole, opened, refused.withColumn("readable", F.lit(False))]).drop("location")
 
 
-def explode_records(opened: DataFrame, keys: Sequence[str]) -> DataFrame:
+def explode_records(opened: DataFrame, keys: Sequence[str], deal: Callable[..., DataFrame] = spread) -> DataFrame:
     """One row per record after the header, with its ``cells`` and its ``row_no``.
 
     Records count from 2, unless the file comes with an array ``row_numbers``. A file without records
     keeps one row, in which both columns are null, so that it can be reported. The task that holds a file
-    only finds where its records end; they are dealt out in blocks before they are cut into cells.
+    only finds where its records end; ``deal`` shares them out in blocks before they are cut into cells.
     """
     lines = opened.select("*", F.posexplode_outer("lines").alias("offset", "line"))
     row_no = F.get("row_numbers", "offset") if "row_numbers" in opened.columns else F.col("first_row") + F.col("offset")
     numbered = lines.withColumn("row_no", row_no).drop("header", "lines", "first_row", "offset", "row_numbers")
-    return spread(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
+    return deal(numbered, *keys, row_block()).withColumn("cells", csv_fields("line")).drop("line")
 
 
 def _is_plain(key: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import shutil
 import string
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
@@ -196,6 +197,17 @@ def test_outputs_are_the_same_on_a_mounted_file_system_as_on_any_other(spark, tm
     assert mounted == refreshed(tmp_path / "remote") and (len(mounted[0]), len(mounted[1])) == (12, 10)
 
 
+def test_a_mounted_file_keeps_its_lines_in_order_across_arrow_batches(spark, out_dir):
+    keys = ["string(id div 12000) AS site", "string(id div 7000) AS block"]
+    lines = spark.range(25_000, numPartitions=1).selectExpr(*keys, "if(id % 5 = 0, NULL, concat('ñ', id)) AS line")
+    mounted_files.write_lines(lines, str(out_dir), ["site", "block"])
+
+    expected = defaultdict(str)
+    for number in range(25_000):
+        expected[out_dir / f"site={number // 12000}/block={number // 7000}"] += f"ñ{number}\n" if number % 5 else "\n"
+    assert [(file.parent, file.read_text("utf-8")) for file in part_files(out_dir)] == list(expected.items())
+
+
 def test_a_table_may_be_replaced_by_a_result_that_reads_it(spark, out_dir):
     first = write_table(spark.range(3), str(out_dir / "numbers"))
     assert_rows(write_table(first.selectExpr("id + 1 AS id"), str(out_dir / "numbers")), [(1,), (2,), (3,)])

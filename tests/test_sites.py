@@ -1,5 +1,6 @@
 """Sites that export online spreadsheets or upload CSV files, each with a template of its own."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,11 +9,14 @@ from bitacora import storage
 from bitacora.functions.text import NA_TEXT
 from bitacora.jobs import quality, sites, streams, worksheets
 from bitacora.operators import grids
-from bitacora.plans import snapshot
+from bitacora.plans import site_sheets, snapshot
+from bitacora.plans.terms import DELIVERY
 from bitacora.sources.batch_tables import AppendTable
 from bitacora.sources.templates import TEMPLATES, WORK_ORDERS
-from tests.support.frames import assert_rows, bag, part_files, read_output, records
+from bitacora.sources.text_files import open_csv
+from tests.support.frames import assert_rows, bag, frame, part_files, read_output, records
 from tests.support.landed import csv_text, land, put_files, read_rows, upload
+from tests.support.plans import physical_plan, written_plans
 from tests.support.uploads import plain_account, raw_rows, read_plainly
 from tests.support.workbooks import xlsx_file
 
@@ -27,6 +31,10 @@ def outputs(folder):
     return sorted(str(path.relative_to(folder)) for path in folder.glob("site=*/source=*"))
 
 
+def sheet_records(spark, texts):
+    return site_sheets.read_records(open_csv(frame(spark, "site string, source string, text string", texts)))
+
+
 @pytest.fixture(scope="module")
 def expected_account(medium_dir, tmp_path_factory):
     files = {row["file_path"]: row["file_bytes"] for row in read_rows(medium_dir, "source_files")}
@@ -170,6 +178,37 @@ def test_each_sites_folder_is_cleaned_under_its_own_headers(spark, data_dir, out
     ]
 
 
+def test_stored_records_make_no_file_per_source_and_partition(spark):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    texts = [(f"h{number}", template.table, "SERIE\na") for number in range(20 * cores) for template in TEMPLATES]
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, len(TEMPLATES) * cores)
+    try:
+        stored = storage.materialize(sheet_records(spark, texts), partition_by=["source"])
+    finally:
+        spark.conf.set(setting, usual)
+
+    assert_rows(stored.select("site", "source"), [text[:2] for text in texts])
+    files = Counter(path.split("/")[-2] for path in stored.inputFiles())
+    assert files == {f"source={template.table}": cores for template in TEMPLATES}
+
+
+def test_sheets_are_assessed_once_and_their_lines_need_no_lambda(spark, out_dir):
+    texts = [
+        ("h1", "ae_raw", csv_text([*DELIVERY_HEADER, "OBSERVACIÓN"], ["1,2", "5/3/2024", "a", 'un "eco"'])),
+        ("h2", "ae_raw", csv_text(DELIVERY_HEADER, ["", "5/3/2024", "b"])),
+    ]
+    with written_plans() as plans:
+        cleaned = site_sheets.write_cleaned(sheet_records(spark, texts), str(out_dir))
+
+    assert dict(bag(cleaned.lines, "site", "line").keys()) == {
+        "h1": f'2024-03-05 00:00:00,{DELIVERY},"un ""eco""","1,2",A,"2024-03-05_A_1,2_{DELIVERY}"',
+        "h2": f"2024-03-05 00:00:00,{DELIVERY},,B,2024-03-05_B__{DELIVERY}",
+    }
+    assert sum("collect_set" in plan for plan in [*plans, physical_plan(cleaned.sheets)]) == 1
+    assert ["lambdafunction" in plan for plan in plans if DELIVERY in plan and "Scan parquet" in plan] == [False]
+
+
 def test_the_sample_uploads_are_accounted_for_and_written(spark, medium_dir, out_dir, expected_account):
     assert_rows(sites.run_site_folders(spark, medium_dir, out_dir), expected_account)
     written = {name: len(read_output(out_dir / "processed" / name)[1]) for name in outputs(out_dir / "processed")}
